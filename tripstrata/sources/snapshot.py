@@ -1,0 +1,84 @@
+"""A snapshot: one folder that holds all raw data as five Parquet tables.
+
+``yellow_older`` and ``yellow_newer`` are the two generations of the yellow feed, ``rideshare_trips`` the first
+editions of the rideshare files, ``rideshare_reissued`` their later editions and ``taxi_zones`` the lookup. Each is a
+file or folder named ``<table>.parquet``, and ``file_month`` tells which monthly file a trip came in.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripstrata.operators.counting import count_trips, roll_up
+from tripstrata.operators.lookup import with_pickup_borough
+from tripstrata.operators.stacking import stack_modes, union_all
+from tripstrata.session import configure
+from tripstrata.sources.feeds import FEEDS, RIDESHARE, RIDESHARE_LAYOUT, TRIP_COLUMNS, Feed
+from tripstrata.sources.zones import ZONE_FILE, conform_zones, write_zone_csv
+from tripstrata.study import STUDY, StudyWindow
+
+ZONES_LAYOUT = "locationid bigint, borough string, zone_name string, service_zone string"
+
+
+class Snapshot:
+    """Lazy views of a snapshot folder. "Reported" rows are unfiltered; "trips" are those in the study window."""
+
+    def __init__(self, spark: SparkSession, folder: str, window: StudyWindow = STUDY) -> None:
+        self.spark = configure(spark)
+        self.folder = folder
+        self.window = window
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def paths(self, feed: Feed) -> list[str]:
+        return [self.path(table) for table in feed.layouts]
+
+    def reported(self, feed: Feed, *raw_columns: str) -> DataFrame:
+        """Every row of a feed, conformed, with ``file_month`` and any further raw columns."""
+        return union_all(
+            feed.conform(self._read(table, layout), "file_month", *raw_columns)
+            for table, layout in feed.layouts.items()
+        )
+
+    def reported_by_mode(self) -> dict[str, DataFrame]:
+        return {feed.mode: self.reported(feed) for feed in FEEDS}
+
+    def all_reported(self) -> DataFrame:
+        """Every row of both feeds: ``mode``, ``file_month`` and the shared columns."""
+        columns = ["file_month", *TRIP_COLUMNS]
+        return stack_modes(self.reported_by_mode(), columns).select("mode", *columns)
+
+    def reissued(self) -> DataFrame:
+        """Every row of the later editions of rideshare files, conformed, with ``file_month`` and ``revision``."""
+        raw = self._read("rideshare_reissued", f"revision int, {RIDESHARE_LAYOUT}")
+        return RIDESHARE.conform(raw.where("revision >= 2"), "file_month", "revision")
+
+    def trips_of(self, feed: Feed, *raw_columns: str) -> DataFrame:
+        return self.reported(feed, *raw_columns).where(self.window.contains())
+
+    def trips_by_mode(self) -> dict[str, DataFrame]:
+        return {feed.mode: self.trips_of(feed) for feed in FEEDS}
+
+    def trips(self) -> DataFrame:
+        """The trips of both modes: the shared columns and ``mode``."""
+        return stack_modes(self.trips_by_mode(), TRIP_COLUMNS)
+
+    def trip_counts(self, *keys: str) -> DataFrame:
+        """The number of ``trips`` per ``mode`` and the given columns or calendar parts."""
+        return count_trips(self.trips_by_mode(), *keys)
+
+    def borough_counts(self, *keys: str) -> DataFrame:
+        """Like ``trip_counts``, also per pickup ``Borough``. The lookup is joined to the counts, not to the trips."""
+        per_zone = self.trip_counts(*keys, "pu_location_id")
+        return roll_up(with_pickup_borough(per_zone, self.zones()), "Borough", *keys, "mode")
+
+    def zones(self) -> DataFrame:
+        return conform_zones(self._read("taxi_zones", ZONES_LAYOUT))
+
+    def export_zones(self, folder: str) -> str:
+        """Write the lookup into a folder as the CSV file that the warehouse jobs read, and return its path."""
+        path = f"{folder}/{ZONE_FILE}"
+        write_zone_csv(self._read("taxi_zones", ZONES_LAYOUT), path)
+        return path
+
+    def _read(self, table: str, layout: str) -> DataFrame:
+        return self.spark.read.schema(layout).parquet(self.path(table))
