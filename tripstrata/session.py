@@ -1,12 +1,13 @@
 """Session settings that the results depend on, and helpers for running work on a session."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -43,6 +44,15 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. The lineage stays, so a lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
