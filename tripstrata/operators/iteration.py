@@ -9,7 +9,9 @@ from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.tables import replace_and_read
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, max_steps: int) -> DataFrame:
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column | str, max_steps: int
+) -> DataFrame:
     """Apply ``step`` until no row of its result is ``unsettled``.
 
     The state alternates between two tables in the shared folder. That cuts the lineage, survives the loss of any

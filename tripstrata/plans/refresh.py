@@ -57,15 +57,19 @@ class Warehouse:
         return cls(patterns, f"{raw}/{ZONE_FILE}", Staging(spark, staging, window), MartStore(spark, marts))
 
     @classmethod
-    def for_snapshot(cls, snapshot: Snapshot, folder: str) -> Self:
-        """A new warehouse in ``folder`` whose raw layer is a snapshot."""
+    def for_snapshot(cls, snapshot: Snapshot, staging: str, marts: str) -> Self:
+        """A warehouse over a snapshot, whose zone lookup is exported into the staging folder."""
         return cls(
             raw={feed: snapshot.paths(feed) for feed in FEEDS},
-            zone_csv=snapshot.export_zones(folder),
-            staging=Staging(snapshot.spark, f"{folder}/staging", snapshot.window),
-            marts=MartStore(snapshot.spark, f"{folder}/marts"),
+            zone_csv=snapshot.export_zones(staging),
+            staging=Staging(snapshot.spark, staging, snapshot.window),
+            marts=MartStore(snapshot.spark, marts),
         )
 
+    @classmethod
+    def in_scratch(cls, snapshot: Snapshot, folder: ScratchFolder) -> Self:
+        return cls.for_snapshot(snapshot, f"{folder.path}/staging", f"{folder.path}/marts")
+
     @property
     def spark(self) -> SparkSession:
         return self.staging.spark
@@ -138,6 +142,6 @@ class Warehouse:
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a new warehouse from a snapshot, and list its seven tables with their sizes."""
-    warehouse = Warehouse.for_snapshot(Snapshot(spark, data_dir), ScratchFolder(spark, "warehouse").path)
+    warehouse = Warehouse.in_scratch(Snapshot(spark, data_dir), ScratchFolder(spark, "warehouse"))
     warehouse.refresh()
     return warehouse.table_sizes()

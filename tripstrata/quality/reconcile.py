@@ -69,6 +69,6 @@ def verify_balance(warehouse: Warehouse) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a warehouse from a snapshot and prove that its raw, silver and mart totals agree."""
     with ScratchFolder(spark, "warehouse") as work:
-        warehouse = Warehouse.for_snapshot(Snapshot(spark, data_dir), work.path)
+        warehouse = Warehouse.in_scratch(Snapshot(spark, data_dir), work)
         warehouse.refresh()
         return verify_balance(warehouse)

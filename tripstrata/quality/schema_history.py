@@ -15,7 +15,7 @@ def column_history(spark: SparkSession, raw_dirs: list[str], feed: Feed) -> Data
     The status is ``type_changed`` if the column has several types, else ``partial`` if some file lacks it, else
     ``stable``. A monthly file that is a folder of part files counts once.
     """
-    groups = schema_groups(spark, [monthly.file_pattern(raw_dir, feed) for raw_dir in raw_dirs])
+    groups = schema_groups(spark, [monthly.file_pattern(raw_dir, feed) for raw_dir in raw_dirs], missing_ok=True)
     stored = [
         (file, [(field.name, field.dataType.simpleString()) for field in group.schema])
         for group in groups

@@ -46,10 +46,10 @@ class SchemaGroup:
         return spark.read.schema(schema or self.schema).parquet(*map(storage.escape_pattern, self.paths))
 
 
-def schema_groups(spark: SparkSession, patterns: Sequence[str]) -> list[SchemaGroup]:
+def schema_groups(spark: SparkSession, patterns: Sequence[str], missing_ok: bool = False) -> list[SchemaGroup]:
     """Group the files that match the patterns by their stored schema."""
     paths = [file.path for file in storage.list_data_files(spark, patterns)]
-    if not paths:
+    if not paths and not missing_ok:
         raise MissingInput(f"no Parquet file matches {', '.join(patterns)}")
     alike = [[path] for path in paths] if len(paths) <= FEW_FILES else _files_with_equal_footers(spark, paths)
     schemas = run_together(spark, lambda files: spark.read.parquet(storage.escape_pattern(files[0])).schema, alike)

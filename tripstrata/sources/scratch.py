@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

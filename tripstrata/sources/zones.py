@@ -41,4 +41,4 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_zone_csv(raw: DataFrame, path: str) -> None:
     """Export a lookup in the published format."""
-    raw.write.options(**CSV_OPTIONS).csv(path)
+    raw.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
