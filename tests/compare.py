@@ -54,8 +54,9 @@ def assert_rows(frame, expected, tolerance=1e-9):
 def assert_matches_sql(frame, data_dir, sql):
     """The same column names, types and rows as a DuckDB statement over the snapshot."""
     with connect(data_dir) as connection:
-        columns = [(name, data_type) for name, data_type, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
-        expected = connection.execute(sql).fetchall()
+        result = connection.execute(sql)
+        columns = [(name, str(data_type)) for name, data_type, *_ in result.description]
+        expected = result.fetchall()
     actual_columns = [(name, DUCKDB_TYPES.get(data_type, data_type.upper())) for name, data_type in frame.dtypes]
     assert actual_columns == columns, f"{actual_columns} != {columns}"
     assert_rows(frame, expected)

@@ -37,7 +37,7 @@ CONFORM_YELLOW = f"{WITH_TRIPS} SELECT {YELLOW_SILVER_COLUMNS}, file_month FROM
 CONFORM_RIDESHARE = f"{WITH_TRIPS} SELECT {SHARED_COLUMNS}, file_month FROM reported WHERE mode = 'rideshare'"
 
 ZONE_LOOKUP_CSV = """
-SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough::VARCHAR AS "Borough", zone_name FROM taxi_zones
+SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough AS "Borough", zone_name FROM taxi_zones
 """
 
 TRIPS_WITH_MODE = f"{WITH_TRIPS} SELECT {SHARED_COLUMNS}, mode FROM study_trips"
