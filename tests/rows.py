@@ -59,14 +59,14 @@ SCHEMAS = {
 }
 
 ZONES = [
-    (1, "Harbour", "Quay"),
-    (2, "Uplands", 'Mill, "Old" side'),
-    (3, "Uplands", " Padded "),
-    (4, "N/A", None),
-    (5, None, "Côte Süd"),
-    (6, "UPLANDS", "Quay"),
-    (7, "", "Two\nlines"),
-    (8, "Harbour", "Never visited"),
+    (1, "Harbour", "Quay", "Core"),
+    (2, "Uplands", 'Mill, "Old" side', "Outer"),
+    (3, "Uplands", " Padded ", "Airport"),
+    (4, "N/A", None, "N/A"),
+    (5, None, "Côte Süd", None),
+    (6, "UPLANDS", "Quay", "Outer"),
+    (7, "", "Two\nlines", "Core"),
+    (8, "Harbour", "Never visited", "Core"),
 ]
 
 
@@ -86,6 +86,9 @@ class Trip:
     passengers: float | None = 1
     payment: int | None = 1
     licence: str | None = "RS1"
+    wait: float | None = 5
+    pay: float | None = 7.0
+    shared: str | None = "N"
 
     @property
     def pickup_time(self):
@@ -95,6 +98,10 @@ class Trip:
     def dropoff_time(self):
         return None if None in (self.pickup, self.minutes) else self.pickup_time + timedelta(minutes=self.minutes)
 
+    @property
+    def request_time(self):
+        return None if None in (self.pickup, self.wait) else self.pickup_time - timedelta(minutes=self.wait)
+
     @property
     def file_month(self):
         return date.fromisoformat(f"{self.file or self.pickup[:7]}-01"[:10])
@@ -119,6 +126,9 @@ class Trip:
             "total_amount": self.fare,
             "tip_amount": self.tip,
             "tips": self.tip,
+            "request_datetime": self.request_time,
+            "driver_pay": self.pay,
+            "shared_request_flag": self.shared,
         }
 
 
@@ -141,7 +151,7 @@ def write_snapshot(folder, yellow=(), rideshare=(), reissued=(), zones=ZONES):
     for layout, trips in tables.items():
         write_trips(Path(folder, f"{layout}.parquet"), layout, trips)
     schema = pa.schema({"locationid": INT, "borough": TEXT, "zone_name": TEXT, "service_zone": TEXT})
-    lookup = [dict(zip(schema.names, zone, strict=False)) for zone in zones]
+    lookup = [dict(zip(schema.names, zone, strict=True)) for zone in zones]
     pq.write_table(pa.Table.from_pylist(lookup, schema), Path(folder, "taxi_zones.parquet"))
     return str(folder)
 
@@ -190,6 +200,9 @@ def dirty_trips(count, seed):
             passengers=mostly(chance.choice([1, 2]), [None, 0] if file >= "2025" else [None, -0.0, 1.5, math.nan]),
             payment=mostly(chance.choice([1, 2]), [None, 0, 2**35]),
             licence=mostly(chance.choice(["RS1", "RS2"]), [None, "", "  ", " rs1 ", "\tRS1", "straße"]),
+            wait=mostly(chance.uniform(1, 15), [None, -20, 0, 180, 181]),
+            pay=mostly(chance.uniform(4, 30), odd_amounts),
+            shared=mostly(chance.choice("YNN"), [None, "", "y"]),
         )
 
     trips = [trip() for _ in range(count)]
@@ -199,6 +212,9 @@ def dirty_trips(count, seed):
 
 
 def write_dirty_snapshot(folder, seed=0):
+    rideshare = dirty_trips(2500, seed + 1)
     reissued = [trip for trip in dirty_trips(600, seed + 2) if trip.file in ("2019-02", "2020-04")]
     reissued += [Trip("2001-01-01", file="2025-11"), Trip("2025-07-04"), Trip("2019-12-31", revision=1)]
-    return write_snapshot(folder, dirty_trips(1500, seed), dirty_trips(2500, seed + 1), reissued)
+    april = [replace(trip, revision=2) for trip in rideshare if trip.file == "2020-04"]
+    reissued += april[20:] + [replace(trip, fare=12.34) for trip in april[10:30]]
+    return write_snapshot(folder, dirty_trips(1500, seed), rideshare, reissued)

@@ -54,17 +54,17 @@ def test_single_jobs_with_another_study_window(run, tmp_path):
 
 def test_loading_and_restating(run, tmp_path):
     write_monthly_files(tmp_path / "reissued", rideshare=[Trip("2020-03-02")] * 3)
-    assert "|fhvhv|2019|1|false|0|" in run("ingest --raw ~/raw --target ~/conformed")
-    assert "|yellow|2019-01-01|1|1|0|" in run("load-new --raw ~/raw --staging ~/staging")
-    run("load-reissued --raw ~/reissued --staging ~/staging --revision 2")
-    assert "|rideshare|2020-03-01|2|3|3|" in run("load-new --raw ~/raw --staging ~/staging --services fhvhv")
-    run("restate --raw ~/raw --target ~/monthly --revision 1")
-    assert "|2020|3|rideshare|1|3|updated|" in run("restate --raw ~/reissued --target ~/monthly --revision 2")
+    assert "|fhvhv|2019|1|false|0|" in run("ingest --monthly ~/raw --target ~/conformed")
+    assert "|yellow|2019-01-01|1|1|0|" in run("load-new --monthly ~/raw --staging ~/staging")
+    run("load-reissued --monthly ~/reissued --staging ~/staging --revision 2")
+    assert "|rideshare|2020-03-01|2|3|3|" in run("load-new --monthly ~/raw --staging ~/staging --services fhvhv")
+    run("restate --monthly ~/raw --target ~/monthly --revision 1")
+    assert "|2020|3|rideshare|1|3|updated|" in run("restate --monthly ~/reissued --target ~/monthly --revision 2")
 
 
 def test_looking_at_raw_files(run, tmp_path):
     assert "|tpep_pickup_datetime|timestamp_ntz|3|" in run("profile ~/raw/yellow_*")
-    assert "|airport_fee|double|1|2025-03-01|2025-03-01|partial|" in run("schema-history yellow --raw ~/raw")
+    assert "|airport_fee|double|1|2025-03-01|2025-03-01|partial|" in run("schema-history yellow --monthly ~/raw")
     run("quarantine --raw ~/raw --target ~/validated")
     reasons = pq.read_table(tmp_path / "validated/verdict=quarantined")["reason"].to_pylist()
     assert sorted(reasons) == ["before_start", "unknown_zone"]
@@ -78,7 +78,7 @@ def test_each_stream_writes_its_table(run, tmp_path, job):
 
 
 def test_a_report_is_shown_and_stored(run, small_dir, tmp_path):
-    assert "|mode|peak_hour|trough_hour|" in run(f"report peak_hours --snapshot {small_dir} --target ~/peaks")
+    assert "|mode|peak_hour|trough_hour|" in run(f"report peak_hours --raw {small_dir} --target ~/peaks")
     assert pq.read_table(tmp_path / "peaks").num_rows == 2
 
 

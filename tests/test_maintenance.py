@@ -17,7 +17,7 @@ from tripstrata.plans.restatement import VersionedPeriodMart
 from tripstrata.plans.silver import Staging
 from tripstrata.sources import monthly, storage
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import Snapshot
 from tripstrata.sources.tables import replace_table
 
 

@@ -7,12 +7,14 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tripstrata.errors import NotConverged
+from tripstrata.functions.clock import MICROS_PER_HOUR
 from tripstrata.operators import lookup, quantiles
 from tripstrata.operators.asof import with_latest_value
-from tripstrata.operators.counting import with_mode_shift
+from tripstrata.operators.counting import count_distinct_among, with_mode_shift
 from tripstrata.operators.intervals import daily_peak_overlap
 from tripstrata.operators.iteration import iterate
 from tripstrata.sources.tables import small_table
@@ -78,7 +80,9 @@ def test_the_latest_value_is_found_across_slots_and_expires(spark):
     assert_rows(with_latest_value(timeline, ["key"], "time", "value", within), expected)
 
 
-def test_daily_peaks_match_counting_at_every_instant(spark):
+@pytest.mark.parametrize("slot_hours", [1 / 30, 4], ids=["an instant per slot", "many instants per slot"])
+def test_daily_peaks_match_counting_at_every_instant(spark, monkeypatch, slot_hours):
+    monkeypatch.setattr("tripstrata.operators.intervals.SWEEP_SLOT_MICROS", round(slot_hours * MICROS_PER_HOUR))
     chance, tick = random.Random(3), timedelta(minutes=20)
     intervals = [("whole day", START, START + timedelta(days=1)), ("overnight", START - tick, START + tick)]
     intervals += [("back to back", START + n * tick, START + (n + 1) * tick) for n in range(5)]
@@ -97,6 +101,12 @@ def test_daily_peaks_match_counting_at_every_instant(spark):
     assert_rows(daily_peak_overlap(table, ["key"], "opens", "closes"), expected)
 
 
+def test_distinct_values_are_counted_across_several_masks(spark):
+    rows = spark.range(600).selectExpr("id % 4 AS key", "if(id % 4 = 3, NULL, id % (50 * (id % 4) + 7)) AS value")
+    counted = rows.groupBy("key").agg(count_distinct_among("value", range(130)))
+    assert_rows(counted, rows.groupBy("key").agg(F.count_distinct("value")).collect())
+
+
 def test_a_share_that_ends_in_a_half_goes_up(spark):
     counts = small_table(spark, [(2019, "a", 247), (2019, "b", 1753)], "year int, mode string, trips bigint")
     assert rows_of(with_mode_shift(counts).select("pct")) == [(12.4,), (87.7,)]

@@ -1,15 +1,17 @@
 """What the audits store and report, beyond the rows that the SQL comparisons cover."""
 
 import math
+from dataclasses import replace
 from datetime import date
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import Trip, write_monthly_files, write_snapshot, write_trips
+from tripstrata.quality.editions import reissue_changes
 from tripstrata.quality.fares import net_fare_reversals, route_fare_outliers
 from tripstrata.quality.quarantine import validate
 from tripstrata.quality.schema_history import column_history
 from tripstrata.sources.feeds import YELLOW
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import Snapshot
 
 DAY = "2020-05-05"
 
@@ -51,6 +53,15 @@ def test_an_outlier_needs_five_peers_and_more_than_four_times_the_median(spark,
     assert_rows(outliers.select("fare_amount", "peers", "median_fare"), [(40.01, 6, 10)])
 
 
+def test_each_edition_is_compared_with_the_one_before(spark, tmp_path):
+    kept, dropped, recharged = Trip(DAY), Trip(None, file="2020-05"), Trip(DAY, origin=None, fare=math.nan)
+    first = [kept, kept, dropped, recharged, Trip("2020-06-01")]
+    second = [kept, kept, kept, replace(recharged, fare=9.0)]
+    fifth = [replace(kept, revision=5)]
+    changes = reissue_changes(spark, write_snapshot(tmp_path, rideshare=first, reissued=second + fifth))
+    assert rows_of(changes) == [(date(2020, 5, 1), 1, 2, 2, 1, 1, 1), (date(2020, 5, 1), 2, 5, 1, 0, 3, 0)]
+
+
 def test_the_schema_history_shows_changed_and_added_columns(spark, tmp_path):
     raw = write_monthly_files(tmp_path, [Trip("2019-01-01"), Trip("2020-12-01"), Trip("2025-01-01")], [Trip(DAY)])
     for part in "ab":

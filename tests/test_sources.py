@@ -84,7 +84,8 @@ class TestFeeds:
 def test_the_zone_lookup_keeps_its_text(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_bytes(b'"LocationID","Borough","Zone"\r\n1,"N/A"," a, ""b"" "\r\n2,,""\r\nx,Harbour,Quay\r\n')
-    assert_rows(read_zone_csv(spark, str(path)), [(1, "N/A", ' a, "b" '), (2, None, ""), (None, "Harbour", "Quay")])
+    expected = [(1, "N/A", ' a, "b" ', None), (2, None, "", None), (None, "Harbour", "Quay", None)]
+    assert_rows(read_zone_csv(spark, str(path)), expected)
 
 
 class TestTables:

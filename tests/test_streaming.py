@@ -17,7 +17,7 @@ from tripstrata.explore.crosscheck_sql import TRIPS_WITH_MODE
 from tripstrata.plans import crosscheck_sql
 from tripstrata.plans.marts import MODE_SHIFT_YOY, MartStore
 from tripstrata.plans.silver import Staging
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import Snapshot
 from tripstrata.streaming import marts, merge_sink, silver, spells
 from tripstrata.streaming.landing import Landing, wait_for
 
@@ -88,7 +88,7 @@ def test_distinct_trips(spark, landing, checkpoint, snapshot, tmp_path):
 
 def test_trips_by_period(spark, landing, checkpoint, snapshot, store):
     stream_all_trips(landing, checkpoint, lambda: [marts.start_trips_by_period(landing, store, checkpoint)])
-    assert_matches_sql(marts.period_table(store).read(spark), snapshot.folder, crosscheck_sql.TRIPS_BY_PERIOD)
+    assert_matches_sql(marts.period_table(store).read(), snapshot.folder, crosscheck_sql.TRIPS_BY_PERIOD)
 
 
 def test_mode_shift(landing, checkpoint, snapshot, store):
@@ -99,13 +99,13 @@ def test_mode_shift(landing, checkpoint, snapshot, store):
 def test_borough_hourly(spark, landing, checkpoint, snapshot, store):
     zones = snapshot.zones()
     stream_all_trips(landing, checkpoint, lambda: [marts.start_borough_hourly(landing, zones, store, checkpoint)])
-    boroughs = {zone: borough for zone, borough, _ in ZONES}
+    boroughs = {zone: borough for zone, borough, *_ in ZONES}
     expected = Counter(
         (trip.pickup_datetime.replace(minute=0, second=0, microsecond=0), boroughs[trip.pu_location_id], trip.mode)
         for trip in snapshot.trips().collect()
         if trip.pu_location_id in boroughs
     )
-    assert_rows(marts.borough_hourly_table(store).read(spark), [(*key, trips) for key, trips in expected.items()])
+    assert_rows(marts.borough_hourly_table(store).read(), [(*key, trips) for key, trips in expected.items()])
 
 
 def test_busy_spells(spark, landing, checkpoint, snapshot, store):
@@ -115,20 +115,20 @@ def test_busy_spells(spark, landing, checkpoint, snapshot, store):
         if not expected or expected[-1][:2] != series or pickup - expected[-1][3] > timedelta(minutes=30):
             expected.append([*series, pickup, pickup, 0])
         expected[-1][3:] = pickup, expected[-1][4] + 1
-    assert_rows(spells.spell_table(store).read(spark), expected)
+    assert_rows(spells.spell_table(store).read(), expected)
 
 
 def test_a_late_trip_joins_two_spells_across_months_and_older_months_stay(spark, landing, checkpoint, store):
     table = spells.spell_table(store)
     deliver(landing, rideshare=[Trip("2019-06-01 12:00:00"), Trip("2019-12-31 23:30:00"), Trip("2020-01-01 00:30:00")])
     wait_for([spells.start_busy_spells(landing, store, checkpoint)])
-    assert table.read(spark).count() == 3
+    assert table.read().count() == 3
     june = data_files(f"{table.path}/period=2019-06")
 
     deliver(landing, rideshare=[Trip("2020-01-01 00:00:00")])
     wait_for([spells.start_busy_spells(landing, store, checkpoint)])
     joined = ("rideshare", 1, datetime(2019, 12, 31, 23, 30), datetime(2020, 1, 1, 0, 30), 3)
-    assert rows_of(table.read(spark))[1:] == [joined]
+    assert rows_of(table.read())[1:] == [joined]
     assert june and june.items() <= data_files(table.path).items()
 
 
@@ -146,7 +146,7 @@ def test_a_stop_while_folders_are_being_replaced_loses_nothing(spark, landing, c
         patch.setattr(merge_sink, "replace_partitions", empty_the_folders_and_stop)
         wait_for([spells.start_busy_spells(landing, store, checkpoint)])
     wait_for([spells.start_busy_spells(landing, store, checkpoint)])
-    assert rows_of(spells.spell_table(store).read(spark).select("trips")) == [(1,), (2,)]
+    assert rows_of(spells.spell_table(store).read().select("trips")) == [(1,), (2,)]
 
 
 def test_a_watching_job_takes_a_file_however_old_it_is(spark, landing, checkpoint, store, tmp_path):
@@ -160,4 +160,4 @@ def test_a_watching_job_takes_a_file_however_old_it_is(spark, landing, checkpoin
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(marts.period_table(store).read(spark)) == [(2025, 6, "rideshare", 2)]
+    assert rows_of(marts.period_table(store).read()) == [(2025, 6, "rideshare", 2)]

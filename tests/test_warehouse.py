@@ -13,7 +13,8 @@ from tripstrata.plans.refresh import Warehouse
 from tripstrata.plans.silver import Staging
 from tripstrata.plans.yearly import SilverByYear
 from tripstrata.quality.reconcile import verify_balance
-from tripstrata.sources.feeds import RIDESHARE, YELLOW
+from tripstrata.sources.feeds import FEEDS, RIDESHARE, YELLOW
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import replace_table
 
 YELLOW_OUTSIDE = [
@@ -78,8 +79,8 @@ EXPECTED_MARTS = {
 
 
 def warehouse_of(spark, folder, yellow, rideshare):
-    raw = write_monthly_files(folder / "raw", yellow, rideshare)
-    return Warehouse.at(spark, raw, str(folder / "staging"), str(folder / "marts"))
+    raw = open_raw(spark, write_monthly_files(folder / "raw", yellow, rideshare))
+    return Warehouse.over(raw, str(folder / "staging"), str(folder / "marts"))
 
 
 @pytest.fixture
@@ -101,14 +102,15 @@ def built_tables(outcomes):
 
 def test_a_refresh_stores_sorted_marts_and_a_second_one_the_same(warehouse, tmp_path):
     raw_files = data_files(tmp_path / "raw")
-    for _ in range(2):
-        assert len(built_tables(warehouse.refresh())) == 7
+    for side_by_side in (False, True):
+        assert len(built_tables(warehouse.refresh(side_by_side=side_by_side))) == 7
         assert stored_marts(warehouse) == EXPECTED_MARTS
+        assert built_tables(warehouse.refresh(resume=True)) == []
     assert data_files(tmp_path / "raw") == raw_files
 
 
 def test_marts_built_one_by_one_are_the_same(warehouse):
-    assert [warehouse.staging.build(feed, paths) for feed, paths in warehouse.raw.items()] == [5, 6]
+    assert [warehouse.staging.build(feed, warehouse.raw.paths(feed)) for feed in FEEDS] == [5, 6]
     for mart in marts.ALL_MARTS:
         warehouse.marts.build([mart], warehouse.staging, warehouse.zone_csv)
     assert stored_marts(warehouse) == EXPECTED_MARTS
@@ -117,7 +119,7 @@ def test_marts_built_one_by_one_are_the_same(warehouse):
 def test_a_clock_reading_in_a_daylight_saving_gap_stays(spark, tmp_path):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     warehouse = warehouse_of(spark, tmp_path, [Trip("2019-03-10 02:30:00")], [])
-    warehouse.staging.build(YELLOW, warehouse.raw[YELLOW])
+    warehouse.staging.build(YELLOW, warehouse.raw.paths(YELLOW))
     assert rows_of(warehouse.staging.read(YELLOW).selectExpr("string(pickup_datetime)")) == [("2019-03-10 02:30:00",)]
 
 
@@ -134,17 +136,18 @@ def test_the_shift_skips_a_year_without_trips_and_a_repeated_zone_counts_twice(s
 
 
 def test_stacking_refuses_a_column_that_one_mode_lacks(warehouse):
-    for feed, paths in warehouse.raw.items():
-        warehouse.staging.build(feed, paths)
+    for feed in FEEDS:
+        warehouse.staging.build(feed, warehouse.raw.paths(feed))
     assert warehouse.staging.trips(["fare_amount"]).columns == ["fare_amount", "mode"]
     with pytest.raises(SchemaConflict, match="rideshare trips have no column total_amount"):
         warehouse.staging.trips(["total_amount"])
 
 
-def test_a_refresh_stops_at_the_first_failure(spark, tmp_path):
+@pytest.mark.parametrize("side_by_side", [False, True])
+def test_a_refresh_stops_at_the_first_failure(spark, tmp_path, side_by_side):
     warehouse = warehouse_of(spark, tmp_path, YELLOW_INSIDE, [])
     with pytest.raises(MissingInput, match="fhvhv_tripdata"):
-        warehouse.refresh()
+        warehouse.refresh(side_by_side=side_by_side)
     assert data_files(tmp_path / "staging/yellow") and not data_files(tmp_path / "marts")
 
 
@@ -192,11 +195,11 @@ def test_reconciliation_explains_every_loss_and_signals_a_stale_mart(spark, ware
 class TestSilverByYear:
     def test_a_year_is_read_and_rebuilt_alone(self, warehouse, tmp_path):
         table = SilverByYear(warehouse.staging, RIDESHARE)
-        table.build(warehouse.raw[RIDESHARE])
+        table.build(warehouse.raw.paths(RIDESHARE))
         others = {path: time for path, time in data_files(table.path).items() if "=2020" not in str(path)}
 
         write_monthly_files(tmp_path / "raw", rideshare=[Trip("2020-12-31", file="2025-02"), Trip("2025-02-01")])
-        table.rebuild_year(warehouse.raw[RIDESHARE], 2020)
+        table.rebuild_year(warehouse.raw.paths(RIDESHARE), 2020)
         assert others.items() <= data_files(table.path).items()
         assert warehouse.staging.read(RIDESHARE).count() == 7
 

@@ -1,5 +1,5 @@
 """Reports on volume, shares, places, times and prices.
 
-Most take a table of trip counts, as ``Snapshot.trip_counts`` or ``operators.counting.count_trips`` gives it, so the
+Most take a table of trip counts, as ``RawData.trip_counts`` or ``operators.counting.count_trips`` gives it, so the
 trips are scanned once and every join and window works on the counts.
 """

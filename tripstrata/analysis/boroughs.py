@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import share_within
 from tripstrata.operators.counting import with_mode_shift
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def breakdown(counts: DataFrame, whole: str, part: str) -> DataFrame:
@@ -27,19 +27,19 @@ def with_subtotals(counts: DataFrame, *keys: str) -> DataFrame:
 
 def borough_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each mode's pickups spread over the boroughs."""
-    return breakdown(Snapshot(spark, data_dir).borough_counts(), whole="mode", part="Borough")
+    return breakdown(open_raw(spark, data_dir).borough_counts(), whole="mode", part="Borough")
 
 
 def borough_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the two modes divide each borough's pickups."""
-    return breakdown(Snapshot(spark, data_dir).borough_counts(), whole="Borough", part="mode")
+    return breakdown(open_raw(spark, data_dir).borough_counts(), whole="Borough", part="mode")
 
 
 def borough_mode_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where rideshare gained: each mode's yearly share of every borough and its move since the last checkpoint."""
-    return with_mode_shift(Snapshot(spark, data_dir).borough_counts("year"), "Borough")
+    return with_mode_shift(open_raw(spark, data_dir).borough_counts("year"), "Borough")
 
 
 def trip_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve trip counts for every combination of year, hour, borough and mode, with all subtotals, from one table."""
-    return with_subtotals(Snapshot(spark, data_dir).borough_counts("year", "hour"), "year", "hour", "Borough", "mode")
+    return with_subtotals(open_raw(spark, data_dir).borough_counts("year", "hour"), "year", "hour", "Borough", "mode")

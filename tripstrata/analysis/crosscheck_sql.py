@@ -89,13 +89,52 @@ DISTANCE_BAND_SHARE = f"""{WITH_TRIPS}, banded AS (
 SELECT year, band, mode, count(*) AS trips, {_share_within("year, band")} AS pct FROM banded GROUP BY 1, 2, 3
 """
 
-OPERATOR_SHARE = f"""{WITH_TRIPS}, cleaned AS (
-    SELECT year, month, nullif(
-        translate(trim(hvfhs_license_num, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''
-    ) AS operator
+_OPERATOR = """
+    nullif(translate(trim(hvfhs_license_num, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
+"""
+
+OPERATOR_SHARE = f"""{WITH_TRIPS}
+SELECT year, month, {_OPERATOR} AS operator, count(*) AS trips, {_share_within("year, month")} AS pct
+FROM study_trips WHERE mode = 'rideshare' GROUP BY 1, 2, 3
+"""
+
+OPERATOR_TAKE_RATE = f"""{WITH_TRIPS}
+SELECT year, {_OPERATOR} AS operator, count(*) AS trips,
+    100 - 100 * sum(driver_pay) / sum(fare_amount) AS take_rate_pct, 60 * sum(driver_pay) / sum(minutes) AS pay_per_hour
+FROM study_trips
+WHERE fare_amount > 0 AND fare_amount <= 500 AND minutes BETWEEN 1 AND 180 AND driver_pay >= 0 AND isfinite(driver_pay)
+GROUP BY 1, 2
+"""
+
+PICKUP_WAIT_TIMES = f"""{WITH_TRIPS}, waits AS (
+    SELECT year, "Borough", (epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 60000000 AS wait,
+        row_number() OVER (PARTITION BY year, "Borough" ORDER BY wait) AS position,
+        count(*) OVER (PARTITION BY year, "Borough") AS trips
+    FROM located_trips WHERE wait > 0 AND wait <= 180
+)
+SELECT year, "Borough", trips, min(wait) FILTER (2 * position >= trips) AS p50_minutes,
+    min(wait) FILTER (10 * position >= 9 * trips) AS p90_minutes
+FROM waits GROUP BY 1, 2, 3
+"""
+
+SHARED_RIDE_REQUESTS = f"""{WITH_TRIPS}, rides AS (
+    SELECT *, shared_request_flag IS NOT DISTINCT FROM 'Y' AS shared,
+        fare_amount > 0 AND fare_amount <= 500 AND {_HAS_DISTANCE} AS priced
     FROM study_trips WHERE mode = 'rideshare'
 )
-SELECT year, month, operator, count(*) AS trips, {_share_within("year, month")} AS pct FROM cleaned GROUP BY 1, 2, 3
+SELECT year, month, count(*) AS trips, 100 * count(*) FILTER (shared) / count(*) AS shared_pct,
+    sum(fare_amount) FILTER (priced AND shared) / sum(trip_distance) FILTER (priced AND shared) AS shared_fare_per_mile,
+    sum(fare_amount) FILTER (priced AND NOT shared) / sum(trip_distance) FILTER (priced AND NOT shared)
+        AS solo_fare_per_mile
+FROM rides GROUP BY 1, 2
+"""
+
+SERVICE_ZONE_SHIFT = f"""{WITH_TRIPS}, shares AS (
+    SELECT service_zone, year, mode, count(*) AS trips, {_published_share_within("service_zone, year")} AS pct
+    FROM located_trips GROUP BY 1, 2, 3
+)
+SELECT *, round(pct - lag(pct) OVER (PARTITION BY service_zone, mode ORDER BY year), 1) AS change_vs_prev_pts
+FROM shares
 """
 
 BOROUGH_MIX = f"""{WITH_TRIPS}

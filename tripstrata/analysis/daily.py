@@ -7,7 +7,7 @@ from tripstrata.functions.shares import total_where
 from tripstrata.operators.counting import fill_with_zeros
 from tripstrata.sources.feeds import each_mode
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 COLLAPSE_YEAR = 2020
@@ -75,14 +75,14 @@ def trough_and_rebound(daily: DataFrame, collapse_year: int, window: StudyWindow
 
 def daily_trips_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gap-free daily series per mode, with a seven-day average and a year-to-date total."""
-    return rolling_volume(Snapshot(spark, data_dir).trip_counts("day"))
+    return rolling_volume(open_raw(spark, data_dir).trip_counts("day"))
 
 
 def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the days with no, very low or very high volume, to tell feed outages and one-off events from the trend."""
-    return rate_days(Snapshot(spark, data_dir).trip_counts("day"))
+    return rate_days(open_raw(spark, data_dir).trip_counts("day"))
 
 
 def collapse_and_rebound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each borough's 2020 low point per mode, and the first day on which volume was back at half its baseline."""
-    return trough_and_rebound(Snapshot(spark, data_dir).borough_counts("day"), COLLAPSE_YEAR)
+    return trough_and_rebound(open_raw(spark, data_dir).borough_counts("day"), COLLAPSE_YEAR)

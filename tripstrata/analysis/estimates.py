@@ -9,34 +9,41 @@ from tripstrata.functions.shares import share_within
 from tripstrata.operators.counting import count_by
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.scratch import ScratchFolder, materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import replace_and_read
 
 PERCENTILES = (50, 90, 99)
 
-# A quantile summary's rank error is at most 1 / accuracy of the number of values.
-QUANTILE_ACCURACY = 4000
+# With this size a KLL sketch's rank error has a standard deviation of about 0.014% of the number of values.
+QUANTILE_SKETCH_SIZE = 8192
 
 # 2^14 registers give a distinct count a standard error of 0.8%, in at most 16 KB.
 SKETCH_LOG2_REGISTERS = 14
 
 
 def estimate_quantiles(trips: DataFrame) -> DataFrame:
-    """Percentiles of the finite, positive distances, fares and durations per year and mode, in one pass."""
-    measures = [F.col("trip_distance").alias("distance"), F.col("fare_amount").alias("fare"), F.col("minutes")]
-    summaries = (
-        trips.withColumns({"year": F.year("pickup_datetime"), "minutes": duration_minutes()})
-        .unpivot(["year", "mode"], measures, "measure", "value")
-        .where(is_positive("value"))
+    """Percentiles of the finite, positive distances, fares and durations per year and mode, in one pass.
+
+    Sketches are merged per month before they are merged per year, so that no task receives one from every other.
+    """
+    measures = {"distance": "trip_distance", "fare": "fare_amount", "minutes": "minutes"}
+    sketches = [
+        F.kll_sketch_agg_double(F.when(is_positive(column), F.col(column)), QUANTILE_SKETCH_SIZE).alias(measure)
+        for measure, column in measures.items()
+    ]
+    yearly = (
+        trips.withColumn("minutes", duration_minutes())
+        .groupBy(dimensions("year", "month", "mode"))
+        .agg(*sketches)
+        .unpivot(["year", "mode"], list(measures), "measure", "sketch")
         .groupBy("year", "mode", "measure")
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY).alias("estimates"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n") > 0)
     )
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
-    rows = summaries.select("*", F.explode(by_percentile).alias("percentile", "estimate"))
-    return rows.select("year", "mode", "measure", "percentile", "n", "estimate")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in PERCENTILES]))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)).alias("percentile", "estimate")
+    return yearly.select("*", by_percentile).select("year", "mode", "measure", "percentile", "n", "estimate")
 
 
 def sketch_routes(trips: DataFrame) -> DataFrame:
@@ -87,20 +94,20 @@ def estimate_share_from_sample(trips: DataFrame, one_in: int = 10, seed: int = 0
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail distance, fare and duration per year and mode, within 0.1% in rank."""
-    return estimate_quantiles(Snapshot(spark, data_dir).trips())
+    return estimate_quantiles(open_raw(spark, data_dir).trips())
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per mode and month, and estimate the routes served per month and year from those."""
     path = f"{ScratchFolder(spark, 'sketches').path}/routes"
-    return estimate_routes(replace_and_read(sketch_routes(Snapshot(spark, data_dir).trips()), path))
+    return estimate_routes(replace_and_read(sketch_routes(open_raw(spark, data_dir).trips()), path))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that carry a notable share, 0.15% or more, of each mode's trips in a year."""
-    return heavy_routes(Snapshot(spark, data_dir).trip_counts("year", *ROUTE))
+    return heavy_routes(open_raw(spark, data_dir).trip_counts("year", *ROUTE))
 
 
 def sampled_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate yearly volume and mode share from a random tenth of the trips."""
-    return estimate_share_from_sample(Snapshot(spark, data_dir).trips())
+    return estimate_share_from_sample(open_raw(spark, data_dir).trips())

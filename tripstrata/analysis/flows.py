@@ -9,7 +9,7 @@ from tripstrata.operators.counting import roll_up
 from tripstrata.operators.lookup import with_both_zones
 from tripstrata.operators.ranking import first_rows_per_group
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def borough_matrix(routes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,16 +39,16 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the borough-to-borough travel matrix for each year and mode."""
-    snapshot = Snapshot(spark, data_dir)
-    return borough_matrix(snapshot.trip_counts("year", *ROUTE), snapshot.zones())
+    raw = open_raw(spark, data_dir)
+    return borough_matrix(raw.trip_counts("year", *ROUTE), raw.zones())
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each mode's twenty busiest routes in each checkpoint year, with zone names."""
-    snapshot = Snapshot(spark, data_dir)
-    return busiest_routes(snapshot.trip_counts("year", *ROUTE), snapshot.zones())
+    raw = open_raw(spark, data_dir)
+    return busiest_routes(raw.trip_counts("year", *ROUTE), raw.zones())
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which zones fill up and which drain over the day, by arrivals minus departures per hour."""
-    return hourly_balance(Snapshot(spark, data_dir).trips())
+    return hourly_balance(open_raw(spark, data_dir).trips())

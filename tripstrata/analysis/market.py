@@ -1,16 +1,14 @@
-"""How the market divides between the modes, and among rideshare operators."""
-
-import string
+"""How the market divides between the modes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import is_positive
 from tripstrata.functions.shares import share_within, total_where, value_in_year
-from tripstrata.operators.counting import count_by, roll_up
+from tripstrata.operators.counting import count_by, roll_up, with_mode_shift
 from tripstrata.sources.feeds import RIDESHARE
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 # Each band's upper bound in miles, which it includes.
@@ -65,38 +63,35 @@ def share_by_distance(trips: DataFrame) -> DataFrame:
     return counts.withColumn("pct", share_within("year", "band"))
 
 
-def share_by_operator(trips: DataFrame, licence: str) -> DataFrame:
-    """Each operator's share of a month's trips. Padding and the case of a to z do not tell operators apart.
-
-    Licences are counted as they are spelled and cleaned afterwards, so the text functions run once per spelling.
-    """
-    operator = F.nullif(F.translate(F.trim(licence), string.ascii_lowercase, string.ascii_uppercase), F.lit(""))
-    counts = roll_up(count_by(trips, "year", "month", licence), "year", "month", operator.alias("operator"))
-    return counts.withColumn("pct", share_within("year", "month"))
+def shift_by_service_zone(yearly: DataFrame, zones: DataFrame) -> DataFrame:
+    """From counts per year, pickup zone and mode: each mode's share of a kind of zone, and its move over the years."""
+    kinds = zones.selectExpr("location_id AS pu_location_id", "service_zone")
+    counts = roll_up(yearly.join(kinds, "pu_location_id"), "service_zone", "year", "mode")
+    return with_mode_shift(counts, "service_zone")
 
 
 def mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each mode's trips and share per year, straight from the raw tables."""
-    return yearly_share(Snapshot(spark, data_dir).trip_counts("year"))
+    return yearly_share(open_raw(spark, data_dir).trip_counts("year"))
 
 
 def share_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many points of share each mode has gained or lost since the baseline year."""
-    return share_change_since_baseline(Snapshot(spark, data_dir).trip_counts("year"))
+    return share_change_since_baseline(open_raw(spark, data_dir).trip_counts("year"))
 
 
 def share_shift_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split rideshare's gain in share into riders changing mode within zones and demand moving between zones."""
-    counts = Snapshot(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id")
+    counts = open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id")
     return decompose_share_change(counts, RIDESHARE.mode, STUDY.baseline_year, STUDY.latest_year)
 
 
 def distance_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether yellow lost short or long trips, by each mode's share within distance bands."""
-    return share_by_distance(Snapshot(spark, data_dir).trips())
+    return share_by_distance(open_raw(spark, data_dir).trips())
 
 
-def operator_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how rideshare volume divides among its operators month by month, as some leave the market."""
-    licence = "hvfhs_license_num"
-    return share_by_operator(Snapshot(spark, data_dir).trips_of(RIDESHARE, licence), licence)
+def service_zone_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether yellow held on to the core and the airports, by each mode's yearly share of each kind of zone."""
+    raw = open_raw(spark, data_dir)
+    return shift_by_service_zone(raw.trip_counts("year", "pu_location_id"), raw.zones())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import percent, share_within, total_where, value_in_year
 from tripstrata.sources.feeds import each_mode
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 
@@ -55,20 +55,20 @@ def recovery_by_zone(yearly: DataFrame, zones: DataFrame, window: StudyWindow =
 
 def monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the trips per month for each year and mode, so that an eleven-month year compares fairly."""
-    return average_per_month(Snapshot(spark, data_dir).trip_counts("year", "month"))
+    return average_per_month(open_raw(spark, data_dir).trip_counts("year", "month"))
 
 
 def recovery_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """State how far each mode's monthly volume fell and recovered against the baseline year."""
-    return yearly_recovery(Snapshot(spark, data_dir).trip_counts("year", "month"))
+    return yearly_recovery(open_raw(spark, data_dir).trip_counts("year", "month"))
 
 
 def monthly_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the collapse and the recovery month by month, with each mode's monthly share."""
-    return recovery_by_month(Snapshot(spark, data_dir).trip_counts("year", "month"))
+    return recovery_by_month(open_raw(spark, data_dir).trip_counts("year", "month"))
 
 
 def zone_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each zone's volume fell and came back per mode, and rank the zones by their latest volume."""
-    snapshot = Snapshot(spark, data_dir)
-    return recovery_by_zone(snapshot.trip_counts("year", "pu_location_id"), snapshot.zones())
+    raw = open_raw(spark, data_dir)
+    return recovery_by_zone(raw.trip_counts("year", "pu_location_id"), raw.zones())

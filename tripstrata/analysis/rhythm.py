@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import iso_weekday
 from tripstrata.functions.shares import earliest_with_fewest, earliest_with_most, share_within, total_where
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 
@@ -65,20 +65,20 @@ def compare_hourly_shapes(counts: DataFrame, first_year: int, last_year: int) ->
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each mode's busiest and quietest hour of the day."""
-    return busiest_and_quietest_hour(Snapshot(spark, data_dir).trip_counts("hour"))
+    return busiest_and_quietest_hour(open_raw(spark, data_dir).trip_counts("hour"))
 
 
 def hourly_mode_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of rideshare trips per yellow trip for each hour of the day."""
-    return ratio_by_hour(Snapshot(spark, data_dir).trip_counts("hour"), RIDESHARE.mode, YELLOW.mode)
+    return ratio_by_hour(open_raw(spark, data_dir).trip_counts("hour"), RIDESHARE.mode, YELLOW.mode)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare commuting and nightlife across the checkpoint years by the average trips in each hour of the week."""
-    return average_by_hour_of_week(Snapshot(spark, data_dir).trip_counts("year", "weekday", "hour"))
+    return average_by_hour_of_week(open_raw(spark, data_dir).trip_counts("year", "weekday", "hour"))
 
 
 def hourly_shape_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each zone's daily rhythm changed since the baseline year, apart from its change in volume."""
-    counts = Snapshot(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id", "hour")
+    counts = open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id", "hour")
     return compare_hourly_shapes(counts, STUDY.baseline_year, STUDY.latest_year)

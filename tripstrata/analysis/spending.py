@@ -12,7 +12,7 @@ from tripstrata.operators.asof import with_latest_value
 from tripstrata.operators.counting import count_by
 from tripstrata.operators.stacking import stack_modes
 from tripstrata.sources.feeds import RIDESHARE, ROUTE, TRIP_COLUMNS, YELLOW
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def monthly_fares(trips: DataFrame) -> DataFrame:
@@ -83,21 +83,21 @@ def compare_fares_on_route(trips: DataFrame, within: timedelta = timedelta(hours
 
 def fares_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track monthly revenue, trip length and price per mile, to see whether money recovered as volume did."""
-    return monthly_fares(Snapshot(spark, data_dir).trips())
+    return monthly_fares(open_raw(spark, data_dir).trips())
 
 
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how yellow's mix of card and cash, and tipping in both modes, changed between the checkpoint years."""
-    trips = Snapshot(spark, data_dir).trips_by_mode()
+    trips = open_raw(spark, data_dir).trips_by_mode()
     trips[RIDESHARE.mode] = trips[RIDESHARE.mode].withColumn("payment_type", F.lit(None).cast("int"))
     return tipping_by_payment_type(stack_modes(trips, [*TRIP_COLUMNS, "payment_type"]))
 
 
 def passenger_count_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare yellow party sizes across the years, whichever type each file stores them in."""
-    return party_sizes(Snapshot(spark, data_dir).trips_of(YELLOW))
+    return party_sizes(open_raw(spark, data_dir).trips_of(YELLOW))
 
 
 def route_fare_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare prices like for like, matching each yellow trip with the latest rideshare trip on the same route."""
-    return compare_fares_on_route(Snapshot(spark, data_dir).trips())
+    return compare_fares_on_route(open_raw(spark, data_dir).trips())

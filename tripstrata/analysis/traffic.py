@@ -8,7 +8,7 @@ from tripstrata.functions.measures import has_plausible_distance, has_plausible_
 from tripstrata.operators.intervals import daily_peak_overlap
 from tripstrata.operators.lookup import broadcast_if_small, join_null_safe, with_pickup_borough
 from tripstrata.operators.quantiles import exact_percentiles
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def hourly_speed(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def daily_fleet_peak(trips: DataFrame) -> DataFrame:
 
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure traffic speed and trip duration by year, borough and hour of the day, with both modes as probes."""
-    snapshot = Snapshot(spark, data_dir)
-    return hourly_speed(snapshot.trips(), snapshot.zones())
+    raw = open_raw(spark, data_dir)
+    return hourly_speed(raw.trips(), raw.zones())
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge each mode's active fleet by the most trips under way at once on each day."""
-    return daily_fleet_peak(Snapshot(spark, data_dir).trips())
+    return daily_fleet_peak(open_raw(spark, data_dir).trips())

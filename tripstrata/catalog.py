@@ -1,15 +1,26 @@
-"""The jobs and reports that run on a snapshot folder alone, by name. Each takes ``(spark, data_dir)``."""
+"""The jobs and reports that need nothing but a folder of raw data, by name. Each takes ``(spark, data_dir)``."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.analysis import boroughs, daily, estimates, flows, market, recovery, rhythm, spending, traffic
+from tripstrata.analysis import (
+    boroughs,
+    daily,
+    estimates,
+    flows,
+    market,
+    recovery,
+    rhythm,
+    rideshare,
+    spending,
+    traffic,
+)
 from tripstrata.explore import profile, raw, views
 from tripstrata.models import anomalies, clusters, forecast, level_shift, tariff, trip_outcomes
 from tripstrata.networks import balancing, centrality, communities, travel_times
 from tripstrata.plans import enriched, incremental, marts, refresh, restatement, silver, yearly
-from tripstrata.quality import audits, fares, quarantine, reconcile
+from tripstrata.quality import audits, editions, fares, quarantine, reconcile
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -33,6 +44,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         profile.profile_dataset,
         raw.ingest_schema_drift,
         raw.scan_parquet_glob,
+        raw.scan_parquet_paths,
+        raw.project_columns,
         raw.preview_rows,
         raw.long_trips,
         raw.row_count,
@@ -41,10 +54,16 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         views.conform_yellow,
         views.conform_rideshare,
         views.zone_lookup_csv,
+        views.union_by_name,
+        views.filter_study_years,
+        views.filter_since,
+        views.study_window,
         views.trips_with_mode,
         views.calendar_parts,
         views.join_zones,
         views.sorted_head,
+        views.trips_by_year_mode,
+        views.parquet_roundtrip,
     ),
     "Data quality": (
         audits.timestamp_audit,
@@ -54,6 +73,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         audits.unmatched_zone_audit,
         fares.net_fare_reversals,
         fares.route_fare_outliers,
+        editions.reissue_changes,
         quarantine.quarantine_bad_trips,
         reconcile.reconcile_layers,
     ),
@@ -66,7 +86,13 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         market.share_vs_baseline,
         market.share_shift_decomposition,
         market.distance_band_share,
-        market.operator_share,
+        market.service_zone_shift,
+    ),
+    "Rideshare": (
+        rideshare.operator_share,
+        rideshare.operator_take_rate,
+        rideshare.pickup_wait_times,
+        rideshare.shared_ride_requests,
     ),
     "Places": (
         boroughs.borough_mix,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tripstrata import catalog
 from tripstrata.errors import MissingInput, TripDataError
 from tripstrata.explore.profile import profile
-from tripstrata.operators.stacking import stack_modes
 from tripstrata.plans.available_months import load_available_months
 from tripstrata.plans.compaction import DEFAULT_FILES, compact
 from tripstrata.plans.enriched import publish_with_zones
@@ -26,9 +25,9 @@ from tripstrata.quality.quarantine import validate
 from tripstrata.quality.reconcile import verify_balance
 from tripstrata.quality.schema_history import column_history
 from tripstrata.session import create_session
-from tripstrata.sources.feeds import FEEDS, TRIP_COLUMNS, Feed
+from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.monthly import find_monthly_files, read_monthly_files
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import replace_and_read
 from tripstrata.sources.zones import ZONE_FILE, read_zone_csv
 from tripstrata.streaming import marts as streamed_marts
@@ -41,8 +40,8 @@ SERVICES = {feed.service: feed for feed in FEEDS}
 MARTS = {mart.name: mart for mart in ALL_MARTS}
 STREAMS = ("silver", "distinct-trips", "trips-by-period", "mode-shift", "borough-hourly", "busy-spells")
 LOCATIONS = {
-    "raw": "folder of monthly files, <service>_tripdata_<YYYY>-<MM>.parquet",
-    "snapshot": "folder that holds the raw data as five Parquet tables",
+    "raw": "folder of raw data: monthly files with the zone lookup, or a snapshot",
+    "monthly": "folder of monthly files, <service>_tripdata_<YYYY>-<MM>.parquet",
     "staging": "folder of silver tables",
     "marts": "folder of marts",
     "zones": "the zone lookup, a CSV file with a header",
@@ -65,27 +64,23 @@ def _feeds(args: Namespace) -> list[Feed]:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    if args.snapshot:
-        return Warehouse.for_snapshot(Snapshot(spark, args.snapshot, args.window), args.staging, args.marts)
-    return Warehouse.at(spark, args.raw, args.staging, args.marts, args.window)
-
-
-def _monthly_rows(spark: SparkSession, raw_dir: str) -> dict[Feed, DataFrame]:
-    found = {feed: files for feed in FEEDS if (files := find_monthly_files(spark, raw_dir, feed))}
-    if not found:
-        raise MissingInput(f"{raw_dir} holds no monthly file")
-    return {feed: read_monthly_files(spark, feed, files.values()) for feed, files in found.items()}
+    return Warehouse.over(open_raw(spark, args.raw, args.window), args.staging, args.marts)
 
 
 def _editions(spark: SparkSession, args: Namespace) -> dict[Feed, DataFrame]:
-    rows_by_feed = _monthly_rows(spark, args.raw)
-    return {feed: rows.withColumn("revision", F.lit(args.revision)) for feed, rows in rows_by_feed.items()}
+    found = {feed: files for feed in FEEDS if (files := find_monthly_files(spark, args.monthly, feed))}
+    if not found:
+        raise MissingInput(f"{args.monthly} holds no monthly file")
+    return {
+        feed: read_monthly_files(spark, feed, files.values()).withColumn("revision", F.lit(args.revision))
+        for feed, files in found.items()
+    }
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both silver tables and all five marts, timing each stage."""
     warehouse = _warehouse(spark, args)
-    _show(warehouse.refresh_report(warehouse.refresh(args.resume)), args)
+    _show(warehouse.refresh_report(warehouse.refresh(args.resume, args.side_by_side)), args)
 
 
 def run_build_silver(spark: SparkSession, args: Namespace) -> None:
@@ -109,14 +104,14 @@ def run_build_marts(spark: SparkSession, args: Namespace) -> None:
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Conform the study years' monthly files that exist, and list the missing months."""
-    report = load_available_months(spark, args.raw, args.target, args.window.years, _feeds(args))
+    report = load_available_months(spark, args.monthly, args.target, args.window.years, _feeds(args))
     _show(report, args, "service", "year", "month")
 
 
 def run_load_new(spark: SparkSession, args: Namespace) -> None:
     """Add the monthly files that are not yet loaded to the silver tables."""
     staging = _staging(spark, args)
-    load_arrived_files(staging, args.raw, _feeds(args))
+    load_arrived_files(staging, args.monthly, _feeds(args))
     _show(load_history(staging, _feeds(args)), args, "mode", "file_month")
 
 
@@ -145,10 +140,9 @@ def run_publish_trips(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Split the rows of the monthly files into accepted trips and a quarantine."""
-    by_mode = {feed.mode: rows for feed, rows in _monthly_rows(spark, args.raw).items()}
-    zones = read_zone_csv(spark, f"{args.raw}/{ZONE_FILE}")
-    validate(stack_modes(by_mode, ["file_month", *TRIP_COLUMNS]), zones, args.target, args.window)
+    """Split the raw rows into accepted trips and a quarantine."""
+    raw = open_raw(spark, args.raw)
+    validate(raw.all_reported(), raw.zones(), args.target, args.window)
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +152,8 @@ def run_reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def run_schema_history(spark: SparkSession, args: Namespace) -> None:
     """List the columns that change type or come and go across a service's monthly files."""
-    _show(column_history(spark, [args.raw], SERVICES[args.service]), args, "status", "column_name", "first_file")
+    history = column_history(spark, [args.monthly], SERVICES[args.service])
+    _show(history, args, "status", "column_name", "first_file")
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> None:
@@ -189,8 +184,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
-    """Run a named report on a snapshot."""
-    result = catalog.REPORTS[args.name](spark, args.snapshot)
+    """Run a named report on the raw data."""
+    result = catalog.REPORTS[args.name](spark, args.raw)
     _show(replace_and_read(result, args.target) if args.target else result, args)
 
 
@@ -225,15 +220,9 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--rows", type=int, default=100, help="rows to print per table (default: %(default)s)")
         return command
 
-    def add_over_warehouse(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        command = add(run, "staging", "marts")
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--raw", help=f"{LOCATIONS['raw']}, and {ZONE_FILE}")
-        source.add_argument("--snapshot", help=LOCATIONS["snapshot"])
-        return command
-
-    command = add_over_warehouse(run_refresh)
+    command = add(run_refresh, "raw", "staging", "marts")
     command.add_argument("--resume", action="store_true", help="keep the tables that are finished and up to date")
+    command.add_argument("--side-by-side", action="store_true", help="build the tables of a layer at the same time")
 
     command = add(run_build_silver, "staging")
     command.add_argument("service", choices=SERVICES)
@@ -246,10 +235,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("names", nargs="+", choices=MARTS)
     command.add_argument("--zones", help=f"{LOCATIONS['zones']}; needed for trips_by_zone")
 
-    for command in (add(run_ingest, "raw", "target"), add(run_load_new, "raw", "staging")):
+    for command in (add(run_ingest, "monthly", "target"), add(run_load_new, "monthly", "staging")):
         command.add_argument("--services", nargs="+", choices=SERVICES, default=list(SERVICES))
 
-    for command in (add(run_load_reissued, "raw", "staging"), add(run_restate, "raw", "target")):
+    for command in (add(run_load_reissued, "monthly", "staging"), add(run_restate, "monthly", "target")):
         command.add_argument("--revision", type=int, required=True, help="which edition the files are; the first is 1")
 
     command = add(run_compact, "staging", windowed=False)
@@ -258,8 +247,8 @@ def build_parser() -> ArgumentParser:
 
     add(run_publish_trips, "staging", "zones", "target", windowed=False)
     add(run_quarantine, "raw", "target")
-    add_over_warehouse(run_reconcile)
-    add(run_schema_history, "raw", windowed=False).add_argument("service", choices=SERVICES)
+    add(run_reconcile, "raw", "staging", "marts")
+    add(run_schema_history, "monthly", windowed=False).add_argument("service", choices=SERVICES)
     add(run_profile, windowed=False).add_argument("patterns", nargs="+", help="paths or patterns, each profiled alone")
 
     command = add(run_stream, "landing", "target", "checkpoint")
@@ -268,7 +257,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="most files of each layout in one batch")
     command.add_argument("--interval", help="keep watching at this interval, such as '5 minutes', instead of ending")
 
-    command = add(run_report, "snapshot", windowed=False)
+    command = add(run_report, "raw", windowed=False)
     command.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")
     command.add_argument("--target", help="also store the result here, as Parquet")
 

@@ -1,6 +1,6 @@
 """What the exploration views return, in DuckDB SQL, for the tests to compare with."""
 
-from tripstrata.sources.crosscheck_sql import SHARED_COLUMNS, WITH_TRIPS, YELLOW_SILVER_COLUMNS
+from tripstrata.sources.crosscheck_sql import IN_WINDOW, SHARED_COLUMNS, WITH_TRIPS, YELLOW_SILVER_COLUMNS
 
 PROFILE_DATASET = " UNION ALL ".join(
     f"""
@@ -16,6 +16,17 @@ INGEST_SCHEMA_DRIFT = "SELECT * FROM yellow_older UNION ALL BY NAME SELECT * FRO
 
 SCAN_PARQUET_GLOB = "SELECT * FROM rideshare_reissued UNION ALL BY NAME SELECT * FROM rideshare_trips"
 
+SCAN_PARQUET_PATHS = " UNION ALL ".join(
+    f"""
+    SELECT '{service}' AS service, string_agg(name, ', ' ORDER BY name) AS column_names,
+        (SELECT count(*) FROM {table}) AS row_count
+    FROM pragma_table_info('{table}')
+    """
+    for service, table in [("yellow", "yellow_older"), ("yellow", "yellow_newer"), ("fhvhv", "rideshare_trips")]
+)
+
+PROJECT_COLUMNS = f"SELECT tpep_pickup_datetime, trip_distance, total_amount, pulocationid FROM ({INGEST_SCHEMA_DRIFT})"
+
 LONG_TRIPS = f"""{WITH_TRIPS}
 SELECT trip_distance, total_amount FROM reported
 WHERE mode = 'yellow' AND trip_distance > 10 AND NOT isnan(trip_distance)
@@ -37,9 +48,17 @@ CONFORM_YELLOW = f"{WITH_TRIPS} SELECT {YELLOW_SILVER_COLUMNS}, file_month FROM
 CONFORM_RIDESHARE = f"{WITH_TRIPS} SELECT {SHARED_COLUMNS}, file_month FROM reported WHERE mode = 'rideshare'"
 
 ZONE_LOOKUP_CSV = """
-SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough AS "Borough", zone_name FROM taxi_zones
+SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough AS "Borough", zone_name, service_zone FROM taxi_zones
 """
 
+UNION_BY_NAME = f"{WITH_TRIPS} SELECT mode, file_month, {SHARED_COLUMNS} FROM reported"
+
+FILTER_STUDY_YEARS = f"{UNION_BY_NAME} WHERE year(pickup_datetime) IN (2019, 2020, 2025)"
+
+FILTER_SINCE = f"{UNION_BY_NAME} WHERE pickup_datetime >= TIMESTAMP '2019-02-01'"
+
+STUDY_WINDOW = f"{UNION_BY_NAME} WHERE {IN_WINDOW}"
+
 TRIPS_WITH_MODE = f"{WITH_TRIPS} SELECT {SHARED_COLUMNS}, mode FROM study_trips"
 
 CALENDAR_PARTS = f"{WITH_TRIPS} SELECT mode, pickup_datetime, year, month, day, weekday, hour FROM study_trips"
@@ -51,3 +70,7 @@ SELECT (row_number() OVER (ORDER BY pickup_datetime, mode, pu_location_id NULLS
     pickup_datetime, mode, pu_location_id
 FROM study_trips QUALIFY position <= 100
 """
+
+TRIPS_BY_YEAR_MODE = f"{WITH_TRIPS} SELECT year, mode, count(*) AS trips FROM study_trips GROUP BY ALL"
+
+PARQUET_ROUNDTRIP = f"{WITH_TRIPS} SELECT day, pu_location_id, mode, count(*) AS trips FROM study_trips GROUP BY ALL"

@@ -10,7 +10,7 @@ from tripstrata.operators.stacking import union_all
 from tripstrata.session import run_together
 from tripstrata.sources.drift import read_drifting
 from tripstrata.sources.feeds import FEEDS
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 logger = logging.getLogger(__name__)
 
@@ -41,13 +41,14 @@ def profile(spark: SparkSession, pattern: str, name: str | None = None) -> Profi
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored columns, their types and the row count of each raw trip table, and log a sample of its rows."""
-    snapshot = Snapshot(spark, data_dir)
+    """List the stored columns, their types and the row count of each raw trip dataset, and log a sample of its rows."""
+    raw = open_raw(spark, data_dir)
+    patterns = {name: pattern for feed in FEEDS for name, pattern in raw.datasets(feed).items()}
 
-    def describe(table: str) -> DataFrame:
-        columns, sample = profile(spark, snapshot.path(table), table)
+    def describe(name: str) -> DataFrame:
+        columns, sample = profile(spark, patterns[name], name)
         for row in sample.collect():
-            logger.info("%s: %s", table, row.asDict())
+            logger.info("%s: %s", name, row.asDict())
         return columns
 
-    return union_all(run_together(spark, describe, [table for feed in FEEDS for table in feed.layouts]))
+    return union_all(run_together(spark, describe, patterns))

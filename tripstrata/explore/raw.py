@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import dimensions
 from tripstrata.functions.measures import exceeds
 from tripstrata.operators.stacking import union_all
-from tripstrata.sources.drift import read_drifting
-from tripstrata.sources.feeds import FEEDS, YELLOW
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.drift import read_drifting, schema_groups
+from tripstrata.sources.feeds import FEEDS, RIDESHARE, YELLOW
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 LONG_TRIP_MILES = 10
@@ -18,40 +18,59 @@ PREVIEW_COLUMNS = ("tpep_pickup_datetime", "trip_distance", "total_amount", "pul
 
 def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all yellow files as one table with every column that any of them has, finding their schemas unaided."""
-    return read_drifting(spark, Snapshot(spark, data_dir).paths(YELLOW))
+    return read_drifting(spark, open_raw(spark, data_dir).paths(YELLOW))
 
 
 def scan_parquet_glob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every edition of the rideshare files through one file pattern; first editions have a null ``revision``."""
-    return read_drifting(spark, [Snapshot(spark, data_dir).path("rideshare_*")])
+    """Load the folder's rideshare files through one pattern. In a snapshot that takes in the later editions too."""
+    return read_drifting(spark, [f"{data_dir}/{{{RIDESHARE.service},{RIDESHARE.mode}}}_*.parquet"])
+
+
+def scan_parquet_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sets of raw files that one scan can read together, as they share a schema, with their size."""
+    raw = open_raw(spark, data_dir)
+    return union_all(
+        group.read(spark).select(
+            F.lit(feed.service).alias("service"),
+            F.lit(", ".join(sorted(group.schema.names))).alias("column_names"),
+            F.count("*").alias("row_count"),
+        )
+        for feed in FEEDS
+        for group in schema_groups(spark, raw.paths(feed))
+    )
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the raw yellow rows down to a few columns; the others are never read."""
+    return ingest_schema_drift(spark, data_dir).select(*PREVIEW_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show a few columns of any ten raw yellow rows; reading stops as soon as there are ten."""
-    return ingest_schema_drift(spark, data_dir).select(*PREVIEW_COLUMNS).limit(PREVIEW_ROWS)
+    return project_columns(spark, data_dir).limit(PREVIEW_ROWS)
 
 
 def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the distance and total charge of raw yellow rows longer than ten miles."""
-    rows = Snapshot(spark, data_dir).reported(YELLOW)
+    rows = open_raw(spark, data_dir).reported(YELLOW)
     return rows.where(exceeds("trip_distance", LONG_TRIP_MILES)).select("trip_distance", "total_amount")
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each service's raw rows, which needs no column to be read."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return union_all(
-        snapshot.reported(feed).select(F.lit(feed.service).alias("service"), F.count("*").alias("row_count"))
+        raw.reported(feed).select(F.lit(feed.service).alias("service"), F.count("*").alias("row_count"))
         for feed in FEEDS
     )
 
 
 def raw_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw yellow rows per pickup year, unfiltered, which exposes stray and missing dates."""
-    return Snapshot(spark, data_dir).reported(YELLOW).groupBy(dimensions("year")).count()
+    return open_raw(spark, data_dir).reported(YELLOW).groupBy(dimensions("year")).count()
 
 
 def raw_study_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw yellow rows in each whole study year, before the modes are aligned on a start date."""
-    rows = Snapshot(spark, data_dir, StudyWindow(STUDY.years)).trips_of(YELLOW)
+    rows = open_raw(spark, data_dir, StudyWindow(STUDY.years)).trips_of(YELLOW)
     return rows.groupBy(dimensions("year")).count()

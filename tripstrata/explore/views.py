@@ -1,4 +1,4 @@
-"""Row-level views of the conformed data, as starting points for an analysis of one's own."""
+"""The conformed data at each step from raw rows to counts, as starting points for an analysis of one's own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,10 @@ from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.operators.ranking import first_rows
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.tables import replace_and_read
 from tripstrata.sources.zones import read_zone_csv
+from tripstrata.study import STUDY, StudyWindow
 
 HEAD_ROWS = 100
 HEAD_ORDER = ("pickup_datetime", "mode", "pu_location_id")
@@ -16,36 +18,68 @@ HEAD_ORDER = ("pickup_datetime", "mode", "pu_location_id")
 
 def conform_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw yellow row under the silver names and types, unfiltered, with the file that it came in."""
-    return Snapshot(spark, data_dir).reported(YELLOW)
+    return open_raw(spark, data_dir).reported(YELLOW)
 
 
 def conform_rideshare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw rideshare row under the silver names and types, unfiltered, with the file that it came in."""
-    return Snapshot(spark, data_dir).reported(RIDESHARE)
+    return open_raw(spark, data_dir).reported(RIDESHARE)
 
 
 def zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the zone lookup as CSV and show it as the warehouse jobs read it."""
-    return read_zone_csv(spark, Snapshot(spark, data_dir).export_zones(ScratchFolder(spark, "zones").path))
+    """Show the zone lookup as the warehouse jobs read it, from CSV."""
+    return read_zone_csv(spark, open_raw(spark, data_dir).zone_csv(ScratchFolder(spark, "zones").path))
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack every raw row of both modes under their shared columns, unfiltered, with the file that it came in."""
+    return open_raw(spark, data_dir).all_reported()
+
+
+def filter_study_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows that were picked up in a study year, also before the start date."""
+    return union_by_name(spark, data_dir).where(StudyWindow(STUDY.years).contains())
+
+
+def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows that were picked up on or after the start date, also in stray years."""
+    return union_by_name(spark, data_dir).where(STUDY.has_begun())
+
+
+def study_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows that count as trips: those picked up in a study year, from the start date on."""
+    return union_by_name(spark, data_dir).where(STUDY.contains())
 
 
 def trips_with_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the trips of both modes under their shared columns, with a ``mode`` label."""
-    return Snapshot(spark, data_dir).trips()
+    return open_raw(spark, data_dir).trips()
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each trip's pickup with the year, month, day, weekday and hour under which the reports count it."""
-    return Snapshot(spark, data_dir).trips().select(dimensions("mode", "pickup_datetime", *CALENDAR_PARTS))
+    return open_raw(spark, data_dir).trips().select(dimensions("mode", "pickup_datetime", *CALENDAR_PARTS))
 
 
 def join_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trips behind the borough mart: those with a listed pickup zone, each with its borough."""
-    snapshot = Snapshot(spark, data_dir)
-    located = with_pickup_borough(snapshot.trips(), broadcast_if_small(snapshot.zones()))
+    raw = open_raw(spark, data_dir)
+    located = with_pickup_borough(raw.trips(), broadcast_if_small(raw.zones()))
     return located.select("mode", "pickup_datetime", "pu_location_id", "Borough")
 
 
 def sorted_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first hundred trips by pickup time, mode and pickup zone."""
-    return first_rows(Snapshot(spark, data_dir).trips().select(*HEAD_ORDER), HEAD_ORDER, HEAD_ROWS)
+    return first_rows(open_raw(spark, data_dir).trips().select(*HEAD_ORDER), HEAD_ORDER, HEAD_ROWS)
+
+
+def trips_by_year_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips per study year and mode, straight from the raw data."""
+    return open_raw(spark, data_dir).trip_counts("year").select("year", "mode", "trips")
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips per day, pickup zone and mode as a table, and serve it from there in key order."""
+    key = ["day", "pu_location_id", "mode"]
+    counts = open_raw(spark, data_dir).trip_counts("day", "pu_location_id").select(*key, "trips")
+    return replace_and_read(counts, f"{ScratchFolder(spark, 'gold').path}/daily_pickups").orderBy(*key)

@@ -39,11 +39,19 @@ def floor_micros(micros: Column, width: int) -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 
+def micros_between(start: str, end: str) -> Column:
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start))
+
+
+def minutes_between(start: str, end: str) -> Column:
+    return micros_between(start, end) / MICROS_PER_MINUTE
+
+
 def duration_micros() -> Column:
     """Drop-off minus pickup."""
-    return F.try_subtract(F.unix_micros("dropoff_datetime"), F.unix_micros("pickup_datetime"))
+    return micros_between("pickup_datetime", "dropoff_datetime")
 
 
 def duration_minutes() -> Column:
     """Drop-off minus pickup in fractional minutes."""
-    return duration_micros() / MICROS_PER_MINUTE
+    return minutes_between("pickup_datetime", "dropoff_datetime")

@@ -2,30 +2,37 @@
 
 A prediction is an intercept plus one effect per factor. Fitting is Newton's method: every task sums the gradient and
 curvature of its own rows, Spark adds the sums up, and what is left to solve has one equation per level, however many
-rows there are. A numeric label takes one pass over the rows and a yes/no label a handful, with no shuffle or cache of
+rows there are. A numeric label takes one pass over the rows and a yes/no label usually two, with no shuffle or cache of
 the rows themselves. A fitted model is a plain column expression.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.errors import NotConverged
 from tripstrata.session import runs_in_tasks
 
-MAX_NEWTON_STEPS = 25
+MAX_NEWTON_STEPS = 50
 
-# Fitting stops once a step promises to lower the mean log loss by less than this.
+# The last step is the first that lowers the mean log loss by less than this. Near the optimum a Newton step squares
+# the error, so what remains after it is far smaller.
 MIN_IMPROVEMENT = 1e-3
 
 # No effect moves further than this in one step on a yes/no label, where a full step can overshoot.
 MAX_LOGIT_STEP = 3.0
 
+# The first guess assumes that at least this share of a yes/no label's variance stays unexplained.
+MIN_UNEXPLAINED = 0.25
+
 # Keeps a probability strictly between 0 and 1 in double precision.
 MAX_LOGIT = 30.0
 
@@ -66,21 +73,51 @@ class AdditiveModel:
 
 def fit_linear(rows: DataFrame, factors: Sequence[Factor], label: Column, penalty: float) -> AdditiveModel:
     """Least squares. The penalty pulls an effect to zero as that many more rows without it would."""
-    problem = _Problem(rows, factors, label, penalty)
-    step, _ = problem.newton_step(np.zeros(problem.size), logistic=False)
-    return AdditiveModel(problem.factors, step)
+    problem = _Problem(rows, factors, label)
+    sums = problem.least_squares_sums()
+    return AdditiveModel(problem.factors, _solve(sums.curvature, sums.gradient, penalty))
 
 
 def fit_logistic(rows: DataFrame, factors: Sequence[Factor], label: Column, penalty: float) -> AdditiveModel:
     """Maximum likelihood, with a normal prior of variance ``1 / penalty`` on each effect."""
-    problem = _Problem(rows, factors, label, penalty)
-    effects = np.zeros(problem.size)
+    problem = _Problem(rows, factors, label)
+    effects = _discriminant(problem.least_squares_sums(), penalty)
     for _ in range(MAX_NEWTON_STEPS):
-        step, improvement = problem.newton_step(effects, logistic=True)
+        sums = problem.sums(effects, logistic=True)
+        gradient = sums.gradient - penalty * effects
+        step = _solve(sums.curvature, gradient, penalty)
         effects = effects + step / max(1.0, np.abs(step).max() / MAX_LOGIT_STEP)
-        if improvement < MIN_IMPROVEMENT:
-            break
-    return AdditiveModel(problem.factors, effects)
+        if gradient @ step / 2 < MIN_IMPROVEMENT * max(sums.rows, 1):
+            return AdditiveModel(problem.factors, effects)
+    raise NotConverged(f"the log loss was still falling after {MAX_NEWTON_STEPS} passes")
+
+
+class _Sums(NamedTuple):
+    """The loss's derivatives by the effects, without the penalty, summed over some ``rows``."""
+
+    gradient: np.ndarray
+    curvature: np.ndarray
+    rows: int
+
+
+def _solve(curvature: np.ndarray, gradient: np.ndarray, penalty: float) -> np.ndarray:
+    return np.linalg.solve(curvature + penalty * np.eye(len(gradient)), gradient)
+
+
+def _discriminant(sums: _Sums, penalty: float) -> np.ndarray:
+    """Fisher's linear discriminant: a least-squares fit of a yes/no label, rescaled to log odds.
+
+    It lies close to the logistic fit, which saves passes over the rows compared with starting from zero.
+    """
+    share = (sums.gradient[0] + 1) / (sums.rows + 2)
+    variance = share * (1 - share)
+    centred = sums.gradient - share * sums.curvature[0]
+    slopes = _solve(sums.curvature, centred, penalty / variance)
+    explained = min(slopes @ centred / max(sums.rows, 1) / variance, 1 - MIN_UNEXPLAINED)
+    slopes[0] -= explained * (0.5 - share)
+    effects = slopes / (variance * (1 - explained))
+    effects[0] += math.log(share / (1 - share))
+    return effects
 
 
 def _offsets(factors: Sequence[Factor]) -> np.ndarray:
@@ -88,29 +125,32 @@ def _offsets(factors: Sequence[Factor]) -> np.ndarray:
 
 
 class _Problem:
-    def __init__(self, rows: DataFrame, factors: Sequence[Factor], label: Column, penalty: float) -> None:
+    """Labelled rows. A row's levels travel as the digits of one number, since each column sent to Python has a cost."""
+
+    def __init__(self, rows: DataFrame, factors: Sequence[Factor], label: Column) -> None:
         self.factors = (INTERCEPT, *factors)
         self.offsets = _offsets(self.factors)
         self.size = int(self.offsets[-1])
-        self.penalty = penalty
-        levels = [F.expr(factor.level).cast("int").alias(f"level_{i}") for i, factor in enumerate(self.factors)]
-        self.coded = rows.select(*levels, label.cast("double").alias("label"))
+        digits = "0L"
+        for factor in factors:
+            digits = f"({digits}) * {factor.levels} + int({factor.level})"
+        self.coded = rows.select(F.expr(digits).alias("levels"), label.cast("double").alias("label"))
+
+    def least_squares_sums(self) -> _Sums:
+        return self.sums(np.zeros(self.size), logistic=False)
 
-    def newton_step(self, effects: np.ndarray, logistic: bool) -> tuple[np.ndarray, float]:
-        """The change to the effects, and by how much it should lower the loss per row."""
+    def sums(self, effects: np.ndarray, logistic: bool) -> _Sums:
+        """One pass over the rows."""
         task_sums = self.coded.mapInArrow(
             partial(_sum_derivatives, offsets=self.offsets, effects=effects, logistic=logistic),
             "row int, column int, value double, rows bigint",
         )
-        sums = task_sums.groupBy("row", "column").sum("value", "rows").toArrow()
-        row, column, value, rows = (values.to_numpy() for values in sums.columns)
+        totals = task_sums.groupBy("row", "column").sum("value", "rows").toArrow()
+        row, column, value, rows = (values.to_numpy() for values in totals.columns)
         system = np.zeros((self.size, self.size + 1))
         system[row, column] = value
         upper = system[:, :GRADIENT]
-        curvature = upper + np.triu(upper, 1).T + self.penalty * np.eye(self.size)
-        gradient = system[:, GRADIENT] - self.penalty * effects
-        step = np.linalg.solve(curvature, gradient)
-        return step, gradient @ step / 2 / max(rows.max(initial=0), 1)
+        return _Sums(system[:, GRADIENT], upper + np.triu(upper, 1).T, int(rows.max(initial=0)))
 
 
 @runs_in_tasks
@@ -121,9 +161,9 @@ def _sum_derivatives(
     system, rows = np.zeros((len(effects), len(effects) + 1)), 0
     cells = system.reshape(-1)
     for batch in batches:
-        *levels, label = (column.to_numpy() for column in batch.columns)
-        positions = [level + offset for level, offset in zip(levels, offsets[:-1], strict=True)]
-        fitted, weight = sum(effects[position] for position in positions), np.ones(len(label))
+        digits, label = (column.to_numpy() for column in batch.columns)
+        positions = np.array(np.unravel_index(digits, np.diff(offsets))) + offsets[:-1, None]
+        fitted, weight = effects[positions].sum(axis=0), np.ones(len(label))
         if logistic:
             fitted = 1 / (1 + np.exp(-fitted))
             weight = fitted * (1 - fitted)

@@ -19,7 +19,7 @@ from tripstrata.functions.measures import (
 )
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 class Check(NamedTuple):
@@ -103,4 +103,4 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip for an unusual mix of time, route, distance, duration and fare."""
-    return score_anomalies(Snapshot(spark, data_dir).trips())
+    return score_anomalies(open_raw(spark, data_dir).trips())

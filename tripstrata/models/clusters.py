@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 HOURS = 24
 
@@ -106,4 +106,4 @@ def _cluster_with_mllib(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster zones by their daily pickup rhythm, to tell commuter, office, nightlife and airport zones apart."""
-    return cluster_profiles(hourly_profiles(Snapshot(spark, data_dir).trip_counts("pu_location_id", "hour")))
+    return cluster_profiles(hourly_profiles(open_raw(spark, data_dir).trip_counts("pu_location_id", "hour")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import total_where
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY
 
 SERIES = ["mode", "pu_location_id"]
@@ -78,5 +78,5 @@ def backtest(daily: DataFrame, first: date, days: int) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the study's last December day by day for every zone and mode, beside what happened."""
-    daily = Snapshot(spark, data_dir).trip_counts("pu_location_id", "day")
+    daily = open_raw(spark, data_dir).trip_counts("pu_location_id", "day")
     return backtest(daily, date(STUDY.latest_year, 12, 1), days=31)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 SERIES = ("mode", "pu_location_id")
@@ -70,5 +70,5 @@ def _explained(days: int) -> tuple[Column, Column]:
 def zone_collapse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a level shift to every zone's daily pickups of 2019 and 2020, to date and size the collapse."""
     first, end = STUDY.spans()[0]
-    snapshot = Snapshot(spark, data_dir, StudyWindow(tuple(range(first.year, end.year)), first))
-    return fit_level_shifts(snapshot.trip_counts("pu_location_id", "day"), first, end)
+    raw = open_raw(spark, data_dir, StudyWindow(tuple(range(first.year, end.year)), first))
+    return fit_level_shifts(raw.trip_counts("pu_location_id", "day"), first, end)

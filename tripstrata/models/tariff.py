@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import dimensions, duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration, has_plausible_fare
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 # A variance below this share of the one that it is compared with is floating-point noise.
 NOISE = 1e-12
@@ -53,4 +53,4 @@ def fit_tariffs(trips: DataFrame, keys: Sequence[str] = ("year", "mode")) -> Dat
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each mode's effective tariff per year: base charge, price per mile and price per minute."""
-    return fit_tariffs(Snapshot(spark, data_dir).trips())
+    return fit_tariffs(open_raw(spark, data_dir).trips())

@@ -7,7 +7,7 @@ from tripstrata.functions.clock import duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration, is_non_negative
 from tripstrata.models.additive import Factor, fit_linear, fit_logistic
 from tripstrata.sources.feeds import RIDESHARE, ROUTE
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 LAST_TRAINING_DAY = 21
 
@@ -65,7 +65,7 @@ def fit_mode_choice(training: DataFrame) -> Column:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how long a trip takes from its mode, start time, zones and distance, and score the held-out trips."""
-    trips = Snapshot(spark, data_dir).trips().where(has_plausible_distance() & has_plausible_duration())
+    trips = open_raw(spark, data_dir).trips().where(has_plausible_distance() & has_plausible_duration())
     training, held_out = split_by_day(trips)
     return held_out.select(
         "mode",
@@ -79,7 +79,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether a rideshare trip gets a tip, and score the held-out trips."""
-    training, held_out = split_by_day(Snapshot(spark, data_dir).trips_of(RIDESHARE).where(is_non_negative("tip_amount")))
+    training, held_out = split_by_day(open_raw(spark, data_dir).trips_of(RIDESHARE).where(is_non_negative("tip_amount")))
     return held_out.select(
         "pickup_datetime",
         *ROUTE,
@@ -92,6 +92,6 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mode_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where and when riders choose rideshare over yellow, and score the held-out trips."""
-    training, held_out = split_by_day(Snapshot(spark, data_dir).trips())
+    training, held_out = split_by_day(open_raw(spark, data_dir).trips())
     probability = fit_mode_choice(training).alias("rideshare_probability")
     return held_out.select("pickup_datetime", *ROUTE, "trip_distance", "mode", probability)

@@ -13,7 +13,7 @@ from tripstrata.networks.links import Networks, as_links, to_matrix
 from tripstrata.operators.iteration import iterate
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY
 
 MAX_SWEEPS = 200_000
@@ -105,7 +105,7 @@ def _full_matrix(networks: Networks, factors: DataFrame, smoothing: float) -> Da
 def route_matrix_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the baseline year's routes to the latest year's zone totals, to reveal routes that changed beyond that."""
     first, last = STUDY.baseline_year, STUDY.latest_year
-    routes = as_links(Snapshot(spark, data_dir, STUDY.endpoints()).trip_counts("year", *ROUTE))
+    routes = as_links(open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", *ROUTE))
     links = routes.groupBy("mode", "source", "target").agg(
         total_where(F.col("year") == first).alias("before"), total_where(F.col("year") == last).alias("after")
     )

@@ -14,7 +14,7 @@ from tripstrata.operators.iteration import iterate
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def page_rank(links: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -65,4 +65,4 @@ def _rank_by_joins(networks: Networks, damping: float, tolerance: float) -> Data
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank zones by how central they are in each mode's travel network, to see whether the hubs moved over the years."""
-    return page_rank(as_links(Snapshot(spark, data_dir).trip_counts("year", *ROUTE)), ["year", "mode"])
+    return page_rank(as_links(open_raw(spark, data_dir).trip_counts("year", *ROUTE)), ["year", "mode"])

@@ -19,7 +19,7 @@ from tripstrata.operators.lookup import with_both_zones
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 # A move must raise modularity by more than this. Modularity spans less than 2, which bounds the number of moves.
 MIN_GAIN = 1e-7
@@ -140,6 +140,6 @@ def _make_moves(zones: DataFrame, shares: DataFrame, keys: list[str]) -> DataFra
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones into travel markets for each year, both modes pooled, as an alternative to boroughs."""
-    snapshot = Snapshot(spark, data_dir)
-    links = undirected_links(snapshot.trip_counts("year", *ROUTE), snapshot.zones(), ["year"])
+    raw = open_raw(spark, data_dir)
+    links = undirected_links(raw.trip_counts("year", *ROUTE), raw.zones(), ["year"])
     return find_communities(links, ["year"])

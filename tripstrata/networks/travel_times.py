@@ -14,7 +14,7 @@ from tripstrata.operators.iteration import iterate
 from tripstrata.operators.quantiles import exact_median
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def typical_links(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -67,4 +67,4 @@ def _relax_by_joins(networks: Networks) -> DataFrame:
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the quickest typical travel time between any two zones in each year, both modes pooled."""
-    return quickest_times(typical_links(Snapshot(spark, data_dir).trips()), ["year"])
+    return quickest_times(typical_links(open_raw(spark, data_dir).trips()), ["year"])

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import floor_micros, micros_of
 
+# A slot is this many times as long as a value stays valid, so one value in this many is needed in two slots.
+LIFETIMES_PER_SLOT = 8
+
 
 def with_latest_value(timeline: DataFrame, keys: Sequence[str], time: str, value: str, within: timedelta) -> DataFrame:
     """Replace ``value`` by the key's latest non-null value at or before each row's time and at most ``within`` old.
 
-    The timeline must have one row per key and instant. It is cut into slots as long as ``within``, and each slot gets
-    the closing value of the one before, so a hot key is spread over as many tasks as it has slots.
+    The timeline must have one row per key and instant. It is cut into slots, so a hot key is spread over as many tasks
+    as it has slots. A value that is still valid when its slot ends is copied into the next one.
     """
-    width = micros_of(within)
-    slotted = timeline.withColumn("slot", floor_micros(F.unix_micros(time), width))
-    carried_over = (
-        slotted.where(F.col(value).isNotNull())
-        .groupBy(*keys, (F.col("slot") + width).alias("slot"))
-        .agg(F.max_by(value, time).alias(value), F.max(time).alias(time))
-    )
+    lifetime, instant, has_value = micros_of(within), F.unix_micros(time), F.col(value).isNotNull()
+    width = LIFETIMES_PER_SLOT * lifetime
+    own_slot = floor_micros(instant, width)
+    outlives_slot = has_value & (instant + lifetime >= own_slot + width)
+    slots = F.when(outlives_slot, F.array(own_slot, own_slot + width)).otherwise(F.array(own_slot))
+
     so_far = Window.partitionBy(*keys, "slot").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_seen = F.max(F.when(F.col(value).isNotNull(), F.unix_micros(time))).over(so_far)
-    latest = F.when(F.unix_micros(time) - last_seen <= width, F.last(value, ignorenulls=True).over(so_far))
-    filled = slotted.unionByName(carried_over, allowMissingColumns=True).withColumn(value, latest)
-    return filled.where(F.unix_micros(time) >= F.col("slot")).drop("slot")
+    age = instant - F.max(F.when(has_value, instant)).over(so_far)
+    latest = F.when(age <= lifetime, F.last(value, ignorenulls=True).over(so_far))
+    filled = timeline.withColumn("slot", F.explode(slots)).withColumn(value, latest)
+    return filled.where(instant >= F.col("slot")).drop("slot")

@@ -1,6 +1,6 @@
 """Turning trips into tables of counts, on which nearly every report works."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tripstrata.functions.clock import dimensions
 from tripstrata.functions.shares import change_from_previous_year, share_within
 from tripstrata.operators.stacking import stack_modes
 
+BITS_PER_MASK = 64
+
 
 def count_by(trips: DataFrame, *keys: str) -> DataFrame:
     """The number of ``trips`` per combination of columns or calendar parts of the pickup.
@@ -36,6 +38,20 @@ def fill_with_zeros(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return roll_up(counts.unionByName(wanted.withColumn("trips", F.lit(0))), *wanted.columns)
 
 
+def count_distinct_among(column: str, values: Sequence[object]) -> Column:
+    """An aggregate: how many of a few known values occur in a column.
+
+    A group keeps one bit per value. Unlike ``count_distinct`` that needs no second shuffle, and unlike ``collect_set``
+    it stays in Spark's hash aggregation, which matters when nearly every row is a group of its own.
+    """
+    counts = []
+    for start in range(0, len(values), BITS_PER_MASK):
+        position = F.array_position(F.lit(list(values[start : start + BITS_PER_MASK])), F.col(column)).cast("int")
+        bit = F.call_function("shiftleft", (position > 0).cast("bigint"), position - 1)
+        counts.append(F.zeroifnull(F.bit_count(F.bit_or(bit))))
+    return sum(counts, F.lit(0))
+
+
 def with_mode_shift(counts: DataFrame, *within: str) -> DataFrame:
     """Add each mode's share of its year, ``pct``, and the move since its previous year, ``change_vs_prev_pts``.
 

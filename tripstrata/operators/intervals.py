@@ -6,44 +6,64 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, floor_micros, micros_of
+from tripstrata.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_micros, micros_of
 from tripstrata.functions.shares import earliest_with_most
+from tripstrata.operators.lookup import broadcast_if_small, join_null_safe
+from tripstrata.sources.scratch import materialize
+
+SWEEP_SLOT_MICROS = 2 * MICROS_PER_MINUTE
 
 
 def daily_peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and ``day``, the most intervals open at once, ``peak``, and the first instant of it, ``peak_at``.
 
     Intervals exclude their end, and last more than no time and at most a day. This is a sweep over +1 and -1 steps.
-    An interval that crosses midnight opens anew there, which makes days independent. Steps are netted per instant
-    before the shuffle, swept within each hour, and the hours' results chained, so a task sees one hour's instants.
+    The first pass only counts the steps in short slots, which rules out most of each day. The second sweeps the
+    remaining slots instant by instant, each on its own, so the steps are never shuffled or sorted as a whole.
     """
+    steps = _steps(intervals, keys, start, end)
+    contenders = broadcast_if_small(materialize(_slots_that_may_hold_the_peak(steps, keys)))
+    return (
+        join_null_safe(steps, contenders, [*keys, "slot"])
+        .groupBy(*keys, "slot", "opening_level", "instant")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("level", F.col("opening_level") + _running_total("step", [*keys, "slot"], "instant"))
+        .groupBy(*keys, F.to_date(F.timestamp_micros("slot")).alias("day"))
+        .agg(F.max("level").alias("peak"), F.timestamp_micros(earliest_with_most("instant", "level")).alias("peak_at"))
+        .where(F.col("peak") > 0)
+    )
+
+
+def _steps(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """An interval that reaches midnight opens anew there, so every day starts from zero and stands alone."""
     opens, closes = F.unix_micros(start), F.unix_micros(end)
     midnight = floor_micros(opens, MICROS_PER_DAY) + MICROS_PER_DAY
     reopens = F.when(closes >= midnight, midnight)
-    steps = (
-        intervals.select(*keys, F.stack(F.lit(3), opens, F.lit(1), reopens, F.lit(1), closes, F.lit(-1)))
-        .toDF(*keys, "instant", "step")
+    steps = F.stack(F.lit(3), opens, F.lit(1), reopens, F.lit(1), closes, F.lit(-1)).alias("instant", "step")
+    return (
+        intervals.select(*keys, steps)
         .where(F.col("instant").isNotNull())
-        .groupBy(*keys, "instant")
-        .agg(F.sum("step").alias("step"))
-    )
-    hours = (
-        steps.withColumn("hour", floor_micros(F.col("instant"), MICROS_PER_HOUR))
-        .withColumn("level", _running_total("step", [*keys, "hour"], "instant"))
-        .groupBy(*keys, "hour")
-        .agg(F.sum("step").alias("step"), F.max("level").alias("rise"), earliest_with_most("instant", "level").alias("at"))
+        .withColumn("slot", floor_micros(F.col("instant"), SWEEP_SLOT_MICROS))
     )
-    days = (
-        hours.withColumn("day", F.to_date(F.timestamp_micros("hour")))
-        .withColumn("level", _running_total("step", [*keys, "day"], "hour") - F.col("step") + F.col("rise"))
-        .groupBy(*keys, "day")
-        .agg(F.max("level").alias("peak"), F.timestamp_micros(earliest_with_most("at", "level")).alias("peak_at"))
+
+
+def _slots_that_may_hold_the_peak(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Slots in which the level, were all rises to come before any fall, would reach the day's best closing level."""
+    day = [*keys, "day"]
+    return (
+        steps.groupBy(*keys, "slot")
+        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("rises"))
+        .withColumn("day", floor_micros(F.col("slot"), MICROS_PER_DAY))
+        .withColumn("closing_level", _running_total("net", day, "slot"))
+        .withColumn("opening_level", F.col("closing_level") - F.col("net"))
+        .withColumn("reached", F.max("closing_level").over(Window.partitionBy(*day)))
+        .where((F.col("rises") > 0) & (F.col("opening_level") + F.col("rises") >= F.col("reached")))
+        .select(*keys, "slot", "opening_level")
     )
-    return days.where(F.col("peak") > 0)
 
 
-def _running_total(column: Column | str, within: Sequence[str], *order: str) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _running_total(column: str, within: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(so_far)
 
 

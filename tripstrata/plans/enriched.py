@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators.lookup import broadcast_if_small, with_both_zones
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import replace_and_read
 
 
@@ -15,6 +15,6 @@ def publish_with_zones(trips: DataFrame, zones: DataFrame, path: str) -> DataFra
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every trip with the borough and zone name of both its ends, and read the table back."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     path = f"{ScratchFolder(spark, 'gold').path}/trips_with_zones"
-    return publish_with_zones(snapshot.trips(), snapshot.zones(), path)
+    return publish_with_zones(raw.trips(), raw.zones(), path)

@@ -18,7 +18,7 @@ from tripstrata.session import run_together
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, Feed
 from tripstrata.sources.monthly import find_monthly_files, read_monthly_files
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import FIRST_REVISION, as_first_editions, open_raw
 from tripstrata.sources.storage import Journal
 from tripstrata.sources.tables import read_table, replace_partitions, small_table
 
@@ -32,10 +32,6 @@ class LoadedFile(NamedTuple):
     load_run: int
 
 
-def as_first_editions(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("revision", F.lit(1))
-
-
 class SilverByFile:
     """One feed's silver table, split by the file that brought each row. ``Staging.read`` reads it like any other."""
 
@@ -67,7 +63,8 @@ class SilverByFile:
         new = {month: path for month, path in arrived.items() if month not in loaded}
         rows = read_monthly_files(self.spark, self.feed, new.values())
         sizes = dict(rows.groupBy("file_month").count().collect())
-        self._store(as_first_editions(rows), {month: {"revision": 1, "raw_rows": sizes.get(month, 0)} for month in new})
+        editions = {month: {"revision": FIRST_REVISION, "raw_rows": sizes.get(month, 0)} for month in new}
+        self._store(as_first_editions(rows), editions)
         return sorted(new)
 
     def apply_editions(self, editions: DataFrame) -> list[date]:
@@ -123,8 +120,8 @@ def load_history(staging: Staging, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rideshare silver from the first editions, upsert the reissued files and read the table back."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     table = SilverByFile(Staging(spark, ScratchFolder(spark, "silver").path), RIDESHARE)
-    table.apply_editions(as_first_editions(snapshot.reported(RIDESHARE)))
-    table.apply_editions(snapshot.reissued())
+    table.apply_editions(as_first_editions(raw.reported(RIDESHARE)))
+    table.apply_editions(raw.reissued())
     return table.read()

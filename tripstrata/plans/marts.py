@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tripstrata.errors import MissingInput
 from tripstrata.operators.counting import count_trips, roll_up, with_mode_shift
 from tripstrata.operators.lookup import with_pickup_borough
-from tripstrata.plans.silver import Staging, stage_snapshot
+from tripstrata.plans.silver import Staging, stage_all
 from tripstrata.session import run_together
 from tripstrata.sources.feeds import FEEDS, YELLOW, Feed
 from tripstrata.sources.scratch import ScratchFolder, materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import read_table, replace_table
 from tripstrata.sources.zones import read_zone_csv
 
@@ -37,7 +37,10 @@ def _as_count(counts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """Trips of ``feeds`` counted per ``key``. ``finish`` derives the ``measures``, of which the first is the count."""
+    """Trips of ``feeds`` counted per ``key``, which includes ``mode`` unless there is only one feed.
+
+    ``finish`` derives the ``measures``, of which the first is the count.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -63,14 +66,12 @@ class Mart:
         return tuple("pu_location_id" if name == "Borough" else name for name in self.key if name != "mode")
 
     def from_counts(self, counts: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-        """The mart's rows in key order, from trip counts at its grain or a finer one."""
+        """The mart's rows in key order, from trip counts per ``mode`` at its grain."""
         counts = counts.where(F.col("mode").isin([feed.mode for feed in self.feeds]))
         if self.needs_zones:
             if zones is None:
                 raise MissingInput(f"the mart {self.name} needs the zone lookup")
-            counts = with_pickup_borough(counts, zones)
-        if set(counts.columns) != {*self.key, "trips"}:
-            counts = roll_up(counts, *self.key)
+            counts = roll_up(with_pickup_borough(counts, zones), *self.key)
         return self.finish(counts).select(*self.key, *self.measures).orderBy(*self.key)
 
 
@@ -86,16 +87,26 @@ CROSS_MODE_MARTS = (TRIPS_BY_PERIOD, TRIPS_BY_HOUR, TRIPS_BY_ZONE, MODE_SHIFT_YO
 ALL_MARTS = (TRIPS_BY_YEAR, *CROSS_MODE_MARTS)
 
 
-def counts_for(marts: Sequence[Mart], staging: Staging) -> DataFrame:
-    """Trip counts that are fine enough for all the given marts, from one scan of each silver table.
+def counts_for(marts: Sequence[Mart], staging: Staging) -> dict[Mart, DataFrame]:
+    """The trip counts that each of the given marts is made from, out of one scan of each silver table.
 
-    Counts add up, so several marts can share these instead of caching the trips or reading them again. Their number
-    depends on the calendar and the zones, not on the number of trips.
+    Counts add up, so several marts can share one fine count instead of caching the trips or reading them again. It is
+    summed to every mart's grain at once, which leaves a few hundred rows to keep.
     """
     feeds = list(dict.fromkeys(feed for mart in marts for feed in mart.feeds))
-    grain = dict.fromkeys(name for mart in marts for name in mart.grain)
-    counts = count_trips(staging.trips_by_mode(feeds), *grain)
-    return materialize(counts) if len(marts) > 1 else counts
+    keys = list(dict.fromkeys(name for mart in marts for name in mart.grain))
+    fine = count_trips(staging.trips_by_mode(feeds), *keys)
+    grains = list(dict.fromkeys(mart.grain for mart in marts))
+    if len(grains) == 1:
+        return dict.fromkeys(marts, fine)
+    grouped = fine.groupingSets([["mode", *grain] for grain in grains], "mode", *keys)
+    sums = materialize(grouped.agg(F.sum("trips").alias("trips"), F.grouping_id().alias("left_out")))
+
+    def at_grain(grain: tuple[str, ...]) -> DataFrame:
+        left_out = sum(2**place for place, key in enumerate(reversed(keys)) if key not in grain)
+        return sums.where(F.col("left_out") == left_out).select(*grain, "mode", "trips")
+
+    return {mart: at_grain(mart.grain) for mart in marts}
 
 
 class MartStore:
@@ -115,55 +126,55 @@ class MartStore:
     def build(self, marts: Sequence[Mart], staging: Staging, zone_csv: str | None = None) -> None:
         """Replace the given marts, reading each silver table once for all of them."""
         counts = counts_for(marts, staging)
-        run_together(self.spark, lambda mart: self.write(mart, counts, zone_csv), marts)
+        run_together(self.spark, lambda mart: self.write(mart, counts[mart], zone_csv), marts)
 
     def read(self, mart: Mart) -> DataFrame:
         return read_table(self.spark, self.path(mart), mart.schema)
 
 
-def _built_from_snapshot(spark: SparkSession, data_dir: str, *marts: Mart) -> MartStore:
-    """Stage a snapshot, build marts from the stored silver tables and keep only the marts."""
-    snapshot = Snapshot(spark, data_dir)
+def _built_from_raw(spark: SparkSession, data_dir: str, *marts: Mart) -> MartStore:
+    """Stage the raw data, build marts from the stored silver tables and keep only the marts."""
+    raw = open_raw(spark, data_dir)
     store = MartStore(spark, f"{ScratchFolder(spark, 'gold').path}/marts")
     with ScratchFolder(spark, "silver") as work:
-        staging = stage_snapshot(snapshot, work.path, [f for f in FEEDS if any(f in mart.feeds for mart in marts)])
-        zone_csv = snapshot.export_zones(work.path) if any(mart.needs_zones for mart in marts) else None
+        staging = stage_all(raw, work.path, [f for f in FEEDS if any(f in mart.feeds for mart in marts)])
+        zone_csv = raw.zone_csv(work.path) if any(mart.needs_zones for mart in marts) else None
         store.build(marts, staging, zone_csv)
     return store
 
 
-def _mart_of_snapshot(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    return _built_from_snapshot(spark, data_dir, mart).read(mart)
+def _built_and_read(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
+    return _built_from_raw(spark, data_dir, mart).read(mart)
 
 
 def trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of yellow trips per study year, and read it back."""
-    return _mart_of_snapshot(spark, data_dir, TRIPS_BY_YEAR)
+    return _built_and_read(spark, data_dir, TRIPS_BY_YEAR)
 
 
 def trips_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of trips per month and mode, which shows the collapse and the recovery, and read it back."""
-    return _mart_of_snapshot(spark, data_dir, TRIPS_BY_PERIOD)
+    return _built_and_read(spark, data_dir, TRIPS_BY_PERIOD)
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of trips per hour of the day and mode, all years pooled, and read it back."""
-    return _mart_of_snapshot(spark, data_dir, TRIPS_BY_HOUR)
+    return _built_and_read(spark, data_dir, TRIPS_BY_HOUR)
 
 
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of pickups per borough and mode, without null or unlisted zones, and read it back."""
-    return _mart_of_snapshot(spark, data_dir, TRIPS_BY_ZONE)
+    return _built_and_read(spark, data_dir, TRIPS_BY_ZONE)
 
 
 def mode_shift_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of each mode's yearly share and its move since the previous checkpoint, and read it back."""
-    return _mart_of_snapshot(spark, data_dir, MODE_SHIFT_YOY)
+    return _built_and_read(spark, data_dir, MODE_SHIFT_YOY)
 
 
 def cross_mode_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four marts that compare the modes from one pass over the trips, and list their stored rows."""
-    store = _built_from_snapshot(spark, data_dir, *CROSS_MODE_MARTS)
+    store = _built_from_raw(spark, data_dir, *CROSS_MODE_MARTS)
     tables = [
         store.read(mart).withColumnRenamed(mart.count_column, "trips").withColumn("mart", F.lit(mart.name))
         for mart in CROSS_MODE_MARTS

@@ -1,7 +1,7 @@
 """The full refresh, from raw files to two silver tables and five marts, and its restart after a stop."""
 
-import hashlib
 import logging
+import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,23 +14,22 @@ from pyspark.sql import functions as F
 from tripstrata.operators.stacking import union_all
 from tripstrata.plans.marts import ALL_MARTS, Mart, MartStore, counts_for
 from tripstrata.plans.silver import Staging
-from tripstrata.sources import monthly, storage
+from tripstrata.session import run_together
+from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import RawData, open_raw
 from tripstrata.sources.tables import is_complete
-from tripstrata.sources.zones import ZONE_FILE
-from tripstrata.study import STUDY, StudyWindow
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One table of a refresh: the patterns that it is built from, where it is stored and how it is built."""
+    """One table of a refresh: the fingerprints of its inputs, where it is stored and how it is built."""
 
     table_name: str
-    inputs: Sequence[str]
+    inputs: list[str]
     output: str
     build: Callable[[], object]
 
@@ -39,93 +38,92 @@ class StageOutcome(NamedTuple):
     table_name: str
     action: str
     seconds: float
+    fingerprint: str
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The three layers: each feed's raw files with the zone lookup, the silver tables and the marts."""
+    """The three layers: the raw data with its zone lookup as CSV, the silver tables and the marts."""
 
-    raw: Mapping[Feed, Sequence[str]]
+    raw: RawData
     zone_csv: str
     staging: Staging
     marts: MartStore
 
     @classmethod
-    def at(cls, spark: SparkSession, raw: str, staging: str, marts: str, window: StudyWindow = STUDY) -> Self:
-        """A warehouse over a raw folder of monthly files."""
-        patterns = {feed: [monthly.file_pattern(raw, feed)] for feed in FEEDS}
-        return cls(patterns, f"{raw}/{ZONE_FILE}", Staging(spark, staging, window), MartStore(spark, marts))
+    def over(cls, raw: RawData, staging: str, marts: str) -> Self:
+        """A warehouse that keeps its silver tables and its marts in the given folders."""
+        return cls(raw, raw.zone_csv(staging), Staging(raw.spark, staging, raw.window), MartStore(raw.spark, marts))
 
     @classmethod
-    def for_snapshot(cls, snapshot: Snapshot, staging: str, marts: str) -> Self:
-        """A warehouse over a snapshot, whose zone lookup is exported into the staging folder."""
-        return cls(
-            raw={feed: snapshot.paths(feed) for feed in FEEDS},
-            zone_csv=snapshot.export_zones(staging),
-            staging=Staging(snapshot.spark, staging, snapshot.window),
-            marts=MartStore(snapshot.spark, marts),
-        )
-
-    @classmethod
-    def in_scratch(cls, snapshot: Snapshot, folder: ScratchFolder) -> Self:
-        return cls.for_snapshot(snapshot, f"{folder.path}/staging", f"{folder.path}/marts")
+    def in_scratch(cls, raw: RawData, folder: ScratchFolder) -> Self:
+        return cls.over(raw, f"{folder.path}/staging", f"{folder.path}/marts")
 
     @property
     def spark(self) -> SparkSession:
-        return self.staging.spark
-
-    def stages(self) -> list[Stage]:
-        """The stages of one refresh, in order. The first mart to be built counts the trips for all five."""
-        shared_counts = cache(partial(counts_for, ALL_MARTS, self.staging))
-
-        def silver_stage(feed: Feed) -> Stage:
-            build = partial(self.staging.build, feed, self.raw[feed])
-            return Stage(feed.service, self.raw[feed], self.staging.path(feed), build)
+        return self.raw.spark
 
-        def mart_stage(mart: Mart) -> Stage:
-            paths = [self.staging.path(feed) for feed in mart.feeds] + ([self.zone_csv] if mart.needs_zones else [])
-            return Stage(
-                mart.name,
-                inputs=[storage.escape_pattern(path) for path in paths],
-                output=self.marts.path(mart),
-                build=lambda: self.marts.write(mart, shared_counts(), self.zone_csv),
-            )
-
-        return [*map(silver_stage, FEEDS), *map(mart_stage, ALL_MARTS)]
-
-    def refresh(self, resume: bool = False) -> list[StageOutcome]:
-        """Build every table in order, stopping at the first failure.
+    def refresh(self, resume: bool = False, side_by_side: bool = False) -> list[StageOutcome]:
+        """Build both silver tables and then the five marts, stopping at the first failure.
 
         Each finished stage is recorded with a fingerprint of the files that it read and wrote. With ``resume``, a stage
         whose files still match its record is kept. A half-written table matches no record, and neither does one whose
-        input has changed or was just rebuilt.
+        input has changed or was just rebuilt. With ``side_by_side``, the tables of a layer are built at the same time;
+        after a failure those under way still finish, but the next layer is not begun.
         """
+        started = time.perf_counter()
         journal = storage.Journal(self.spark, f"{self.marts.folder}/_refresh")
         finished = {record["table"]: record for record in journal.records()} if resume else {}
-        outcomes = []
-        for stage in self.stages():
-            started = time.perf_counter()
-            action = self._run(stage, journal, finished.get(stage.table_name))
-            outcomes.append(StageOutcome(stage.table_name, action, time.perf_counter() - started))
-            logger.info("%-16s %-5s %8.1f s", *outcomes[-1])
-        logger.info("%-22s %8.1f s", "total", sum(outcome.seconds for outcome in outcomes))
+
+        def run(stage: Stage) -> StageOutcome:
+            return self._run(stage, journal, finished.get(stage.table_name))
+
+        def run_layer(stages: list[Stage]) -> list[StageOutcome]:
+            return run_together(self.spark, run, stages) if side_by_side else [run(stage) for stage in stages]
+
+        silver = run_layer([self._silver_stage(feed) for feed in FEEDS])
+        outcomes = silver + run_layer(self._mart_stages({done.table_name: done.fingerprint for done in silver}))
+        logger.info("%-22s %8.1f s", "total", time.perf_counter() - started)
         return outcomes
 
-    def _run(self, stage: Stage, journal: storage.Journal, earlier: dict | None) -> str:
-        inputs = self._fingerprint(stage.inputs)
+    def _silver_stage(self, feed: Feed) -> Stage:
+        paths = self.raw.paths(feed)
+        build = partial(self.staging.build, feed, paths)
+        return Stage(feed.service, [storage.fingerprint(self.spark, paths)], self.staging.path(feed), build)
+
+    def _mart_stages(self, silver_fingerprints: Mapping[str, str]) -> list[Stage]:
+        """The first mart that has to be built counts the trips for all five."""
+        lookup = storage.fingerprint(self.spark, [storage.escape_pattern(self.zone_csv)])
+        shared_counts, counting = cache(partial(counts_for, ALL_MARTS, self.staging)), threading.Lock()
+
+        def build(mart: Mart) -> None:
+            with counting:
+                counts = shared_counts()
+            self.marts.write(mart, counts[mart], self.zone_csv)
+
+        def stage(mart: Mart) -> Stage:
+            inputs = [silver_fingerprints[feed.service] for feed in mart.feeds] + ([lookup] if mart.needs_zones else [])
+            return Stage(mart.name, inputs, self.marts.path(mart), partial(build, mart))
+
+        return [stage(mart) for mart in ALL_MARTS]
+
+    def _run(self, stage: Stage, journal: storage.Journal, earlier: dict | None) -> StageOutcome:
+        started = time.perf_counter()
 
         def current_record() -> dict:
-            output = self._fingerprint([storage.escape_pattern(stage.output)])
-            return {"table": stage.table_name, "window": repr(self.staging.window), "inputs": inputs, "output": output}
+            output = storage.fingerprint(self.spark, [storage.escape_pattern(stage.output)])
+            window = repr(self.staging.window)
+            return {"table": stage.table_name, "window": window, "inputs": stage.inputs, "output": output}
 
         if earlier is not None and is_complete(self.spark, stage.output) and earlier == current_record():
-            return "kept"
-        stage.build()
-        journal.append(current_record())
-        return "built"
-
-    def _fingerprint(self, patterns: Sequence[str]) -> str:
-        return hashlib.sha256(repr(storage.list_data_files(self.spark, patterns)).encode()).hexdigest()
+            action, record = "kept", earlier
+        else:
+            stage.build()
+            action, record = "built", current_record()
+            journal.append(record)
+        seconds = time.perf_counter() - started
+        logger.info("%-16s %-5s %8.1f s", stage.table_name, action, seconds)
+        return StageOutcome(stage.table_name, action, seconds, record["output"])
 
     def table_sizes(self) -> DataFrame:
         """Each stored table's ``row_count`` and the number of ``trips`` that it stands for."""
@@ -141,7 +139,7 @@ class Warehouse:
 
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a new warehouse from a snapshot, and list its seven tables with their sizes."""
-    warehouse = Warehouse.in_scratch(Snapshot(spark, data_dir), ScratchFolder(spark, "warehouse"))
-    warehouse.refresh()
+    """Refresh a new warehouse from the raw data, and list its seven tables with their sizes."""
+    warehouse = Warehouse.in_scratch(open_raw(spark, data_dir), ScratchFolder(spark, "warehouse"))
+    warehouse.refresh(side_by_side=True)
     return warehouse.table_sizes()

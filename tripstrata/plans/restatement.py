@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tripstrata.errors import MissingInput
 from tripstrata.operators.counting import count_trips, roll_up
 from tripstrata.operators.stacking import union_all
-from tripstrata.plans.incremental import as_first_editions
 from tripstrata.plans.marts import TRIPS_BY_PERIOD
 from tripstrata.session import configure, run_together
 from tripstrata.sources.feeds import RIDESHARE
 from tripstrata.sources.scratch import ScratchFolder, materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import as_first_editions, open_raw
 from tripstrata.sources.storage import Journal
 from tripstrata.sources.tables import read_table, replace_table, small_table
 from tripstrata.study import STUDY, StudyWindow
@@ -106,8 +105,8 @@ def _settle(counted: DataFrame, offered: DataFrame) -> DataFrame:
 
 def merge_period_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly mart from the first editions, merge the reissued files and show what was restated."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     mart = VersionedPeriodMart(spark, ScratchFolder(spark, "gold").path)
-    before = mart.merge({mode: as_first_editions(rows) for mode, rows in snapshot.reported_by_mode().items()})
-    after = mart.merge({RIDESHARE.mode: snapshot.reissued()})
+    before = mart.merge({mode: as_first_editions(rows) for mode, rows in raw.reported_by_mode().items()})
+    after = mart.merge({RIDESHARE.mode: raw.reissued()})
     return mart.compare(before, after)

@@ -12,7 +12,7 @@ from tripstrata.operators.stacking import stack_modes
 from tripstrata.session import configure, run_together
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS, YELLOW, Feed
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import RawData, open_raw
 from tripstrata.sources.tables import read_table, replace_and_count
 from tripstrata.study import STUDY, StudyWindow
 
@@ -49,18 +49,18 @@ class Staging:
         return stack_modes(self.trips_by_mode(), columns)
 
 
-def stage_snapshot(snapshot: Snapshot, folder: str, feeds: Sequence[Feed] = FEEDS) -> Staging:
-    """Build silver tables from a snapshot under ``<folder>/staging``."""
-    staging = Staging(snapshot.spark, f"{folder}/staging", snapshot.window)
-    run_together(snapshot.spark, lambda feed: staging.build(feed, snapshot.paths(feed)), feeds)
+def stage_all(raw: RawData, folder: str, feeds: Sequence[Feed] = FEEDS) -> Staging:
+    """Build the silver tables of some feeds under ``<folder>/staging``."""
+    staging = Staging(raw.spark, f"{folder}/staging", raw.window)
+    run_together(raw.spark, lambda feed: staging.build(feed, raw.paths(feed)), feeds)
     return staging
 
 
 def build_silver_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yellow trips of both file generations under one schema, and read them back."""
-    return stage_snapshot(Snapshot(spark, data_dir), ScratchFolder(spark, "silver").path, [YELLOW]).read(YELLOW)
+    return stage_all(open_raw(spark, data_dir), ScratchFolder(spark, "silver").path, [YELLOW]).read(YELLOW)
 
 
 def build_silver_rideshare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rideshare trips under the yellow table's column names, and read them back."""
-    return stage_snapshot(Snapshot(spark, data_dir), ScratchFolder(spark, "silver").path, [RIDESHARE]).read(RIDESHARE)
+    return stage_all(open_raw(spark, data_dir), ScratchFolder(spark, "silver").path, [RIDESHARE]).read(RIDESHARE)

@@ -10,7 +10,7 @@ from tripstrata.plans.silver import Staging
 from tripstrata.session import run_together
 from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import read_table, replace_partitions, replace_table
 
 YEAR = "pickup_year"
@@ -58,9 +58,9 @@ class SilverByYear:
 
 def silver_partitioned_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both silver tables split by pickup year, and describe what each year's folder holds."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     staging = Staging(spark, ScratchFolder(spark, "silver").path)
     tables = {feed.mode: SilverByYear(staging, feed) for feed in FEEDS}
-    run_together(spark, lambda table: table.build(snapshot.paths(table.feed)), tables.values())
+    run_together(spark, lambda table: table.build(raw.paths(table.feed)), tables.values())
     years = stack_modes({mode: table.describe_years() for mode, table in tables.items()})
     return years.select("mode", "year", "trips", "first_pickup", "last_pickup")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import dimensions, month_number
 from tripstrata.functions.measures import is_finite
 from tripstrata.functions.shares import share_within
+from tripstrata.operators.counting import count_distinct_among
 from tripstrata.sources.feeds import TRIP_COLUMNS
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 MEASURES = {"distance": "trip_distance", "fare": "fare_amount", "tip": "tip_amount"}
@@ -50,11 +51,12 @@ def describe_measures(reported: DataFrame) -> DataFrame:
 def find_duplicates(trips: DataFrame) -> DataFrame:
     """Groups of trips that agree in mode and all shared columns, with the number of ``copies`` and of ``files``.
 
-    Copies are merged before the shuffle, and a group carries only its set of file months, so its size is no concern.
+    Copies are merged before the shuffle, and a group carries three numbers however many copies it has.
     """
+    file_months = [month for (month,) in trips.select("file_month").distinct().collect()]
     groups = trips.groupBy("mode", *TRIP_COLUMNS).agg(
         F.count("*").alias("copies"),
-        F.size(F.collect_set("file_month")).alias("files"),
+        count_distinct_among("file_month", file_months).alias("files"),
         F.min("file_month").alias("first_file"),
     )
     return groups.where(F.col("copies") > 1)
@@ -78,25 +80,25 @@ def find_unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row by whether the study window keeps it, and if not, why."""
-    return count_by_window_status(Snapshot(spark, data_dir).all_reported())
+    return count_by_window_status(open_raw(spark, data_dir).all_reported())
 
 
 def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many rows of each monthly file belong to other months, and how late they come."""
-    return count_by_lateness(Snapshot(spark, data_dir).all_reported())
+    return count_by_lateness(open_raw(spark, data_dir).all_reported())
 
 
 def column_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track missing, negative, zero and extreme distances, fares and tips in every monthly file."""
-    return describe_measures(Snapshot(spark, data_dir).all_reported())
+    return describe_measures(open_raw(spark, data_dir).all_reported())
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that were reported more than once, within a file or across files, and so inflate every mart."""
-    return find_duplicates(Snapshot(spark, data_dir).all_reported().where(STUDY.contains()))
+    return find_duplicates(open_raw(spark, data_dir).all_reported().where(STUDY.contains()))
 
 
 def unmatched_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zone ids that the lookup lacks, with the trips that a borough report loses to them."""
-    snapshot = Snapshot(spark, data_dir)
-    return find_unmatched_zones(snapshot.trips(), snapshot.zones())
+    raw = open_raw(spark, data_dir)
+    return find_unmatched_zones(raw.trips(), raw.zones())

@@ -1,6 +1,6 @@
 """What the audits return, in DuckDB SQL, for the tests to compare with."""
 
-from tripstrata.sources.crosscheck_sql import IN_WINDOW, SHARED_COLUMNS, WITH_TRIPS
+from tripstrata.sources.crosscheck_sql import IN_WINDOW, RIDESHARE_COLUMNS, SHARED_COLUMNS, WITH_TRIPS
 
 _WINDOW_EXCLUSIONS = """
     WHEN pickup_datetime IS NULL THEN 'null_timestamp'
@@ -98,3 +98,34 @@ SELECT mode, raw_rows, raw_rows - kept AS dropped_rows, kept AS silver_rows, kep
     kept AS shift_trips, located AS zone_trips, kept - located AS unmatched_trips, true AS balanced
 FROM totals
 """
+
+_JOURNEY = "pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, trip_distance"
+
+REISSUE_CHANGES = f"""
+WITH editions AS (
+    SELECT 1 AS revision, {RIDESHARE_COLUMNS} FROM rideshare_trips
+    UNION ALL SELECT revision, {RIDESHARE_COLUMNS} FROM rideshare_reissued WHERE revision >= 2
+), steps AS (
+    SELECT file_month, lag(revision) OVER (PARTITION BY file_month ORDER BY revision) AS old_revision,
+        revision AS new_revision
+    FROM (SELECT DISTINCT file_month, revision FROM editions) QUALIFY old_revision IS NOT NULL
+), old_rows AS (
+    SELECT steps.*, {SHARED_COLUMNS} FROM steps JOIN editions USING (file_month) WHERE revision = old_revision
+), new_rows AS (
+    SELECT steps.*, {SHARED_COLUMNS} FROM steps JOIN editions USING (file_month) WHERE revision = new_revision
+), gone AS (
+    SELECT file_month, old_revision, new_revision, {_JOURNEY} FROM (FROM old_rows EXCEPT ALL FROM new_rows)
+), come AS (
+    SELECT file_month, old_revision, new_revision, {_JOURNEY} FROM (FROM new_rows EXCEPT ALL FROM old_rows)
+)
+SELECT file_month, old_revision, new_revision,
+    count(*) FILTER (fate = 'unchanged') AS unchanged, count(*) FILTER (fate = 'corrected') AS corrected,
+    count(*) FILTER (fate = 'removed') AS removed, count(*) FILTER (fate = 'added') AS added
+FROM (
+    SELECT *, 'unchanged' AS fate FROM (FROM old_rows INTERSECT ALL FROM new_rows)
+    UNION ALL BY NAME SELECT *, 'corrected' AS fate FROM (FROM gone INTERSECT ALL FROM come)
+    UNION ALL BY NAME SELECT *, 'removed' AS fate FROM (FROM gone EXCEPT ALL FROM come)
+    UNION ALL BY NAME SELECT *, 'added' AS fate FROM (FROM come EXCEPT ALL FROM gone)
+)
+GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.operators.quantiles import exact_median
 from tripstrata.sources.feeds import ROUTE, YELLOW
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 
 
 def count_net_of_reversals(trips: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def find_overcharges(trips: DataFrame, factor: float = 4, min_peers: int = 5) ->
 
 def net_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair yellow's negative-fare reversals with the trips that they cancel, and give monthly volume net of both."""
-    return count_net_of_reversals(Snapshot(spark, data_dir).trips_of(YELLOW))
+    return count_net_of_reversals(open_raw(spark, data_dir).trips_of(YELLOW))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the trips that cost over four times what the same route usually costs."""
-    return find_overcharges(Snapshot(spark, data_dir).trips())
+    return find_overcharges(open_raw(spark, data_dir).trips())

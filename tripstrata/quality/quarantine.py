@@ -10,7 +10,7 @@ from tripstrata.errors import CountMismatch
 from tripstrata.functions.measures import is_non_negative
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.tables import read_table, replace_table
 from tripstrata.study import STUDY, StudyWindow
 
@@ -71,6 +71,6 @@ def validate(reported: DataFrame, zones: DataFrame, folder: str, window: StudyWi
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into an accepted table and a quarantine, and read the quarantine back with its reasons."""
-    snapshot = Snapshot(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     folder = f"{ScratchFolder(spark, 'validation').path}/trips"
-    return validate(snapshot.all_reported(), snapshot.zones(), folder).quarantined
+    return validate(raw.all_reported(), raw.zones(), folder).quarantined

@@ -12,7 +12,7 @@ from tripstrata.operators.stacking import stack_modes
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_HOUR, TRIPS_BY_PERIOD, TRIPS_BY_ZONE
 from tripstrata.plans.refresh import Warehouse
 from tripstrata.sources.scratch import ScratchFolder, materialize
-from tripstrata.sources.snapshot import Snapshot
+from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.zones import read_zone_csv
 
 MART_TOTALS = {
@@ -43,9 +43,7 @@ def layer_totals(warehouse: Warehouse) -> DataFrame:
 
 def _raw_figures(warehouse: Warehouse) -> DataFrame:
     figures = [F.count("*").alias("raw_rows"), F.count(warehouse.staging.window.exclusion()).alias("dropped_rows")]
-    return stack_modes(
-        {feed.mode: feed.read_files(warehouse.spark, paths).agg(*figures) for feed, paths in warehouse.raw.items()}
-    )
+    return stack_modes({mode: rows.agg(*figures) for mode, rows in warehouse.raw.reported_by_mode().items()})
 
 
 def _silver_figures(warehouse: Warehouse) -> DataFrame:
@@ -67,8 +65,8 @@ def verify_balance(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a warehouse from a snapshot and prove that its raw, silver and mart totals agree."""
+    """Refresh a new warehouse and prove that its raw, silver and mart totals agree."""
     with ScratchFolder(spark, "warehouse") as work:
-        warehouse = Warehouse.in_scratch(Snapshot(spark, data_dir), work)
-        warehouse.refresh()
+        warehouse = Warehouse.in_scratch(open_raw(spark, data_dir), work)
+        warehouse.refresh(side_by_side=True)
         return verify_balance(warehouse)

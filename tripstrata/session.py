@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,6 +21,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression about doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -33,7 +39,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Master, memory and executors are left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 
@@ -45,12 +51,13 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. The lineage stays, so a lost executor's share is computed again."""
+def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(value))
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
+        spark.conf.set(key, previous)
 
 
 def runs_in_tasks(function: Callable) -> Callable:

@@ -14,7 +14,8 @@ _YELLOW_COLUMNS = """
 RIDESHARE_COLUMNS = """
     'rideshare' AS mode, file_month, pickup_datetime, dropoff_datetime,
     TRY_CAST(pulocationid AS INTEGER) AS pu_location_id, TRY_CAST(dolocationid AS INTEGER) AS do_location_id,
-    trip_miles AS trip_distance, base_passenger_fare AS fare_amount, tips AS tip_amount, hvfhs_license_num
+    trip_miles AS trip_distance, base_passenger_fare AS fare_amount, tips AS tip_amount,
+    hvfhs_license_num, request_datetime, driver_pay, shared_request_flag
 """
 
 SHARED_COLUMNS = (
@@ -40,7 +41,8 @@ WITH reported AS (
         (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000 AS minutes
     FROM reported WHERE {IN_WINDOW}
 ), located_trips AS (
-    SELECT study_trips.*, borough AS "Borough" FROM study_trips JOIN taxi_zones ON pu_location_id = locationid
+    SELECT study_trips.*, borough AS "Borough", service_zone
+    FROM study_trips JOIN taxi_zones ON pu_location_id = locationid
 ), modes AS (
     SELECT unnest(['yellow', 'rideshare']) AS mode
 ), study_days AS (

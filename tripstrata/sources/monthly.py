@@ -37,6 +37,10 @@ def file_month_of(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(path, INFIX, -1), SUFFIX, 1).cast("date").alias("file_month")
 
 
+def holds_monthly_files(spark: SparkSession, folder: str) -> bool:
+    return storage.matches_any(spark, f"{storage.escape_pattern(folder)}/*{INFIX}*{SUFFIX}")
+
+
 def find_monthly_files(spark: SparkSession, raw_dir: str, feed: Feed) -> dict[date, str]:
     """The path of each of a feed's files that storage holds right now, by file month."""
     shape = re.compile(re.escape(feed.service + INFIX) + r"(\d{4})-(\d\d)(?:-(\d\d))?" + re.escape(SUFFIX))
@@ -44,9 +48,9 @@ def find_monthly_files(spark: SparkSession, raw_dir: str, feed: Feed) -> dict[da
     return {date(*map(int, match.groups(default="1"))): f"{raw_dir}/{match.string}" for match in matches}
 
 
-def read_monthly_files(spark: SparkSession, feed: Feed, paths: Iterable[str]) -> DataFrame:
+def read_monthly_files(spark: SparkSession, feed: Feed, paths: Iterable[str], *raw_columns: str) -> DataFrame:
     """The conformed rows of some monthly files, each with the ``file_month`` that its file is named after."""
     patterns = [storage.escape_pattern(path) for path in paths]
     if not patterns:
         return small_table(spark, [], f"{feed.silver_schema}, file_month date")
-    return feed.read_files(spark, patterns, file_month_of("_metadata.file_path"))
+    return feed.read_files(spark, patterns, file_month_of("_metadata.file_path"), *raw_columns)

@@ -1,8 +1,10 @@
 """File listings and small records, through Hadoop's file-system API so that any store that Spark reads will do."""
 
+import hashlib
 import json
 import posixpath
 import re
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
@@ -32,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
@@ -66,6 +73,11 @@ def list_data_files(spark: SparkSession, patterns: Iterable[str]) -> list[DataFi
     return sorted(found)
 
 
+def fingerprint(spark: SparkSession, patterns: Iterable[str]) -> str:
+    """A hash that changes when a matching data file is added, removed or rewritten."""
+    return hashlib.sha256(repr(list_data_files(spark, patterns)).encode()).hexdigest()
+
+
 def _walk(file_system: Any, statuses: Iterable[Any]) -> Iterator[DataFile]:
     for status in statuses:
         location = status.getPath()
@@ -107,18 +119,20 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
 
 
 class Journal:
-    """An append-only folder of numbered records in which one writer at a time notes finished work."""
+    """An append-only folder of numbered records in which one application at a time notes finished work."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._numbering = threading.Lock()
 
     def records(self) -> list[dict]:
         """All records, oldest first."""
         return [read_record(self.spark, f"{self.folder}/{name}") for name in self._names()]
 
     def append(self, record: dict) -> None:
-        write_record(self.spark, f"{self.folder}/{len(self._names()) + 1:08d}.json", record)
+        with self._numbering:
+            write_record(self.spark, f"{self.folder}/{len(self._names()) + 1:08d}.json", record)
 
     def _names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]

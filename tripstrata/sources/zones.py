@@ -1,6 +1,6 @@
 """The zone lookup: one row per zone, with its borough and name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.errors import MissingInput
@@ -22,13 +22,20 @@ UNUSED_NULL_TEXT = "\x01"
 
 
 def conform_zones(raw: DataFrame) -> DataFrame:
-    """``location_id``, ``Borough`` and ``zone_name``. An id that is no integer becomes null and matches no trip."""
+    """``location_id``, ``Borough``, ``zone_name`` and ``service_zone``, of which a lookup may lack the last two.
+
+    An id that is no integer becomes null and matches no trip.
+    """
     stored = {name.lower() for name in raw.columns}
-    zone_name = next((F.col(name) for name in ("zone_name", "zone") if name in stored), F.lit(None).cast("string"))
+
+    def optional(*names: str) -> Column:
+        return next((F.col(name) for name in names if name in stored), F.lit(None).cast("string")).alias(names[0])
+
     return raw.select(
         F.col("locationid").try_cast("int").alias("location_id"),
         F.col("borough").alias("Borough"),
-        zone_name.alias("zone_name"),
+        optional("zone_name", "zone"),
+        optional("service_zone"),
     )
 
 

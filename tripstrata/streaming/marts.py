@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripstrata.operators.counting import count_by
-from tripstrata.operators.lookup import broadcast_if_small, join_null_safe, with_pickup_borough
+from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_PERIOD, MartStore
-from tripstrata.session import cached
-from tripstrata.sources.scratch import materialize
+from tripstrata.session import temporary_setting
+from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.streaming.landing import Landing
-from tripstrata.streaming.merge_sink import MergedTable, Rewrite
+from tripstrata.streaming.merge_sink import MergedTable, Rewrite, set_down
+
+# The calendar bounds these counts and tasks add them up before the shuffle, so a few partitions hold them at any scale.
+# The session's own number, which suits trips, would make every batch commit thousands of near-empty state files.
+STATE_PARTITIONS = 4
 
 
 def period_table(marts: MartStore) -> MergedTable:
-    return MergedTable(marts.path(TRIPS_BY_PERIOD), TRIPS_BY_PERIOD.schema, period_of="string(year)")
+    return MergedTable(marts.spark, marts.path(TRIPS_BY_PERIOD), TRIPS_BY_PERIOD.schema, period_of="string(year)")
 
 
 def borough_hourly_table(marts: MartStore) -> MergedTable:
     schema = "hour_start timestamp, Borough string, mode string, trips bigint"
-    return MergedTable(f"{marts.folder}/borough_hourly", schema, period_of="date_format(hour_start, 'yyyy-MM')")
+    return MergedTable(marts.spark, f"{marts.folder}/borough_hourly", schema, period_of="string(year(hour_start))")
 
 
 def start_trips_by_period(landing: Landing, marts: MartStore, checkpoint: str) -> StreamingQuery:
@@ -41,18 +45,25 @@ def start_mode_shift(landing: Landing, marts: MartStore, checkpoint: str) -> Str
     counts = count_by(landing.trips(), *MODE_SHIFT_YOY.key)
 
     def publish(all_counts: DataFrame, batch_id: int) -> None:
-        with cached(all_counts):
-            marts.write(MODE_SHIFT_YOY, all_counts)
+        with ScratchFolder(marts.spark, "batch", parent=checkpoint) as scratch:
+            marts.write(MODE_SHIFT_YOY, set_down(marts.spark, all_counts, scratch.path))
 
-    return landing.start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _start_counting(landing, counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def _start_upserts(landing: Landing, counts: DataFrame, table: MergedTable, checkpoint: str) -> StreamingQuery:
     """Keep a table equal to running counts whose last column is the count and whose others are the key."""
+    *key, count = counts.columns
 
     def upsert(changed: DataFrame, periods: list[str]) -> Rewrite:
-        kept = join_null_safe(table.read(changed.sparkSession, periods), changed, changed.columns[:-1], "anti")
-        return Rewrite(periods, kept.unionByName(changed))
+        versions = table.read(periods).withColumn("is_new", F.lit(False)).union(changed.select("*", F.lit(True)))
+        return Rewrite(periods, versions.groupBy(*key).agg(F.max_by(count, "is_new").alias(count)))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(table.sink(checkpoint, upsert))
-    return landing.start(writer, checkpoint)
+    return _start_counting(landing, writer, checkpoint)
+
+
+def _start_counting(landing: Landing, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """A query takes its number of state partitions from the session at its first start, and keeps it."""
+    with temporary_setting(landing.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return landing.start(writer, checkpoint)

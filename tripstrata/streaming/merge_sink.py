@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.session import cached
 from tripstrata.sources import storage
 from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.tables import is_complete, read_table, replace_partitions, replace_table, small_table
@@ -25,27 +24,35 @@ class Rewrite(NamedTuple):
 Merge = Callable[[DataFrame, list[str]], Rewrite]
 
 
+def set_down(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
+    """Evaluate a micro-batch exactly once into a folder, and read it back on the application's own session.
+
+    Each further action on the batch itself would run the query's state update again, and the batch's session may have
+    adaptive execution switched off.
+    """
+    replace_table(batch, folder)
+    return read_table(spark, folder, batch.schema)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one folder per period, where ``period_of`` is a SQL expression for a row's period as text."""
 
+    spark: SparkSession
     path: str
     schema: str
     period_of: str
 
-    def read(self, spark: SparkSession, periods: list[str] | None = None) -> DataFrame:
+    def read(self, periods: list[str] | None = None) -> DataFrame:
         """The stored rows, of all periods or only some; none before the first batch."""
-        if not is_complete(spark, self.path):
-            return small_table(spark, [], self.schema)
-        rows = read_table(spark, self.path, f"{self.schema}, {PERIOD} string")
+        if not is_complete(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        rows = read_table(self.spark, self.path, f"{self.schema}, {PERIOD} string")
         return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
-    def stored_periods(self, spark: SparkSession) -> list[str]:
-        prefix = f"{PERIOD}="
-        return [name.removeprefix(prefix) for name in storage.list_names(spark, self.path) if name.startswith(prefix)]
-
-    def periods_in(self, rows: DataFrame) -> list[str]:
-        return sorted(period for (period,) in rows.selectExpr(self.period_of).distinct().collect())
+    def stored_periods(self) -> list[str]:
+        prefix, names = f"{PERIOD}=", storage.list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def sink(self, checkpoint: str, merge: Merge) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function. ``merge`` gets a batch with the periods of its rows and says what to rewrite.
@@ -55,26 +62,27 @@ class MergedTable:
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self._apply(batch, f"{checkpoint}/merges/{batch_id}", merge)
+            work = f"{checkpoint}/merges/{batch_id}"
+            with ScratchFolder(self.spark, "batch", parent=work) as scratch:
+                # Even a replayed batch is evaluated in full, because that is what commits the query's state.
+                changes = set_down(self.spark, batch, scratch.path)
+                if not storage.exists(self.spark, f"{work}/published.json"):
+                    self._apply(changes, work, merge)
 
         return write_batch
 
-    def _apply(self, batch: DataFrame, work: str, merge: Merge) -> None:
-        spark = batch.sparkSession
-        # Even a replayed batch is evaluated in full, because that is what commits the query's state.
-        touched = self.periods_in(batch)
-        if not touched or storage.exists(spark, f"{work}/published.json"):
-            return
+    def _apply(self, changes: DataFrame, work: str, merge: Merge) -> None:
         copy = None
-        if (prepared := storage.read_record(spark, f"{work}/prepared.json")) is None:
-            rewrite = merge(batch, touched)
-            copy = ScratchFolder(spark, "rows", parent=work)
+        if (prepared := storage.read_record(self.spark, f"{work}/prepared.json")) is None:
+            if not (touched := sorted(period for (period,) in changes.selectExpr(self.period_of).distinct().collect())):
+                return
+            rewrite = merge(changes, touched)
+            copy = ScratchFolder(self.spark, "rows", parent=work)
             replace_table(rewrite.rows, copy.path)
             prepared = {"periods": rewrite.periods, "rows": copy.path}
-            storage.write_record(spark, f"{work}/prepared.json", prepared)
-        rows = read_table(spark, prepared["rows"], self.schema).withColumn(PERIOD, F.expr(self.period_of))
+            storage.write_record(self.spark, f"{work}/prepared.json", prepared)
+        rows = read_table(self.spark, prepared["rows"], self.schema).withColumn(PERIOD, F.expr(self.period_of))
         replace_partitions(rows.hint("rebalance", PERIOD), self.path, PERIOD, prepared["periods"])
-        storage.write_record(spark, f"{work}/published.json", {"periods": prepared["periods"]})
+        storage.write_record(self.spark, f"{work}/published.json", {"periods": prepared["periods"]})
         if copy is not None:
             copy.discard()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.operators.lookup import join_null_safe
+from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.plans.silver import Staging
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS
@@ -30,20 +30,37 @@ def start_distinct_trips(landing: Landing, path: str, checkpoint: str) -> Stream
     """Append each distinct trip to a table once, however far apart its copies arrive.
 
     ``dropDuplicates`` would keep every trip ever seen in the state store and send all copies of a trip to one task.
-    Here copies within a batch are merged before the shuffle, and the table is the memory of earlier batches. Each
-    batch has a folder of its own, which a replay overwrites.
+    Here copies are merged before the shuffle, and the table is the memory of earlier batches. Each batch has a folder
+    of its own, which a replay overwrites.
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select(*IDENTITY, F.trunc("pickup_datetime", "month").alias("pickup_month"))
-        months = [month for (month,) in arrived.select("pickup_month").distinct().collect()]
-        seen = _stored(batch.sparkSession, path).where((F.col("batch") < batch_id) & F.col("pickup_month").isin(months))
-        unseen = join_null_safe(arrived.distinct(), seen.select(*IDENTITY), IDENTITY, "anti")
+        earlier = _stored(batch.sparkSession, path).where(F.col("batch") < batch_id)
+        candidates = arrived.withColumn("batch", F.lit(batch_id)).unionByName(_possible_originals(earlier, arrived))
+        first_seen = candidates.groupBy(*IDENTITY, "pickup_month").agg(F.min("batch").alias("batch"))
+        unseen = first_seen.where(F.col("batch") == batch_id).drop("batch")
         replace_table(unseen.hint("rebalance", "pickup_month"), f"{path}/batch={batch_id}", ["pickup_month"])
 
     return landing.start(landing.trips().writeStream.foreachBatch(append_unseen), checkpoint)
 
 
+def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored trips that an arrived one may be a copy of.
+
+    A few late rows reach into many past months. Those months are scanned, but only the trips with the hash of a late
+    row go on to the shuffle, so the cost of a batch does not grow with the table as a whole.
+    """
+    stored_months = [month for (month,) in stored.select("pickup_month").distinct().collect()]
+    if not stored_months:
+        return stored.limit(0)
+    fingerprint = F.xxhash64(*IDENTITY).alias("fingerprint")
+    late = arrived.where(F.col("pickup_month").isin(stored_months))
+    months = [month for (month,) in late.select("pickup_month").distinct().collect()]
+    same_months = stored.where(F.col("pickup_month").isin(months)).select("*", fingerprint)
+    return same_months.join(broadcast_if_small(late.select(fingerprint)), "fingerprint", "semi").drop("fingerprint")
+
+
 def read_distinct_trips(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path).select(*IDENTITY)
 

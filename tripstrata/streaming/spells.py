@@ -18,7 +18,8 @@ MONTH_FORMAT = "yyyy-MM"
 def spell_table(marts: MartStore) -> MergedTable:
     """Spells are filed under the month in which they end, since a long one may have begun at any time."""
     schema = "mode string, pu_location_id int, first_pickup timestamp, last_pickup timestamp, trips bigint"
-    return MergedTable(f"{marts.folder}/zone_busy_spells", schema, f"date_format(last_pickup, '{MONTH_FORMAT}')")
+    month = f"date_format(last_pickup, '{MONTH_FORMAT}')"
+    return MergedTable(marts.spark, f"{marts.folder}/zone_busy_spells", schema, period_of=month)
 
 
 def start_busy_spells(
@@ -32,10 +33,9 @@ def start_busy_spells(
     table = spell_table(marts)
 
     def extend(bursts: DataFrame, months: list[str]) -> Rewrite:
-        spark = bursts.sparkSession
         earliest = bursts.agg(F.date_format(F.min("first_pickup") - gap, MONTH_FORMAT)).first()[0]
-        reopened = sorted({*months, *(month for month in table.stored_periods(spark) if month >= earliest)})
-        return Rewrite(reopened, merge_spells(table.read(spark, reopened).unionByName(bursts), SERIES, gap))
+        reopened = sorted({*months, *(month for month in table.stored_periods() if month >= earliest)})
+        return Rewrite(reopened, merge_spells(table.read(reopened).unionByName(bursts), SERIES, gap))
 
     merge_bursts = table.sink(checkpoint, extend)
     writer = landing.trips().where(F.col("pu_location_id").isNotNull()).select(*SERIES, "pickup_datetime").writeStream

@@ -67,13 +67,16 @@ class StudyWindow:
         time = F.col(column)
         return reduce(or_, ((time >= first.isoformat()) & (time < end.isoformat()) for first, end in self.spans()))
 
+    def has_begun(self, column: str = "pickup_datetime") -> Column:
+        """Whether a time lies on or after the window's first day."""
+        return F.col(column) >= self.first_day.isoformat()
+
     def exclusion(self, column: str = "pickup_datetime") -> Column:
         """Why the window leaves a time out, or null if it does not."""
-        time = F.col(column)
         return (
-            F.when(time.isNull(), "null_timestamp")
+            F.when(F.col(column).isNull(), "null_timestamp")
             .when(~StudyWindow(self.years).contains(column), "other_year")
-            .when(time < self.first_day.isoformat(), "before_start")
+            .when(~self.has_begun(column), "before_start")
         )
 
 
