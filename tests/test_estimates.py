@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of, run_sql
 from tripstrata.analysis import estimates
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.crosscheck_sql import WITH_TRIPS
 from tripstrata.sources.tables import small_table
 
@@ -40,12 +41,12 @@ def test_distinct_routes_are_within_five_percent(spark, any_dir):
 
 
 def test_distinct_routes_ignore_repeats_order_and_partitioning(spark):
-    routes = [("yellow", datetime(2020, 1, 1), origin, target) for origin in range(100) for target in range(-50, 50)]
-    schema = "mode string, pickup_datetime timestamp, pu_location_id int, do_location_id int"
+    routes = [(datetime(2020, 1, 1), origin, target) for origin in range(100) for target in range(-50, 50)]
+    schema = "pickup_datetime timestamp, pu_location_id int, do_location_id int"
     variants = [(routes, 1), (routes[::-1], 1), (random.Random(1).sample(routes * 2, 2 * len(routes)), 5)]
     answers = set()
     for rows, partitions in variants:
-        sketches = estimates.sketch_routes(small_table(spark, rows, schema).coalesce(partitions))
+        sketches = per_mode(estimates.sketch_routes, {"yellow": small_table(spark, rows, schema).coalesce(partitions)})
         answers |= {row.routes for row in estimates.estimate_routes(sketches).collect()}
     assert list(answers) == [pytest.approx(len(routes), rel=0.03)]
 
@@ -53,7 +54,8 @@ def test_distinct_routes_ignore_repeats_order_and_partitioning(spark):
 def test_a_sample_holds_about_a_tenth_of_every_group(spark, any_dir):
     sampled = estimates.sampled_mode_share(spark, any_dir).collect()
     drawn = Counter({(row.year, row.mode): row.sampled_trips for row in sampled})
-    for year, mode, trips in run_sql(any_dir, f"{WITH_TRIPS} SELECT year, mode, count(*) FROM study_trips GROUP BY ALL"):
+    exact = run_sql(any_dir, f"{WITH_TRIPS} SELECT year, mode, count(*) FROM study_trips GROUP BY ALL")
+    for year, mode, trips in exact:
         assert drawn[year, mode] == pytest.approx(trips / 10, abs=5 + 1.5 * trips**0.5)
     for row in sampled:
         assert row.est_trips == 10 * row.sampled_trips

@@ -191,7 +191,7 @@ class TestForecast:
         chance = np.random.default_rng(3)
         days = [date(2025, 1, 1) + timedelta(days=n) for n in range(365)]
         daily = [
-            ("yellow", zone, day, 1_000_000 if (zone, n) == (3, 150) else int(chance.poisson(zone * (9 + day.weekday()))))
+            ("yellow", zone, day, 10**6 if (zone, n) == (3, 150) else int(chance.poisson(zone * (9 + day.weekday()))))
             for zone in range(1, 9)
             for n, day in enumerate(days)
         ]

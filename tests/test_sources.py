@@ -73,7 +73,7 @@ class TestFeeds:
 
     def test_the_file_month_comes_from_the_name(self, spark, tmp_path):
         write_monthly_files(tmp_path, rideshare=[Trip("2019-02-01", file="2019-04")])
-        write_trips(tmp_path / "fhvhv_tripdata_2020-01-15.parquet/part.parquet", "rideshare_trips", [Trip("2020-01-02")])
+        write_trips(tmp_path / "fhvhv_tripdata_2020-01-15.parquet/a.parquet", "rideshare_trips", [Trip("2020-01-02")])
         (tmp_path / "fhvhv_tripdata_2020-02.parquet.download").touch()
         files = monthly.find_monthly_files(spark, str(tmp_path), RIDESHARE)
         assert [Path(path).name for path in files.values()] == [monthly.file_name(RIDESHARE, month) for month in files]

@@ -7,9 +7,10 @@ from tripstrata.functions.clock import dimensions, duration_minutes
 from tripstrata.functions.measures import has_route, is_positive
 from tripstrata.functions.shares import share_within
 from tripstrata.operators.counting import count_by
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.tables import replace_and_read
 
 PERCENTILES = (50, 90, 99)
@@ -22,7 +23,7 @@ SKETCH_LOG2_REGISTERS = 14
 
 
 def estimate_quantiles(trips: DataFrame) -> DataFrame:
-    """Percentiles of the finite, positive distances, fares and durations per year and mode, in one pass.
+    """Percentiles of the finite, positive distances, fares and durations per year, in one pass.
 
     Sketches are merged per month before they are merged per year, so that no task receives one from every other.
     """
@@ -33,31 +34,31 @@ def estimate_quantiles(trips: DataFrame) -> DataFrame:
     ]
     yearly = (
         trips.withColumn("minutes", duration_minutes())
-        .groupBy(dimensions("year", "month", "mode"))
+        .groupBy(dimensions("year", "month"))
         .agg(*sketches)
-        .unpivot(["year", "mode"], list(measures), "measure", "sketch")
-        .groupBy("year", "mode", "measure")
+        .unpivot("year", list(measures), "measure", "sketch")
+        .groupBy("year", "measure")
         .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .withColumn("n", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("n") > 0)
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in PERCENTILES]))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)).alias("percentile", "estimate")
-    return yearly.select("*", by_percentile).select("year", "mode", "measure", "percentile", "n", "estimate")
+    return yearly.select("*", by_percentile).select("year", "measure", "percentile", "n", "estimate")
 
 
 def sketch_routes(trips: DataFrame) -> DataFrame:
-    """Per mode and month, the number of trips with a route and a HyperLogLog ``sketch`` of those routes."""
+    """Per month, the number of trips with a route and a HyperLogLog ``sketch`` of those routes."""
     route = F.col("pu_location_id").cast("bigint") * 2**32 + F.pmod("do_location_id", F.lit(2**32))
     return (
         trips.where(has_route())
-        .groupBy(dimensions("mode", "year", "month"))
+        .groupBy(dimensions("year", "month"))
         .agg(F.count("*").alias("trips"), F.hll_sketch_agg(route, SKETCH_LOG2_REGISTERS).alias("sketch"))
     )
 
 
 def estimate_routes(sketches: DataFrame) -> DataFrame:
-    """Distinct routes per month and, with a null month, per year, from the monthly sketches alone."""
+    """Distinct routes per mode and month and, with a null month, per year, from the monthly sketches alone."""
     month, year = ["mode", "year", "month"], ["mode", "year"]
     return sketches.groupingSets([month, year], *month).agg(
         F.sum("trips").alias("trips"), _distinct_estimate(F.hll_union_agg("sketch")).alias("routes")
@@ -94,13 +95,13 @@ def estimate_share_from_sample(trips: DataFrame, one_in: int = 10, seed: int = 0
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail distance, fare and duration per year and mode, within 0.1% in rank."""
-    return estimate_quantiles(open_raw(spark, data_dir).trips())
+    return per_mode(estimate_quantiles, open_raw(spark, data_dir).trips_by_mode(), after="year")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per mode and month, and estimate the routes served per month and year from those."""
-    path = f"{ScratchFolder(spark, 'sketches').path}/routes"
-    return estimate_routes(replace_and_read(sketch_routes(open_raw(spark, data_dir).trips()), path))
+    sketches = per_mode(sketch_routes, open_raw(spark, data_dir).trips_by_mode())
+    return estimate_routes(replace_and_read(sketches, f"{ScratchFolder(spark, 'sketches').path}/routes"))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

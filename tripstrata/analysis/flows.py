@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import calendar_parts_of
 from tripstrata.functions.measures import has_route
 from tripstrata.functions.shares import share_within
 from tripstrata.operators.counting import roll_up
 from tripstrata.operators.lookup import with_both_zones
 from tripstrata.operators.ranking import first_rows_per_group
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
 
@@ -25,14 +27,13 @@ def busiest_routes(routes: DataFrame, zones: DataFrame, count: int = 20) -> Data
 
 
 def hourly_balance(trips: DataFrame) -> DataFrame:
-    """Departures, arrivals and their difference per mode, zone and clock hour, from one pass over the trips."""
-    departure = [F.col("pu_location_id"), F.hour("pickup_datetime"), F.lit(False)]
-    arrival = [F.col("do_location_id"), F.hour("dropoff_datetime"), F.lit(True)]
+    """Departures, arrivals and their difference per zone and clock hour, from one pass over the trips."""
+    hour = F.expr(calendar_parts_of("if(side = 0, pickup_datetime, dropoff_datetime)")["hour"])
     return (
         trips.where(has_route() & F.col("dropoff_datetime").isNotNull())
-        .select("mode", F.stack(F.lit(2), *departure, *arrival).alias("location_id", "hour", "arrives"))
-        .groupBy("mode", "location_id", "hour")
-        .agg(F.count_if(~F.col("arrives")).alias("departures"), F.count_if("arrives").alias("arrivals"))
+        .select("*", F.posexplode(F.array(*ROUTE)).alias("side", "location_id"))
+        .groupBy("location_id", hour.alias("hour"))
+        .agg(F.count_if(F.col("side") == 0).alias("departures"), F.count_if(F.col("side") == 1).alias("arrivals"))
         .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
     )
 
@@ -51,4 +52,4 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which zones fill up and which drain over the day, by arrivals minus departures per hour."""
-    return hourly_balance(open_raw(spark, data_dir).trips())
+    return per_mode(hourly_balance, open_raw(spark, data_dir).trips_by_mode())

@@ -1,14 +1,15 @@
 """How the market divides between the modes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import is_positive
 from tripstrata.functions.shares import share_within, total_where, value_in_year
 from tripstrata.operators.counting import count_by, roll_up, with_mode_shift
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import RIDESHARE
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize_and_measure
 from tripstrata.study import STUDY, StudyWindow
 
 # Each band's upper bound in miles, which it includes.
@@ -33,7 +34,7 @@ def decompose_share_change(counts: DataFrame, mode: str, first_year: int, last_y
     at the midpoint of the other factor, so that the two add up to the overall change with no residual.
     """
     years = {"first": F.col("year") == first_year, "last": F.col("year") == last_year}
-    zones = materialize(
+    zones = (
         counts.where(years["first"] | years["last"])
         .groupBy("pu_location_id")
         .agg(
@@ -41,7 +42,7 @@ def decompose_share_change(counts: DataFrame, mode: str, first_year: int, last_y
             *(total_where(in_year & (F.col("mode") == mode)).alias(f"own_{when}") for when, in_year in years.items()),
         )
     )
-    totals = zones.agg(*(F.sum(f"all_{when}").alias(when) for when in years)).first()
+    zones, totals = materialize_and_measure(zones, **{when: F.sum(f"all_{when}") for when in years})
     weight = {when: F.col(f"all_{when}") / (totals[when] or 1) for when in years}
     observed = {when: F.try_divide(f"own_{when}", f"all_{when}") for when in years}
     share = {when: F.coalesce(observed[when], *observed.values()) for when in years}
@@ -52,15 +53,12 @@ def decompose_share_change(counts: DataFrame, mode: str, first_year: int, last_y
     )
 
 
-def distance_band() -> Column:
-    distance = F.when(is_positive("trip_distance"), F.col("trip_distance"))
-    return F.coalesce(*(F.when(distance <= miles, band) for band, miles in DISTANCE_BANDS.items()), F.lit("unknown"))
-
-
-def share_by_distance(trips: DataFrame) -> DataFrame:
-    """Each mode's share of a year's trips within each distance band."""
-    counts = count_by(trips.withColumn("band", distance_band()), "year", "band", "mode")
-    return counts.withColumn("pct", share_within("year", "band"))
+def count_by_distance(trips: DataFrame) -> DataFrame:
+    """Trips per year and distance ``band``. They are counted by the band's number, which is cheaper than its name."""
+    names = F.lit(["unknown", *DISTANCE_BANDS])
+    bounds_passed = sum((F.col("trip_distance") > miles).cast("int") for miles in DISTANCE_BANDS.values())
+    numbered = trips.withColumn("band", F.when(is_positive("trip_distance"), 1 + bounds_passed).otherwise(0))
+    return count_by(numbered, "year", "band").withColumn("band", names[F.col("band")])
 
 
 def shift_by_service_zone(yearly: DataFrame, zones: DataFrame) -> DataFrame:
@@ -88,7 +86,8 @@ def share_shift_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether yellow lost short or long trips, by each mode's share within distance bands."""
-    return share_by_distance(open_raw(spark, data_dir).trips())
+    counts = per_mode(count_by_distance, open_raw(spark, data_dir).trips_by_mode(), after="band")
+    return counts.withColumn("pct", share_within("year", "band"))
 
 
 def service_zone_shift(spark: SparkSession, data_dir: str) -> DataFrame:

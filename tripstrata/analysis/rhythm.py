@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import iso_weekday
 from tripstrata.functions.shares import earliest_with_fewest, earliest_with_most, share_within, total_where
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
 from tripstrata.sources.raw_data import open_raw
@@ -26,7 +25,7 @@ def ratio_by_hour(hourly: DataFrame, mode: str, per_mode: str) -> DataFrame:
 def average_by_hour_of_week(counts: DataFrame, window: StudyWindow = STUDY) -> DataFrame:
     """From counts per year, weekday, hour and mode: the mean over that year's study days on that weekday."""
     days = window.calendar(counts.sparkSession)
-    weekdays = days.groupBy(F.year("day").alias("year"), iso_weekday("day").alias("weekday")).count()
+    weekdays = days.groupBy(F.year("day").alias("year"), (F.weekday("day") + 1).alias("weekday")).count()
     return counts.join(weekdays, ["year", "weekday"]).select(
         "year",
         "mode",

@@ -10,16 +10,16 @@ from tripstrata.functions.measures import has_plausible_distance, has_route, is_
 from tripstrata.functions.shares import percent, share_within, total_where
 from tripstrata.operators.asof import with_latest_value
 from tripstrata.operators.counting import count_by
-from tripstrata.operators.stacking import stack_modes
-from tripstrata.sources.feeds import RIDESHARE, ROUTE, TRIP_COLUMNS, YELLOW
+from tripstrata.operators.stacking import per_mode
+from tripstrata.sources.feeds import RIDESHARE, ROUTE, YELLOW
 from tripstrata.sources.raw_data import open_raw
 
 
 def monthly_fares(trips: DataFrame) -> DataFrame:
-    """Revenue, trip length and price per mile for each month and mode, over trips with a usable fare and distance."""
+    """Revenue, trip length and price per mile for each month, over trips with a usable fare and distance."""
     return (
         trips.where(is_positive("fare_amount") & has_plausible_distance())
-        .groupBy(dimensions("year", "month", "mode"))
+        .groupBy(dimensions("year", "month"))
         .agg(
             F.count("*").alias("trips"),
             F.sum("fare_amount").alias("total_fare"),
@@ -31,18 +31,18 @@ def monthly_fares(trips: DataFrame) -> DataFrame:
 
 
 def tipping_by_payment_type(trips: DataFrame) -> DataFrame:
-    """Each payment type's share of a mode's year, how often it comes with a tip, and the tips as a share of fares."""
+    """Each payment type's share of a year's trips, how often it comes with a tip, and the tips as a share of fares."""
     tipping = (
         trips.where(is_positive("fare_amount") & is_non_negative("tip_amount"))
-        .groupBy(dimensions("year", "mode", "payment_type"))
+        .groupBy(dimensions("year", "payment_type"))
         .agg(
             F.count("*").alias("trips"),
             percent(F.count_if(F.col("tip_amount") > 0), F.count("*")).alias("tipped_pct"),
             percent(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate_pct"),
         )
     )
-    share = share_within("year", "mode").alias("share_pct")
-    return tipping.select("year", "mode", "payment_type", "trips", share, "tipped_pct", "tip_rate_pct")
+    share = share_within("year").alias("share_pct")
+    return tipping.select("year", "payment_type", "trips", share, "tipped_pct", "tip_rate_pct")
 
 
 def party_sizes(trips: DataFrame) -> DataFrame:
@@ -83,14 +83,14 @@ def compare_fares_on_route(trips: DataFrame, within: timedelta = timedelta(hours
 
 def fares_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track monthly revenue, trip length and price per mile, to see whether money recovered as volume did."""
-    return monthly_fares(open_raw(spark, data_dir).trips())
+    return per_mode(monthly_fares, open_raw(spark, data_dir).trips_by_mode(), after="month")
 
 
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how yellow's mix of card and cash, and tipping in both modes, changed between the checkpoint years."""
     trips = open_raw(spark, data_dir).trips_by_mode()
     trips[RIDESHARE.mode] = trips[RIDESHARE.mode].withColumn("payment_type", F.lit(None).cast("int"))
-    return tipping_by_payment_type(stack_modes(trips, [*TRIP_COLUMNS, "payment_type"]))
+    return per_mode(tipping_by_payment_type, trips, after="year")
 
 
 def passenger_count_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """What the trips tell about the streets: how fast traffic moves and how many cars are out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROS_PER_DAY, dimensions, duration_micros, duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration
 from tripstrata.operators.intervals import daily_peak_overlap
-from tripstrata.operators.lookup import broadcast_if_small, join_null_safe, with_pickup_borough
+from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.operators.quantiles import exact_percentiles
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.raw_data import open_raw
 
 
@@ -18,18 +18,15 @@ def hourly_speed(trips: DataFrame, zones: DataFrame) -> DataFrame:
     probes = with_pickup_borough(plausible, broadcast_if_small(zones)).select(
         *dimensions(*keys, "trip_distance"), duration_minutes().alias("minutes")
     )
-    speeds = probes.groupBy(*keys).agg(
-        F.count("*").alias("trips"), (60 * F.sum("trip_distance") / F.sum("minutes")).alias("mph")
-    )
-    durations = exact_percentiles(probes, keys, "minutes", {"p50_minutes": 50, "p90_minutes": 90})
-    return join_null_safe(speeds, durations.drop("n"), keys)
+    percents = {"p50_minutes": 50, "p90_minutes": 90}
+    hours = exact_percentiles(probes, keys, "minutes", percents, sums=["trip_distance", "minutes"])
+    return hours.selectExpr(*keys, "n AS trips", "60 * trip_distance / minutes AS mph", *percents)
 
 
 def daily_fleet_peak(trips: DataFrame) -> DataFrame:
-    """The most trips under way at once per mode and day, among trips that last at most 24 hours."""
+    """The most trips under way at once per day, among trips that last at most 24 hours."""
     timed = trips.where(duration_micros().between(1, MICROS_PER_DAY))
-    peaks = daily_peak_overlap(timed, ["mode"], "pickup_datetime", "dropoff_datetime")
-    return peaks.withColumnRenamed("peak", "peak_trips")
+    return daily_peak_overlap(timed, [], "pickup_datetime", "dropoff_datetime").withColumnRenamed("peak", "peak_trips")
 
 
 def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +37,4 @@ def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge each mode's active fleet by the most trips under way at once on each day."""
-    return daily_fleet_peak(open_raw(spark, data_dir).trips())
+    return per_mode(daily_fleet_peak, open_raw(spark, data_dir).trips_by_mode())

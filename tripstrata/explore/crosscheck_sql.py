@@ -47,8 +47,10 @@ CONFORM_YELLOW = f"{WITH_TRIPS} SELECT {YELLOW_SILVER_COLUMNS}, file_month FROM
 
 CONFORM_RIDESHARE = f"{WITH_TRIPS} SELECT {SHARED_COLUMNS}, file_month FROM reported WHERE mode = 'rideshare'"
 
-ZONE_LOOKUP_CSV = """
-SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough AS "Borough", zone_name, service_zone FROM taxi_zones
+ZONE_LOOKUP_CSV = f"""{WITH_TRIPS}
+SELECT TRY_CAST(locationid AS INTEGER) AS location_id, borough AS "Borough", zone_name, service_zone,
+    (SELECT count(*) FROM study_trips WHERE pu_location_id = locationid) AS trips
+FROM taxi_zones
 """
 
 UNION_BY_NAME = f"{WITH_TRIPS} SELECT mode, file_month, {SHARED_COLUMNS} FROM reported"

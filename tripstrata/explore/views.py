@@ -1,13 +1,17 @@
 """The conformed data at each step from raw rows to counts, as starting points for an analysis of one's own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import CALENDAR_PARTS, dimensions
+from tripstrata.functions.clock import PICKUP_PARTS, dimensions
+from tripstrata.operators.counting import roll_up
 from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.operators.ranking import first_rows
-from tripstrata.sources.feeds import RIDESHARE, YELLOW
-from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.feeds import RIDESHARE, TRIP_COLUMNS, YELLOW
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.tables import replace_and_read
 from tripstrata.sources.zones import read_zone_csv
 from tripstrata.study import STUDY, StudyWindow
@@ -27,8 +31,11 @@ def conform_rideshare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the zone lookup as the warehouse jobs read it, from CSV."""
-    return read_zone_csv(spark, open_raw(spark, data_dir).zone_csv(ScratchFolder(spark, "zones").path))
+    """Show the zone lookup as the warehouse jobs read it, from CSV, with the trips that start in each zone."""
+    raw = open_raw(spark, data_dir)
+    zones = read_zone_csv(spark, raw.zone_csv(ScratchFolder(spark, "zones").path))
+    pickups = roll_up(raw.trip_counts("pu_location_id"), F.col("pu_location_id").alias("location_id"))
+    return zones.join(pickups, "location_id", "left").fillna(0, "trips")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +58,14 @@ def study_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(spark, data_dir).where(STUDY.contains())
 
 
-def trips_with_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the trips of both modes under their shared columns, with a ``mode`` label."""
-    return open_raw(spark, data_dir).trips()
+def trips_with_mode(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Stack the trips of both modes under all or some of their shared columns, with a ``mode`` label."""
+    return open_raw(spark, data_dir).trips(columns)
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each trip's pickup with the year, month, day, weekday and hour under which the reports count it."""
-    return open_raw(spark, data_dir).trips().select(dimensions("mode", "pickup_datetime", *CALENDAR_PARTS))
+    return open_raw(spark, data_dir).trips().select(dimensions("mode", "pickup_datetime", *PICKUP_PARTS))
 
 
 def join_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
@@ -10,24 +10,31 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def iso_weekday(time: Column | str) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(time) + 1
+def calendar_parts_of(time: str) -> dict[str, str]:
+    """SQL expressions for the parts of a time in UTC; ``weekday`` runs from 1 for Monday to 7 for Sunday.
 
+    Spark's own functions consult the session's time zone for every value, which doubles the cost of counting trips.
+    """
+    day = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+    return {
+        "year": f"year({day})",
+        "month": f"month({day})",
+        "day": day,
+        "weekday": f"(weekday({day}) + 1)",
+        "hour": f"int(pmod(unix_seconds({time}), 86400) div 3600)",
+    }
 
-CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.to_date, "weekday": iso_weekday, "hour": F.hour}
 
+PICKUP_PARTS = calendar_parts_of("pickup_datetime")
 
-def dimensions(*names: str) -> list[Column]:
+
+def dimensions(*names: str) -> list[Column | str]:
     """Columns of a trip by name; ``year``, ``month``, ``day``, ``weekday`` and ``hour`` are parts of the pickup."""
-    return [
-        CALENDAR_PARTS[name]("pickup_datetime").alias(name) if name in CALENDAR_PARTS else F.col(name) for name in names
-    ]
+    return [F.expr(f"{PICKUP_PARTS[name]} AS {name}") if name in PICKUP_PARTS else name for name in names]
 
 
-def month_number(time: Column | str) -> Column:
-    """Months since year zero; the difference of two is a distance in calendar months."""
-    return F.year(time) * 12 + F.month(time) - 1
+def with_pickup_parts(trips: DataFrame, *parts: str) -> DataFrame:
+    return trips.select("*", *dimensions(*parts))
 
 
 def micros_of(span: timedelta) -> int:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import duration_minutes
+from tripstrata.functions.clock import duration_minutes, with_pickup_parts
 from tripstrata.functions.measures import (
     has_plausible_distance,
     has_plausible_duration,
@@ -18,7 +18,6 @@ from tripstrata.functions.measures import (
     is_positive,
 )
 from tripstrata.operators.lookup import broadcast_if_small
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
 
 
@@ -31,11 +30,8 @@ class Check(NamedTuple):
 
 CHECKS = {
     "distance": Check("log_miles", peers="pu_location_id, isnull(pu_location_id), do_location_id"),
-    "duration": Check(
-        "log_minutes - log_miles",
-        peers="pu_location_id, hour(pickup_datetime) div 3, weekday(pickup_datetime) >= 5, floor(log_miles)",
-    ),
-    "fare": Check("log_fare", peers="mode, year(pickup_datetime), floor(4 * log_miles), floor(4 * log_minutes)"),
+    "duration": Check("log_minutes - log_miles", peers="pu_location_id, hour div 3, weekday > 5, floor(log_miles)"),
+    "fare": Check("log_fare", peers="mode, year, floor(4 * log_miles), floor(4 * log_minutes)"),
 }
 
 # A group's spread starts out as if this many trips had shown that spread, and is never taken to be under the minimum.
@@ -53,7 +49,8 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     """Add each check's value and a key for its peers, and whether the trip is ``plausible`` enough to learn from."""
     logs = {"log_miles": "trip_distance", "log_minutes": "minutes", "log_fare": "fare_amount"}
     return (
-        trips.withColumn("minutes", duration_minutes())
+        with_pickup_parts(trips, "year", "weekday", "hour")
+        .withColumn("minutes", duration_minutes())
         .withColumns({name: F.when(is_positive(column), F.log(column)) for name, column in logs.items()})
         .withColumn("plausible", has_plausible_distance() & has_plausible_duration() & has_plausible_fare())
         .withColumns({f"{name}_value": F.expr(check.value) for name, check in CHECKS.items()})
@@ -63,8 +60,8 @@ def _with_readings(trips: DataFrame) -> DataFrame:
 
 def learn_norms(trips: DataFrame) -> DataFrame:
     """For each group of ``peers`` of any check: its size ``n``, ``mean`` and sum of ``squares`` about the mean."""
-    pairs = [f"{name}_{part}" for name in CHECKS for part in ("peers", "value")]
-    readings = _with_readings(trips).where("plausible").select(F.stack(F.lit(len(CHECKS)), *pairs).alias("peers", "value"))
+    each_check = F.stack(F.lit(len(CHECKS)), *(f"{name}_{part}" for name in CHECKS for part in ("peers", "value")))
+    readings = _with_readings(trips).where("plausible").select(each_check.alias("peers", "value"))
     return readings.groupBy("peers").agg(
         F.count("*").alias("n"), F.avg("value").alias("mean"), (F.count("*") * F.var_pop("value")).alias("squares")
     )
@@ -82,7 +79,7 @@ def _z_score(value: Column) -> Column:
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
     """Add each check's z-score, the largest in size as ``anomaly_score``, and for an anomaly its ``reason``."""
-    norms = broadcast_if_small(materialize(learn_norms(trips)))
+    norms = broadcast_if_small(learn_norms(trips))
     scored = _with_readings(trips)
     for name in CHECKS:
         compared = scored.withColumnRenamed(f"{name}_peers", "peers").join(norms, "peers", "left")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.session import runs_in_tasks
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize_and_measure
 
 HOURS = 24
 
@@ -35,21 +35,21 @@ def hourly_profiles(counts: DataFrame, min_trips: int = 20) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each zone's ``cluster``, named after its smallest member, and its ``distance`` from that cluster's mean."""
-    profiles = materialize(profiles)
-    if profiles.count() > MAX_PROFILES_PER_TASK:
+    profiles, measured = materialize_and_measure(profiles, zones=F.count("*"))
+    if measured["zones"] > MAX_PROFILES_PER_TASK:
         return _cluster_with_mllib(profiles, clusters)
 
     def search(zones: pd.DataFrame) -> pd.DataFrame:
         return _best_of_starts(zones, clusters)
 
-    attempts = materialize(
+    attempts = (
         profiles.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SEARCH_TASKS))))
         .repartitionById(SEARCH_TASKS, "seed")
         .groupBy("seed")
         .applyInPandas(search, "seed int, cost double, location_id int, trips bigint, cluster int, distance double")
     )
-    best_seed = attempts.select(F.min_by("seed", F.struct("cost", "seed"))).scalar()
-    return attempts.where(F.col("seed") == best_seed).drop("seed", "cost")
+    attempts, best = materialize_and_measure(attempts, seed=F.min_by("seed", F.struct("cost", "seed")))
+    return attempts.where(F.col("seed") == best["seed"]).drop("seed", "cost")
 
 
 @runs_in_tasks

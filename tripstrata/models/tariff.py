@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import dimensions, duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration, has_plausible_fare
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.raw_data import open_raw
 
 # A variance below this share of the one that it is compared with is floating-point noise.
 NOISE = 1e-12
 
 
-def fit_tariffs(trips: DataFrame, keys: Sequence[str] = ("year", "mode")) -> DataFrame:
+def fit_tariffs(trips: DataFrame, keys: Sequence[str] = ("year",)) -> DataFrame:
     """Fit ``fare = base_charge + per_mile * miles + per_minute * minutes`` to each group's plausible trips.
 
     One aggregation gives every group's means and covariances, from which the solution follows in closed form. It is
@@ -53,4 +54,4 @@ def fit_tariffs(trips: DataFrame, keys: Sequence[str] = ("year", "mode")) -> Dat
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each mode's effective tariff per year: base charge, price per mile and price per minute."""
-    return fit_tariffs(open_raw(spark, data_dir).trips())
+    return per_mode(fit_tariffs, open_raw(spark, data_dir).trips_by_mode(), after="year")

@@ -1,9 +1,9 @@
-"""Predicting a trip's duration, tip and mode. Each model learns from days 1 to 21 of every month and scores the rest."""
+"""Predicting a trip's duration, tip and mode. A model learns from days 1 to 21 of every month and scores the rest."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import duration_minutes
+from tripstrata.functions.clock import PICKUP_PARTS, duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration, is_non_negative
 from tripstrata.models.additive import Factor, fit_linear, fit_logistic
 from tripstrata.sources.feeds import RIDESHARE, ROUTE
@@ -28,10 +28,10 @@ def _magnitude(column: str, smallest: float, steps: int, per_doubling: int) -> F
 
 PICKUP_ZONE = _wrapped("pu_location_id", 359)
 DROPOFF_ZONE = _wrapped("do_location_id", 359)
-YEAR = _wrapped("year(pickup_datetime)", 16)
-MONTH_OF_STUDY = _wrapped("year(pickup_datetime) * 12 + month(pickup_datetime)", 120)
-HOUR = Factor("hour(pickup_datetime)", 24)
-HOUR_OF_WORKDAY_OR_WEEKEND = Factor("hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)", 48)
+YEAR = _wrapped(PICKUP_PARTS["year"], 16)
+MONTH_OF_STUDY = _wrapped("{year} * 12 + {month}".format(**PICKUP_PARTS), 120)
+HOUR = Factor(PICKUP_PARTS["hour"], 24)
+HOUR_OF_WORKDAY_OR_WEEKEND = Factor("{hour} + if({weekday} > 5, 24, 0)".format(**PICKUP_PARTS), 48)
 MODE = Factor(f"if(mode = '{RIDESHARE.mode}', 1, 0)", 2)
 DISTANCE = _magnitude("trip_distance", smallest=0.25, steps=18, per_doubling=2)
 FARE = _magnitude("fare_amount", smallest=4, steps=12, per_doubling=2)
@@ -39,7 +39,7 @@ FARE = _magnitude("fare_amount", smallest=4, steps=12, per_doubling=2)
 
 def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training trips and the held-out trips."""
-    is_training = F.dayofmonth("pickup_datetime") <= LAST_TRAINING_DAY
+    is_training = F.dayofmonth(F.expr(PICKUP_PARTS["day"])) <= LAST_TRAINING_DAY
     return trips.where(is_training), trips.where(~is_training)
 
 
@@ -79,7 +79,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether a rideshare trip gets a tip, and score the held-out trips."""
-    training, held_out = split_by_day(open_raw(spark, data_dir).trips_of(RIDESHARE).where(is_non_negative("tip_amount")))
+    trips = open_raw(spark, data_dir).trips_of(RIDESHARE).where(is_non_negative("tip_amount"))
+    training, held_out = split_by_day(trips)
     return held_out.select(
         "pickup_datetime",
         *ROUTE,

@@ -1,6 +1,6 @@
 """Measures of the travel network, whose nodes are zones and whose links are routes.
 
 Spark first reduces the trips to one link per route. What is left depends on the number of zones and not on the number
-of trips, so each measure has two ways. If no network has more than ``links.MAX_ZONES_PER_TASK`` zones, each is solved
+of trips, so each measure has two ways. With no more than ``links.MAX_ZONES_PER_TASK`` zones, each network is solved
 as a matrix inside a task, which spares hundreds of tiny shuffles. Otherwise the same iteration runs as joins.
 """

@@ -70,7 +70,8 @@ def _factors_by_joins(networks: Networks, smoothing: float, tolerance: float) ->
     travelled = networks.links.where("before > 0")
 
     def rescale(factors: DataFrame, end: str, opposite: DataFrame, opposite_end: str) -> DataFrame:
-        weighted = travelled.join(opposite.selectExpr(*keys, f"zone AS {opposite_end}", "factor"), [*keys, opposite_end])
+        opposite_factors = opposite.selectExpr(*keys, f"zone AS {opposite_end}", "factor")
+        weighted = travelled.join(opposite_factors, [*keys, opposite_end])
         sums = weighted.groupBy(*keys, F.col(end).alias("zone")).agg(F.expr("sum(before * factor) AS travelled"))
         floor = opposite.groupBy(*keys).agg((smoothing * F.sum("factor")).alias("smoothed"))
         factor = F.col("total") / (F.zeroifnull("travelled") + F.col("smoothed"))
@@ -84,7 +85,7 @@ def _factors_by_joins(networks: Networks, smoothing: float, tolerance: float) ->
 
     ends = networks.links.where("after > 0").unpivot([*keys, "after"], ["source", "target"], "end", "zone")
     start = ends.groupBy(*keys, "end", "zone").agg(F.sum("after").alias("total"), F.lit(1.0).alias("factor"))
-    return iterate(start, sweep, F.col("change") > tolerance, MAX_SWEEPS)
+    return iterate(start, sweep, f"change > {tolerance}", MAX_SWEEPS)
 
 
 def _full_matrix(networks: Networks, factors: DataFrame, smoothing: float) -> DataFrame:

@@ -13,8 +13,8 @@ from tripstrata.networks.links import Networks, as_links, to_matrix
 from tripstrata.operators.iteration import iterate
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize
 
 
 def page_rank(links: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -58,11 +58,11 @@ def _rank_by_joins(networks: Networks, damping: float, tolerance: float) -> Data
     # The error shrinks by the damping factor with each step; the margin covers a hub that gathers all of it.
     max_steps = math.ceil(math.log(tolerance / 2**32, damping))
     start = networks.zones().withColumn("visits", F.lit(1 / (1 - damping)))
-    settled = iterate(start, walk_one_step, F.col("change") > tolerance, max_steps)
+    settled = iterate(start, walk_one_step, f"change > {tolerance}", max_steps)
     totals = settled.groupBy(*keys).agg(F.sum("visits").alias("total"))
     return settled.join(totals, keys).selectExpr(*keys, "location_id", "visits / total AS score")
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by how central they are in each mode's travel network, to see whether the hubs moved over the years."""
+    """Rank zones by how central they are in each mode's travel network, to see whether the hubs moved."""
     return page_rank(as_links(open_raw(spark, data_dir).trip_counts("year", *ROUTE)), ["year", "mode"])

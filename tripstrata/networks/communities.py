@@ -18,8 +18,8 @@ from tripstrata.operators.iteration import iterate
 from tripstrata.operators.lookup import with_both_zones
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize
 
 # A move must raise modularity by more than this. Modularity spans less than 2, which bounds the number of moves.
 MIN_GAIN = 1e-7
@@ -87,7 +87,7 @@ def _group_by_joins(networks: Networks) -> DataFrame:
     totals = networks.links.groupBy(*keys).agg(F.sum("trips").alias("total"))
     shares = materialize(networks.links.join(totals, keys).withColumn("share", F.col("trips") / F.col("total")))
     start = shares.groupBy(*keys, "source", F.xxhash64("district").alias("label")).agg(F.sum("share").alias("weight"))
-    zones = iterate(start, lambda state: _make_moves(state.drop("moved"), shares, keys), F.col("moved"), MAX_MOVES)
+    zones = iterate(start, lambda state: _make_moves(state.drop("moved"), shares, keys), "moved", MAX_MOVES)
 
     inside = _ties_to_groups(zones, shares, keys).withColumnRenamed("option", "label")
     groups = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import has_route
 from tripstrata.session import runs_in_tasks
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize_and_measure
 
 # A matrix of this many zones takes 18 MB.
 MAX_ZONES_PER_TASK = 1500
@@ -24,21 +24,24 @@ def as_links(routes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Networks:
-    """Materialized links, at most one per network, source and target."""
+    """Materialized links, at most one per network, source and target, and about how many zones they have in all."""
 
     links: DataFrame
     keys: tuple[str, ...]
+    zone_count: int
 
     @classmethod
     def of(cls, links: DataFrame, keys: Sequence[str]) -> Self:
-        return cls(materialize(links), tuple(keys))
+        zones = F.expr("hll_sketch_estimate(hll_union(hll_sketch_agg(source), hll_sketch_agg(target)))")
+        links, measured = materialize_and_measure(links, zones=zones)
+        return cls(links, tuple(keys), measured["zones"])
 
     def zones(self) -> DataFrame:
         """Each network's zones, as ``location_id``."""
         return self.links.select(*self.keys, F.explode(F.array("source", "target")).alias("location_id")).distinct()
 
     def fit_in_tasks(self) -> bool:
-        return self.zones().groupBy(*self.keys).count().where(F.col("count") > MAX_ZONES_PER_TASK).isEmpty()
+        return self.zone_count <= MAX_ZONES_PER_TASK
 
     def solve_each(self, solve: Callable[[pd.DataFrame], pd.DataFrame], columns: str) -> DataFrame:
         """Apply a function to each network's links in a task, and label its rows with the network's keys."""

@@ -59,10 +59,11 @@ def _relax_by_joins(networks: Networks) -> DataFrame:
             .selectExpr(*keys, "source", "next_zone AS target", "minutes + leg AS minutes", "true AS improved")
         )
         candidates = known.withColumn("improved", F.lit(False)).unionByName(longer)
-        return candidates.groupBy(*pair).agg(F.min(F.struct("minutes", "improved")).alias("best")).select(*pair, "best.*")
+        quickest = candidates.groupBy(*pair).agg(F.min(F.struct("minutes", "improved")).alias("best"))
+        return quickest.select(*pair, "best.*")
 
     start = networks.links.select(*pair, "minutes", F.lit(True).alias("improved")).where("source <> target")
-    return iterate(start, extend_by_one_link, F.col("improved"), max_steps=networks.zones().count())
+    return iterate(start, extend_by_one_link, "improved", max_steps=networks.zones().count())
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

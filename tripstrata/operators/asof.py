@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import floor_micros, micros_of
+from tripstrata.functions.windows import so_far
 
 # A slot is this many times as long as a value stays valid, so one value in this many is needed in two slots.
 LIFETIMES_PER_SLOT = 8
@@ -24,8 +25,9 @@ def with_latest_value(timeline: DataFrame, keys: Sequence[str], time: str, value
     outlives_slot = has_value & (instant + lifetime >= own_slot + width)
     slots = F.when(outlives_slot, F.array(own_slot, own_slot + width)).otherwise(F.array(own_slot))
 
-    so_far = Window.partitionBy(*keys, "slot").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    age = instant - F.max(F.when(has_value, instant)).over(so_far)
-    latest = F.when(age <= lifetime, F.last(value, ignorenulls=True).over(so_far))
-    filled = timeline.withColumn("slot", F.explode(slots)).withColumn(value, latest)
-    return filled.where(instant >= F.col("slot")).drop("slot")
+    # Spark's sort compares whole rows only where their first key ties, so a hash of all keys goes first.
+    slotted = timeline.withColumn("slot", F.explode(slots)).withColumn("series", F.xxhash64(*keys, "slot"))
+    earlier = so_far(["series", *keys, "slot"], time)
+    age = instant - F.max(F.when(has_value, instant)).over(earlier)
+    latest = F.when(age <= lifetime, F.last(value, ignorenulls=True).over(earlier))
+    return slotted.withColumn(value, latest).where(instant >= F.col("slot")).drop("series", "slot")

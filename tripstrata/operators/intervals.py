@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_micros, micros_of
 from tripstrata.functions.shares import earliest_with_most
+from tripstrata.functions.windows import so_far
 from tripstrata.operators.lookup import broadcast_if_small, join_null_safe
-from tripstrata.sources.scratch import materialize
 
 SWEEP_SLOT_MICROS = 2 * MICROS_PER_MINUTE
 
@@ -22,12 +22,12 @@ def daily_peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, en
     remaining slots instant by instant, each on its own, so the steps are never shuffled or sorted as a whole.
     """
     steps = _steps(intervals, keys, start, end)
-    contenders = broadcast_if_small(materialize(_slots_that_may_hold_the_peak(steps, keys)))
+    contenders = broadcast_if_small(_slots_that_may_hold_the_peak(steps, keys))
     return (
-        join_null_safe(steps, contenders, [*keys, "slot"])
+        join_null_safe(steps, contenders, keys, never_null=["slot"])
         .groupBy(*keys, "slot", "opening_level", "instant")
         .agg(F.sum("step").alias("step"))
-        .withColumn("level", F.col("opening_level") + _running_total("step", [*keys, "slot"], "instant"))
+        .withColumn("level", F.col("opening_level") + F.sum("step").over(so_far(["slot", *keys], "instant")))
         .groupBy(*keys, F.to_date(F.timestamp_micros("slot")).alias("day"))
         .agg(F.max("level").alias("peak"), F.timestamp_micros(earliest_with_most("instant", "level")).alias("peak_at"))
         .where(F.col("peak") > 0)
@@ -39,22 +39,22 @@ def _steps(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> D
     opens, closes = F.unix_micros(start), F.unix_micros(end)
     midnight = floor_micros(opens, MICROS_PER_DAY) + MICROS_PER_DAY
     reopens = F.when(closes >= midnight, midnight)
-    steps = F.stack(F.lit(3), opens, F.lit(1), reopens, F.lit(1), closes, F.lit(-1)).alias("instant", "step")
     return (
-        intervals.select(*keys, steps)
+        intervals.select(*keys, F.posexplode(F.array(closes, opens, reopens)).alias("kind", "instant"))
         .where(F.col("instant").isNotNull())
+        .withColumn("step", F.when(F.col("kind") == 0, -1).otherwise(1))
         .withColumn("slot", floor_micros(F.col("instant"), SWEEP_SLOT_MICROS))
     )
 
 
 def _slots_that_may_hold_the_peak(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Slots in which the level, were all rises to come before any fall, would reach the day's best closing level."""
-    day = [*keys, "day"]
+    day = ["day", *keys]
     return (
         steps.groupBy(*keys, "slot")
         .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("rises"))
         .withColumn("day", floor_micros(F.col("slot"), MICROS_PER_DAY))
-        .withColumn("closing_level", _running_total("net", day, "slot"))
+        .withColumn("closing_level", F.sum("net").over(so_far(day, "slot")))
         .withColumn("opening_level", F.col("closing_level") - F.col("net"))
         .withColumn("reached", F.max("closing_level").over(Window.partitionBy(*day)))
         .where((F.col("rises") > 0) & (F.col("opening_level") + F.col("rises") >= F.col("reached")))
@@ -62,11 +62,6 @@ def _slots_that_may_hold_the_peak(steps: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def _running_total(column: str, within: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(column).over(so_far)
-
-
 def pickup_bursts(trips: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Reduce pickups to pieces of spells: ``first_pickup``, ``last_pickup`` and ``trips`` per key and time slot.
 

@@ -2,17 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripstrata.errors import NotConverged
 from tripstrata.sources.scratch import ScratchFolder, materialize
-from tripstrata.sources.tables import replace_and_read
+from tripstrata.sources.tables import read_table, replace_and_measure, replace_and_read
 
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column | str, max_steps: int
-) -> DataFrame:
-    """Apply ``step`` until no row of its result is ``unsettled``.
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str, max_steps: int) -> DataFrame:
+    """Apply ``step`` until no row of its result meets the SQL condition ``unsettled``.
 
     The state alternates between two tables in the shared folder. That cuts the lineage, survives the loss of any
     executor, and gives the planner true sizes where estimates would compound from join to join.
@@ -20,7 +19,9 @@ def iterate(
     with ScratchFolder(state.sparkSession, "iteration") as work:
         state = replace_and_read(state, f"{work.path}/0")
         for number in range(1, max_steps + 1):
-            state = replace_and_read(step(state), f"{work.path}/{number % 2}")
-            if state.where(unsettled).isEmpty():
+            path, state = f"{work.path}/{number % 2}", step(state)
+            measured = replace_and_measure(state, path, unsettled=F.expr(f"count_if({unsettled})"))
+            state = read_table(state.sparkSession, path, state.schema)
+            if not measured["unsettled"]:
                 return materialize(state)
     raise NotConverged(f"no stable result after {max_steps} steps")

@@ -2,32 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from tripstrata.sources.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 8
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a flat lookup table and mark it for broadcast only if it is within the limit.
+def row_bytes(table: DataFrame) -> Column:
+    """The size of a flat table's row in memory."""
+    texts = [f"ifnull(octet_length({name}), 0)" for name, data_type in table.dtypes if data_type == "string"]
+    return F.expr(" + ".join([f"{BYTES_PER_FIELD * (len(table.columns) + 1)}L", *texts]))
+
 
-    Beyond the limit the join is a sort-merge join, whose oversized partitions adaptive execution splits. Measuring
-    runs the lookup once, so a costly one should be materialized first.
+def with_join_strategy(lookup: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if it is within the limit.
+
+    Beyond the limit the join is a sort-merge join, whose oversized partitions adaptive execution splits.
     """
-    texts = [F.col(field.name) for field in lookup.schema if isinstance(field.dataType, StringType)]
-    fixed_bytes = F.lit(BYTES_PER_FIELD * (len(lookup.columns) + 1))
-    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed_bytes)
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup.hint("merge")
-
-
-def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, with null equal to null."""
-    renamed = {key: f"other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return F.broadcast(lookup) if measured_bytes <= BROADCAST_LIMIT_BYTES else lookup.hint("merge")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Materialize a flat lookup table, and choose how it is joined by the size that it turns out to have."""
+    frozen, measured = materialize_and_measure(lookup, bytes=F.sum(row_bytes(lookup)))
+    return with_join_strategy(frozen, measured["bytes"] or 0)
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], never_null: Sequence[str] = ()) -> DataFrame:
+    """Join on columns of the same name: on ``keys`` with null equal to null, and on ``never_null`` more cheaply."""
+    renamed = {key: f"other_{key}" for key in (*keys, *never_null)}
+    matches = " AND ".join(f"{key} {'<=>' if key in keys else '='} {other_key}" for key, other_key in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(matches)).drop(*renamed.values())
 
 
 def zones_at(zones: DataFrame, end: str) -> DataFrame:

@@ -13,36 +13,43 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.lookup import broadcast_if_small, join_null_safe
-from tripstrata.sources.scratch import materialize
+from tripstrata.functions.windows import so_far
+from tripstrata.operators.lookup import join_null_safe, row_bytes, with_join_strategy
+from tripstrata.sources.scratch import materialize_and_measure
 
 # The first pass's cells are about 6% wide, so all positive doubles together fill fewer than 24,000 of them.
 CELLS_PER_LOG_UNIT = 16
 CELLS_PER_BRACKET = 4096
 MAX_VALUES_PER_TASK = 1_000_000
 
+CELL_COLUMNS = ("size", "low", "high")
+
 RankOf = Callable[[Column], Column]
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankOf], min_size: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, RankOf],
+    min_size: int = 1,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Per group of at least ``min_size`` rows, its size ``n`` and the values at the given ranks, counted from 1.
 
-    ``ranks`` maps an output column to a function of ``n``. Values must be finite and positive; keys may be null.
+    ``ranks`` maps an output column to a function of ``n``. Values must be finite and positive; keys may be null. The
+    first pass also adds up the columns named in ``sums``, which spares the caller a pass of its own.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("value"))
+    values = rows.select(*keys, *sums, F.col(value).cast("double").alias("value"))
     holds_rank = {name: _holds(rank(F.col("n"))) for name, rank in ranks.items()}
     holds_any_rank = reduce(or_, holds_rank.values())
-    brackets = _logarithmic_cells(values, keys).where(holds_any_rank & (F.col("n") >= min_size))
-    while True:
-        brackets = materialize(brackets)
-        settles_now = brackets.where(_is_open() & (F.col("size") > MAX_VALUES_PER_TASK)).isEmpty()
-        brackets = _finer_cells(values, keys, brackets).where(holds_any_rank)
-        if settles_now:
-            break
+    brackets = _logarithmic_cells(values, keys, sums).where(holds_any_rank & (F.col("n") >= min_size))
+    settled = False
+    while not settled:
+        cells, settled = _narrow(values.drop(*sums), keys, brackets)
+        brackets = cells.where(holds_any_rank)
     found = [F.max(F.when(holds, F.col("low"))).alias(name) for name, holds in holds_rank.items()]
-    return brackets.groupBy(*keys, "n").agg(*found)
+    return brackets.groupBy(*keys, "n", *sums).agg(*found)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_size: int = 1) -> DataFrame:
@@ -52,19 +59,18 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_size: int
     return found.select(*keys, "n", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], sums: Sequence[str] = ()
+) -> DataFrame:
     """Per group, its size ``n`` and the smallest values that the given percentages of it do not exceed."""
-    return order_statistics(rows, keys, value, {name: partial(_rank_at, pct) for name, pct in percents.items()})
+    ranks = {name: partial(_rank_at, percent) for name, percent in percents.items()}
+    return order_statistics(rows, keys, value, ranks, sums=sums)
 
 
 def _rank_at(percent: int, n: Column) -> Column:
     return F.greatest(F.ceil(n * percent / 100), F.lit(1))
 
 
-def _is_open() -> Column:
-    return F.col("low") < F.col("high")
-
-
 def _holds(rank: Column) -> Column:
     return (F.col("below") < rank) & (rank <= F.col("below") + F.col("size"))
 
@@ -73,24 +79,38 @@ def _cell_summary() -> list[Column]:
     return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
-def _values_in_earlier_cells(*within: str) -> Column:
-    return F.sum("size").over(Window.partitionBy(*within).orderBy("low")) - F.col("size")
-
-
-def _logarithmic_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _logarithmic_cells(values: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """One row per cell: its ``size`` values run from ``low`` to ``high``, and ``below`` of the ``n`` are smaller."""
-    cells = values.groupBy(*keys, F.floor(F.log("value") * CELLS_PER_LOG_UNIT)).agg(*_cell_summary())
-    n = F.sum("size").over(Window.partitionBy(*keys))
-    return cells.select(*keys, _values_in_earlier_cells(*keys).alias("below"), n.alias("n"), "size", "low", "high")
-
-
-def _finer_cells(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> DataFrame:
-    """Split each bracket that still holds different values into cells; the others stay as they are."""
+    cells = values.groupBy(*keys, F.floor(F.log("value") * CELLS_PER_LOG_UNIT)).agg(
+        *_cell_summary(), *(F.sum(name).alias(name) for name in sums)
+    )
+    # Spark's sort compares whole rows only where their first key ties, so a hash of all keys goes first.
+    up_to_cell = so_far(["group", *keys], "low")
+    whole_group = up_to_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cells.withColumn("group", F.xxhash64(*keys)).select(
+        *keys,
+        F.sum("size").over(whole_group).alias("n"),
+        *(F.sum(name).over(whole_group).alias(name) for name in sums),
+        (F.sum("size").over(up_to_cell) - F.col("size")).alias("below"),
+        *CELL_COLUMNS,
+    )
+
+
+def _narrow(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> tuple[DataFrame, bool]:
+    """Split each bracket that still holds different values into cells, and tell whether none of those does."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    open_brackets = broadcast_if_small(brackets.where(_is_open()))
+    is_open = low < high
+    brackets, measured = materialize_and_measure(
+        brackets, bytes=F.sum(F.when(is_open, row_bytes(brackets))), largest=F.max(F.when(is_open, F.col("size")))
+    )
+    if measured["largest"] is None:
+        return brackets, True
+
+    open_brackets = with_join_strategy(brackets.where(is_open), measured["bytes"])
     inside = join_null_safe(values, open_brackets, keys).where(value.between(low, high))
     equal_cell = F.floor((value - low) / (high - low) * CELLS_PER_BRACKET)
     cell = F.when(F.col("size") <= MAX_VALUES_PER_TASK, value).otherwise(equal_cell)
-    cells = inside.groupBy(*keys, "n", "below", cell).agg(*_cell_summary())
-    ranked = cells.withColumn("below", F.col("below") + _values_in_earlier_cells(*keys, "below"))
-    return brackets.where(~_is_open()).unionByName(ranked.select(*brackets.columns))
+    cells = inside.groupBy(*brackets.drop(*CELL_COLUMNS).columns, cell).agg(*_cell_summary())
+    below = F.col("below") + F.sum("size").over(so_far(["below", *keys], "low")) - F.col("size")
+    ranked = cells.withColumn("below", below).select(*brackets.columns)
+    return brackets.where(~is_open).unionByName(ranked), measured["largest"] <= MAX_VALUES_PER_TASK

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.errors import CountMismatch
-from tripstrata.operators.lookup import broadcast_if_small
+from tripstrata.operators.lookup import row_bytes, with_join_strategy
 from tripstrata.plans.silver import Staging
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import Feed
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize_and_measure
 from tripstrata.sources.tables import read_table, replace_table
 
 logger = logging.getLogger(__name__)
@@ -33,8 +33,9 @@ class FileSizes:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Self:
-        sizes = [file.size for file in storage.list_data_files(spark, [storage.escape_pattern(path)])]
-        return cls(len(sizes), min(sizes, default=0), max(sizes, default=0), sum(sizes))
+        files = storage.file_listing(spark, [storage.escape_pattern(path)])
+        figures = files.agg(F.count("*"), F.min("length"), F.max("length"), F.sum("length")).first()
+        return cls(*(figure or 0 for figure in figures))
 
     def __str__(self) -> str:
         return f"{self.files} files of {self.smallest:,} to {self.largest:,} bytes, {self.total:,} in all"
@@ -82,11 +83,12 @@ def _even_slices(stored: DataFrame, slices: int) -> tuple[int, DataFrame]:
     if many rows are equal, gives a retried task the same rows, and keeps neighbouring months together, which a
     round-robin shuffle would scatter over every file.
     """
-    located = stored.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
-    sizes = materialize(located.groupBy("file").count())
-    rows = sizes.agg(F.sum("count")).first()[0] or 0
-    starts = sizes.select("file", (F.sum("count").over(Window.orderBy("file")) - F.col("count")).alias("start"))
+    located = stored.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS index")
+    start = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = located.groupBy("file").count().withColumn("start", start)
+    files, measured = materialize_and_measure(files, rows=F.sum("count"), bytes=F.sum(row_bytes(files)))
+    rows = measured["rows"] or 0
     rows_per_slice = max(1, -(-rows // slices))
-    slice_number = F.expr(f"int((start + index) div {rows_per_slice})")
-    positioned = located.join(broadcast_if_small(starts), "file").select(*stored.columns, slice_number.alias("slice"))
-    return rows, positioned.repartitionById(slices, "slice").drop("slice")
+    positioned = located.join(with_join_strategy(files, measured["bytes"] or 0), "file")
+    numbered = positioned.selectExpr(*stored.columns, f"int((start + index) div {rows_per_slice}) AS slice")
+    return rows, numbered.repartitionById(slices, "slice").drop("slice")

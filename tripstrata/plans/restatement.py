@@ -15,8 +15,8 @@ from tripstrata.operators.stacking import union_all
 from tripstrata.plans.marts import TRIPS_BY_PERIOD
 from tripstrata.session import configure, run_together
 from tripstrata.sources.feeds import RIDESHARE
-from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.raw_data import as_first_editions, open_raw
+from tripstrata.sources.scratch import ScratchFolder, materialize_and_measure
 from tripstrata.sources.storage import Journal
 from tripstrata.sources.tables import read_table, replace_table, small_table
 from tripstrata.study import STUDY, StudyWindow
@@ -53,11 +53,12 @@ class VersionedPeriodMart:
         An edition that is no newer than the one already counted has no effect.
         """
         version = self.latest_version()
-        ledger = materialize(_settle(self._stored("contributions", version), self._contributions(editions_by_mode)))
-        changed = ledger.where(F.col("counts_now") != F.col("counted_before"))
-        if changed.isEmpty():
+        is_changed = F.col("counts_now") != F.col("counted_before")
+        ledger = _settle(self._stored("contributions", version), self._contributions(editions_by_mode))
+        ledger, measured = materialize_and_measure(ledger, changed=F.count_if(is_changed))
+        if not measured["changed"]:
             return version
-        changes = changed.select(*KEY, F.when(F.col("counts_now"), F.col("trips")).otherwise(-F.col("trips")))
+        changes = ledger.where(is_changed).selectExpr(*KEY, "if(counts_now, trips, -trips)")
         merged = roll_up(self._stored("mart", version).union(changes).toDF(*KEY, "trips"), *KEY)
         tables = {
             "mart": TRIPS_BY_PERIOD.from_counts(merged.where("year IS NOT NULL AND trips > 0")),

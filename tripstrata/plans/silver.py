@@ -7,13 +7,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.operators.stacking import stack_modes
 from tripstrata.session import configure, run_together
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS, YELLOW, Feed
-from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.raw_data import RawData, open_raw
-from tripstrata.sources.tables import read_table, replace_and_count
+from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.tables import read_table, replace_and_measure
 from tripstrata.study import STUDY, StudyWindow
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ class Staging:
     def build(self, feed: Feed, raw_patterns: Sequence[str]) -> int:
         """Replace a feed's table from raw files and return its number of rows. The job has no shuffle."""
         trips = feed.read_files(self.spark, raw_patterns).where(self.window.contains())
-        rows = replace_and_count(trips, self.path(feed))
+        rows = replace_and_measure(trips, self.path(feed), rows=F.count("*"))["rows"]
         logger.info("wrote %d rows to %s", rows, self.path(feed))
         return rows
 

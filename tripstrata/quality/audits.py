@@ -1,60 +1,62 @@
-"""Audits of dates, values, repeats and zone ids."""
+"""Audits of dates, values, repeats and zone ids. Each looks at one mode's rows."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import dimensions, month_number
+from tripstrata.functions.clock import dimensions, with_pickup_parts
 from tripstrata.functions.measures import is_finite
 from tripstrata.functions.shares import share_within
 from tripstrata.operators.counting import count_distinct_among
-from tripstrata.sources.feeds import TRIP_COLUMNS
+from tripstrata.operators.stacking import per_mode
+from tripstrata.sources.feeds import ROUTE, TRIP_COLUMNS
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
 MEASURES = {"distance": "trip_distance", "fare": "fare_amount", "tip": "tip_amount"}
 
+# One measure's statistics, from a column in which only its finite values are left.
+SUMMARY = """struct(
+    '{measure}' AS measure, count(*) AS row_count, count(*) - count({value}) AS missing,
+    count_if({value} < 0) AS negatives, count_if({value} = 0) AS zeros,
+    min({value}) AS min_value, max({value}) AS max_value, avg({value}) AS mean_value
+)"""
+
 
 def count_by_window_status(reported: DataFrame, window: StudyWindow = STUDY) -> DataFrame:
-    """Rows per mode, pickup year and ``status``: ``kept``, or the reason why the window leaves them out."""
-    status = F.coalesce(window.exclusion(), F.lit("kept")).alias("status")
-    return reported.groupBy("mode", status, *dimensions("year")).count()
+    """Rows per pickup year and ``status``: ``kept``, or the reason why the window leaves them out."""
+    status = F.coalesce(window.exclusion("day"), F.lit("kept")).alias("status")
+    days = reported.groupBy(dimensions("day")).count()
+    return days.groupBy(status, F.year("day").alias("year")).agg(F.sum("count").alias("count"))
 
 
 def count_by_lateness(reported: DataFrame) -> DataFrame:
     """Each file's rows by the number of calendar months from their pickup to the file."""
-    months_late = (month_number("file_month") - month_number("pickup_datetime")).alias("months_late")
-    counts = reported.groupBy("mode", "file_month", months_late).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("pct", share_within("mode", "file_month", of="row_count"))
+    months_late = F.expr("12 * (year(file_month) - year) + month(file_month) - month AS months_late")
+    return (
+        with_pickup_parts(reported, "year", "month")
+        .groupBy("file_month", months_late)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("pct", share_within("file_month", of="row_count"))
+    )
 
 
 def describe_measures(reported: DataFrame) -> DataFrame:
     """Statistics of distance, fare and tip per file. They are computed side by side and only then turned into rows."""
-    summaries = []
-    for measure, column in MEASURES.items():
-        value = F.when(is_finite(column), F.col(column))
-        summaries.append(
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(value)).alias("missing"),
-                F.count_if(value < 0).alias("negatives"),
-                F.count_if(value == 0).alias("zeros"),
-                F.min(value).alias("min_value"),
-                F.max(value).alias("max_value"),
-                F.avg(value).alias("mean_value"),
-            )
-        )
-    files = reported.groupBy("mode", "file_month").agg(F.array(*summaries).alias("summaries"))
-    return files.select("mode", "file_month", F.inline("summaries"))
+    finite = reported.withColumns({column: F.when(is_finite(column), F.col(column)) for column in MEASURES.values()})
+    summaries = [F.expr(SUMMARY.format(measure=measure, value=column)) for measure, column in MEASURES.items()]
+    files = finite.groupBy("file_month").agg(F.array(*summaries).alias("summaries"))
+    return files.select("file_month", F.inline("summaries"))
 
 
 def find_duplicates(trips: DataFrame) -> DataFrame:
-    """Groups of trips that agree in mode and all shared columns, with the number of ``copies`` and of ``files``.
+    """Groups of trips that agree in all shared columns, with the number of ``copies`` and of ``files``.
 
     Copies are merged before the shuffle, and a group carries three numbers however many copies it has.
     """
     file_months = [month for (month,) in trips.select("file_month").distinct().collect()]
-    groups = trips.groupBy("mode", *TRIP_COLUMNS).agg(
+    groups = trips.groupBy(*TRIP_COLUMNS).agg(
         F.count("*").alias("copies"),
         count_distinct_among("file_month", file_months).alias("files"),
         F.min("file_month").alias("first_file"),
@@ -64,41 +66,40 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
 
 def find_unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The null and unlisted zone ids at either end of the trips. Ids are counted first and looked up afterwards."""
-    ends = trips.unpivot(
-        ["mode", "pickup_datetime"],
-        [F.col("pu_location_id").alias("pickup"), F.col("do_location_id").alias("dropoff")],
-        "trip_end",
-        "location_id",
-    )
-    used = ends.groupBy("mode", "trip_end", "location_id").agg(
-        F.count("*").alias("trips"),
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
+    used = (
+        trips.select("pickup_datetime", F.posexplode(F.array(*ROUTE)).alias("trip_end", "location_id"))
+        .groupBy("trip_end", "location_id")
+        .agg(
+            F.count("*").alias("trips"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+        .withColumn("trip_end", F.when(F.col("trip_end") == 0, "pickup").otherwise("dropoff"))
     )
     return used.join(zones, "location_id", "anti").select(*used.columns)
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row by whether the study window keeps it, and if not, why."""
-    return count_by_window_status(open_raw(spark, data_dir).all_reported())
+    return per_mode(count_by_window_status, open_raw(spark, data_dir).reported_by_mode())
 
 
 def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many rows of each monthly file belong to other months, and how late they come."""
-    return count_by_lateness(open_raw(spark, data_dir).all_reported())
+    return per_mode(count_by_lateness, open_raw(spark, data_dir).reported_by_mode())
 
 
 def column_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track missing, negative, zero and extreme distances, fares and tips in every monthly file."""
-    return describe_measures(open_raw(spark, data_dir).all_reported())
+    return per_mode(describe_measures, open_raw(spark, data_dir).reported_by_mode())
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that were reported more than once, within a file or across files, and so inflate every mart."""
-    return find_duplicates(open_raw(spark, data_dir).all_reported().where(STUDY.contains()))
+    return per_mode(find_duplicates, open_raw(spark, data_dir).trips_by_mode())
 
 
 def unmatched_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zone ids that the lookup lacks, with the trips that a borough report loses to them."""
     raw = open_raw(spark, data_dir)
-    return find_unmatched_zones(raw.trips(), raw.zones())
+    return per_mode(partial(find_unmatched_zones, zones=raw.zones()), raw.trips_by_mode())

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import dimensions
+from tripstrata.functions.clock import dimensions, with_pickup_parts
 from tripstrata.functions.measures import has_route, is_finite, is_positive
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.operators.quantiles import exact_median
+from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import ROUTE, YELLOW
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.raw_data import open_raw
 
 
@@ -32,12 +32,12 @@ def count_net_of_reversals(trips: DataFrame) -> DataFrame:
 
 
 def find_overcharges(trips: DataFrame, factor: float = 4, min_peers: int = 5) -> DataFrame:
-    """Trips that cost over ``factor`` times the exact median fare of their mode, year and route."""
-    peer_group = ["mode", "year", *ROUTE]
-    priced = trips.where(has_route() & is_positive("fare_amount")).withColumn("year", F.year("pickup_datetime"))
-    medians = materialize(exact_median(priced, peer_group, "fare_amount", min_size=min_peers))
-    flagged = priced.join(broadcast_if_small(medians), peer_group).where(F.col("fare_amount") > factor * F.col("median"))
-    return flagged.selectExpr("mode", "pickup_datetime", *ROUTE, "fare_amount", "n AS peers", "median AS median_fare")
+    """One mode's trips that cost over ``factor`` times the exact median fare of their year and route."""
+    peer_group = ["year", *ROUTE]
+    priced = with_pickup_parts(trips.where(has_route() & is_positive("fare_amount")), "year")
+    medians = broadcast_if_small(exact_median(priced, peer_group, "fare_amount", min_size=min_peers))
+    flagged = priced.join(medians, peer_group).where(F.col("fare_amount") > factor * F.col("median"))
+    return flagged.selectExpr("pickup_datetime", *ROUTE, "fare_amount", "n AS peers", "median AS median_fare")
 
 
 def net_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def net_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the trips that cost over four times what the same route usually costs."""
-    return find_overcharges(open_raw(spark, data_dir).trips())
+    return per_mode(find_overcharges, open_raw(spark, data_dir).trips_by_mode())

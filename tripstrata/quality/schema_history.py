@@ -24,7 +24,7 @@ def column_history(spark: SparkSession, raw_dirs: list[str], feed: Feed) -> Data
     all_files = len({file for file, _ in stored})
     columns = small_table(spark, stored, "file string, columns array<struct<column_name string, data_type string>>")
     history = (
-        columns.select("file", monthly.file_month_of("file"), F.inline("columns"))
+        columns.selectExpr("file", monthly.file_month_of("file"), "inline(columns)")
         .groupBy("column_name", "data_type")
         .agg(
             F.count_distinct("file").cast("int").alias("files"),

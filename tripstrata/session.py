@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,6 +50,12 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
+def observing(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the named aggregates of them once they have been computed."""
+    observation = Observation()
+    return rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())), observation
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     previous = spark.conf.get(key)

@@ -13,8 +13,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import MissingInput, SchemaConflict
@@ -48,7 +47,7 @@ class SchemaGroup:
 
 def schema_groups(spark: SparkSession, patterns: Sequence[str], missing_ok: bool = False) -> list[SchemaGroup]:
     """Group the files that match the patterns by their stored schema."""
-    paths = [file.path for file in storage.list_data_files(spark, patterns)]
+    paths = storage.list_data_files(spark, patterns)
     if not paths and not missing_ok:
         raise MissingInput(f"no Parquet file matches {', '.join(patterns)}")
     alike = [[path] for path in paths] if len(paths) <= FEW_FILES else _files_with_equal_footers(spark, paths)
@@ -115,12 +114,15 @@ def read_drifting(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     groups = schema_groups(spark, patterns)
     columns = common_columns(groups)
     return union_all(
-        group.read(spark).select([_widened(group.schema, name, data_type) for name, data_type in columns.items()])
+        group.read(spark).selectExpr([_widened(group.schema, name, data_type) for name, data_type in columns.items()])
         for group in groups
     )
 
 
-def _widened(schema: StructType, name: str, data_type: str) -> Column:
-    stored = next((field for field in schema.names if field.lower() == name.lower()), None)
-    value = F.lit(None) if stored is None else F.col("`" + stored.replace("`", "``") + "`")
-    return value.cast(data_type).alias(name)
+def _widened(schema: StructType, name: str, data_type: str) -> str:
+    value = next((_quoted(field) for field in schema.names if field.lower() == name.lower()), "NULL")
+    return f"cast({value} AS {data_type}) AS {_quoted(name)}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -44,12 +44,15 @@ class Feed:
     def silver_schema(self) -> str:
         return ", ".join(f"{name} {SILVER_TYPES[name]}" for name in self.columns)
 
-    def conform(self, raw: DataFrame, *extra: Column | str) -> DataFrame:
-        """Give raw rows their silver names and types. A value that its new type cannot hold becomes null."""
-        casts = [F.expr(f"try_cast(`{old}` AS {SILVER_TYPES[new]}) AS {new}") for new, old in self.columns.items()]
-        return raw.select(*casts, *extra)
+    def conform(self, raw: DataFrame, *extra: str) -> DataFrame:
+        """Give raw rows their silver names and types, followed by any ``extra`` SQL expressions over the raw columns.
 
-    def read_files(self, spark: SparkSession, patterns: Sequence[str], *extra: Column | str) -> DataFrame:
+        A value that its new type cannot hold becomes null.
+        """
+        casts = [f"try_cast(`{old}` AS {SILVER_TYPES[new]}) AS {new}" for new, old in self.columns.items()]
+        return raw.selectExpr(*casts, *extra)
+
+    def read_files(self, spark: SparkSession, patterns: Sequence[str], *extra: str) -> DataFrame:
         """The conformed rows of raw files with any mix of column types."""
         groups = schema_groups(spark, patterns)
         for group in groups:

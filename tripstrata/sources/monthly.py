@@ -7,8 +7,7 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import Feed
@@ -32,9 +31,9 @@ def enclosing_file(path: str) -> str:
     return path[: path.index(SUFFIX, path.rindex(INFIX))] + SUFFIX
 
 
-def file_month_of(path: Column | str) -> Column:
-    """The date in a monthly file's path. This runs once per trip, so it avoids a regular expression."""
-    return F.substring_index(F.substring_index(path, INFIX, -1), SUFFIX, 1).cast("date").alias("file_month")
+def file_month_of(path: str) -> str:
+    """SQL for the date in a column of monthly files' paths. It runs once per trip, so it is no regular expression."""
+    return f"date(substring_index(substring_index({path}, '{INFIX}', -1), '{SUFFIX}', 1)) AS file_month"
 
 
 def holds_monthly_files(spark: SparkSession, folder: str) -> bool:

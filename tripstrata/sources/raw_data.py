@@ -2,6 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,9 @@ class RawData(ABC):
     def trips_by_mode(self) -> dict[str, DataFrame]:
         return {feed.mode: self.trips_of(feed) for feed in FEEDS}
 
-    def trips(self) -> DataFrame:
-        """The trips of both modes: the shared columns and ``mode``."""
-        return stack_modes(self.trips_by_mode(), TRIP_COLUMNS)
+    def trips(self, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+        """The trips of both modes: the chosen columns, which every mode must have, and ``mode``."""
+        return stack_modes(self.trips_by_mode(), columns)
 
     def trip_counts(self, *keys: str) -> DataFrame:
         """The number of ``trips`` per ``mode`` and the given columns or calendar parts."""

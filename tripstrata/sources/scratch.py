@@ -5,11 +5,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripstrata.errors import TripDataError
+from tripstrata.session import observing
 from tripstrata.sources import storage
 
 _choosing_folder = threading.Lock()
@@ -66,3 +67,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result that is needed several times once, and keep it in a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also evaluate some aggregates of the rows on the way, which takes no further job."""
+    observed, observation = observing(rows, aggregates)
+    return materialize(observed), observation.get

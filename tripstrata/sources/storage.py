@@ -6,16 +6,13 @@ import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-
-class DataFile(NamedTuple):
-    path: str
-    size: int
-    modified: int
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -62,32 +59,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def list_data_files(spark: SparkSession, patterns: Iterable[str]) -> list[DataFile]:
-    """The files at or below the given paths or patterns, sorted, without those that Spark treats as hidden."""
-    found = set()
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's entries, or None if it has none or does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return entries[0].getPath().toString() if entries else None
+
+
+def file_listing(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``path`` and ``length`` of the files at or below the given paths or patterns, listed by the cluster."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    return files.select("path", "length")
+
+
+def list_data_files(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """The sorted paths of the files that Spark would read for the given paths or patterns, each once."""
+    if not (matching := [pattern for pattern in patterns if matches_any(spark, pattern)]):
+        return []
+    paths = map(unquote, file_listing(spark, matching).inputFiles())
+    return sorted({path for path in paths if not posixpath.basename(path).startswith("_")})
+
+
+def fingerprint(spark: SparkSession, patterns: Iterable[str]) -> str:
+    """A hash of each matching file's or folder's number of files, bytes and time of completion.
+
+    The file system sums a folder up in one request, where a table may have a million files to ask about.
+    """
+    facts = []
     for pattern in patterns:
         file_system, location = locate(spark, pattern)
         for match in file_system.globStatus(location) or ():
-            named_outright = match.getPath().getName() == location.getName()
-            found.update(_walk(file_system, file_system.listStatus(match.getPath()) if named_outright else [match]))
-    return sorted(found)
+            path, content = match.getPath().toString(), file_system.getContentSummary(match.getPath())
+            completed = _modified(spark, f"{path}/{SUCCESS_MARKER}" if match.isDirectory() else path)
+            facts.append((path, content.getFileCount(), content.getLength(), completed))
+    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
 
 
-def fingerprint(spark: SparkSession, patterns: Iterable[str]) -> str:
-    """A hash that changes when a matching data file is added, removed or rewritten."""
-    return hashlib.sha256(repr(list_data_files(spark, patterns)).encode()).hexdigest()
-
-
-def _walk(file_system: Any, statuses: Iterable[Any]) -> Iterator[DataFile]:
-    for status in statuses:
-        location = status.getPath()
-        path = location.toString()
-        if posixpath.basename(path).startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from _walk(file_system, file_system.listStatus(location))
-        else:
-            yield DataFile(path, status.getLen(), status.getModificationTime())
+def _modified(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else 0
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,17 +1,18 @@
 """Stored Parquet tables: replacing them in full or by partition, and reading them back."""
 
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import MissingInput
+from tripstrata.session import observing
 from tripstrata.sources import storage
+from tripstrata.sources.storage import SUCCESS_MARKER
 
-SUCCESS_MARKER = "_SUCCESS"
 STREAM_LOG = "_spark_metadata"
 
 
@@ -37,11 +38,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     _overwriting(rows, "static").partitionBy(*partition_by).parquet(path)
 
 
-def replace_and_count(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a table and return its number of rows, counted during the write rather than by a second read."""
-    written = Observation()
-    replace_table(rows.observe(written, F.count("*").alias("rows")), path, partition_by)
-    return written.get["rows"]
+def replace_and_measure(rows: DataFrame, path: str, /, **aggregates: Column) -> dict[str, Any]:
+    """Replace a table and return some aggregates of its rows, taken during the write rather than by a second read."""
+    observed, observation = observing(rows, aggregates)
+    replace_table(observed, path)
+    return observation.get
 
 
 def replace_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -57,11 +58,11 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     """
     spark = rows.sparkSession
     folders = [f"{path}/{column}={value}" for value in values]
-    before = {folder: storage.list_names(spark, folder) for folder in folders}
+    old_files = {folder: storage.any_entry(spark, folder) for folder in folders}
     if folders:
         _overwriting(rows, "dynamic").partitionBy(column).parquet(path)
-    for folder, names in before.items():
-        if names and names == storage.list_names(spark, folder):
+    for folder, old_file in old_files.items():
+        if old_file and storage.exists(spark, old_file):
             replace_table(small_table(spark, [], rows.drop(column).schema), folder)
     if not is_complete(spark, path):
         storage.write_text(spark, f"{path}/{SUCCESS_MARKER}", "")

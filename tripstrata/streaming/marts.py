@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripstrata.functions.clock import MICROS_PER_HOUR, floor_micros
 from tripstrata.operators.counting import count_by
 from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_PERIOD, MartStore
 from tripstrata.session import temporary_setting
-from tripstrata.sources.scratch import ScratchFolder, materialize
+from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.streaming.landing import Landing
 from tripstrata.streaming.merge_sink import MergedTable, Rewrite, set_down
 
-# The calendar bounds these counts and tasks add them up before the shuffle, so a few partitions hold them at any scale.
-# The session's own number, which suits trips, would make every batch commit thousands of near-empty state files.
-STATE_PARTITIONS = 4
+# The calendar bounds these counts and tasks add them up before the shuffle, so they need only a share of the session's
+# partitions. Its whole number, which suits trips, would make every batch commit thousands of near-empty state files.
+STATE_PARTITION_SHARE = 0.02
+MIN_STATE_PARTITIONS = 4
 
 
 def period_table(marts: MartStore) -> MergedTable:
@@ -34,9 +36,9 @@ def start_trips_by_period(landing: Landing, marts: MartStore, checkpoint: str) -
 
 def start_borough_hourly(landing: Landing, zones: DataFrame, marts: MartStore, checkpoint: str) -> StreamingQuery:
     """Upsert pickups per hour of event time, borough and mode. The lookup is frozen as it is when the run starts."""
-    located = with_pickup_borough(landing.trips(), broadcast_if_small(materialize(zones)))
-    hourly = located.withColumn("hour_start", F.date_trunc("hour", "pickup_datetime"))
-    counts = count_by(hourly, "hour_start", "Borough", "mode")
+    located = with_pickup_borough(landing.trips(), broadcast_if_small(zones))
+    hour_start = F.timestamp_micros(floor_micros(F.unix_micros("pickup_datetime"), MICROS_PER_HOUR))
+    counts = count_by(located.withColumn("hour_start", hour_start), "hour_start", "Borough", "mode")
     return _start_upserts(landing, counts, borough_hourly_table(marts), checkpoint)
 
 
@@ -65,5 +67,7 @@ def _start_upserts(landing: Landing, counts: DataFrame, table: MergedTable, chec
 
 def _start_counting(landing: Landing, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """A query takes its number of state partitions from the session at its first start, and keeps it."""
-    with temporary_setting(landing.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+    setting = "spark.sql.shuffle.partitions"
+    partitions = max(MIN_STATE_PARTITIONS, round(STATE_PARTITION_SHARE * int(landing.spark.conf.get(setting))))
+    with temporary_setting(landing.spark, setting, partitions):
         return landing.start(writer, checkpoint)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.operators.lookup import broadcast_if_small
+from tripstrata.functions.clock import PICKUP_PARTS
+from tripstrata.operators.lookup import with_join_strategy
 from tripstrata.plans.silver import Staging
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS
@@ -13,6 +14,7 @@ from tripstrata.streaming.landing import Landing
 
 IDENTITY = ["mode", *TRIP_COLUMNS]
 DISTINCT_SCHEMA = f"mode string, {RIDESHARE.silver_schema}, batch bigint, pickup_month date"
+BYTES_PER_FINGERPRINT = 16
 
 
 def start_silver_ingest(landing: Landing, staging: Staging, checkpoint: str) -> list[StreamingQuery]:
@@ -35,30 +37,33 @@ def start_distinct_trips(landing: Landing, path: str, checkpoint: str) -> Stream
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*IDENTITY, F.trunc("pickup_datetime", "month").alias("pickup_month"))
-        earlier = _stored(batch.sparkSession, path).where(F.col("batch") < batch_id)
-        candidates = arrived.withColumn("batch", F.lit(batch_id)).unionByName(_possible_originals(earlier, arrived))
+        month = f"trunc({PICKUP_PARTS['day']}, 'month') AS pickup_month"
+        candidates = batch.selectExpr(*IDENTITY, f"{batch_id}L AS batch", month)
+        if batch_id > 0:
+            earlier = _stored(batch.sparkSession, path).where(F.col("batch") < batch_id)
+            candidates = candidates.unionByName(_possible_originals(earlier, candidates))
         first_seen = candidates.groupBy(*IDENTITY, "pickup_month").agg(F.min("batch").alias("batch"))
         unseen = first_seen.where(F.col("batch") == batch_id).drop("batch")
-        replace_table(unseen.hint("rebalance", "pickup_month"), f"{path}/batch={batch_id}", ["pickup_month"])
+        replace_table(unseen, f"{path}/batch={batch_id}", ["pickup_month"])
 
     return landing.start(landing.trips().writeStream.foreachBatch(append_unseen), checkpoint)
 
 
 def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored trips that an arrived one may be a copy of.
+    """The stored trips that an arrived one may be a copy of, which are never many more than have arrived.
 
-    A few late rows reach into many past months. Those months are scanned, but only the trips with the hash of a late
-    row go on to the shuffle, so the cost of a batch does not grow with the table as a whole.
+    A month that has mostly just arrived is taken whole. A few late rows reach into many past months too: those are
+    scanned, but only the trips with the hash of a late row go on to the shuffle.
     """
-    stored_months = [month for (month,) in stored.select("pickup_month").distinct().collect()]
-    if not stored_months:
-        return stored.limit(0)
-    fingerprint = F.xxhash64(*IDENTITY).alias("fingerprint")
-    late = arrived.where(F.col("pickup_month").isin(stored_months))
-    months = [month for (month,) in late.select("pickup_month").distinct().collect()]
-    same_months = stored.where(F.col("pickup_month").isin(months)).select("*", fingerprint)
-    return same_months.join(broadcast_if_small(late.select(fingerprint)), "fingerprint", "semi").drop("fingerprint")
+    new_rows = dict(arrived.groupBy("pickup_month").count().collect())
+    old_rows = dict(stored.where(F.col("pickup_month").isin(*new_rows)).groupBy("pickup_month").count().collect())
+    past = {month for month in old_rows if old_rows[month] > new_rows[month]}
+    is_past, fingerprint = F.col("pickup_month").isin(past), F.xxhash64(*IDENTITY).alias("fingerprint")
+
+    late_bytes = BYTES_PER_FINGERPRINT * sum(new_rows[month] for month in past)
+    late = with_join_strategy(arrived.where(is_past).select(fingerprint).distinct(), late_bytes)
+    matching = stored.where(is_past).select("*", fingerprint).join(late, "fingerprint", "semi").drop("fingerprint")
+    return stored.where(F.col("pickup_month").isin(old_rows.keys() - past)).unionByName(matching)
 
 
 def read_distinct_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Busy spells: stretches in which a zone's pickups follow each other without a long break."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,12 @@ from tripstrata.streaming.landing import Landing
 from tripstrata.streaming.merge_sink import MergedTable, Rewrite
 
 SERIES = ("mode", "pu_location_id")
-MONTH_FORMAT = "yyyy-MM"
 
 
 def spell_table(marts: MartStore) -> MergedTable:
     """Spells are filed under the month in which they end, since a long one may have begun at any time."""
     schema = "mode string, pu_location_id int, first_pickup timestamp, last_pickup timestamp, trips bigint"
-    month = f"date_format(last_pickup, '{MONTH_FORMAT}')"
+    month = "date_format(last_pickup, 'yyyy-MM')"
     return MergedTable(marts.spark, f"{marts.folder}/zone_busy_spells", schema, period_of=month)
 
 
@@ -33,7 +32,8 @@ def start_busy_spells(
     table = spell_table(marts)
 
     def extend(bursts: DataFrame, months: list[str]) -> Rewrite:
-        earliest = bursts.agg(F.date_format(F.min("first_pickup") - gap, MONTH_FORMAT)).first()[0]
+        # A burst is shorter than the gap, so it reaches back less than two gaps from the month in which it ends.
+        earliest = f"{datetime.strptime(months[0], '%Y-%m') - 2 * gap:%Y-%m}"
         reopened = sorted({*months, *(month for month in table.stored_periods() if month >= earliest)})
         return Rewrite(reopened, merge_spells(table.read(reopened).unionByName(bursts), SERIES, gap))
 

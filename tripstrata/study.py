@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +62,7 @@ class StudyWindow:
 
     def contains(self, column: str = "pickup_datetime") -> Column:
         """Whether a time lies in the window. Plain ranges reach the Parquet reader; a test on ``year()`` would not."""
-        time = F.col(column)
-        return reduce(or_, ((time >= first.isoformat()) & (time < end.isoformat()) for first, end in self.spans()))
+        return F.expr(" OR ".join(f"({column} >= '{first}' AND {column} < '{end}')" for first, end in self.spans()))
 
     def has_begun(self, column: str = "pickup_datetime") -> Column:
         """Whether a time lies on or after the window's first day."""
