@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,6 +64,13 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_rows(frame, expected)
 
 
+def plan_of(frame):
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder):
     """The Parquet files below a folder with their times of change, to show that they were or were not touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}

@@ -89,6 +89,11 @@ class Trip:
     wait: float | None = 5
     pay: float | None = 7.0
     shared: str | None = "N"
+    base: str | None = "B1"
+    vendor: int | None = 1
+    sent_late: str | None = "N"
+    tolls: float | None = 0.0
+    surcharge: float | None = 0.0
 
     @property
     def pickup_time(self):
@@ -129,6 +134,12 @@ class Trip:
             "request_datetime": self.request_time,
             "driver_pay": self.pay,
             "shared_request_flag": self.shared,
+            "dispatching_base_num": self.base,
+            "vendorid": self.vendor,
+            "store_and_fwd_flag": self.sent_late,
+            "tolls_amount": self.tolls,
+            "tolls": self.tolls,
+            "congestion_surcharge": self.surcharge,
         }
 
 
@@ -205,7 +216,18 @@ def dirty_trips(count, seed):
             shared=mostly(chance.choice("YNN"), [None, "", "y"]),
         )
 
-    trips = [trip() for _ in range(count)]
+    def with_billing(trip):
+        return replace(
+            trip,
+            base=mostly(f"B{int(chance.expovariate(0.2))}", [None, "", " b1", "free, text " * 50]),
+            vendor=mostly(chance.choice([1, 2]), [None, 2**35]),
+            sent_late=mostly(chance.choice("YNN"), [None, "", "y"]),
+            tolls=mostly(chance.choice([0.0, 0.0, 6.5]), odd_amounts),
+            surcharge=mostly(chance.choice([0.0, 2.5]), odd_amounts),
+        )
+
+    journeys = [trip() for _ in range(count)]
+    trips = [with_billing(journey) for journey in journeys]
     resent = [replace(trip, file="2020-08") for trip in trips[: count // 20]]
     reversed_fares = [replace(trip, fare=-trip.fare) for trip in trips[: count // 10] if trip.fare is not None]
     return trips + resent + reversed_fares + reversed_fares[:10] * 3 + trips[-1:] * 40

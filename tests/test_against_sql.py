@@ -1,14 +1,17 @@
 """Every report that SQL can state returns what its statement in the package's ``crosscheck_sql`` returns."""
 
+import re
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tripstrata.analysis import crosscheck_sql as analysis_sql
 from tripstrata.catalog import REPORTS
 from tripstrata.explore import crosscheck_sql as explore_sql
 from tripstrata.models import crosscheck_sql as models_sql
 from tripstrata.plans import crosscheck_sql as plans_sql
 from tripstrata.quality import crosscheck_sql as quality_sql
+from tripstrata.session import run_together
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -19,5 +22,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(REPORTS[name](spark, any_dir), any_dir, STATEMENTS[name])
+def test_report_matches_its_statement(spark, medium_dir, dirty_dir, empty_dir, name):
+    def compare(data_dir):
+        report = REPORTS[name](spark, data_dir)
+        assert_matches_sql(report, data_dir, STATEMENTS[name])
+        return report
+
+    # Jobs this small mostly wait, so the three snapshots are worked on side by side.
+    for report in run_together(spark, compare, [medium_dir, dirty_dir, empty_dir]):
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(report))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tripstrata.errors import NotConverged
-from tripstrata.functions.clock import MICROS_PER_HOUR
+from tripstrata.functions.clock import MICROS_PER_HOUR, PICKUP_PARTS, dimensions
 from tripstrata.operators import lookup, quantiles
 from tripstrata.operators.asof import with_latest_value
 from tripstrata.operators.counting import count_distinct_among, with_mode_shift
@@ -63,6 +63,15 @@ class TestQuantiles:
         assert_rows(quantiles.exact_percentiles(values, ["name"], "amount", percents), expected, tolerance=0)
 
 
+def test_calendar_parts_match_the_calendar_on_both_sides_of_every_boundary(spark):
+    boundaries = [datetime(1500, 3, 1), datetime(1969, 12, 31, 23), datetime(1970, 1, 1), datetime(2019, 3, 10, 2)]
+    boundaries += [datetime(2020, 3, 1), datetime(2021, 1, 1), datetime(9999, 12, 31)]
+    times = [boundary + timedelta(microseconds=offset) for boundary in boundaries for offset in (-1, 0, 1)]
+    trips = small_table(spark, [(time,) for time in [*times, None]], "pickup_datetime timestamp")
+    expected = [(time.year, time.month, time.date(), time.isoweekday(), time.hour) for time in times]
+    assert_rows(trips.select(dimensions(*PICKUP_PARTS)), [*expected, (None,) * 5])
+
+
 def test_the_latest_value_is_found_across_slots_and_expires(spark):
     chance, within = random.Random(2), timedelta(hours=3)
     rows = [

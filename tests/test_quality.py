@@ -1,6 +1,7 @@
 """What the audits store and report, beyond the rows that the SQL comparisons cover."""
 
 import math
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -10,6 +11,7 @@ from tripstrata.quality.editions import reissue_changes
 from tripstrata.quality.fares import net_fare_reversals, route_fare_outliers
 from tripstrata.quality.quarantine import validate
 from tripstrata.quality.schema_history import column_history
+from tripstrata.quality.value_drift import file_value_drift
 from tripstrata.sources.feeds import YELLOW
 from tripstrata.sources.raw_data import Snapshot
 
@@ -62,6 +64,19 @@ def test_each_edition_is_compared_with_the_one_before(spark, tmp_path):
     assert rows_of(changes) == [(date(2020, 5, 1), 1, 2, 2, 1, 1, 1), (date(2020, 5, 1), 2, 5, 1, 0, 3, 0)]
 
 
+def test_a_file_in_other_units_has_drifted_but_not_one_too_small_to_tell(spark, tmp_path):
+    chance = random.Random(1)
+
+    def file(month, rows, unit):
+        return [Trip(f"{month}-05", miles=unit * chance.lognormvariate(1, 0.7)) for _ in range(rows)]
+
+    # The fault is made up: from March on the distances are in kilometres.
+    trips = file("2020-01", 900, 1) + file("2020-02", 900, 1) + file("2020-03", 900, 1.609) + file("2020-05", 3, 1)
+    drift = file_value_drift(spark, write_snapshot(tmp_path, trips))
+    assert drift.count() == 9
+    assert rows_of(drift.where("has_drifted").select("file_month", "measure")) == [(date(2020, 3, 1), "distance")]
+
+
 def test_the_schema_history_shows_changed_and_added_columns(spark, tmp_path):
     raw = write_monthly_files(tmp_path, [Trip("2019-01-01"), Trip("2020-12-01"), Trip("2025-01-01")], [Trip(DAY)])
     for part in "ab":

@@ -114,6 +114,17 @@ class TestStorage:
             journal.append({"number": number})
         assert [record["number"] for record in journal.records()] == list(range(12))
 
+    def test_a_fingerprint_changes_with_every_write_and_only_then(self, spark, tmp_path):
+        path, fingerprints = str(tmp_path / "table"), []
+        for change in (
+            lambda: replace_table(spark.range(3), path),
+            lambda: replace_table(spark.range(3), path),
+            lambda: write_columns(tmp_path / "table/added.parquet", id=[4]),
+        ):
+            change()
+            fingerprints += [storage.fingerprint(spark, [path]) for _ in range(2)]
+        assert len(set(fingerprints)) == 3 and fingerprints[0::2] == fingerprints[1::2]
+
     def test_a_rename_never_replaces(self, spark, tmp_path):
         for name in "ab":
             (tmp_path / name).write_text(name)

@@ -89,9 +89,8 @@ DISTANCE_BAND_SHARE = f"""{WITH_TRIPS}, banded AS (
 SELECT year, band, mode, count(*) AS trips, {_share_within("year, band")} AS pct FROM banded GROUP BY 1, 2, 3
 """
 
-_OPERATOR = """
-    nullif(translate(trim(hvfhs_license_num, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
-"""
+_TIDIED = "nullif(translate(trim({}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')"
+_OPERATOR = _TIDIED.format("hvfhs_license_num")
 
 OPERATOR_SHARE = f"""{WITH_TRIPS}
 SELECT year, month, {_OPERATOR} AS operator, count(*) AS trips, {_share_within("year, month")} AS pct
@@ -106,6 +105,18 @@ WHERE fare_amount > 0 AND fare_amount <= 500 AND minutes BETWEEN 1 AND 180 AND d
 GROUP BY 1, 2
 """
 
+BASE_TURNOVER = f"""{WITH_TRIPS}, sent AS (
+    SELECT year, month, make_date(year, month, 1) AS period, {_TIDIED.format("dispatching_base_num")} AS base,
+        count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share
+    FROM study_trips WHERE base IS NOT NULL GROUP BY 1, 2, 3, 4
+), careers AS (
+    SELECT base, min(period) AS entered, max(period) AS gone FROM sent GROUP BY base
+)
+SELECT year, month, count(*) AS bases, count(*) FILTER (period = entered) AS first_seen,
+    count(*) FILTER (period = gone) AS last_seen, 1 / sum(share * share) AS effective_bases
+FROM sent JOIN careers USING (base) GROUP BY ALL
+"""
+
 PICKUP_WAIT_TIMES = f"""{WITH_TRIPS}, waits AS (
     SELECT year, "Borough", (epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 60000000 AS wait,
         row_number() OVER (PARTITION BY year, "Borough" ORDER BY wait) AS position,
@@ -307,6 +318,31 @@ SELECT year, month, count(*) AS yellow_trips, count(rival_fare) AS matched_trips
 FROM compared GROUP BY ALL
 """
 
+FARE_PRICE_INDEX = f"""{WITH_TRIPS}, routes AS (
+    SELECT year, mode, pu_location_id, do_location_id, count(*) AS q, avg(fare_amount) AS p
+    FROM study_trips WHERE {_HAS_ROUTE} AND fare_amount > 0 AND fare_amount <= 500 GROUP BY ALL
+), baseline AS (
+    SELECT mode, pu_location_id, do_location_id, q AS q0, p AS p0 FROM routes WHERE year = 2019
+), years AS (
+    SELECT year, mode, sum(q)::BIGINT AS trips, sum(q * p) / sum(q) AS avg_fare,
+        100 * coalesce(sum(q) FILTER (q0 > 0), 0) / sum(q) AS matched_pct,
+        100 * sqrt(sum(q0 * p) / sum(q0 * p0) * sum(q * p) FILTER (q0 > 0) / sum(q * p0)) AS price_index
+    FROM routes LEFT JOIN baseline USING (mode, pu_location_id, do_location_id) GROUP BY ALL
+)
+SELECT this.*, 100 * this.avg_fare / base.avg_fare AS fare_index, 100 * fare_index / this.price_index AS mix_index
+FROM years this LEFT JOIN years base ON base.mode = this.mode AND base.year = 2019
+"""
+
+CHARGES_BEYOND_FARE = f"""{WITH_TRIPS}, charges AS (
+    SELECT year, mode, fare_amount, unnest(['tip', 'tolls', 'congestion']) AS charge,
+        unnest([tip_amount, tolls, congestion_surcharge]) AS stated
+    FROM study_trips WHERE fare_amount > 0 AND fare_amount <= 500
+)
+SELECT year, mode, charge, 100 * count(amount) / count(*) AS charged_pct, avg(amount) AS avg_amount,
+    100 * coalesce(sum(amount), 0) / sum(fare_amount) AS pct_of_fares
+FROM (SELECT *, CASE WHEN stated > 0 AND stated <= 500 THEN stated END AS amount FROM charges) GROUP BY ALL
+"""
+
 APPROX_HEAVY_ROUTES = f"""{WITH_TRIPS}
 SELECT year, mode, pu_location_id, do_location_id, count(*) AS est_trips,
     (sum(count(*)) OVER (PARTITION BY year, mode))::BIGINT AS total_trips

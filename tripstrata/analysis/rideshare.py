@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import dimensions, duration_minutes, minutes_between
@@ -22,23 +22,23 @@ from tripstrata.sources.raw_data import open_raw
 
 # Raw columns that the silver table leaves out.
 LICENCE = "hvfhs_license_num"
+BASE = "dispatching_base_num"
 REQUESTED_AT = "request_datetime"
 PAY = "driver_pay"
 SHARED = "shared_request_flag"
 
 
-def _operator() -> Column:
-    """Padding and the case of a to z do not tell operators apart, and an empty licence names none.
+def _tidied(code: str) -> Column:
+    """Padding and the case of a to z do not tell licences or bases apart, and an empty code names none.
 
-    It is applied to sums per licence as spelled, so the text functions run once per spelling and not once per trip.
+    It is applied to sums per code as spelled, so the text functions run once per spelling and not once per trip.
     """
-    upper_case = F.translate(F.trim(LICENCE), string.ascii_lowercase, string.ascii_uppercase)
-    return F.nullif(upper_case, F.lit("")).alias("operator")
+    return F.nullif(F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase), F.lit(""))
 
 
 def share_by_operator(trips: DataFrame) -> DataFrame:
     """Each operator's share of a month's trips."""
-    counts = roll_up(count_by(trips, "year", "month", LICENCE), "year", "month", _operator())
+    counts = roll_up(count_by(trips, "year", "month", LICENCE), "year", "month", _tidied(LICENCE).alias("operator"))
     return counts.withColumn("pct", share_within("year", "month"))
 
 
@@ -54,13 +54,34 @@ def take_by_operator(trips: DataFrame) -> DataFrame:
             F.sum(duration_minutes()).alias("minutes"),
         )
     )
-    return spellings.groupBy("year", _operator()).agg(
+    return spellings.groupBy("year", _tidied(LICENCE).alias("operator")).agg(
         F.sum("trips").alias("trips"),
         (100 - percent(F.sum("pay"), F.sum("fares"))).alias("take_rate_pct"),
         (60 * F.sum("pay") / F.sum("minutes")).alias("pay_per_hour"),
     )
 
 
+def bases_by_month(trips: DataFrame) -> DataFrame:
+    """Per month: the ``bases`` that sent cars, how many did so for the first or last time, and their concentration.
+
+    ``effective_bases`` is the number of equally large bases that would be as concentrated, the inverse of the
+    Herfindahl index. Trips without a base drop out.
+    """
+    bases = roll_up(count_by(trips, "year", "month", BASE), "year", "month", _tidied(BASE).alias("base")).dropna()
+    month, same_base, trips_sent = F.struct("year", "month"), Window.partitionBy("base"), F.col("trips")
+    career = {"is_first": month == F.min(month).over(same_base), "is_last": month == F.max(month).over(same_base)}
+    return (
+        bases.withColumns(career)
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("bases"),
+            F.count_if("is_first").alias("first_seen"),
+            F.count_if("is_last").alias("last_seen"),
+            (F.sum(trips_sent) ** 2 / F.sum(trips_sent**2)).alias("effective_bases"),
+        )
+    )
+
+
 def waits_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per year and pickup borough: the exact median and 90th percentile of the minutes from request to pickup.
 
@@ -100,6 +121,11 @@ def operator_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_by_operator(open_raw(spark, data_dir).trips_of(RIDESHARE, LICENCE, PAY))
 
 
+def base_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace how many dispatching bases enter and leave each month, and how far the trips concentrate on a few."""
+    return bases_by_month(open_raw(spark, data_dir).trips_of(RIDESHARE, BASE))
+
+
 def pickup_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long riders wait for a car in each borough and year, to see whether supply kept up with demand."""
     raw = open_raw(spark, data_dir)

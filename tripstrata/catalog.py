@@ -10,6 +10,7 @@ from tripstrata.analysis import (
     estimates,
     flows,
     market,
+    prices,
     recovery,
     rhythm,
     rideshare,
@@ -20,7 +21,7 @@ from tripstrata.explore import profile, raw, views
 from tripstrata.models import anomalies, clusters, forecast, level_shift, tariff, trip_outcomes
 from tripstrata.networks import balancing, centrality, communities, travel_times
 from tripstrata.plans import enriched, incremental, marts, refresh, restatement, silver, yearly
-from tripstrata.quality import audits, editions, fares, quarantine, reconcile
+from tripstrata.quality import audits, editions, fares, meters, quarantine, reconcile, value_drift
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -69,6 +70,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         audits.timestamp_audit,
         audits.late_trip_audit,
         audits.column_quality_by_file,
+        value_drift.file_value_drift,
+        meters.meter_vendor_audit,
         audits.duplicate_trip_audit,
         audits.unmatched_zone_audit,
         fares.net_fare_reversals,
@@ -91,6 +94,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
     "Rideshare": (
         rideshare.operator_share,
         rideshare.operator_take_rate,
+        rideshare.base_turnover,
         rideshare.pickup_wait_times,
         rideshare.shared_ride_requests,
     ),
@@ -119,6 +123,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         spending.payment_and_tip_mix,
         spending.passenger_count_mix,
         spending.route_fare_gap,
+        prices.fare_price_index,
+        prices.charges_beyond_fare,
     ),
     "Estimates": (
         estimates.approx_trip_quantiles,

@@ -186,7 +186,10 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 def run_report(spark: SparkSession, args: Namespace) -> None:
     """Run a named report on the raw data."""
     result = catalog.REPORTS[args.name](spark, args.raw)
-    _show(replace_and_read(result, args.target) if args.target else result, args)
+    if args.explain:
+        result.explain("formatted")
+    else:
+        _show(replace_and_read(result, args.target) if args.target else result, args)
 
 
 def list_reports() -> None:
@@ -259,7 +262,9 @@ def build_parser() -> ArgumentParser:
 
     command = add(run_report, "raw", windowed=False)
     command.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")
-    command.add_argument("--target", help="also store the result here, as Parquet")
+    output = command.add_mutually_exclusive_group()
+    output.add_argument("--target", help="also store the result here as Parquet, replacing what is there")
+    output.add_argument("--explain", action="store_true", help="print the plan of the report's last step instead")
 
     commands.add_parser("reports", help="List the named reports.")
     return parser

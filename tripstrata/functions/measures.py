@@ -17,6 +17,11 @@ MIN_MINUTES = 1
 MAX_MINUTES = 180
 
 
+def fails(test: Column) -> Column:
+    """Whether a test is false or, for want of a value, null."""
+    return ~test.eqNullSafe(True)
+
+
 def is_finite(column: str) -> Column:
     return F.abs(column) < math.inf
 

@@ -32,6 +32,36 @@ FROM (SELECT *, CASE WHEN isfinite(reading) THEN reading END AS usable FROM read
 GROUP BY ALL
 """
 
+FILE_VALUE_DRIFT = f"""{WITH_TRIPS}, readings AS (
+    SELECT mode, file_month, unnest(['distance', 'fare', 'minutes']) AS measure,
+        unnest([trip_distance, fare_amount, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000]) AS v
+    FROM reported
+), files AS (
+    SELECT mode, file_month, measure, list(floor(8 * ln(v))) AS cells
+    FROM readings WHERE v > 0 AND isfinite(v) GROUP BY ALL
+), pairs AS (
+    SELECT *, lag(file_month) OVER in_order AS previous_file, lag(cells) OVER in_order AS old_cells FROM files
+    WINDOW in_order AS (PARTITION BY mode, measure ORDER BY file_month) QUALIFY previous_file IS NOT NULL
+), gaps AS (
+    SELECT mode, file_month, measure, previous_file, len(cells) AS n, len(old_cells) AS m,
+        abs(len([c FOR c IN cells IF c <= edge]) / n - len([c FOR c IN old_cells IF c <= edge]) / m) AS gap
+    FROM (SELECT *, unnest(list_distinct(cells || old_cells)) AS edge FROM pairs)
+)
+SELECT mode, file_month, measure, previous_file, n, max(gap) AS shift,
+    max(gap) > 0.05 + 1.95 * sqrt(1 / n + 1 / m) AS has_drifted
+FROM gaps GROUP BY mode, file_month, measure, previous_file, n, m
+"""
+
+METER_VENDOR_AUDIT = f"""{WITH_TRIPS}
+SELECT year, vendorid AS vendor, count(*) AS trips,
+    100 * count(*) FILTER (store_and_fwd_flag = 'Y') / trips AS sent_late_pct,
+    100 * (trips - count(passenger_count)) / trips AS no_passenger_count_pct,
+    100 * (trips - count(*) FILTER (trip_distance > 0 AND trip_distance <= 100)) / trips AS bad_distance_pct,
+    100 * (trips - count(*) FILTER (minutes BETWEEN 1 AND 180)) / trips AS bad_duration_pct,
+    100 * (trips - count(*) FILTER (fare_amount > 0 AND fare_amount <= 500)) / trips AS bad_fare_pct
+FROM study_trips WHERE mode = 'yellow' GROUP BY 1, 2
+"""
+
 DUPLICATE_TRIP_AUDIT = f"""{WITH_TRIPS}
 SELECT mode, {SHARED_COLUMNS}, count(*) AS copies, count(DISTINCT file_month)::INTEGER AS files,
     min(file_month) AS first_file

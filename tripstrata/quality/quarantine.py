@@ -3,11 +3,11 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.errors import CountMismatch
-from tripstrata.functions.measures import is_non_negative
+from tripstrata.functions.measures import fails, is_non_negative
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import ScratchFolder
@@ -25,10 +25,6 @@ class Validation(NamedTuple):
     rejections: dict[tuple[str, str], int]
 
 
-def _fails(rule: Column) -> Column:
-    return ~rule.eqNullSafe(True)
-
-
 def with_rejection_reason(reported: DataFrame, zones: DataFrame, window: StudyWindow = STUDY) -> DataFrame:
     """Add ``reason``: the first rule that a row breaks, or null."""
     listed = broadcast_if_small(zones.select("location_id").distinct())
@@ -38,10 +34,10 @@ def with_rejection_reason(reported: DataFrame, zones: DataFrame, window: StudyWi
         rows = rows.join(ids, f"{end}_location_id", "left")
     reason = (
         window.exclusion()
-        .when(_fails(F.col("dropoff_datetime") >= F.col("pickup_datetime")), "bad_dropoff")
-        .when(_fails(F.col("pu_listed") & F.col("do_listed")), "unknown_zone")
-        .when(_fails(is_non_negative("trip_distance")), "bad_distance")
-        .when(_fails(is_non_negative("fare_amount")), "bad_fare")
+        .when(fails(F.col("dropoff_datetime") >= F.col("pickup_datetime")), "bad_dropoff")
+        .when(fails(F.col("pu_listed") & F.col("do_listed")), "unknown_zone")
+        .when(fails(is_non_negative("trip_distance")), "bad_distance")
+        .when(fails(is_non_negative("fare_amount")), "bad_fare")
     )
     return rows.select(*reported.columns, reason.alias("reason"))
 

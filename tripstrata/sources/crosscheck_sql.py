@@ -8,14 +8,16 @@ _YELLOW_COLUMNS = """
     'yellow' AS mode, file_month, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
     TRY_CAST(pulocationid AS INTEGER) AS pu_location_id, TRY_CAST(dolocationid AS INTEGER) AS do_location_id,
     trip_distance, fare_amount, tip_amount, passenger_count::DOUBLE AS passenger_count,
-    TRY_CAST(payment_type AS INTEGER) AS payment_type, total_amount
+    TRY_CAST(payment_type AS INTEGER) AS payment_type, total_amount,
+    vendorid, store_and_fwd_flag, tolls_amount AS tolls, congestion_surcharge
 """
 
 RIDESHARE_COLUMNS = """
     'rideshare' AS mode, file_month, pickup_datetime, dropoff_datetime,
     TRY_CAST(pulocationid AS INTEGER) AS pu_location_id, TRY_CAST(dolocationid AS INTEGER) AS do_location_id,
     trip_miles AS trip_distance, base_passenger_fare AS fare_amount, tips AS tip_amount,
-    hvfhs_license_num, request_datetime, driver_pay, shared_request_flag
+    hvfhs_license_num, dispatching_base_num, request_datetime, driver_pay, shared_request_flag, tolls,
+    congestion_surcharge
 """
 
 SHARED_COLUMNS = (
