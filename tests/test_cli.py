@@ -43,13 +43,15 @@ def test_single_jobs_with_another_study_window(run, tmp_path):
 
     run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --by-year")
     run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --only-year 2020")
-    run("compact fhvhv --staging ~/staging --files 1")
-    assert len(data_files(tmp_path / "staging/fhvhv")) == 1
+    for size in ("--files 1", "--megabytes 1"):
+        run(f"compact fhvhv --staging ~/staging {size}")
+        assert len(data_files(tmp_path / "staging/fhvhv")) == 1
+    assert "notsplitby" in run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --only-year 2020", status=1)
 
     zones = "--zones ~/raw/taxi_zone_lookup.csv"
     assert "|Harbour|rideshare|2|" in run(f"build-marts trips_by_zone --staging ~/staging --marts ~/marts {zones}")
     run(f"publish-trips --staging ~/staging --target ~/published {zones}")
-    assert pq.read_table(tmp_path / "published").num_rows == 4
+    assert pq.read_table(tmp_path / "published/trips_with_zones").num_rows == 4
 
 
 def test_loading_and_restating(run, tmp_path):
@@ -65,8 +67,8 @@ def test_loading_and_restating(run, tmp_path):
 def test_looking_at_raw_files(run, tmp_path):
     assert "|tpep_pickup_datetime|timestamp_ntz|3|" in run("profile ~/raw/yellow_*")
     assert "|airport_fee|double|1|2025-03-01|2025-03-01|partial|" in run("schema-history yellow --monthly ~/raw")
-    run("quarantine --raw ~/raw --target ~/validated")
-    reasons = pq.read_table(tmp_path / "validated/verdict=quarantined")["reason"].to_pylist()
+    run("quarantine --raw ~/raw --target ~/checked")
+    reasons = pq.read_table(tmp_path / "checked/validated_trips/verdict=quarantined")["reason"].to_pylist()
     assert sorted(reasons) == ["before_start", "unknown_zone"]
 
 
@@ -78,8 +80,15 @@ def test_each_stream_writes_its_table(run, tmp_path, job):
 
 
 def test_a_report_is_shown_and_stored(run, small_dir, tmp_path):
-    assert "|mode|peak_hour|trough_hour|" in run(f"report peak_hours --raw {small_dir} --target ~/peaks")
-    assert pq.read_table(tmp_path / "peaks").num_rows == 2
+    assert "|mode|peak_hour|trough_hour|" in run(f"report peak_hours --raw {small_dir} --target ~")
+    assert pq.read_table(tmp_path / "peak_hours").num_rows == 2
+    assert data_files(tmp_path / "raw")
+    assert "PhysicalPlan" in run("report peak_hours --raw ~/raw --explain")
+
+
+def test_a_report_leaves_no_table_in_the_shared_folder(spark, run):
+    assert "|2025|1|" in run("report trips_by_year --raw ~/raw")
+    assert not data_files(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_the_module_lists_its_reports_without_starting_spark():

@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import Trip, write_monthly_files, write_trips
-from tripstrata.errors import MissingInput, SchemaConflict, TripDataError
+from tripstrata.errors import LayoutConflict, MissingInput, SchemaConflict, TripDataError
 from tripstrata.sources import drift, monthly, storage
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
 from tripstrata.sources.scratch import ScratchFolder, shared_folder
@@ -97,6 +97,14 @@ class TestTables:
         replace_partitions(small_table(spark, [("new", 1)], self.SCHEMA), path, "part", [1, 2, 4])
         assert rows_of(read_table(spark, path, self.SCHEMA)) == [("new", 1), ("old", 3)]
 
+    @pytest.mark.parametrize("split_by", [[], ["value"]], ids=["flat", "split otherwise"])
+    def test_a_table_with_another_layout_is_not_replaced_in_parts(self, spark, tmp_path, split_by):
+        path = str(tmp_path / "table")
+        replace_table(small_table(spark, [("old", 1), ("old", 2)], self.SCHEMA), path, split_by)
+        with pytest.raises(LayoutConflict, match="not split by part"):
+            replace_partitions(small_table(spark, [("new", 1)], self.SCHEMA), path, "part", [1])
+        assert rows_of(read_table(spark, path, self.SCHEMA).select("value")) == [("old",)] * 2
+
     def test_a_failed_write_leaves_no_readable_table(self, spark, tmp_path):
         path = str(tmp_path / "table")
         replace_table(spark.range(3), path)

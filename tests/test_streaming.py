@@ -1,5 +1,6 @@
 """Every stream ends with the batch result, whatever the order of arrival, the batch boundaries and the restarts."""
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -13,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_rows, data_files, rows_of
 from tests.rows import ZONES, Trip, dirty_trips, write_snapshot, write_trips, yellow_layout
+from tripstrata.errors import LayoutConflict
 from tripstrata.explore.crosscheck_sql import TRIPS_WITH_MODE
+from tripstrata.operators import lookup
 from tripstrata.plans import crosscheck_sql
 from tripstrata.plans.marts import MODE_SHIFT_YOY, MartStore
-from tripstrata.plans.silver import Staging
+from tripstrata.plans.silver import Staging, stage_all
 from tripstrata.sources.raw_data import Snapshot
 from tripstrata.streaming import marts, merge_sink, silver, spells
 from tripstrata.streaming.landing import Landing, wait_for
@@ -80,6 +83,24 @@ def test_silver_ingest(spark, landing, checkpoint, snapshot, tmp_path):
     assert_matches_sql(staging.trips(), snapshot.folder, TRIPS_WITH_MODE)
 
 
+def test_a_stream_does_not_hide_the_rows_of_a_batch_built_table(landing, checkpoint, snapshot, tmp_path):
+    staging = stage_all(snapshot, str(tmp_path))
+    with pytest.raises(LayoutConflict):
+        silver.start_silver_ingest(landing, staging, checkpoint)
+    assert_matches_sql(staging.trips(), snapshot.folder, TRIPS_WITH_MODE)
+
+
+@pytest.mark.parametrize("broadcast_limit", [lookup.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_copy_is_dropped_in_a_past_month_and_in_a_new_one(landing, checkpoint, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    may, june = ([Trip(f"2020-{month}-0{day}", None, fare=math.nan) for day in range(1, 6)] for month in ("05", "06"))
+    for trips in (may[:4] + june[:1], may[3:] + june):
+        deliver(landing, rideshare=trips)
+        wait_for([silver.start_distinct_trips(landing, store.folder, checkpoint)])
+    pickups = silver.read_distinct_trips(store.spark, store.folder).select("pickup_datetime")
+    assert rows_of(pickups) == [(trip.pickup_time,) for trip in may + june]
+
+
 def test_distinct_trips(spark, landing, checkpoint, snapshot, tmp_path):
     path = str(tmp_path / "distinct")
     stream_all_trips(landing, checkpoint, lambda: [silver.start_distinct_trips(landing, path, checkpoint)])

@@ -18,6 +18,9 @@ PERCENTILES = (50, 90, 99)
 # With this size a KLL sketch's rank error has a standard deviation of about 0.014% of the number of values.
 QUANTILE_SKETCH_SIZE = 8192
 
+# The number of tasks whose sketches one task merges.
+MERGE_FAN_IN = 256
+
 # 2^14 registers give a distinct count a standard error of 0.8%, in at most 16 KB.
 SKETCH_LOG2_REGISTERS = 14
 
@@ -25,7 +28,7 @@ SKETCH_LOG2_REGISTERS = 14
 def estimate_quantiles(trips: DataFrame) -> DataFrame:
     """Percentiles of the finite, positive distances, fares and durations per year, in one pass.
 
-    Sketches are merged per month before they are merged per year, so that no task receives one from every other.
+    Sketches are merged in two steps, so that no task receives one from every other.
     """
     measures = {"distance": "trip_distance", "fare": "fare_amount", "minutes": "minutes"}
     sketches = [
@@ -34,7 +37,8 @@ def estimate_quantiles(trips: DataFrame) -> DataFrame:
     ]
     yearly = (
         trips.withColumn("minutes", duration_minutes())
-        .groupBy(dimensions("year", "month"))
+        .withColumn("block", F.expr(f"spark_partition_id() div {MERGE_FAN_IN}"))
+        .groupBy(dimensions("year", "block"))
         .agg(*sketches)
         .unpivot("year", list(measures), "measure", "sketch")
         .groupBy("year", "measure")

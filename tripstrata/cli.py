@@ -13,7 +13,7 @@ from tripstrata import catalog
 from tripstrata.errors import MissingInput, TripDataError
 from tripstrata.explore.profile import profile
 from tripstrata.plans.available_months import load_available_months
-from tripstrata.plans.compaction import DEFAULT_FILES, compact
+from tripstrata.plans.compaction import DEFAULT_FILES, compact, files_of_size
 from tripstrata.plans.enriched import publish_with_zones
 from tripstrata.plans.incremental import SilverByFile, load_arrived_files, load_history
 from tripstrata.plans.marts import ALL_MARTS, MartStore
@@ -28,6 +28,7 @@ from tripstrata.session import create_session
 from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.monthly import find_monthly_files, read_monthly_files
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import discard_results
 from tripstrata.sources.tables import replace_and_read
 from tripstrata.sources.zones import ZONE_FILE, read_zone_csv
 from tripstrata.streaming import marts as streamed_marts
@@ -45,7 +46,7 @@ LOCATIONS = {
     "staging": "folder of silver tables",
     "marts": "folder of marts",
     "zones": "the zone lookup, a CSV file with a header",
-    "target": "where to write",
+    "target": "folder in which the job keeps its table",
     "landing": "folder with one subfolder of arriving files per raw layout",
     "checkpoint": "shared folder in which the stream keeps its progress",
 }
@@ -130,8 +131,9 @@ def run_restate(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a silver table as a fixed number of even files."""
-    compact(_staging(spark, args), SERVICES[args.service], args.files)
+    """Rewrite a silver table as even files, of a given number or size."""
+    staging, feed = _staging(spark, args), SERVICES[args.service]
+    compact(staging, feed, files_of_size(staging, feed, args.megabytes) if args.megabytes else args.files)
 
 
 def run_publish_trips(spark: SparkSession, args: Namespace) -> None:
@@ -189,7 +191,7 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
     if args.explain:
         result.explain("formatted")
     else:
-        _show(replace_and_read(result, args.target) if args.target else result, args)
+        _show(replace_and_read(result, f"{args.target}/{args.name}") if args.target else result, args)
 
 
 def list_reports() -> None:
@@ -246,7 +248,9 @@ def build_parser() -> ArgumentParser:
 
     command = add(run_compact, "staging", windowed=False)
     command.add_argument("service", choices=SERVICES)
-    command.add_argument("--files", type=int, default=DEFAULT_FILES, help="files to write (default: %(default)s)")
+    size = command.add_mutually_exclusive_group()
+    size.add_argument("--files", type=int, default=DEFAULT_FILES, help="files to write (default: %(default)s)")
+    size.add_argument("--megabytes", type=int, help="write as many files of about this size as it takes")
 
     add(run_publish_trips, "staging", "zones", "target", windowed=False)
     add(run_quarantine, "raw", "target")
@@ -263,7 +267,7 @@ def build_parser() -> ArgumentParser:
     command = add(run_report, "raw", windowed=False)
     command.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")
     output = command.add_mutually_exclusive_group()
-    output.add_argument("--target", help="also store the result here as Parquet, replacing what is there")
+    output.add_argument("--target", help="also store the result in this folder, as a table named after the report")
     output.add_argument("--explain", action="store_true", help="print the plan of the report's last step instead")
 
     commands.add_parser("reports", help="List the named reports.")
@@ -285,9 +289,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripstrata").setLevel(logging.INFO)
+    spark = create_session(f"tripstrata {args.command}", dict(args.conf))
     try:
-        args.run(create_session(f"tripstrata {args.command}", dict(args.conf)), args)
+        args.run(spark, args)
     except TripDataError as error:
         print(f"tripstrata {args.command}: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_results(spark)
     return 0

@@ -13,6 +13,10 @@ class SchemaConflict(TripDataError):
     """Columns cannot be brought under one schema."""
 
 
+class LayoutConflict(TripDataError):
+    """A stored table is laid out for another job, and adding to it would hide the rows that it has."""
+
+
 class CountMismatch(TripDataError):
     """Rows were lost or gained where the totals must agree."""
 

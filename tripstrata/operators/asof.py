@@ -25,9 +25,8 @@ def with_latest_value(timeline: DataFrame, keys: Sequence[str], time: str, value
     outlives_slot = has_value & (instant + lifetime >= own_slot + width)
     slots = F.when(outlives_slot, F.array(own_slot, own_slot + width)).otherwise(F.array(own_slot))
 
-    # Spark's sort compares whole rows only where their first key ties, so a hash of all keys goes first.
-    slotted = timeline.withColumn("slot", F.explode(slots)).withColumn("series", F.xxhash64(*keys, "slot"))
-    earlier = so_far(["series", *keys, "slot"], time)
+    earlier = so_far([*keys, "slot"], time)
     age = instant - F.max(F.when(has_value, instant)).over(earlier)
     latest = F.when(age <= lifetime, F.last(value, ignorenulls=True).over(earlier))
-    return slotted.withColumn(value, latest).where(instant >= F.col("slot")).drop("series", "slot")
+    filled = timeline.withColumn("slot", F.explode(slots)).withColumn(value, latest)
+    return filled.where(instant >= F.col("slot")).drop("slot")

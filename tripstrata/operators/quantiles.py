@@ -84,10 +84,9 @@ def _logarithmic_cells(values: DataFrame, keys: Sequence[str], sums: Sequence[st
     cells = values.groupBy(*keys, F.floor(F.log("value") * CELLS_PER_LOG_UNIT)).agg(
         *_cell_summary(), *(F.sum(name).alias(name) for name in sums)
     )
-    # Spark's sort compares whole rows only where their first key ties, so a hash of all keys goes first.
-    up_to_cell = so_far(["group", *keys], "low")
+    up_to_cell = so_far(keys, "low")
     whole_group = up_to_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return cells.withColumn("group", F.xxhash64(*keys)).select(
+    return cells.select(
         *keys,
         F.sum("size").over(whole_group).alias("n"),
         *(F.sum(name).over(whole_group).alias(name) for name in sums),
@@ -111,6 +110,6 @@ def _narrow(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> tupl
     equal_cell = F.floor((value - low) / (high - low) * CELLS_PER_BRACKET)
     cell = F.when(F.col("size") <= MAX_VALUES_PER_TASK, value).otherwise(equal_cell)
     cells = inside.groupBy(*brackets.drop(*CELL_COLUMNS).columns, cell).agg(*_cell_summary())
-    below = F.col("below") + F.sum("size").over(so_far(["below", *keys], "low")) - F.col("size")
+    below = F.col("below") + F.sum("size").over(so_far([*keys, "below"], "low")) - F.col("size")
     ranked = cells.withColumn("below", below).select(*brackets.columns)
     return brackets.where(~is_open).unionByName(ranked), measured["largest"] <= MAX_VALUES_PER_TASK

@@ -1,6 +1,7 @@
 """Rewriting a silver table from many uneven files into a fixed number of even ones."""
 
 import logging
+import math
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -48,6 +49,11 @@ class Compaction(NamedTuple):
     old_files_at: str
 
 
+def files_of_size(staging: Staging, feed: Feed, megabytes: int) -> int:
+    """How many files of about the given size a feed's table fills. One task writes each, so this suits large tables."""
+    return max(1, math.ceil(FileSizes.of(staging.spark, staging.path(feed)).total / (megabytes * 2**20)))
+
+
 def compact(staging: Staging, feed: Feed, files: int = DEFAULT_FILES) -> Compaction:
     """Rewrite a feed's silver table as at most ``files`` files, with no folders, and unchanged rows.
 

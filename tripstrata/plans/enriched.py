@@ -8,13 +8,12 @@ from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.tables import replace_and_read
 
 
-def publish_with_zones(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and read it back. A null or unlisted zone gives nulls and keeps the trip."""
-    return replace_and_read(with_both_zones(trips, broadcast_if_small(zones), "left"), path)
+def publish_with_zones(trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
+    """Replace a folder's table ``trips_with_zones`` and read it back. An unknown zone gives nulls; its trip stays."""
+    return replace_and_read(with_both_zones(trips, broadcast_if_small(zones), "left"), f"{folder}/trips_with_zones")
 
 
 def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every trip with the borough and zone name of both its ends, and read the table back."""
     raw = open_raw(spark, data_dir)
-    path = f"{ScratchFolder(spark, 'gold').path}/trips_with_zones"
-    return publish_with_zones(raw.trips(), raw.zones(), path)
+    return publish_with_zones(raw.trips(), raw.zones(), ScratchFolder(spark, "gold").path)

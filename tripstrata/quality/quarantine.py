@@ -43,18 +43,20 @@ def with_rejection_reason(reported: DataFrame, zones: DataFrame, window: StudyWi
 
 
 def validate(reported: DataFrame, zones: DataFrame, folder: str, window: StudyWindow = STUDY) -> Validation:
-    """Replace the tables ``verdict=accepted`` and ``verdict=quarantined`` in a folder, and check that no row is lost.
+    """Replace the accepted table and the quarantine, and check that no row is lost.
 
-    Both come from one write, so the input is read once and the two can never stem from different runs.
+    They are ``verdict=accepted`` and ``verdict=quarantined`` in ``<folder>/validated_trips``. Both come from one write,
+    so the input is read once and the two can never stem from different runs.
     """
+    path = f"{folder}/validated_trips"
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     judged = with_rejection_reason(reported, zones, window).withColumn("verdict", verdict)
-    replace_table(judged, folder, ["verdict"])
-    stored = read_table(reported.sparkSession, folder, judged.schema)
+    replace_table(judged, path, ["verdict"])
+    stored = read_table(reported.sparkSession, path, judged.schema)
 
     tally = {(mode, reason): rows for mode, reason, rows in stored.groupBy("mode", "reason").count().collect()}
     if (stored_rows := sum(tally.values())) != (input_rows := reported.count()):
-        raise CountMismatch(f"{folder} holds {stored_rows} accepted and quarantined rows of {input_rows} reported")
+        raise CountMismatch(f"{path} holds {stored_rows} accepted and quarantined rows of {input_rows} reported")
     rejections = {(mode, reason): rows for (mode, reason), rows in tally.items() if reason is not None}
     for (mode, reason), rows in sorted(rejections.items()):
         logger.info("quarantined %d %s rows: %s", rows, mode, reason)
@@ -68,5 +70,4 @@ def validate(reported: DataFrame, zones: DataFrame, folder: str, window: StudyWi
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into an accepted table and a quarantine, and read the quarantine back with its reasons."""
     raw = open_raw(spark, data_dir)
-    folder = f"{ScratchFolder(spark, 'validation').path}/trips"
-    return validate(raw.all_reported(), raw.zones(), folder).quarantined
+    return validate(raw.all_reported(), raw.zones(), ScratchFolder(spark, "validation").path).quarantined

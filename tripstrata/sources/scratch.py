@@ -1,6 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -14,6 +15,7 @@ from tripstrata.session import observing
 from tripstrata.sources import storage
 
 _choosing_folder = threading.Lock()
+_in_use: set["ScratchFolder"] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,7 @@ class ScratchFolder:
         self._spark = spark
         self._path = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
         storage.make_folder(spark, self._path)
+        _in_use.add(self)
 
     @property
     def path(self) -> str:
@@ -55,6 +58,7 @@ class ScratchFolder:
     def discard(self) -> None:
         file_system, location = storage.locate(self._spark, self._path)
         file_system.delete(location, True)
+        _in_use.discard(self)
 
     def __enter__(self) -> Self:
         return self
@@ -63,6 +67,14 @@ class ScratchFolder:
         self.discard()
 
 
+def discard_results(spark: SparkSession) -> None:
+    """Remove the tables that this process's reports left in the shared folder, once their rows are no longer needed."""
+    shared = spark.sparkContext.getCheckpointDir()
+    for folder in list(_in_use):
+        if posixpath.dirname(folder.path) == shared:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result that is needed several times once, and keep it in a reliable checkpoint."""
     shared_folder(rows.sparkSession)

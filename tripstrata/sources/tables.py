@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripstrata.errors import MissingInput
+from tripstrata.errors import LayoutConflict, MissingInput
 from tripstrata.session import observing
 from tripstrata.sources import storage
 from tripstrata.sources.storage import SUCCESS_MARKER
@@ -57,6 +57,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     Spark's dynamic overwrite skips a partition for which there are no new rows, so such a one is emptied here.
     """
     spark = rows.sparkSession
+    if _holds(spark, path, "{part-*,*=*}") and not _holds(spark, path, f"{column}=*"):
+        raise LayoutConflict(f"{path} is not split by {column}, so it cannot be replaced in parts; use another folder")
     folders = [f"{path}/{column}={value}" for value in values]
     old_files = {folder: storage.any_entry(spark, folder) for folder in folders}
     if folders:
@@ -68,6 +70,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
         storage.write_text(spark, f"{path}/{SUCCESS_MARKER}", "")
 
 
+def _holds(spark: SparkSession, path: str, name_pattern: str) -> bool:
+    return storage.matches_any(spark, f"{storage.escape_pattern(path)}/{name_pattern}")
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """Bookkeeping rows, such as file names, as a DataFrame. Passing through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

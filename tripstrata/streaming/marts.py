@@ -10,8 +10,9 @@ from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_PERIOD, MartStore
 from tripstrata.session import temporary_setting
 from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.tables import read_table, replace_table
 from tripstrata.streaming.landing import Landing
-from tripstrata.streaming.merge_sink import MergedTable, Rewrite, set_down
+from tripstrata.streaming.merge_sink import MergedTable, Rewrite
 
 # The calendar bounds these counts and tasks add them up before the shuffle, so they need only a share of the session's
 # partitions. Its whole number, which suits trips, would make every batch commit thousands of near-empty state files.
@@ -47,8 +48,10 @@ def start_mode_shift(landing: Landing, marts: MartStore, checkpoint: str) -> Str
     counts = count_by(landing.trips(), *MODE_SHIFT_YOY.key)
 
     def publish(all_counts: DataFrame, batch_id: int) -> None:
+        # Sorting the batch itself would evaluate it twice, and with it the update of the query's state.
         with ScratchFolder(marts.spark, "batch", parent=checkpoint) as scratch:
-            marts.write(MODE_SHIFT_YOY, set_down(marts.spark, all_counts, scratch.path))
+            replace_table(all_counts, scratch.path)
+            marts.write(MODE_SHIFT_YOY, read_table(marts.spark, scratch.path, all_counts.schema))
 
     return _start_counting(landing, counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tripstrata.sources import storage
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.tables import is_complete, read_table, replace_partitions, replace_table, small_table
+from tripstrata.sources.tables import (
+    is_complete,
+    read_table,
+    replace_and_measure,
+    replace_partitions,
+    replace_table,
+    small_table,
+)
 
 PERIOD = "period"
 
@@ -24,16 +32,6 @@ class Rewrite(NamedTuple):
 Merge = Callable[[DataFrame, list[str]], Rewrite]
 
 
-def set_down(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
-    """Evaluate a micro-batch exactly once into a folder, and read it back on the application's own session.
-
-    Each further action on the batch itself would run the query's state update again, and the batch's session may have
-    adaptive execution switched off.
-    """
-    replace_table(batch, folder)
-    return read_table(spark, folder, batch.schema)
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one folder per period, where ``period_of`` is a SQL expression for a row's period as text."""
@@ -64,19 +62,18 @@ class MergedTable:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             work = f"{checkpoint}/merges/{batch_id}"
             with ScratchFolder(self.spark, "batch", parent=work) as scratch:
-                # Even a replayed batch is evaluated in full, because that is what commits the query's state.
-                changes = set_down(self.spark, batch, scratch.path)
-                if not storage.exists(self.spark, f"{work}/published.json"):
-                    self._apply(changes, work, merge)
+                # Evaluating a batch is what updates the query's state, so it is done exactly once, even in a replay.
+                touched = replace_and_measure(batch, scratch.path, periods=F.collect_set(F.expr(self.period_of)))
+                if touched["periods"] and not storage.exists(self.spark, f"{work}/published.json"):
+                    changes = read_table(self.spark, scratch.path, batch.schema)
+                    self._apply(partial(merge, changes, sorted(touched["periods"])), work)
 
         return write_batch
 
-    def _apply(self, changes: DataFrame, work: str, merge: Merge) -> None:
+    def _apply(self, merge: Callable[[], Rewrite], work: str) -> None:
         copy = None
         if (prepared := storage.read_record(self.spark, f"{work}/prepared.json")) is None:
-            if not (touched := sorted(period for (period,) in changes.selectExpr(self.period_of).distinct().collect())):
-                return
-            rewrite = merge(changes, touched)
+            rewrite = merge()
             copy = ScratchFolder(self.spark, "rows", parent=work)
             replace_table(rewrite.rows, copy.path)
             prepared = {"periods": rewrite.periods, "rows": copy.path}
