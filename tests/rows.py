@@ -239,4 +239,5 @@ def write_dirty_snapshot(folder, seed=0):
     reissued += [Trip("2001-01-01", file="2025-11"), Trip("2025-07-04"), Trip("2019-12-31", revision=1)]
     april = [replace(trip, revision=2) for trip in rideshare if trip.file == "2020-04"]
     reissued += april[20:] + [replace(trip, fare=12.34) for trip in april[10:30]]
-    return write_snapshot(folder, dirty_trips(1500, seed), rideshare, reissued)
+    misfiled = [Trip("2020-04-15", file="0001-01"), Trip("2020-04-15", file="9999-12")]
+    return write_snapshot(folder, dirty_trips(1500, seed), rideshare + misfiled, reissued)

@@ -12,9 +12,10 @@ from tests.rows import Trip, write_monthly_files, write_trips
 from tripstrata.errors import LayoutConflict, MissingInput, SchemaConflict, TripDataError
 from tripstrata.sources import drift, monthly, storage
 from tripstrata.sources.feeds import RIDESHARE, YELLOW
+from tripstrata.sources.raw_data import ZONES_LAYOUT
 from tripstrata.sources.scratch import ScratchFolder, shared_folder
 from tripstrata.sources.tables import read_table, replace_partitions, replace_table, small_table
-from tripstrata.sources.zones import read_zone_csv
+from tripstrata.sources.zones import read_zone_csv, write_zone_csv
 
 
 def write_columns(path, **columns):
@@ -88,6 +89,14 @@ def test_the_zone_lookup_keeps_its_text(spark, tmp_path):
     assert_rows(read_zone_csv(spark, str(path)), expected)
 
 
+def test_any_zone_text_survives_the_export(spark, tmp_path):
+    # Made-up names that CSV makes hard to keep.
+    names = [None, "", " ", "a\rb", "a\r\nb", "x\\", '\\"', '""', "#a", "NULL", "a,b", "Île", "y" * 30_000]
+    zones = [(number, name, name, name) for number, name in enumerate(names)]
+    write_zone_csv(small_table(spark, zones, ZONES_LAYOUT), str(tmp_path / "zones"))
+    assert_rows(read_zone_csv(spark, str(tmp_path / "zones")), zones)
+
+
 class TestTables:
     SCHEMA = "value string, part int"
 

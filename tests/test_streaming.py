@@ -153,6 +153,13 @@ def test_a_late_trip_joins_two_spells_across_months_and_older_months_stay(spark,
     assert june and june.items() <= data_files(table.path).items()
 
 
+def test_a_new_checkpoint_does_not_count_stored_trips_again(landing, checkpoint, store):
+    deliver(landing, rideshare=[Trip("2020-01-01")])
+    wait_for([spells.start_busy_spells(landing, store, checkpoint)])
+    with pytest.raises(LayoutConflict, match="not written from the checkpoint"):
+        spells.start_busy_spells(landing, store, f"{checkpoint}-new")
+
+
 def test_a_stop_while_folders_are_being_replaced_loses_nothing(spark, landing, checkpoint, store, monkeypatch):
     deliver(landing, rideshare=[Trip("2020-01-01 08:00:00"), Trip("2020-01-05 08:00:00")])
     wait_for([spells.start_busy_spells(landing, store, checkpoint)])

@@ -14,7 +14,7 @@ class SchemaConflict(TripDataError):
 
 
 class LayoutConflict(TripDataError):
-    """A stored table is laid out for another job, and adding to it would hide the rows that it has."""
+    """A stored table belongs to another job, and adding to it would hide its rows or count them twice."""
 
 
 class CountMismatch(TripDataError):

@@ -102,8 +102,8 @@ def _is_one_of(editions: Mapping[date, dict]) -> Column:
     """A filter for the given editions, as one list of months per revision so that it reaches the scan."""
     wanted = F.lit(False)
     for revision in sorted({edition["revision"] for edition in editions.values()}):
-        months = [month for month, edition in editions.items() if edition["revision"] == revision]
-        wanted |= (F.col("revision") == revision) & F.col("file_month").isin(months)
+        months = ", ".join(f"DATE '{month}'" for month, edition in editions.items() if edition["revision"] == revision)
+        wanted |= F.expr(f"revision = {revision} AND file_month IN ({months})")
     return wanted
 
 

@@ -55,10 +55,11 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
 
     Copies are merged before the shuffle, and a group carries three numbers however many copies it has.
     """
-    file_months = [month for (month,) in trips.select("file_month").distinct().collect()]
-    groups = trips.groupBy(*TRIP_COLUMNS).agg(
+    numbered = trips.withColumn("file", F.unix_date("file_month"))
+    files = [file for (file,) in numbered.select("file").distinct().collect()]
+    groups = numbered.groupBy(*TRIP_COLUMNS).agg(
         F.count("*").alias("copies"),
-        count_distinct_among("file_month", file_months).alias("files"),
+        count_distinct_among("file", files).alias("files"),
         F.min("file_month").alias("first_file"),
     )
     return groups.where(F.col("copies") > 1)

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripstrata.errors import LayoutConflict
 from tripstrata.operators.stacking import stack_modes, union_all
 from tripstrata.session import configure
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, TRIP_COLUMNS, Feed
 from tripstrata.study import STUDY, StudyWindow
 
+PROGRESS = "progress"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,10 +43,15 @@ class Landing:
     def trips(self) -> DataFrame:
         return stack_modes({feed.mode: self.trips_of(feed) for feed in FEEDS}, TRIP_COLUMNS)
 
+    def check_target(self, table: str, checkpoint: str) -> None:
+        """A stream that starts from nothing would hide the rows that a table has, or count them a second time."""
+        if storage.any_entry(self.spark, table) and not storage.exists(self.spark, f"{checkpoint}/{PROGRESS}"):
+            raise LayoutConflict(f"{table} was not written from the checkpoint {checkpoint}; choose a new table")
+
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query that keeps its progress in ``checkpoint`` and resumes from there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{checkpoint}/progress").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{checkpoint}/{PROGRESS}").trigger(**trigger).start()
 
     def _files(self, layout: str, schema: str) -> DataFrame:
         storage.make_folder(self.spark, self.path(layout))

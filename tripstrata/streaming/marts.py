@@ -58,6 +58,7 @@ def start_mode_shift(landing: Landing, marts: MartStore, checkpoint: str) -> Str
 
 def _start_upserts(landing: Landing, counts: DataFrame, table: MergedTable, checkpoint: str) -> StreamingQuery:
     """Keep a table equal to running counts whose last column is the count and whose others are the key."""
+    landing.check_target(table.path, checkpoint)
     *key, count = counts.columns
 
     def upsert(changed: DataFrame, periods: list[str]) -> Rewrite:

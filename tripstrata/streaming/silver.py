@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.errors import LayoutConflict
 from tripstrata.functions.clock import PICKUP_PARTS
 from tripstrata.operators.lookup import with_join_strategy
 from tripstrata.plans.silver import Staging
@@ -20,9 +19,8 @@ BYTES_PER_FINGERPRINT = 16
 
 def start_silver_ingest(landing: Landing, staging: Staging, checkpoint: str) -> list[StreamingQuery]:
     """Append arriving trips to each mode's silver table. Spark's file sink makes that exactly once across restarts."""
-    for path in map(staging.path, FEEDS):
-        if storage.exists(landing.spark, f"{path}/{storage.SUCCESS_MARKER}"):
-            raise LayoutConflict(f"{path} was built by a batch job, so a stream cannot add to it; use another folder")
+    for feed in FEEDS:
+        landing.check_target(staging.path(feed), f"{checkpoint}/{feed.service}")
     return [
         landing.start(
             landing.trips_of(feed).writeStream.format("parquet").option("path", staging.path(feed)),
@@ -39,6 +37,7 @@ def start_distinct_trips(landing: Landing, path: str, checkpoint: str) -> Stream
     Here copies are merged before the shuffle, and the table is the memory of earlier batches. Each batch has a folder
     of its own, which a replay overwrites.
     """
+    landing.check_target(path, checkpoint)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         month = f"trunc({PICKUP_PARTS['day']}, 'month') AS pickup_month"

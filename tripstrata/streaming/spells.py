@@ -30,6 +30,7 @@ def start_busy_spells(
     Instead each batch is reduced to bursts, which are merged with the stored spells that they can reach.
     """
     table = spell_table(marts)
+    landing.check_target(table.path, checkpoint)
 
     def extend(bursts: DataFrame, months: list[str]) -> Rewrite:
         # A burst is shorter than the gap, so it reaches back less than two gaps from the month in which it ends.
