@@ -23,6 +23,7 @@ HAS_ROUTE = "pu_location_id IS NOT NULL AND do_location_id IS NOT NULL"
 @pytest.fixture(params=["in tasks", "by joins"])
 def either_way(request, monkeypatch):
     if request.param == "by joins":
+        monkeypatch.setattr(links, "MAX_LINKS_PER_TASK", 0)
         monkeypatch.setattr(links, "MAX_ZONES_PER_TASK", 0)
 
 
@@ -114,7 +115,8 @@ def assert_balanced(cells, routes, smoothing, tolerance):
         assert (min(crossed), max(crossed)) == pytest.approx((1, 1))
 
 
-def test_balancing_ignores_zones_that_are_gone(spark, either_way):
+def test_balancing_ignores_zones_that_are_gone(spark, either_way, monkeypatch):
+    monkeypatch.setattr("tripstrata.networks.balancing.CELLS_PER_BLOCK", 10)
     routes = [("a", 1, 1, 3, 5), ("a", 1, 2, 2, 1), ("a", 2, 1, 1, 0), ("a", 2, 3, 0, 4), ("a", 7, 1, 9, 0)]
     routes += [("a", 1, 8, 9, 0), ("b", 5, 6, 0, 2), ("gone", 1, 2, 4, 0)]
     table = small_table(spark, routes, "name string, source int, target int, before bigint, after bigint")

@@ -113,6 +113,8 @@ def test_trips_by_period(spark, landing, checkpoint, snapshot, store):
 
 
 def test_mode_shift(landing, checkpoint, snapshot, store):
+    wait_for([marts.start_mode_shift(landing, store, checkpoint)])
+    assert marts.read_mode_shift(store).isEmpty()
     stream_all_trips(landing, checkpoint, lambda: [marts.start_mode_shift(landing, store, checkpoint)])
     assert_matches_sql(store.read(MODE_SHIFT_YOY), snapshot.folder, crosscheck_sql.MODE_SHIFT_YOY)
 

@@ -9,63 +9,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import total_where
-from tripstrata.networks.links import Networks, as_links, to_matrix
+from tripstrata.networks.links import Networks, as_links, number_zones
 from tripstrata.operators.iteration import iterate
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize
 from tripstrata.study import STUDY
 
 MAX_SWEEPS = 200_000
-ORIGIN_BLOCKS = 64
+CELLS_PER_BLOCK = 1_000_000
 
 
 def balance(links: DataFrame, keys: Sequence[str], smoothing: float = 0.01, tolerance: float = 1e-12) -> DataFrame:
     """From links with trips ``before`` and ``after``: the full matrix of the later origins and destinations.
 
     ``expected`` is ``before + smoothing`` times a factor for the origin and one for the destination, chosen so that it
-    has the same total as ``after`` for every origin and every destination.
+    has the same total as ``after`` for every origin and every destination. The smoothing is the same in every cell, so
+    its part in a zone's sum is a single total per network, and a sweep touches only the routes that had trips.
     """
     networks = Networks.of(links, keys)
-    if networks.fit_in_tasks():
-        columns = "source int, target int, before bigint, after bigint, expected double"
-        return networks.solve_each(partial(_balance_matrix, smoothing=smoothing, tolerance=tolerance), columns)
-    return _full_matrix(networks, _factors_by_joins(networks, smoothing, tolerance), smoothing)
+    if networks.links_fit_in_tasks():
+        fit = partial(_factors_in_task, smoothing=smoothing, tolerance=tolerance)
+        factors = materialize(networks.solve_each(fit, "end string, zone int, factor double"))
+    else:
+        factors = _factors_by_joins(networks, smoothing, tolerance)
+    return _full_matrix(networks, factors, smoothing)
 
 
 @runs_in_tasks
-def _balance_matrix(links: pd.DataFrame, smoothing: float, tolerance: float) -> pd.DataFrame:
-    zones, after = to_matrix(links, "after")
-    origins, destinations = np.flatnonzero(after.sum(axis=1)), np.flatnonzero(after.sum(axis=0))
-    block = np.ix_(origins, destinations)
-    before, after = to_matrix(links, "before")[1][block], after[block]
-    return pd.DataFrame(
-        {
-            "source": np.repeat(zones[origins], len(destinations)),
-            "target": np.tile(zones[destinations], len(origins)),
-            "before": before.ravel().astype(np.int64),
-            "after": after.ravel().astype(np.int64),
-            "expected": _scale_to_totals(before + smoothing, after.sum(axis=1), after.sum(axis=0), tolerance).ravel(),
-        }
-    )
+def _factors_in_task(links: pd.DataFrame, smoothing: float, tolerance: float) -> pd.DataFrame:
+    zones, sources, targets = number_zones(links)
+    before = links["before"].to_numpy(float)
+    departures, arrivals = (np.bincount(ends, links["after"], len(zones)) for ends in (sources, targets))
 
+    def rescale(totals: np.ndarray, ends: np.ndarray, opposite: np.ndarray, opposite_ends: np.ndarray) -> np.ndarray:
+        sums = np.bincount(ends, before * opposite[opposite_ends], len(zones)) + smoothing * opposite.sum()
+        return np.divide(totals, sums, out=np.zeros(len(zones)), where=totals > 0)
 
-def _scale_to_totals(seed: np.ndarray, departures: np.ndarray, arrivals: np.ndarray, tolerance: float) -> np.ndarray:
-    to_factors = np.ones(len(arrivals))
+    to_factors = np.sign(arrivals)
     for _ in range(MAX_SWEEPS):
-        from_factors = departures / (seed @ to_factors)
-        previous, to_factors = to_factors, arrivals / (from_factors @ seed)
-        if np.all(np.abs(to_factors / previous - 1) <= tolerance):
-            return from_factors[:, None] * seed * to_factors
+        from_factors = rescale(departures, sources, to_factors, targets)
+        previous, to_factors = to_factors, rescale(arrivals, targets, from_factors, sources)
+        if np.all(np.abs(to_factors - previous) <= tolerance * previous):
+            factors = pd.DataFrame({"zone": zones, "source": from_factors, "target": to_factors})
+            return factors.melt("zone", var_name="end", value_name="factor").query("factor > 0")
     raise ArithmeticError(f"the matrix did not balance within {MAX_SWEEPS} sweeps")
 
 
 def _factors_by_joins(networks: Networks, smoothing: float, tolerance: float) -> DataFrame:
-    """One ``factor`` per network, ``end`` and ``zone``.
-
-    The smoothing is the same in every cell, so its part in a zone's sum is a single total per network, and a sweep
-    touches only the routes that had trips.
-    """
+    """One ``factor`` per network, ``end`` and ``zone``."""
     keys = list(networks.keys)
     travelled = networks.links.where("before > 0")
 
@@ -91,13 +84,14 @@ def _factors_by_joins(networks: Networks, smoothing: float, tolerance: float) ->
 def _full_matrix(networks: Networks, factors: DataFrame, smoothing: float) -> DataFrame:
     """The result has a row for every origin and destination. Origins are dealt into blocks to spread that work."""
     keys = list(networks.keys)
+    blocks = 1 + networks.zone_count**2 // CELLS_PER_BLOCK
     origins = factors.where(F.col("end") == "source").selectExpr(
-        *keys, "zone AS source", "factor AS from_factor", f"pmod(hash(zone), {ORIGIN_BLOCKS}) AS block"
+        *keys, "zone AS source", "factor AS from_factor", f"pmod(hash(zone), {blocks}) AS block"
     )
     destinations = factors.where(F.col("end") == "target").selectExpr(
-        *keys, "zone AS target", "factor AS to_factor", f"explode(sequence(0, {ORIGIN_BLOCKS - 1})) AS block"
+        *keys, "zone AS target", "factor AS to_factor", f"explode(sequence(0, {blocks - 1})) AS block"
     )
-    cells = origins.repartition(ORIGIN_BLOCKS, *keys, "block").join(destinations, [*keys, "block"])
+    cells = origins.repartition(blocks, *keys, "block").join(destinations, [*keys, "block"])
     counted = cells.join(networks.links, [*keys, "source", "target"], "left").fillna(0, ["before", "after"])
     expected = (F.col("before") + smoothing) * F.col("from_factor") * F.col("to_factor")
     return counted.select(*keys, "source", "target", "before", "after", expected.alias("expected"))

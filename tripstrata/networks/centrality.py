@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.networks.links import Networks, as_links, to_matrix
+from tripstrata.networks.links import Networks, as_links, number_zones
 from tripstrata.operators.iteration import iterate
 from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
@@ -24,21 +24,25 @@ def page_rank(links: DataFrame, keys: Sequence[str], damping: float = 0.85, tole
     ``visits = 1 + damping * inflow(visits)``, and dead ends need no handling of their own.
     """
     networks = Networks.of(links, keys)
-    if networks.fit_in_tasks():
-        return networks.solve_each(partial(_rank_matrix, damping=damping), "location_id int, score double")
-    return _rank_by_joins(networks, damping, tolerance)
+    # The error shrinks by the damping factor with each step; the margin covers a hub that gathers all of it.
+    max_steps = math.ceil(math.log(tolerance / 2**32, damping))
+    if networks.links_fit_in_tasks():
+        rank = partial(_rank_in_task, damping=damping, steps=max_steps)
+        return networks.solve_each(rank, "location_id int, score double")
+    return _rank_by_joins(networks, damping, tolerance, max_steps)
 
 
 @runs_in_tasks
-def _rank_matrix(links: pd.DataFrame, damping: float) -> pd.DataFrame:
-    zones, trips = to_matrix(links, "trips")
-    departures = trips.sum(axis=1, keepdims=True)
-    chances = np.divide(trips, departures, out=np.zeros_like(trips), where=departures > 0)
-    visits = np.linalg.solve(np.eye(len(zones)) - damping * chances.T, np.ones(len(zones)))
+def _rank_in_task(links: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
+    zones, sources, targets = number_zones(links)
+    chances = links["trips"].to_numpy() / np.bincount(sources, links["trips"])[sources]
+    visits = np.ones(len(zones))
+    for _ in range(steps):
+        visits = 1 + damping * np.bincount(targets, visits[sources] * chances, len(zones))
     return pd.DataFrame({"location_id": zones, "score": visits / visits.sum()})
 
 
-def _rank_by_joins(networks: Networks, damping: float, tolerance: float) -> DataFrame:
+def _rank_by_joins(networks: Networks, damping: float, tolerance: float, max_steps: int) -> DataFrame:
     keys = list(networks.keys)
     departures = networks.links.groupBy(*keys, "source").agg(F.sum("trips").alias("departures"))
     chances = materialize(
@@ -55,8 +59,6 @@ def _rank_by_joins(networks: Networks, damping: float, tolerance: float) -> Data
         both = state.drop("change").unionByName(inflow, allowMissingColumns=True).groupBy(*keys, "location_id")
         return both.agg(visits.alias("visits"), F.abs(1 - F.sum("visits") / visits).alias("change"))
 
-    # The error shrinks by the damping factor with each step; the margin covers a hub that gathers all of it.
-    max_steps = math.ceil(math.log(tolerance / 2**32, damping))
     start = networks.zones().withColumn("visits", F.lit(1 / (1 - damping)))
     settled = iterate(start, walk_one_step, f"change > {tolerance}", max_steps)
     totals = settled.groupBy(*keys).agg(F.sum("visits").alias("total"))

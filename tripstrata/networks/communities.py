@@ -37,7 +37,7 @@ def undirected_links(routes: DataFrame, zones: DataFrame, keys: Sequence[str]) -
 def find_communities(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each zone's ``community``, named after its smallest member, and the ``modularity`` of the whole grouping."""
     networks = Networks.of(links, keys)
-    if networks.fit_in_tasks():
+    if networks.matrices_fit_in_tasks():
         return networks.solve_each(_group_matrix, "location_id int, community int, modularity double")
     return _group_by_joins(networks)
 

@@ -28,7 +28,7 @@ def typical_links(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 def quickest_times(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fewest ``minutes`` over any chain of links from one zone to another; unreachable pairs have no row."""
     networks = Networks.of(links, keys)
-    if networks.fit_in_tasks():
+    if networks.matrices_fit_in_tasks():
         times = networks.solve_each(_floyd_warshall, "source int, target int, minutes double")
     else:
         times = _relax_by_joins(networks)

@@ -9,8 +9,9 @@ from tripstrata.operators.counting import count_by
 from tripstrata.operators.lookup import broadcast_if_small, with_pickup_borough
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_PERIOD, MartStore
 from tripstrata.session import temporary_setting
+from tripstrata.sources import storage
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.tables import read_table, replace_table
+from tripstrata.sources.tables import read_table, replace_table, small_table
 from tripstrata.streaming.landing import Landing
 from tripstrata.streaming.merge_sink import MergedTable, Rewrite
 
@@ -29,6 +30,13 @@ def borough_hourly_table(marts: MartStore) -> MergedTable:
     return MergedTable(marts.spark, f"{marts.folder}/borough_hourly", schema, period_of="string(year(hour_start))")
 
 
+def read_mode_shift(marts: MartStore) -> DataFrame:
+    """The mode-shift mart as it was last published; like the other streamed tables, empty before the first batch."""
+    if not storage.exists(marts.spark, marts.path(MODE_SHIFT_YOY)):
+        return small_table(marts.spark, [], MODE_SHIFT_YOY.schema)
+    return marts.read(MODE_SHIFT_YOY)
+
+
 def start_trips_by_period(landing: Landing, marts: MartStore, checkpoint: str) -> StreamingQuery:
     """Upsert the months that each batch changes into the monthly mart; late rows correct past months."""
     counts = count_by(landing.trips(), *TRIPS_BY_PERIOD.key).withColumnRenamed("trips", TRIPS_BY_PERIOD.count_column)
