@@ -201,6 +201,15 @@ class TestForecast:
         past = small_table(spark, [row for row in daily if row[2] < self.DECEMBER], DAILY_SCHEMA)
         assert_rows(backtest(past, self.DECEMBER, 31).drop("actual_trips"), forecast.drop("actual_trips").collect())
 
+    def test_it_expects_a_holiday_again_but_not_a_one_off_event(self, spark):
+        def trips(day):
+            return 10**7 if day == date(2020, 12, 10) else 4000 if (day.month, day.day) == (12, 25) else 10_000
+
+        days = [date(year, 1, 1) + timedelta(days=n) for year in (2019, 2020, 2025) for n in range(365)]
+        daily = small_table(spark, [("yellow", 1, day, trips(day)) for day in days], DAILY_SCHEMA)
+        for row in backtest(daily, self.DECEMBER, 31).collect():
+            assert row.predicted_trips == pytest.approx(trips(row.day), rel=0.01)
+
     def test_sparse_series_are_no_worse_than_their_recent_mean(self, spark, medium_dir):
         daily = select(medium_dir, "mode, pu_location_id, day, 1")
         assert self.error_against_recent_mean(zone_demand_forecast(spark, medium_dir).collect(), daily) <= 1

@@ -1,6 +1,7 @@
 """Monthly files as they are published give the same results as a snapshot of the same rows."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.rows import Trip, dirty_trips, write_monthly_files, write_snapshot
 from tripstrata.catalog import REPORTS
 from tripstrata.errors import MissingInput
 from tripstrata.sources.feeds import RIDESHARE
+from tripstrata.sources.monthly import from_files
 from tripstrata.sources.raw_data import MonthlyFiles, Snapshot, open_raw
 
 # The lookup that ``write_monthly_files`` publishes.
@@ -49,3 +51,16 @@ def test_a_feed_without_files_is_a_clear_failure(spark, tmp_path):
     assert raw.reissued().isEmpty()
     with pytest.raises(MissingInput, match="no monthly fhvhv file"):
         raw.reported(RIDESHARE)
+
+
+def test_a_folder_of_neither_form_is_a_clear_failure(spark, tmp_path):
+    with pytest.raises(MissingInput, match="neither monthly trip files nor"):
+        open_raw(spark, str(tmp_path))
+
+
+def test_asking_for_some_months_leaves_the_other_files_unread(spark, tmp_path):
+    folder = write_monthly_files(tmp_path, rideshare=[Trip("2020-01-01", fare=1), Trip("2020-02-01", fare=2)])
+    rows = open_raw(spark, folder).reported(RIDESHARE)
+    # Made-up junk in January's file would fail any read of it.
+    (tmp_path / "fhvhv_tripdata_2020-01.parquet").write_bytes(b"junk")
+    assert_rows(rows.where(from_files([date(2020, 2, 1)])).select("fare_amount"), [(2,)])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import total_where
+from tripstrata.operators.counting import roll_up
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import materialize
 from tripstrata.study import STUDY
@@ -20,16 +21,22 @@ HISTORY_WEEKS = 44
 LEVEL_PRIOR_TRIPS = 200
 PATTERN_PRIOR_TRIPS = 700
 
+# Likewise for a date's volume in an earlier year, against the guess that it was an ordinary day.
+DATE_PRIOR_TRIPS = 50
+
 # A one-off event says nothing about next month, so a day weighs at most this many times its series' median day.
 SPIKE_FACTOR = 4
 
+# How many earlier years are searched for the season and the holidays of the forecast days.
+YEARS_BACK = 10
+
 
 def forecast_days(history: DataFrame, first: date, days: int) -> DataFrame:
     """From counts per pickup zone, day and mode before ``first``: ``predicted_trips`` for the days from ``first`` on.
 
     The forecast is a series' trips per week, spread over the weekdays. A quiet zone's own figures are mostly noise, so
     both are drawn towards the mode's: the level towards the zone's long-run share of the mode's recent volume, and the
-    weekly pattern towards that of all zones together.
+    weekly pattern towards that of all zones together. Each day is then scaled by what its date did in earlier years.
     """
     zones = materialize(_summarise_series(history, first))
     modes = zones.groupBy("mode").agg(
@@ -44,7 +51,28 @@ def forecast_days(history: DataFrame, first: date, days: int) -> DataFrame:
     pattern = _ratio(F.col("by_weekday")[weekday], F.col("total"), mode_pattern, PATTERN_PRIOR_TRIPS)
     horizon = F.sequence(F.lit(first), F.lit(first + timedelta(days=days - 1)))
     each_day = zones.join(modes, "mode").withColumn("day", F.explode(horizon))
-    return each_day.select(*SERIES, "day", (per_week * pattern).alias("predicted_trips"))
+    dated = each_day.join(_date_effects(history, first, days), "day", "left").fillna(1, "effect")
+    return dated.select(*SERIES, "day", (per_week * pattern * F.col("effect")).alias("predicted_trips"))
+
+
+def _date_effects(history: DataFrame, first: date, days: int) -> DataFrame:
+    """Each forecast day's ``effect``: the city's volume on that date in earlier years, relative to the weeks before.
+
+    A holiday recurs and a one-off event does not, so an effect is only as strong as two or more years all agree on.
+    """
+    anniversary = F.add_months(F.lit(first), -12 * F.col("years_back"))
+    same_weekday = Window.partitionBy("years_back", F.weekday("day"))
+    usual = total_where(F.col("offset") < 0).over(same_weekday) / RECENT_WEEKS
+    return (
+        roll_up(history, "day")
+        .withColumn("years_back", F.explode(F.sequence(F.lit(1), F.lit(YEARS_BACK))))
+        .withColumn("offset", F.datediff("day", anniversary))
+        .where(F.col("offset").between(-7 * RECENT_WEEKS, days - 1))
+        .withColumn("ratio", _ratio(F.col("trips"), usual, prior=F.lit(1), weight=DATE_PRIOR_TRIPS))
+        .where(F.col("offset") >= 0)
+        .groupBy(F.date_add(F.lit(first), "offset").alias("day"))
+        .agg(F.expr("if(count(*) >= 2, greatest(min(ratio), least(max(ratio), 1)), 1) AS effect"))
+    )
 
 
 def _summarise_series(history: DataFrame, first: date) -> DataFrame:

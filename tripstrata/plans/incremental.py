@@ -16,7 +16,7 @@ from tripstrata.operators.stacking import stack_modes
 from tripstrata.plans.silver import Staging
 from tripstrata.session import run_together
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, Feed
-from tripstrata.sources.monthly import find_monthly_files, read_monthly_files
+from tripstrata.sources.monthly import find_monthly_files, from_files, read_monthly_files
 from tripstrata.sources.raw_data import FIRST_REVISION, as_first_editions, open_raw
 from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.storage import Journal
@@ -102,8 +102,8 @@ def _is_one_of(editions: Mapping[date, dict]) -> Column:
     """A filter for the given editions, as one list of months per revision so that it reaches the scan."""
     wanted = F.lit(False)
     for revision in sorted({edition["revision"] for edition in editions.values()}):
-        months = ", ".join(f"DATE '{month}'" for month, edition in editions.items() if edition["revision"] == revision)
-        wanted |= F.expr(f"revision = {revision} AND file_month IN ({months})")
+        months = [month for month, edition in editions.items() if edition["revision"] == revision]
+        wanted |= (F.col("revision") == revision) & from_files(months)
     return wanted
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import PICKUP_PARTS
 from tripstrata.operators.stacking import stack_modes
 from tripstrata.plans.silver import Staging
 from tripstrata.session import run_together
@@ -12,6 +13,7 @@ from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.tables import read_table, replace_partitions, replace_table
+from tripstrata.study import StudyWindow
 
 YEAR = "pickup_year"
 
@@ -30,7 +32,8 @@ class SilverByYear:
 
     def rebuild_year(self, raw_patterns: Sequence[str], year: int) -> None:
         """Replace one year's folder. Pass all raw files: late rows of a year come in the files of later years."""
-        replace_partitions(self._from_raw(raw_patterns).where(F.col(YEAR) == year), self.path, YEAR, [year])
+        trips = self._from_raw(raw_patterns).where(StudyWindow((year,)).contains())
+        replace_partitions(trips, self.path, YEAR, [year])
 
     def read_year(self, year: int) -> DataFrame:
         """One year's trips in the silver columns; no other year's files are opened."""
@@ -50,7 +53,7 @@ class SilverByYear:
 
     def _from_raw(self, raw_patterns: Sequence[str]) -> DataFrame:
         trips = self.feed.read_files(self.staging.spark, raw_patterns).where(self.staging.window.contains())
-        return trips.withColumn(YEAR, F.year("pickup_datetime"))
+        return trips.withColumn(YEAR, F.expr(PICKUP_PARTS["year"]))
 
     def _stored(self) -> DataFrame:
         return read_table(self.staging.spark, self.path, f"{self.feed.silver_schema}, {YEAR} int")

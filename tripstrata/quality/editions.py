@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.feeds import RIDESHARE, ROUTE
+from tripstrata.sources.monthly import from_files
 from tripstrata.sources.raw_data import as_first_editions, open_raw
 from tripstrata.sources.tables import small_table
 
 # A trip has no key. Rows that agree in these columns are taken for the same trip, and its amounts may be corrected.
 JOURNEY = ("pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance")
 AMOUNTS = ("fare_amount", "tip_amount")
+EDITION = ("file_month", "revision")
 COMPARISON = ("file_month", "old_revision", "new_revision")
 
 
@@ -20,10 +22,10 @@ def compare_editions(editions: DataFrame) -> DataFrame:
     """From conformed rows with ``file_month`` and ``revision``: how each edition differs from the one before.
 
     Rows pair one to one, first with equal rows and then with rows of the same journey. Counting each side's rows is
-    enough for that, so no rows are joined to each other and a file that was never reissued is not shuffled.
+    enough for that, so no rows are joined to each other and a file that was never reissued is skipped.
     """
     equal_rows = (
-        editions.join(broadcast_if_small(_sides(editions)), ["file_month", "revision"])
+        _as_sides(editions)
         .groupBy(*COMPARISON, *JOURNEY, *AMOUNTS)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
@@ -44,9 +46,9 @@ def compare_editions(editions: DataFrame) -> DataFrame:
     )
 
 
-def _sides(editions: DataFrame) -> DataFrame:
-    """For every two successive editions of a file, one row for the old side and one for the new."""
-    published = sorted(editions.select("file_month", "revision").distinct().collect())
+def _as_sides(editions: DataFrame) -> DataFrame:
+    """The rows of every two successive editions of a file, as the old and the new side of their comparison."""
+    published = sorted(editions.select(*EDITION).distinct().collect())
     sides = [
         (month, revision, old, new, revision == new)
         for (month, old), (next_month, new) in pairwise(published)
@@ -54,7 +56,8 @@ def _sides(editions: DataFrame) -> DataFrame:
         for revision in (old, new)
     ]
     schema = "file_month date, revision int, old_revision int, new_revision int, is_new boolean"
-    return small_table(editions.sparkSession, sides, schema)
+    reissued = editions.where(from_files({month for month, *_ in sides}))
+    return reissued.join(broadcast_if_small(small_table(editions.sparkSession, sides, schema)), list(EDITION))
 
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import Feed
@@ -36,6 +37,12 @@ def file_month_of(path: str) -> str:
     return f"date(substring_index(substring_index({path}, '{INFIX}', -1), '{SUFFIX}', 1)) AS file_month"
 
 
+def from_files(months: Iterable[date]) -> Column:
+    """Whether a row came in one of the given months' files. The test reaches the scan, which then skips the others."""
+    dates = ", ".join(f"DATE '{month}'" for month in months)
+    return F.expr(f"file_month IN ({dates})" if dates else "false")
+
+
 def holds_monthly_files(spark: SparkSession, folder: str) -> bool:
     return storage.matches_any(spark, f"{storage.escape_pattern(folder)}/*{INFIX}*{SUFFIX}")
 

@@ -146,8 +146,12 @@ class Snapshot(RawData):
 
 def open_raw(spark: SparkSession, folder: str, window: StudyWindow = STUDY) -> RawData:
     """The raw data in a folder, whichever form it has."""
-    form = MonthlyFiles if monthly.holds_monthly_files(spark, folder) else Snapshot
-    return form(spark, folder, window)
+    if monthly.holds_monthly_files(spark, folder):
+        return MonthlyFiles(spark, folder, window)
+    snapshot = Snapshot(spark, folder, window)
+    if not any(storage.exists(spark, path) for feed in FEEDS for path in snapshot.paths(feed)):
+        raise MissingInput(f"{folder} holds neither monthly trip files nor the tables of a snapshot")
+    return snapshot
 
 
 def as_first_editions(rows: DataFrame) -> DataFrame:
