@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.compare import plan_of
+from tripstrata.catalog import REPORTS
 from tripstrata.explore.views import sorted_head
 from tripstrata.operators import lookup
 from tripstrata.plans import marts
@@ -51,6 +52,12 @@ def test_a_mart_reads_one_column_and_counts_before_anything_else(raw, staging, m
     assert steps[: 4 * len(mart.feeds)] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"] * len(mart.feeds)
 
 
+@pytest.mark.parametrize("name", ["duplicate_trip_audit", "net_fare_reversals", "reissue_changes", "route_fare_gap"])
+def test_a_job_that_shuffles_single_trips_merges_their_copies_first(spark, small_dir, name):
+    steps = steps_of(REPORTS[name](spark, small_dir))
+    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
+
+
 def test_the_head_of_a_table_is_found_without_sorting_or_shuffling_it(spark, small_dir):
     steps = steps_of(sorted_head(spark, small_dir))
     assert "TakeOrderedAndProject" in steps and not {"Sort", "Exchange"} & set(steps)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, data_files, rows_of
-from tests.rows import Trip, write_monthly_files
+from tests.rows import Trip, write_monthly_files, write_snapshot
 from tripstrata.errors import CountMismatch, MissingInput, SchemaConflict
 from tripstrata.plans import marts
 from tripstrata.plans.refresh import Warehouse
@@ -169,6 +169,12 @@ class TestResume:
         assert finished.items() <= data_files(tmp_path).items()
         assert stored_marts(warehouse) == EXPECTED_MARTS
 
+    def test_a_new_export_of_the_same_lookup_is_no_change(self, spark, tmp_path):
+        raw = open_raw(spark, write_snapshot(tmp_path / "raw", YELLOW_INSIDE, RIDESHARE_INSIDE))
+        for tables_to_build in (7, 0):
+            warehouse = Warehouse.over(raw, str(tmp_path / "staging"), str(tmp_path / "marts"))
+            assert len(built_tables(warehouse.refresh(resume=True))) == tables_to_build
+
     def test_only_what_changed_or_was_damaged_is_built_again(self, warehouse, tmp_path):
         warehouse.refresh()
         assert built_tables(warehouse.refresh(resume=True)) == []
@@ -176,6 +182,10 @@ class TestResume:
         next(iter(data_files(tmp_path / "marts/trips_by_hour"))).write_bytes(b"")
         assert built_tables(warehouse.refresh(resume=True)) == ["trips_by_hour"]
 
+        with open(warehouse.zone_csv, "a") as lookup:
+            lookup.write("999,Harbour,New pier\n")
+        assert built_tables(warehouse.refresh(resume=True)) == ["trips_by_zone"]
+
         write_monthly_files(tmp_path / "raw", rideshare=[Trip("2025-09-01")])
         assert built_tables(warehouse.refresh(resume=True)) == ["fhvhv", *(m.name for m in marts.CROSS_MODE_MARTS)]
 

@@ -93,7 +93,7 @@ class Warehouse:
 
     def _mart_stages(self, silver_fingerprints: Mapping[str, str]) -> list[Stage]:
         """The first mart that has to be built counts the trips for all five."""
-        lookup = storage.fingerprint(self.spark, [storage.escape_pattern(self.zone_csv)])
+        lookup = storage.fingerprint(self.spark, [storage.escape_pattern(self.raw.zone_source())])
         shared_counts, counting = cache(partial(counts_for, ALL_MARTS, self.staging)), threading.Lock()
 
         def build(mart: Mart) -> None:

@@ -42,6 +42,10 @@ class RawData(ABC):
     def reissued(self) -> DataFrame:
         """Every row of the later editions of rideshare files, conformed, with ``file_month`` and ``revision``."""
 
+    @abstractmethod
+    def zone_source(self) -> str:
+        """The path of the zone lookup as it was delivered."""
+
     @abstractmethod
     def zones(self) -> DataFrame:
         """The conformed zone lookup."""
@@ -101,11 +105,14 @@ class MonthlyFiles(RawData):
                 editions.append(rows.withColumn("revision", F.lit(int(match[1]))))
         return union_all(editions)
 
+    def zone_source(self) -> str:
+        return f"{self.folder}/{ZONE_FILE}"
+
     def zones(self) -> DataFrame:
-        return read_zone_csv(self.spark, f"{self.folder}/{ZONE_FILE}")
+        return read_zone_csv(self.spark, self.zone_source())
 
     def zone_csv(self, spare_folder: str) -> str:
-        return f"{self.folder}/{ZONE_FILE}"
+        return self.zone_source()
 
 
 class Snapshot(RawData):
@@ -132,6 +139,9 @@ class Snapshot(RawData):
         rows = self._read("rideshare_reissued", f"revision int, {RIDESHARE_LAYOUT}")
         return RIDESHARE.conform(rows.where(F.col("revision") > FIRST_REVISION), "file_month", "revision")
 
+    def zone_source(self) -> str:
+        return self.path("taxi_zones")
+
     def zones(self) -> DataFrame:
         return conform_zones(self._read("taxi_zones", ZONES_LAYOUT))
 
