@@ -44,17 +44,40 @@ def price_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return patterns
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """One pattern per size: each is filled around the largest size left, and used until one of its sizes runs out."""
-    basis, left = np.zeros((len(sizes), len(sizes))), demand.astype(np.float64)
-    remaining = np.arange(len(sizes))
-    for pattern in basis:
+class _Basis:
+    """As many patterns as there are sizes, with the inverse of their matrix. At first each holds a single piece."""
+
+    def __init__(self, n_sizes: int) -> None:
+        self.patterns, self.inverse = np.eye(n_sizes), np.eye(n_sizes)
+
+    def dual_prices(self) -> np.ndarray:
+        return self.inverse.sum(axis=0)
+
+    def replace(self, leaving: int, pattern: np.ndarray) -> None:
+        direction = self.inverse @ pattern
+        pivot_row = self.inverse[leaving] / direction[leaving]
+        self.inverse -= np.outer(direction, pivot_row)
+        self.patterns[leaving], self.inverse[leaving] = pattern, pivot_row
+
+    def take_in(self, pattern: np.ndarray, demand: np.ndarray) -> None:
+        """Use the pattern more and more, until it has displaced another."""
+        uses, direction = (self.inverse @ demand).clip(0), self.inverse @ pattern
+        steps = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > EPSILON)
+        self.replace(steps.argmin(), pattern)
+
+
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """Each pattern is filled around the largest size left, and used until one of its sizes runs out."""
+    basis, left, remaining = _Basis(len(sizes)), demand.astype(np.float64), np.arange(len(sizes))
+    while len(remaining):
+        pattern = np.zeros(len(sizes))
         # The slight bonus for large pieces saves the small ones for the gaps of later patterns.
         pattern[remaining] = price_patterns(sizes[remaining], sizes[remaining] ** 1.001, capacity)[-1]
         held = np.flatnonzero(pattern)
         scarcest = held[np.argmin(left[held] / pattern[held])]
         left -= pattern * (left[scarcest] / pattern[scarcest])
         remaining = remaining[remaining != scarcest]
+        basis.replace(scarcest, pattern)
     return basis
 
 
@@ -69,26 +92,18 @@ def solve_relaxation(
     """
     # Slightly uneven demands break the ties on which the simplex method could cycle.
     wanted = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    basis = pool = _greedy_basis(sizes, wanted, capacity)
+    basis, pool = _greedy_basis(sizes, wanted, capacity), np.zeros((0, len(sizes)))
     proof, boldness = sizes / capacity, MIN_BOLDNESS
     for _ in range(MAX_PRICINGS):
-        inverse = np.linalg.inv(basis.T)
-        uses = inverse @ wanted
-        prices = proof + boldness * (inverse.sum(axis=0).clip(0) - proof)
+        prices = proof + boldness * (basis.dual_prices().clip(0) - proof)
         offered = price_patterns(sizes, prices, capacity)
         proof = max(proof, prices / (offered @ prices).max(), key=wanted.dot)
-        if uses.sum() <= (proof @ wanted) * (1 + tolerance):
-            return basis.astype(np.int64), np.maximum(inverse @ demand, 0)
+        if basis.dual_prices() @ wanted <= (proof @ wanted) * (1 + tolerance):
+            return basis.patterns.astype(np.int64), np.maximum(basis.inverse @ demand, 0)
         pool, boldness = np.vstack([offered, pool[: POOLED_PRICINGS * len(sizes)]]), min(2 * boldness, 1)
-        while (values := pool @ inverse.sum(axis=0)).max() > 1 + EPSILON:
-            entering, boldness = pool[values.argmax()], MIN_BOLDNESS
-            direction = inverse @ entering
-            steps = np.divide(uses.clip(0), direction, out=np.full(len(sizes), np.inf), where=direction > EPSILON)
-            leaving = steps.argmin()
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            uses -= steps[leaving] * direction
-            basis[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, steps[leaving]
+        while (values := pool @ basis.dual_prices()).max() > 1 + EPSILON:
+            basis.take_in(pool[values.argmax()], wanted)
+            boldness = MIN_BOLDNESS
     raise NotConverged(f"the packing patterns still improved after {MAX_PRICINGS} pricings")
 
 
