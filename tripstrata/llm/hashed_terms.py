@@ -10,15 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import as_lists, bounds_of, distinct, owners_of, ranges
+from tripstrata.llm.arrays import as_lists, bounds_of, distinct, ranges
 from tripstrata.llm.tasks import annotate, texts_of
 from tripstrata.sources.tables import small_table
 
 TERM_BITS = 22
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 64 * 1024 * 1024
-MIN_DOCUMENTS_PER_TERM = 3
-MAX_TERMS = 1 << 16
+MIN_DOCUMENTS_PER_TERM = 2
+MAX_TERMS = 1 << 17
+PRIOR_DOCUMENTS = 6
+SPARSITY = 0.5
 BATCH_ROWS = 256
 
 
@@ -129,7 +131,20 @@ class SparseWeights:
         self.values = np.copysign(excess, self._pull) * self._rate / (scale + 1 / BATCH_ROWS)
 
 
-def chance_gradients(rows: TermSets, residual: float) -> np.ndarray:
-    """For each term, about how large chance alone makes its mean gradient when the errors are of this size."""
-    n_rows = max(len(rows), 1)
-    return residual * np.sqrt(rows.sum_by_term(np.ones(len(rows)))) / n_rows
+def chance_gradients(rows: TermSets) -> np.ndarray:
+    """For each term, about how large chance alone makes its mean gradient when the errors are of size 1."""
+    return np.sqrt(rows.sum_by_term(np.ones(len(rows)))) / max(len(rows), 1)
+
+
+def adaptive_sparsity(rows: TermSets, *splits: np.ndarray) -> np.ndarray:
+    """A hurdle for each term that is the lower, the more one-sided the term is in some two-way split of the rows.
+
+    As in the adaptive lasso (Zou, 2006), a rare but telling word thus gets a weight even where others already explain
+    its texts, and a word that says nothing gets none.
+    """
+
+    def rate(side: np.ndarray) -> np.ndarray:
+        return rows.sum_by_term(side * (len(rows) / max(side.sum(), 1))) + PRIOR_DOCUMENTS
+
+    evidence = np.max([np.abs(np.log(rate(split) / rate(~split))) for split in splits], axis=0)
+    return SPARSITY * chance_gradients(rows) / (evidence + 0.01) ** 2

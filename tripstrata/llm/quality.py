@@ -17,7 +17,7 @@ from tripstrata.llm.hashed_terms import (
     MAX_TRAINING_ROWS,
     SparseWeights,
     TermSets,
-    chance_gradients,
+    adaptive_sparsity,
     minibatches,
     sigmoid,
     training_sample,
@@ -25,9 +25,8 @@ from tripstrata.llm.hashed_terms import (
 from tripstrata.llm.tasks import Columns, annotate, texts_of
 from tripstrata.llm.words import AT_PUNCTUATION, Words
 
-STEPS = 800
-WEIGHT_RATE, THRESHOLD_RATE = 1.0, 0.3
-SPARSITY = 0.25
+STEPS = 500
+WEIGHT_RATE, THRESHOLD_RATE = 3.0, 0.3
 
 CHARACTER_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#$%&*+/<=>@[\\]^_`{|}~", b"!,.:;?", b"\n", b" ")
 SHARE_MARKS = np.array([0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])
@@ -65,6 +64,7 @@ class OrdinalModel:
     def grade_probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """A row for each text and a column for each grade."""
         merits = text_terms(texts).select_terms(self.vocabulary).sum_by_row(self.weights)
+        merits[[not text.translate(AT_PUNCTUATION).strip() for text in texts]] = -np.inf
         return -np.diff(sigmoid(merits[:, None] - self.thresholds), prepend=1, append=0)
 
 
@@ -76,7 +76,8 @@ def train_ordinal(rows: TermSets, ratings: np.ndarray) -> OrdinalModel:
     vocabulary = rows.common_terms()
     rows, below = rows.select_terms(vocabulary), np.cumsum(counts)[:-1]
     marginal = np.log(below / (len(ratings) - below))
-    weights = SparseWeights(rows.n_terms, WEIGHT_RATE, chance_gradients(rows, SPARSITY))
+    splits = (ratings >= grade for grade in grades[1:])
+    weights = SparseWeights(rows.n_terms, WEIGHT_RATE, adaptive_sparsity(rows, *splits))
     shift, stretches = SparseWeights(1, WEIGHT_RATE), SparseWeights(len(grades) - 2, THRESHOLD_RATE)
 
     thresholds = marginal
@@ -112,7 +113,7 @@ def fit_quality_model(
 def grade_quality(docs: DataFrame, model: OrdinalModel, min_grade: int) -> DataFrame:
     """Add ``expected_grade`` and ``tail_probability``, that of ``min_grade`` or better, by which to select.
 
-    A null text is graded as the empty one.
+    A null text or one without words gets the lowest grade for certain.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -16,6 +16,7 @@ from tripstrata.llm.hashed_terms import (
     MAX_TRAINING_ROWS,
     SparseWeights,
     TermSets,
+    adaptive_sparsity,
     chance_gradients,
     minibatches,
     sigmoid,
@@ -24,9 +25,9 @@ from tripstrata.llm.hashed_terms import (
 from tripstrata.llm.tasks import annotate, texts_of
 from tripstrata.llm.words import AT_PUNCTUATION, Words
 
-LINEAR_STEPS, JOINT_STEPS = 300, 400
-WEIGHT_RATE, FACTOR_RATE = 1.0, 0.3
-WEIGHT_SPARSITY, FACTOR_SPARSITY = 0.25, 0.1
+LINEAR_STEPS, JOINT_STEPS = 200, 200
+WEIGHT_RATE, FACTOR_RATE = 3.0, 0.5
+FACTOR_DECAY = 1.0
 INITIAL_FACTOR = 0.1
 
 
@@ -65,9 +66,11 @@ def train_machine(rows: TermSets, labels: np.ndarray, rank: int = 8) -> Factoriz
     vocabulary, pair_scales = rows.common_terms(), _pair_scales(rows)
     rows, base_rate = rows.select_terms(vocabulary), (labels.sum() + 0.5) / (len(labels) + 2)
     base, bias = np.log(base_rate / (1 - base_rate)), SparseWeights(1, WEIGHT_RATE)
-    weights = SparseWeights(rows.n_terms, WEIGHT_RATE, chance_gradients(rows, WEIGHT_SPARSITY))
+    weights = SparseWeights(rows.n_terms, WEIGHT_RATE, adaptive_sparsity(rows, labels))
     factors, factor_scale = np.zeros((0, rows.n_terms)), np.full(rows.n_terms, 1e-3)
-    factor_sparsity = chance_gradients(rows, FACTOR_SPARSITY)
+    decay = FACTOR_DECAY * chance_gradients(rows)
+    # Toxic texts are rare, so each counts for more, though not so much as to outweigh the others.
+    emphasis = np.where(labels, np.sqrt((1 - base_rate) / base_rate), 1)
 
     for step, chosen in enumerate(minibatches(len(rows), LINEAR_STEPS + JOINT_STEPS)):
         if step == LINEAR_STEPS:
@@ -75,7 +78,7 @@ def train_machine(rows: TermSets, labels: np.ndarray, rank: int = 8) -> Factoriz
         batch = rows.select_rows(chosen)
         model = FactorizationMachine(vocabulary, base + bias.values[0], weights.values, factors)
         margins, sums = model.evaluate(batch, pair_scales[chosen])
-        errors = (sigmoid(margins) - labels[chosen]) / len(batch)
+        errors = emphasis[chosen] * (sigmoid(margins) - labels[chosen]) / len(batch)
         bias.update(errors.sum())
         weights.update(batch.sum_by_term(errors))
         if sums:
@@ -84,7 +87,7 @@ def train_machine(rows: TermSets, labels: np.ndarray, rank: int = 8) -> Factoriz
             gradient -= factors * batch.sum_by_term(errors)
             factor_scale = np.sqrt(factor_scale**2 + (gradient**2).sum(axis=0))
             rates = FACTOR_RATE / factor_scale
-            factors = (factors - rates * gradient) / (1 + rates * factor_sparsity)
+            factors = (factors - rates * gradient) / (1 + rates * decay)
     return FactorizationMachine(vocabulary, base + bias.values[0], weights.values, factors)
 
 
@@ -105,6 +108,6 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic. A null or empty text gets that of the bias alone."""
+    """Add ``score``, from 0 to 1 and at least 0.5 for a toxic text. A null or empty text scores by the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda chunk: {"score": shared.value.probabilities(texts_of(chunk))}, "score double")
