@@ -1,4 +1,4 @@
-"""Network measures against brute-force Python, both as matrices inside tasks and as joins."""
+"""Network measures against brute-force Python."""
 
 import heapq
 import random
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, run_sql
-from tripstrata.networks import links
+from tripstrata.errors import NotConverged
 from tripstrata.networks.balancing import balance, route_matrix_balance
 from tripstrata.networks.centrality import page_rank, zone_flow_rank
 from tripstrata.networks.communities import find_communities, zone_communities
@@ -20,13 +20,6 @@ ROUTES = "pu_location_id, do_location_id"
 HAS_ROUTE = "pu_location_id IS NOT NULL AND do_location_id IS NOT NULL"
 
 
-@pytest.fixture(params=["in tasks", "by joins"])
-def either_way(request, monkeypatch):
-    if request.param == "by joins":
-        monkeypatch.setattr(links, "MAX_LINKS_PER_TASK", 0)
-        monkeypatch.setattr(links, "MAX_ZONES_PER_TASK", 0)
-
-
 def by_network(rows):
     """Rows of some keys, a source, a target and a weight, as ``{keys: {(source, target): weight}}``."""
     networks = defaultdict(dict)
@@ -53,10 +46,10 @@ def expected_scores(rows, damping=0.85):
     return [(*keys, *score) for keys, trips in by_network(rows).items() for score in walk(trips, damping).items()]
 
 
-def test_page_rank_with_loops_and_dead_ends(spark, either_way):
+def test_page_rank_with_loops_and_dead_ends(spark):
     rows = [("a", 1, 1, 5), ("a", 1, 2, 1), ("a", 2, 3, 2), ("a", 2, 1, 7), ("a", -4, 3, 1), ("b", 9, 9, 1)]
     table = small_table(spark, rows, "name string, source int, target int, trips bigint")
-    assert_rows(page_rank(table, ["name"], damping=0.3), expected_scores(rows, damping=0.3))
+    assert_rows(page_rank(table, ["name"]), expected_scores(rows))
 
 
 def test_zone_flow_rank(spark, any_dir):
@@ -80,7 +73,7 @@ def expected_times(rows):
             yield from ((*keys, origin, zone, cost) for zone, cost in reached.items() if zone != origin)
 
 
-def test_a_long_chain_beats_a_slow_direct_link(spark, either_way):
+def test_a_long_chain_beats_a_slow_direct_link(spark):
     rows = [("a", n, n + 1, 1.5) for n in range(6)] + [("a", 0, 6, 60.0), ("a", 3, 1, 2.0), ("a", 8, 9, 4.0)]
     rows.append(("b", 6, 8, 1.0))
     table = small_table(spark, rows, "name string, source int, target int, minutes double")
@@ -115,7 +108,7 @@ def assert_balanced(cells, routes, smoothing, tolerance):
         assert (min(crossed), max(crossed)) == pytest.approx((1, 1))
 
 
-def test_balancing_ignores_zones_that_are_gone(spark, either_way, monkeypatch):
+def test_balancing_ignores_zones_that_are_gone(spark, monkeypatch):
     monkeypatch.setattr("tripstrata.networks.balancing.CELLS_PER_BLOCK", 10)
     routes = [("a", 1, 1, 3, 5), ("a", 1, 2, 2, 1), ("a", 2, 1, 1, 0), ("a", 2, 3, 0, 4), ("a", 7, 1, 9, 0)]
     routes += [("a", 1, 8, 9, 0), ("b", 5, 6, 0, 2), ("gone", 1, 2, 4, 0)]
@@ -123,6 +116,13 @@ def test_balancing_ignores_zones_that_are_gone(spark, either_way, monkeypatch):
     assert_balanced(balance(table, ["name"], smoothing=2, tolerance=1e-7).collect(), routes, 2, tolerance=1e-6)
 
 
+def test_a_matrix_that_does_not_balance_in_time_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("tripstrata.networks.balancing.MAX_SWEEPS", 1)
+    routes = [("a", 1, 1, 900, 1), ("a", 2, 2, 900, 1), ("a", 1, 2, 0, 1)]
+    with pytest.raises(NotConverged):
+        balance(small_table(spark, routes, "name string, source int, target int, before bigint, after bigint"), ["name"])
+
+
 def test_route_matrix_balance(spark, any_dir):
     sql = f"""{WITH_TRIPS} SELECT mode, {ROUTES}, count(*) FILTER (year = 2019), count(*) FILTER (year = 2025)
         FROM study_trips WHERE {HAS_ROUTE} GROUP BY ALL"""
@@ -150,7 +150,7 @@ def modularity(ends, shares, groups):
     return shares[at_ends[0] == at_ends[1]].sum() - (volumes**2).sum()
 
 
-def test_communities_cut_across_districts(spark, either_way):
+def test_communities_cut_across_districts(spark):
     chance = random.Random(4)
     market_routes = [(a, b) for a in range(8) for b in range(a) if a % 2 == b % 2]
     routes = [("a", *route, chance.randint(20, 40)) for route in market_routes] + [("a", 1, 0, 3), ("b", 7, 0, 1)]
@@ -162,6 +162,14 @@ def test_communities_cut_across_districts(spark, either_way):
     assert all(row.community == row.location_id % 2 for row in members if row.name == "a")
 
 
+def test_two_cliques_in_one_district_come_apart(spark):
+    routes = [(a, b, 10) for a in range(10) for b in range(a) if a // 5 == b // 5] + [(5, 4, 1)]
+    both_ways = [("a", s, t, "north", trips) for a, b, trips in routes for s, t in ((a, b), (b, a))]
+    table = small_table(spark, both_ways, "name string, source int, target int, district string, trips bigint")
+    expected = [("a", zone, zone // 5 * 5, 200 / 201 - 0.5) for zone in range(10)]
+    assert_rows(find_communities(table, ["name"]), expected)
+
+
 def test_zone_communities(spark, any_dir):
     borough_of = dict(run_sql(any_dir, "SELECT locationid, borough FROM taxi_zones"))
     counts = run_sql(any_dir, f"{WITH_TRIPS} SELECT year, {ROUTES}, count(*) FROM study_trips GROUP BY ALL")

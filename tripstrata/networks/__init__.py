@@ -1,6 +1,5 @@
 """Measures of the travel network, whose nodes are zones and whose links are routes.
 
-Spark first reduces the trips to one link per route. What is left depends on the number of zones and not on the number
-of trips, so each measure has two ways, chosen by the measured size. Within the limits in ``links``, each network is
-iterated inside a task, which spares hundreds of tiny shuffles. Beyond them the same iteration runs as joins.
+Spark first reduces the trips to one link per route. Each measure then iterates over the links by joins and
+aggregations, in the same way at every size, and raises ``NotConverged`` rather than return unsettled values.
 """

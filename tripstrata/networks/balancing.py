@@ -1,100 +1,56 @@
 """Scaling an old travel matrix to new zone totals by iterative proportional fitting."""
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.shares import total_where
-from tripstrata.networks.links import Networks, as_links, number_zones
-from tripstrata.operators.iteration import iterate
-from tripstrata.session import runs_in_tasks
+from tripstrata.networks.links import as_links
+from tripstrata.operators.iteration import fixed_point
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, materialize_and_measure
 from tripstrata.study import STUDY
 
-MAX_SWEEPS = 200_000
+MAX_SWEEPS = 5000
+SWEEPS_PER_CHECKPOINT = 4
 CELLS_PER_BLOCK = 1_000_000
 
 
-def balance(links: DataFrame, keys: Sequence[str], smoothing: float = 0.01, tolerance: float = 1e-12) -> DataFrame:
+def balance(links: DataFrame, keys: Sequence[str], smoothing: float = 0.01, tolerance: float = 1e-9) -> DataFrame:
     """From links with trips ``before`` and ``after``: the full matrix of the later origins and destinations.
 
     ``expected`` is ``before + smoothing`` times a factor for the origin and one for the destination, chosen so that it
-    has the same total as ``after`` for every origin and every destination. The smoothing is the same in every cell, so
-    its part in a zone's sum is a single total per network, and a sweep touches only the routes that had trips.
+    has the same total as ``after`` for every origin and every destination.
     """
-    networks = Networks.of(links, keys)
-    if networks.links_fit_in_tasks():
-        fit = partial(_factors_in_task, smoothing=smoothing, tolerance=tolerance)
-        factors = materialize(networks.solve_each(fit, "end string, zone int, factor double"))
-    else:
-        factors = _factors_by_joins(networks, smoothing, tolerance)
-    return _full_matrix(networks, factors, smoothing)
+    cells = materialize(_full_matrix(materialize(links), keys).withColumn("seed", F.col("before") + float(smoothing)))
 
+    def rescale(factors: DataFrame, known_end: str, end: str) -> DataFrame:
+        weighted = cells.join(factors, [*keys, known_end]).groupBy(*keys, end)
+        return weighted.agg(F.expr(f"max({end}_total) / sum(seed * factor) AS factor"))
 
-@runs_in_tasks
-def _factors_in_task(links: pd.DataFrame, smoothing: float, tolerance: float) -> pd.DataFrame:
-    zones, sources, targets = number_zones(links)
-    before = links["before"].to_numpy(float)
-    departures, arrivals = (np.bincount(ends, links["after"], len(zones)) for ends in (sources, targets))
+    def sweep(origins: DataFrame) -> DataFrame:
+        return rescale(rescale(origins, "source", "target"), "target", "source")
 
-    def rescale(totals: np.ndarray, ends: np.ndarray, opposite: np.ndarray, opposite_ends: np.ndarray) -> np.ndarray:
-        sums = np.bincount(ends, before * opposite[opposite_ends], len(zones)) + smoothing * opposite.sum()
-        return np.divide(totals, sums, out=np.zeros(len(zones)), where=totals > 0)
+    start = cells.groupBy(*keys, "source").agg(F.expr("max(source_total) / sum(seed) AS factor"))
+    origins = fixed_point(start, sweep, "factor", tolerance, MAX_SWEEPS, SWEEPS_PER_CHECKPOINT)
+    destinations = rescale(origins, "source", "target").withColumnRenamed("factor", "to_factor")
+    scaled = cells.join(origins, [*keys, "source"]).join(destinations, [*keys, "target"])
+    return scaled.selectExpr(*keys, "source", "target", "before", "after", "seed * factor * to_factor AS expected")
 
-    to_factors = np.sign(arrivals)
-    for _ in range(MAX_SWEEPS):
-        from_factors = rescale(departures, sources, to_factors, targets)
-        previous, to_factors = to_factors, rescale(arrivals, targets, from_factors, sources)
-        if np.all(np.abs(to_factors - previous) <= tolerance * previous):
-            factors = pd.DataFrame({"zone": zones, "source": from_factors, "target": to_factors})
-            return factors.melt("zone", var_name="end", value_name="factor").query("factor > 0")
-    raise ArithmeticError(f"the matrix did not balance within {MAX_SWEEPS} sweeps")
 
-
-def _factors_by_joins(networks: Networks, smoothing: float, tolerance: float) -> DataFrame:
-    """One ``factor`` per network, ``end`` and ``zone``."""
-    keys = list(networks.keys)
-    travelled = networks.links.where("before > 0")
-
-    def rescale(factors: DataFrame, end: str, opposite: DataFrame, opposite_end: str) -> DataFrame:
-        opposite_factors = opposite.selectExpr(*keys, f"zone AS {opposite_end}", "factor")
-        weighted = travelled.join(opposite_factors, [*keys, opposite_end])
-        sums = weighted.groupBy(*keys, F.col(end).alias("zone")).agg(F.expr("sum(before * factor) AS travelled"))
-        floor = opposite.groupBy(*keys).agg((smoothing * F.sum("factor")).alias("smoothed"))
-        factor = F.col("total") / (F.zeroifnull("travelled") + F.col("smoothed"))
-        own = factors.where(F.col("end") == end).join(sums, [*keys, "zone"], "left").join(floor, keys)
-        change = F.abs(factor / F.col("factor") - 1)
-        return own.select(*keys, "end", "zone", "total", factor.alias("factor"), change.alias("change"))
-
-    def sweep(factors: DataFrame) -> DataFrame:
-        origins = rescale(factors, "source", factors.where(F.col("end") == "target"), "target")
-        return origins.unionByName(rescale(factors, "target", origins, "source"))
-
-    ends = networks.links.where("after > 0").unpivot([*keys, "after"], ["source", "target"], "end", "zone")
-    start = ends.groupBy(*keys, "end", "zone").agg(F.sum("after").alias("total"), F.lit(1.0).alias("factor"))
-    return iterate(start, sweep, f"change > {tolerance}", MAX_SWEEPS)
-
-
-def _full_matrix(networks: Networks, factors: DataFrame, smoothing: float) -> DataFrame:
-    """The result has a row for every origin and destination. Origins are dealt into blocks to spread that work."""
-    keys = list(networks.keys)
-    blocks = 1 + networks.zone_count**2 // CELLS_PER_BLOCK
-    origins = factors.where(F.col("end") == "source").selectExpr(
-        *keys, "zone AS source", "factor AS from_factor", f"pmod(hash(zone), {blocks}) AS block"
-    )
-    destinations = factors.where(F.col("end") == "target").selectExpr(
-        *keys, "zone AS target", "factor AS to_factor", f"explode(sequence(0, {blocks - 1})) AS block"
+def _full_matrix(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cell for every origin and destination, with their totals. Origins are dealt into blocks to spread that work."""
+    origins, destinations = (
+        links.where("after > 0").groupBy(*keys, end).agg(F.sum("after").alias(f"{end}_total"))
+        for end in ("source", "target")
     )
-    cells = origins.repartition(blocks, *keys, "block").join(destinations, [*keys, "block"])
-    counted = cells.join(networks.links, [*keys, "source", "target"], "left").fillna(0, ["before", "after"])
-    expected = (F.col("before") + smoothing) * F.col("from_factor") * F.col("to_factor")
-    return counted.select(*keys, "source", "target", "before", "after", expected.alias("expected"))
+    origins, measured = materialize_and_measure(origins, zones=F.count("*"))
+    blocks = 1 + measured["zones"] * destinations.count() // CELLS_PER_BLOCK
+    dealt = origins.withColumn("block", F.pmod(F.hash("source"), F.lit(blocks))).repartition(blocks, *keys, "block")
+    cells = dealt.join(destinations.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block"), [*keys, "block"])
+    return cells.drop("block").join(links, [*keys, "source", "target"], "left").fillna(0, ["before", "after"])
 
 
 def route_matrix_balance(spark: SparkSession, data_dir: str) -> DataFrame:

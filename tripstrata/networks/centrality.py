@@ -2,20 +2,19 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.networks.links import Networks, as_links, number_zones
-from tripstrata.operators.iteration import iterate
-from tripstrata.session import runs_in_tasks
+from tripstrata.networks.links import as_links, zones_of
+from tripstrata.operators.iteration import fixed_point
+from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import materialize
 
+STEPS_PER_CHECKPOINT = 8
+
 
 def page_rank(links: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each zone's ``score`` in networks whose links are weighted by ``trips``. Scores add up to 1 per network.
@@ -23,44 +22,22 @@ def page_rank(links: DataFrame, keys: Sequence[str], damping: float = 0.85, tole
     The walker jumps to any zone alike, by choice or from a dead end, so the scores are proportional to the solution of
     ``visits = 1 + damping * inflow(visits)``, and dead ends need no handling of their own.
     """
-    networks = Networks.of(links, keys)
+    links = materialize(links)
+    zones = zones_of(links, keys)
+    departures = links.groupBy(*keys, "source").agg(F.sum("trips").alias("departures"))
+    taken = links.join(departures, [*keys, "source"]).selectExpr(*keys, "source", "target", "trips / departures")
+    # A link that is never taken keeps a zone without arrivals in the state.
+    untaken = zones.selectExpr(*keys, "location_id", "location_id AS target", "0D AS chance")
+    chances = broadcast_if_small(untaken.union(taken))
+
+    def walk(state: DataFrame) -> DataFrame:
+        arriving = state.join(chances, [*keys, "location_id"]).groupBy(*keys, F.col("target").alias("location_id"))
+        return arriving.agg(F.expr(f"1 + {damping}D * sum(visits * chance) AS visits"))
+
     # The error shrinks by the damping factor with each step; the margin covers a hub that gathers all of it.
     max_steps = math.ceil(math.log(tolerance / 2**32, damping))
-    if networks.links_fit_in_tasks():
-        rank = partial(_rank_in_task, damping=damping, steps=max_steps)
-        return networks.solve_each(rank, "location_id int, score double")
-    return _rank_by_joins(networks, damping, tolerance, max_steps)
-
-
-@runs_in_tasks
-def _rank_in_task(links: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
-    zones, sources, targets = number_zones(links)
-    chances = links["trips"].to_numpy() / np.bincount(sources, links["trips"])[sources]
-    visits = np.ones(len(zones))
-    for _ in range(steps):
-        visits = 1 + damping * np.bincount(targets, visits[sources] * chances, len(zones))
-    return pd.DataFrame({"location_id": zones, "score": visits / visits.sum()})
-
-
-def _rank_by_joins(networks: Networks, damping: float, tolerance: float, max_steps: int) -> DataFrame:
-    keys = list(networks.keys)
-    departures = networks.links.groupBy(*keys, "source").agg(F.sum("trips").alias("departures"))
-    chances = materialize(
-        networks.links.join(departures, [*keys, "source"]).selectExpr(
-            *keys, "source AS location_id", "target", "trips / departures AS chance"
-        )
-    )
-
-    def walk_one_step(state: DataFrame) -> DataFrame:
-        inflow = state.join(chances, [*keys, "location_id"]).selectExpr(
-            *keys, "target AS location_id", "visits * chance AS inflow"
-        )
-        visits = 1 + damping * F.zeroifnull(F.sum("inflow"))
-        both = state.drop("change").unionByName(inflow, allowMissingColumns=True).groupBy(*keys, "location_id")
-        return both.agg(visits.alias("visits"), F.abs(1 - F.sum("visits") / visits).alias("change"))
-
-    start = networks.zones().withColumn("visits", F.lit(1 / (1 - damping)))
-    settled = iterate(start, walk_one_step, f"change > {tolerance}", max_steps)
+    start = zones.withColumn("visits", F.lit(1 / (1 - damping)))
+    settled = fixed_point(start, walk, "visits", tolerance, max_steps, STEPS_PER_CHECKPOINT)
     totals = settled.groupBy(*keys).agg(F.sum("visits").alias("total"))
     return settled.join(totals, keys).selectExpr(*keys, "location_id", "visits / total AS score")
 

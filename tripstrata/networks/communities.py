@@ -1,29 +1,37 @@
 """Travel markets: groups of zones that exchange more trips among themselves than their sizes would suggest.
 
-Groups are found by moving one zone at a time to wherever that raises modularity most, the local step of the Louvain
-method (Blondel et al., 2008). One start is the boroughs, so the result is never worse than they are.
+As in the Louvain method (Blondel et al., 2008), zones and whole groups move to wherever that raises modularity. The
+search starts both from single zones and from the boroughs, so the result is never worse than they are. Moves made at
+the same time can spoil each other, so every step tries several sets of them side by side and keeps the best.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.shares import total_where
-from tripstrata.networks.links import Networks, as_links, to_matrix
+from tripstrata.networks.links import as_links
 from tripstrata.operators.counting import roll_up
 from tripstrata.operators.iteration import iterate
 from tripstrata.operators.lookup import with_both_zones
-from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import ScratchFolder, materialize
+from tripstrata.sources.tables import replace_and_read
 
-# A move must raise modularity by more than this. Modularity spans less than 2, which bounds the number of moves.
 MIN_GAIN = 1e-7
-MAX_MOVES = int(2 / MIN_GAIN)
+MAX_STEPS = 2000
+
+# Which of the wished moves each trial makes. The best move alone always pays, so a step never ends without progress.
+TRIALS = (
+    "NOT whole",
+    "NOT whole AND draw % 4 > 0",
+    "NOT whole AND draw % 2 = 0",
+    "NOT whole AND draw % 8 = 1",
+    "NOT whole AND gain > best.gain / 4",
+    "whole AND move < unit",
+    "whole = best.whole AND unit = best.unit",
+)
 
 
 def undirected_links(routes: DataFrame, zones: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,106 +44,90 @@ def undirected_links(routes: DataFrame, zones: DataFrame, keys: Sequence[str]) -
 
 def find_communities(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each zone's ``community``, named after its smallest member, and the ``modularity`` of the whole grouping."""
-    networks = Networks.of(links, keys)
-    if networks.matrices_fit_in_tasks():
-        return networks.solve_each(_group_matrix, "location_id int, community int, modularity double")
-    return _group_by_joins(networks)
-
-
-@runs_in_tasks
-def _group_matrix(links: pd.DataFrame) -> pd.DataFrame:
-    zones, trips = to_matrix(links, "trips")
-    shares = trips / trips.sum()
-    surplus = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    districts = links.drop_duplicates("source").sort_values("source")["district"]
-
-    def modularity(groups: np.ndarray) -> float:
-        return surplus[groups[:, None] == groups].sum()
-
-    starts = [pd.factorize(districts, use_na_sentinel=False)[0], np.arange(len(zones))]
-    groups = max((_improve(surplus, start) for start in starts), key=modularity)
-    names = pd.Series(zones).groupby(groups).transform("min")
-    return pd.DataFrame({"location_id": zones, "community": names, "modularity": modularity(groups)})
-
-
-def _improve(surplus: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Alternate between moving single zones and merging whole groups until neither helps."""
-    while True:
-        groups = _move_nodes(surplus, groups)
-        members = np.eye(groups.max() + 1)[groups]
-        merged = _move_nodes(members.T @ surplus @ members, np.arange(members.shape[1]))
-        if merged.max() == groups.max():
-            return groups
-        groups = merged[groups]
-
-
-def _move_nodes(surplus: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Move nodes, also into groups of their own, until no move pays. Groups come back numbered without gaps."""
-    groups, ties = groups.copy(), surplus - np.diag(np.diag(surplus))
-    moved = True
-    while moved:
-        moved = False
-        for node in range(len(groups)):
-            pull = np.bincount(groups, weights=ties[node], minlength=len(groups))
-            if 2 * (pull.max() - pull[groups[node]]) > MIN_GAIN:
-                groups[node], moved = pull.argmax(), True
-    return np.unique(groups, return_inverse=True)[1]
-
-
-def _group_by_joins(networks: Networks) -> DataFrame:
-    keys = list(networks.keys)
-    totals = networks.links.groupBy(*keys).agg(F.sum("trips").alias("total"))
-    shares = materialize(networks.links.join(totals, keys).withColumn("share", F.col("trips") / F.col("total")))
-    start = shares.groupBy(*keys, "source", F.xxhash64("district").alias("label")).agg(F.sum("share").alias("weight"))
-    zones = iterate(start, lambda state: _make_moves(state.drop("moved"), shares, keys), "moved", MAX_MOVES)
-
-    inside = _ties_to_groups(zones, shares, keys).withColumnRenamed("option", "label")
-    groups = (
-        zones.join(inside, [*keys, "source", "label"], "left")
-        .groupBy(*keys, "label")
-        .agg(F.min("source").alias("community"), (F.zeroifnull(F.sum("tie")) - F.sum("weight") ** 2).alias("surplus"))
+    links = materialize(links)
+    totals = links.groupBy(*keys).agg(F.sum("trips").alias("total"))
+    shares = materialize(links.join(totals, list(keys)).withColumn("share", F.col("trips") / F.col("total")))
+    start = (
+        shares.groupBy(*keys, "source", "district")
+        .agg(F.sum("share").alias("weight"))
+        .selectExpr(*keys, "source", "weight", "posexplode(array(source, xxhash64(district))) AS (start, label)")
     )
-    modularity = groups.groupBy(*keys).agg(F.sum("surplus").alias("modularity"))
-    named = zones.join(groups, [*keys, "label"]).join(modularity, keys)
+    with ScratchFolder(links.sparkSession, "communities") as work:
+        zones = iterate(start, _Search(shares, keys, work.path).step, "moved", MAX_STEPS)
+    best = zones.groupBy(*keys).agg(F.max_by("start", F.struct(F.round("modularity", 12), "start")).alias("start"))
+    names = zones.groupBy(*keys, "start", "label").agg(F.min("source").alias("community"))
+    named = zones.join(best, [*keys, "start"]).join(names, [*keys, "start", "label"])
     return named.selectExpr(*keys, "source AS location_id", "community", "modularity")
 
 
-def _ties_to_groups(zones: DataFrame, shares: DataFrame, keys: list[str]) -> DataFrame:
-    """Each zone's ``tie`` to every group, its ``option``, that it has trips with."""
-    options = zones.selectExpr(*keys, "source AS target", "label AS option")
-    return shares.join(options, [*keys, "target"]).groupBy(*keys, "source", "option").agg(F.sum("share").alias("tie"))
-
-
-def _best_moves(zones: DataFrame, shares: DataFrame, keys: list[str]) -> DataFrame:
-    """For each zone that gains from one, its best ``move``: to a neighbouring group or to a new one."""
-    zone = [*keys, "source"]
-    standing = F.explode(F.array("label", F.xxhash64("label", "source"))).alias("option")
-    options = _ties_to_groups(zones, shares, keys).unionByName(zones.select(*zone, standing, F.lit(0.0).alias("tie")))
-    sizes = zones.groupBy(*keys, F.col("label").alias("option")).agg(F.sum("weight").alias("size"))
-    at_home = F.col("option") == F.col("label")
-    others = F.zeroifnull("size") - F.when(at_home, F.col("weight")).otherwise(0)
-    pulls = (
-        options.groupBy(*zone, "option")
-        .agg(F.sum("tie").alias("tie"))
-        .join(zones, zone)
-        .join(sizes, [*keys, "option"], "left")
-        .withColumn("pull", F.col("tie") - F.col("weight") * others)
-    )
-    gain = 2 * (F.max("pull") - total_where(at_home, of="pull"))
-    best = pulls.groupBy(*zone, "label").agg(
-        F.max_by("option", F.struct("pull", "option")).alias("move"), gain.alias("gain")
-    )
-    return best.where(F.col("gain") > MIN_GAIN)
-
-
-def _make_moves(zones: DataFrame, shares: DataFrame, keys: list[str]) -> DataFrame:
-    """Make each move that is the best for both the group it leaves and the one it joins, so that the gains add up."""
-    claims = _best_moves(zones, shares, keys).withColumn("claimed", F.explode(F.array("label", "move")))
-    granted = claims.groupBy(*keys, "claimed").agg(F.max(F.struct("gain", "source", "move")).alias("best"))
-    moves = granted.groupBy(*keys, "best.source", "best.move").count().where("count = 2")
-    return zones.join(moves, [*keys, "source"], "left").selectExpr(
-        *keys, "source", "coalesce(move, label) AS label", "weight", "move IS NOT NULL AS moved"
-    )
+class _Search:
+    """Improves groupings, one per network and start: tables of each zone (``source``), its ``weight`` and ``label``."""
+
+    def __init__(self, shares: DataFrame, keys: Sequence[str], folder: str) -> None:
+        self._shares, self._folder = shares, folder
+        self._network, self._grouping = list(keys), [*keys, "start"]
+
+    def step(self, state: DataFrame) -> DataFrame:
+        zone = [*self._grouping, "source", "weight"]
+        zones = state.select(*zone, "label")
+        wishes = replace_and_read(self._wishes(zones), f"{self._folder}/wishes")
+        tried = replace_and_read(self._trials(zones, wishes), f"{self._folder}/trials")
+        chosen = tried.join(self._best_trials(tried), self._grouping)
+        return chosen.selectExpr(*zone, "labels[trial] AS label", "modularity", "moved")
+
+    def _links_between(self, zones: DataFrame, column: str) -> DataFrame:
+        """Each link with its source's row, and its target's ``column`` as ``there``."""
+        targets = zones.selectExpr(*self._grouping, "source AS target", f"{column} AS there")
+        return self._shares.join(zones, [*self._network, "source"]).join(targets, [*self._grouping, "target"])
+
+    def _wishes(self, zones: DataFrame) -> DataFrame:
+        """For each ``unit``, a zone or a ``whole`` group, the ``move`` from which it would ``gain`` most on its own."""
+        grouping = self._grouping
+        sizes = zones.groupBy(*grouping, "label").agg(F.sum("weight").alias("size"))
+        # Besides joining a neighbour, a unit may stay or found a new group.
+        unlinked = zones.selectExpr("*", "explode(array(label, xxhash64(label, source))) AS there", "0D AS share")
+        ties = (
+            self._links_between(zones, "label")
+            .select(unlinked.columns)
+            .union(unlinked)
+            .selectExpr("*", "stack(2, false, bigint(source), true, label) AS (whole, unit)")
+            .groupBy(*grouping, "whole", "unit", "label", "there")
+            .agg(F.sum("share").alias("tie"), F.max("weight").alias("weight"))
+        )
+        pulls = (
+            ties.join(sizes, [*grouping, "label"])
+            .join(sizes.toDF(*grouping, "there", "size_there"), [*grouping, "there"], "left")
+            .withColumn("weight", F.expr("IF(whole, size, weight)"))
+            .withColumn("pull", F.expr("tie - weight * (zeroifnull(size_there) - IF(there = label, weight, 0))"))
+        )
+        best = pulls.groupBy(*grouping, "whole", "unit").agg(
+            F.expr("max_by(there, struct(round(pull, 14), there)) AS move"),
+            F.expr("round(2 * (max(pull) - max(IF(there = label, pull, NULL))), 14) AS gain"),
+        )
+        return best.where(F.col("gain") > MIN_GAIN)
+
+    def _trials(self, zones: DataFrame, wishes: DataFrame) -> DataFrame:
+        """Each zone with its ``labels`` under all trials; ``moved`` tells that it or its group wished to."""
+        best = wishes.groupBy(self._grouping).agg(F.max(F.struct("gain", "whole", "unit")).alias("best"))
+        drawn = wishes.join(best, self._grouping).withColumn("draw", F.expr("xxhash64(unit, best.unit) & 255"))
+        units = zones.selectExpr("*", "stack(2, false, bigint(source), true, label) AS (whole, unit)")
+        labels = ", ".join(f"coalesce(max(IF({trial}, move, NULL)), label)" for trial in TRIALS)
+        wished = units.join(drawn, [*self._grouping, "whole", "unit"], "left").groupBy(zones.columns)
+        return wished.agg(F.expr(f"array({labels}) AS labels"), F.expr("count(move) > 0 AS moved"))
+
+    def _best_trials(self, tried: DataFrame) -> DataFrame:
+        """Each grouping's ``trial`` with the highest ``modularity``."""
+        per_trial = [*self._grouping, "posexplode(labels) AS (trial, own)"]
+        inside = self._links_between(tried, "labels").selectExpr(*per_trial, "there", "share", "0D AS weight")
+        parts = inside.where("own = there[trial]").drop("there").union(tried.selectExpr(*per_trial, "0D", "weight"))
+        return (
+            parts.groupBy(*self._grouping, "trial", "own")
+            .agg(F.expr("sum(share) - pow(sum(weight), 2) AS surplus"))
+            .groupBy(*self._grouping, "trial")
+            .agg(F.sum("surplus").alias("total"))
+            .groupBy(self._grouping)
+            .agg(F.expr("max_by(trial, struct(round(total, 12), trial)) AS trial"), F.max("total").alias("modularity"))
+        )
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

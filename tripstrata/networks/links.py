@@ -1,21 +1,11 @@
 """Tables of links: some key columns that name a network, then ``source``, ``target`` and one or more weights."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import has_route
-from tripstrata.session import runs_in_tasks
-from tripstrata.sources.scratch import materialize_and_measure
-
-# A list of this many links takes about 60 MB, and a full matrix of this many zones 18 MB.
-MAX_LINKS_PER_TASK = 2_000_000
-MAX_ZONES_PER_TASK = 1500
 
 
 def as_links(routes: DataFrame) -> DataFrame:
@@ -23,52 +13,6 @@ def as_links(routes: DataFrame) -> DataFrame:
     return routes.where(has_route()).withColumnsRenamed({"pu_location_id": "source", "do_location_id": "target"})
 
 
-@dataclass(frozen=True)
-class Networks:
-    """Materialized links, at most one per network, source and target. The count of zones is a close estimate."""
-
-    links: DataFrame
-    keys: tuple[str, ...]
-    link_count: int
-    zone_count: int
-
-    @classmethod
-    def of(cls, links: DataFrame, keys: Sequence[str]) -> Self:
-        zones = F.expr("hll_sketch_estimate(hll_union(hll_sketch_agg(source), hll_sketch_agg(target)))")
-        links, measured = materialize_and_measure(links, links=F.count("*"), zones=zones)
-        return cls(links, tuple(keys), measured["links"], measured["zones"])
-
-    def zones(self) -> DataFrame:
-        """Each network's zones, as ``location_id``."""
-        return self.links.select(*self.keys, F.explode(F.array("source", "target")).alias("location_id")).distinct()
-
-    def links_fit_in_tasks(self) -> bool:
-        return self.link_count <= MAX_LINKS_PER_TASK
-
-    def matrices_fit_in_tasks(self) -> bool:
-        return self.zone_count <= MAX_ZONES_PER_TASK
-
-    def solve_each(self, solve: Callable[[pd.DataFrame], pd.DataFrame], columns: str) -> DataFrame:
-        """Apply a function to each network's links in a task, and label its rows with the network's keys."""
-        keys = self.keys
-
-        def labelled(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
-            return solve(links).assign(**dict(zip(keys, key, strict=True)))
-
-        key_columns = self.links.select(*keys).schema.toNullable().toDDL()
-        return self.links.groupBy(*keys).applyInPandas(labelled, f"{key_columns}, {columns}")
-
-
-@runs_in_tasks
-def number_zones(links: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One network's zone ids in ascending order, and the positions among them of each link's source and target."""
-    zones, positions = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
-    return zones, positions[: len(links)], positions[len(links) :]
-
-
-def to_matrix(links: pd.DataFrame, weight: str, absent: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """One network's zone ids in ascending order, and its square matrix of weights from source to target."""
-    zones, sources, targets = number_zones(links)
-    matrix = np.full((len(zones), len(zones)), absent)
-    matrix[sources, targets] = links[weight]
-    return zones, matrix
+def zones_of(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each network's zones, as ``location_id``."""
+    return links.select(*keys, F.explode(F.array("source", "target")).alias("location_id")).distinct()

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import dimensions, duration_minutes
 from tripstrata.functions.measures import has_plausible_duration
-from tripstrata.networks.links import Networks, as_links, to_matrix
+from tripstrata.networks.links import as_links, zones_of
 from tripstrata.operators.iteration import iterate
+from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.operators.quantiles import exact_median
-from tripstrata.session import runs_in_tasks
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize
 
 
 def typical_links(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -26,44 +25,27 @@ def typical_links(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def quickest_times(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fewest ``minutes`` over any chain of links from one zone to another; unreachable pairs have no row."""
-    networks = Networks.of(links, keys)
-    if networks.matrices_fit_in_tasks():
-        times = networks.solve_each(_floyd_warshall, "source int, target int, minutes double")
-    else:
-        times = _relax_by_joins(networks)
-    return times.selectExpr(*keys, "source AS from_location_id", "target AS to_location_id", "minutes")
-
-
-@runs_in_tasks
-def _floyd_warshall(links: pd.DataFrame) -> pd.DataFrame:
-    zones, minutes = to_matrix(links, "minutes", absent=np.inf)
-    for via in range(len(zones)):
-        np.minimum(minutes, minutes[:, [via]] + minutes[[via], :], out=minutes)
-    np.fill_diagonal(minutes, np.inf)
-    sources, targets = np.nonzero(np.isfinite(minutes))
-    return pd.DataFrame({"source": zones[sources], "target": zones[targets], "minutes": minutes[sources, targets]})
+    """The fewest ``minutes`` over any chain of links from one zone to another; unreachable pairs have no row.
 
-
-def _relax_by_joins(networks: Networks) -> DataFrame:
-    """Bellman-Ford from every zone at once. Only the chains that have just improved are extended by a link."""
-    keys = list(networks.keys)
+    This is Bellman-Ford from every zone at once. Only the chains that have just improved are extended by a link.
+    """
+    links = materialize(links.where("source <> target"))
     pair = [*keys, "source", "target"]
-    onward = networks.links.selectExpr(*keys, "source AS target", "target AS next_zone", "minutes AS leg")
+    onward = broadcast_if_small(links.selectExpr(*keys, "source AS target", "target AS next_zone", "minutes AS leg"))
 
     def extend_by_one_link(known: DataFrame) -> DataFrame:
         longer = (
             known.where("improved")
             .join(onward, [*keys, "target"])
             .where("source <> next_zone")
-            .selectExpr(*keys, "source", "next_zone AS target", "minutes + leg AS minutes", "true AS improved")
+            .selectExpr(*keys, "source", "next_zone", "minutes + leg", "double('inf')")
         )
-        candidates = known.withColumn("improved", F.lit(False)).unionByName(longer)
-        quickest = candidates.groupBy(*pair).agg(F.min(F.struct("minutes", "improved")).alias("best"))
-        return quickest.select(*pair, "best.*")
+        candidates = known.selectExpr(*pair, "minutes", "minutes AS so_far").union(longer).groupBy(*pair)
+        return candidates.agg(F.min("minutes").alias("minutes"), F.expr("min(minutes) < min(so_far) AS improved"))
 
-    start = networks.links.select(*pair, "minutes", F.lit(True).alias("improved")).where("source <> target")
-    return iterate(start, extend_by_one_link, "improved", max_steps=networks.zones().count())
+    start = links.select(*pair, "minutes", F.lit(True).alias("improved"))
+    times = iterate(start, extend_by_one_link, "improved", max_steps=zones_of(links, keys).count() + 1)
+    return times.selectExpr(*keys, "source AS from_location_id", "target AS to_location_id", "minutes")
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from tripstrata.errors import NotConverged
 from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.tables import read_table, replace_and_measure, replace_and_read
 
+Step = Callable[[DataFrame], DataFrame]
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str, max_steps: int) -> DataFrame:
+
+def iterate(state: DataFrame, step: Step, unsettled: str, max_steps: int) -> DataFrame:
     """Apply ``step`` until no row of its result meets the SQL condition ``unsettled``.
 
     The state alternates between two tables in the shared folder. That cuts the lineage, survives the loss of any
@@ -25,3 +27,21 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled:
             if not measured["unsettled"]:
                 return materialize(state)
     raise NotConverged(f"no stable result after {max_steps} steps")
+
+
+def fixed_point(state: DataFrame, step: Step, value: str, tolerance: float, max_steps: int, stride: int) -> DataFrame:
+    """Apply ``step`` until ``stride`` steps change no row's positive ``value`` by more than the share ``tolerance``.
+
+    The other columns identify a row. The steps of a stride form one plan and only their result is stored, so a step
+    should read its input once.
+    """
+    keys = [name for name in state.columns if name != value]
+
+    def take_stride(stored: DataFrame) -> DataFrame:
+        before = after = stored.select(*keys, value)
+        for _ in range(stride):
+            after = step(after)
+        return after.join(before.withColumnRenamed(value, "previous"), keys)
+
+    unsettled = f"abs({value} - previous) > {tolerance}D * previous"
+    return iterate(state, take_stride, unsettled, max_steps // stride + 2).drop("previous")
