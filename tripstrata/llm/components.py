@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.errors import NotConverged
+from tripstrata.llm.skew import totals_to_join
 from tripstrata.llm.workspace import Workspace
 
 MAX_STEPS = 100
@@ -32,7 +33,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
+    return totals_to_join(edges, "node", lowest=F.min("component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.components import connected_components
 from tripstrata.llm.shingle_sets import shingle_sets
+from tripstrata.llm.skew import totals_to_join
 from tripstrata.llm.workspace import Workspace
 
 GROUPS_PER_PART = 256
@@ -61,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "stays", F.expr("doc_id <=> first.doc_id AND variant = first.variant")
     )
     going = judged.where("NOT stays")
-    kept = docs.join(going, docs["doc_id"].eqNullSafe(going["doc_id"]) & (F.hash(docs["text"]) == going["variant"]), "anti")
+    is_going = docs["doc_id"].eqNullSafe(going["doc_id"]) & (F.hash(docs["text"]) == going["variant"])
+    kept = docs.join(going, is_going, "anti")
     repeated = judged.where("stays").groupBy("doc_id", "variant").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
@@ -80,7 +82,7 @@ def _with_first_document(docs: DataFrame, width: int, percent: int) -> DataFrame
 
         own_row = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "variant")
         placed = work.store(join.documents.join(_label(join.sets.select("set_id", "digest"), roots), "digest"))
-        linked = placed.join(placed.groupBy("component").agg(F.min(own_row).alias("first")), "component")
+        linked = placed.join(totals_to_join(placed, "component", first=F.min(own_row)), "component")
         columns = ["doc_id", "variant", F.col("size").alias("n_shingles"), "first"]
         everything = linked.select(columns).union(join.loners.withColumn("first", own_row).select(columns))
         return Workspace("jaccard").store(everything)
@@ -107,7 +109,8 @@ class _GroupJoin:
             rows.where("digest IS NOT NULL")
             .groupBy("digest", "size")
             .agg(F.min("doc_id").alias("doc_id"), F.first("shared").alias("shared"))
-            .withColumns({"set_id": F.monotonically_increasing_id(), "group_id": F.xxhash64("size", F.size("shared"), prefix)})
+            .withColumn("group_id", F.xxhash64("size", F.size("shared"), prefix))
+            .withColumn("set_id", F.monotonically_increasing_id())
         )
         self.members = self.sets.select("set_id", "group_id")
         groups = self.sets.select("group_id", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix"))
@@ -130,7 +133,7 @@ class _GroupJoin:
     def candidates_with_leaders(self) -> DataFrame:
         """Each set with the first set of its own group, and of the most typical group under each prefix shingle."""
         postings = self._postings.select("shingle", F.struct("n_own", "group_id", "size", "reach").alias("one"))
-        leaders = postings.groupBy("shingle").agg(F.min("one").alias("other"), F.count("*").alias("n")).where("n > 1")
+        leaders = totals_to_join(postings, "shingle", other=F.min("one"), n=F.count("*")).where("n > 1")
         group_pairs = (
             postings.join(leaders, "shingle")
             .where(self._could_link())
@@ -138,7 +141,7 @@ class _GroupJoin:
             .union(self.members.select("group_id", "group_id"))
             .distinct()
         )
-        heads = self.members.groupBy(F.col("group_id").alias("leading_group")).agg(F.min("set_id").alias("other"))
+        heads = totals_to_join(self.members, "group_id", other=F.min("set_id")).toDF("leading_group", "other")
         expanded = group_pairs.join(heads, "leading_group").join(self.members, "group_id")
         return expanded.selectExpr("set_id AS one", "other").where("one != other")
 
@@ -149,30 +152,30 @@ class _GroupJoin:
         dealt into parts, which different tasks search.
         """
         postings = self._work.store(self._postings.join(members.select("group_id", "component").distinct(), "group_id"))
-        mixed = (
-            postings.groupBy("shingle", "component")
-            .count()
-            .groupBy("shingle")
-            .agg(
-                F.max(F.struct("count", "component"))["component"].alias("largest"),
-                F.ceil(F.sum("count") / GROUPS_PER_PART).alias("n_parts"),
-                F.count("*").alias("n_components"),
-            )
+        mixed = totals_to_join(
+            postings.groupBy("shingle", "component").count(),
+            "shingle",
+            largest=F.max(F.struct("count", "component"))["component"],
+            n_parts=F.ceil(F.sum("count") / GROUPS_PER_PART),
+            n_components=F.count("*"),
         )
         listed = self._work.store(postings.join(mixed.where("n_components > 1"), "shingle"))
         posting = F.struct("group_id", "component", "size", "reach")
         seeking = listed.where("component != largest").select(
             "shingle", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"), posting.alias("one")
         )
-        sought = listed.select("shingle", F.pmod("group_id", "n_parts").alias("part"), "largest", posting.alias("other"))
+        own_part = F.pmod("group_id", "n_parts").alias("part")
+        sought = listed.select("shingle", own_part, "largest", posting.alias("other"))
         group_pairs = (
             seeking.join(sought, ["shingle", "part"])
             .where(F.expr("other.component = largest OR one.component < other.component") & self._could_link())
-            .selectExpr("one.group_id", "one.component", "other.group_id AS other_group", "other.component AS other_component")
+            .select("one.group_id", "one.component", "other.group_id", "other.component")
+            .toDF("group_id", "component", "other_group", "other_component")
             .distinct()
         )
         partners = members.selectExpr("group_id AS other_group", "component AS other_component", "set_id AS other")
-        expanded = group_pairs.join(members, ["group_id", "component"]).join(partners, ["other_group", "other_component"])
+        expanded = group_pairs.join(members, ["group_id", "component"])
+        expanded = expanded.join(partners, ["other_group", "other_component"])
         return expanded.selectExpr("set_id AS one", "other")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
