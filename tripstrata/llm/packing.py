@@ -57,8 +57,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_classes: int =
     is null or outside 1 to ``capacity`` raises ``ValueError``, and no pieces give no sequences.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    lane = F.pmod(F.xxhash64("doc_id", "start"), F.lit(LANES))
-    stored = Workspace("pieces").store(pieces.select("length", lane.alias("lane"), F.struct("*").alias("piece")))
+    keys = ["monotonically_increasing_id() AS piece_id", "length", "xxhash64(doc_id, start) AS draw"]
+    stored = Workspace("pieces").store(pieces.selectExpr(*keys, "struct(*) AS piece"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -72,13 +72,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_classes: int =
     class_table = small_table(spark, zip(lengths.tolist(), classes.tolist()), "length bigint, size_class int")
     slot_table = small_table(spark, _slots(plan), SLOTS)
     placed = (
-        _rank_within_class(stored.join(F.broadcast(class_table), "length"))
+        _rank_within_class(stored.drop("piece").join(F.broadcast(class_table), "length"))
         .join(F.broadcast(slot_table), "size_class")
         .where("rank >= first_rank AND rank < stop_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     )
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank")
-    return placed.select("piece.*", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
+    places = placed.select("piece_id", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
+    return stored.join(places, "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def _slots(plan: list[tuple[np.ndarray, int]]) -> list[tuple]:
@@ -95,10 +96,11 @@ def _slots(plan: list[tuple[np.ndarray, int]]) -> list[tuple]:
 
 def _rank_within_class(pieces: DataFrame) -> DataFrame:
     """Number each class's pieces from 0. A class is ranked in ``LANES`` parts, so that no task sorts all of it."""
+    pieces = pieces.withColumn("lane", F.pmod("draw", F.lit(LANES)))
     lanes = pieces.groupBy("size_class", "lane").count().toArrow().to_pandas().sort_values(["size_class", "lane"])
     lanes["before"] = lanes.groupby("size_class")["count"].cumsum() - lanes.pop("count")
     lane_table = pieces.sparkSession.createDataFrame(pa.Table.from_pandas(lanes, preserve_index=False))
-    in_lane = Window.partitionBy("size_class", "lane").orderBy("piece.doc_id", "piece.start", "length")
+    in_lane = Window.partitionBy("size_class", "lane").orderBy("draw", "length", "piece_id")
     numbered = pieces.withColumn("number", F.row_number().over(in_lane))
     return numbered.join(F.broadcast(lane_table), ["size_class", "lane"]).withColumn(
         "rank", F.expr("before + number - 1")
@@ -106,7 +108,7 @@ def _rank_within_class(pieces: DataFrame) -> DataFrame:
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: its ``ids``, ``n_tokens`` before padding, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """One row per sequence: its ``ids``, ``n_tokens`` before padding, and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence is padded to ``capacity``, unless its length is a power of two and it can be batched as it is.
     """
