@@ -37,7 +37,7 @@ def plain_words(text: str | None) -> list[str]:
 
 
 BASE, PASSAGE, QUESTION = prose(1, 150), prose(2, 60), prose(3, 30)
-BENCHMARK = [(10, QUESTION), (9, "Straße, zum See!"), (9, "Straße, zum See!"), (3, None), (4, " ... "), (None, "lonely item")]
+BENCHMARK = [(10, QUESTION), *[(9, "Straße, zum See!")] * 2, (3, None), (4, " ... "), (None, "lonely item")]
 ODD_ROWS = [
     (-5, None),
     (0, ""),
@@ -62,7 +62,8 @@ ODD_ROWS = [
     (1 << 60, prose(13, 12_000)),
 ]
 # The same with a repeated row, an id that two texts share, and null ids.
-UNRULY_ROWS = ODD_ROWS + [(20, prose(14, 70))] * 2 + [(21, prose(15, 70)), (21, PASSAGE), (None, prose(16, 70)), (None, BASE)]
+UNRULY_ROWS = ODD_ROWS + [(20, prose(14, 70))] * 2 + [(21, prose(15, 70)), (21, PASSAGE)]
+UNRULY_ROWS += [(None, prose(16, 70)), (None, BASE)]
 
 
 def documents(spark, rows, partitions: int = 3):
@@ -79,13 +80,17 @@ def write_corpus(folder: Path, rows, benchmark=BENCHMARK) -> str:
 
     columns = {"doc_id": ids, "text": texts, "lang": cycle(["en", "en", None], pa.string())}
     columns["n_chars"] = pa.array([None if text is None else len(text) for _, text in rows], pa.int64())
-    pq.write_table(pa.table(columns | {name: cycle(["extra"], pa.string()) for name in CLASHING}), folder / "documents.parquet")
-    labels = {"doc_id": ids, "quality": cycle([1, 1, 0, None], pa.int32()), "toxic": cycle([0, 1, 0, 0, None], pa.int32())}
+    columns |= {name: cycle(["extra"], pa.string()) for name in CLASHING}
+    pq.write_table(pa.table(columns), folder / "documents.parquet")
+    labels = {"doc_id": ids, "quality": cycle([1, 1, 0, None], pa.int32())}
+    labels["toxic"] = cycle([0, 1, 0, 0, None], pa.int32())
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     items = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(items.names, item)) for item in benchmark], items), folder / "benchmark.parquet")
+    listed = pa.Table.from_pylist([dict(zip(items.names, item)) for item in benchmark], items)
+    pq.write_table(listed, folder / "benchmark.parquet")
     return str(folder)
 
 
 def stored_rows(folder: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]

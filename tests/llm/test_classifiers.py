@@ -54,7 +54,7 @@ def test_models_without_anything_to_learn_from():
 
 def test_the_training_sample_keeps_to_its_bounds(spark):
     docs = documents(spark, [(number, f"word{number:06d}") for number in range(40)] * 2 + [(40, "long " * 100)])
-    labels = small_table(spark, [(number, number) for number in range(41)] * 2 + [(1, None)], "doc_id bigint, label int")
+    labels = small_table(spark, [*enumerate(range(41))] * 2 + [(1, None)], "doc_id bigint, label int")
     assert sorted(training_sample(docs, labels, word_sets, 100, 10_000)[1]) == list(range(41))
     assert len(training_sample(docs, labels, word_sets, 7, 10_000)[0]) == 7
     assert len(training_sample(docs, labels, word_sets, 100, 125)[0]) == 12

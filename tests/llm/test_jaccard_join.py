@@ -28,7 +28,7 @@ def all_pairs_components(rows, width, percent):
     for i, j in all_links(sets, percent):
         for member in (merged := group[i] | group[j]):
             group[member] = merged
-    smallest = [min((rows[place][0] for place in members if rows[place][0] is not None), default=None) for members in group]
+    smallest = [min({rows[place][0] for place in members} - {None}, default=None) for members in group]
     return Counter((doc_id, len(own), first) for (doc_id, _), own, first in zip(rows, sets, smallest))
 
 

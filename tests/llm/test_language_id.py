@@ -29,7 +29,8 @@ def test_decoding_reaches_the_best_total_across_lanes(penalty):
 
 def test_mixed_text_gets_spans_but_a_single_odd_word_does_not(spark):
     examples = [(prose(seed, 200, letters), lang) for lang, letters in LETTERS.items() for seed in range(10)]
-    model = fit_language_model(small_table(spark, [*examples, (None, "soft"), ("text", None)], "text string, lang string"))
+    examples += [(None, "soft"), ("text", None)]
+    model = fit_language_model(small_table(spark, examples, "text string, lang string"))
     soft, hard, greek = (prose(50, size, LETTERS[lang]) for lang, size in (("soft", 60), ("hard", 25), ("greek", 2)))
     rows = [(0, f"{soft}. {hard.upper()}, «{greek}»"), (1, f"{soft} xzkrst {soft}"), (2, "これは"), (3, "́ 12")]
     mixed, odd_word, unknown, no_letter = sorted(identify_languages(documents(spark, rows), model).collect())

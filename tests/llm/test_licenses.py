@@ -47,7 +47,9 @@ def test_free_words_before_the_fixed_wording_are_left_out_of_a_match():
     assert matches('<<var;match=".+">> owns <<var;match=".*">> it', "Someone owns it") == [[(1, 3)]]
 
 
-@pytest.mark.parametrize("template", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>"])
+@pytest.mark.parametrize(
+    "template", ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>", "a <<endOptional>>"]
+)
 def test_faulty_templates_are_refused(template):
     with pytest.raises(ValueError):
         TemplateAutomaton({"t": template})
@@ -56,7 +58,7 @@ def test_faulty_templates_are_refused(template):
 def test_a_license_is_accepted_with_its_own_names_but_not_with_other_terms(spark):
     text = re.sub(r'<<var;name="choice";match="([^|]*)[^>]*>>', r"\1", LICENSE_TEMPLATES["bsd-3-clause"])
     text = re.sub(r"<<\w+Optional>>", "", re.sub(r"<<var[^>]*>>", "Example Widgets & Sons, 2031", text))
-    rows = [(1, text), (2, text.replace("may be used", "may freely be used")), (3, "GNU General Public License v3; CC BY-NC 4.0")]
+    rows = [(1, text), (2, text.replace("may be", "may freely be")), (3, "GNU General Public License v3; CC BY-NC 4.0")]
     whole, altered, notices = sorted(scan_licenses(documents(spark, rows)).collect())
     assert [match.label for match in whole.license_matches] == ["bsd-3-clause"] and whole.coverage == 1
     assert altered.license_matches == [] and altered.coverage == 0
@@ -68,7 +70,7 @@ def test_family_mentions_match_a_search_for_their_words(spark, any_corpus):
     expected = Counter()
     for doc_id, text in stored_rows(any_corpus):
         words = plain_words(text)
-        places = {i: label for label, phrase in phrases.items() for i in range(len(words)) if words[i : i + len(phrase)] == phrase}
+        places = {i: name for name, run in phrases.items() for i in range(len(words)) if words[i : i + len(run)] == run}
         extremes = min(places, default=None), max(places, default=None)
         expected[doc_id, len(words), len(places), *extremes, ",".join(sorted(set(places.values())))] += 1
     rows = queries.license_labels(spark, any_corpus).collect()

@@ -51,11 +51,11 @@ def test_removed_bytes_match_a_count_of_all_windows(spark, any_corpus):
 @pytest.mark.parametrize("max_pieces_per_anchor", [1, 5, 1000])
 def test_crowded_anchors_are_split_without_loss(spark, max_pieces_per_anchor):
     draw, passage = random.Random(2), prose(20, 15)
-    texts = [f"{prose(n, 3)}{passage[draw.randint(0, 30) : draw.randint(45, 90)]}{prose(-n, 3)}" for n in range(100, 220)]
+    texts = [prose(n, 3) + passage[draw.randint(0, 30) : draw.randint(45, 90)] + prose(-n, 3) for n in range(100, 220)]
     texts += ["".join(draw.choices("ab", [9, 1], k=150)) for _ in range(30)] + ["xy" * 40, "q" * 24, "r" * 25]
     rows = list(enumerate(texts))
     found = remove_repeats(documents(spark, rows), window=24, max_pieces_per_anchor=max_pieces_per_anchor)
-    assert sorted((row.doc_id, list(map(tuple, row.removed_spans)), row.kept, row.spans) for row in found.collect()) == [
+    assert sorted((r.doc_id, list(map(tuple, r.removed_spans)), r.kept, r.spans) for r in found.collect()) == [
         (doc_id, spans, kept, "extra") for doc_id, _, spans, kept in by_counting_windows(rows, 24)
     ]
 

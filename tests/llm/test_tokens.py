@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
@@ -105,7 +106,7 @@ def test_shuffled_reads_ignore_stray_files_and_notice_damage(spark, tmp_path):
     written = sorted((target / "records").glob("*.records"))
     (target / "records" / "00000000-000000-lost.records").write_bytes(b"made up: left by a lost executor")
 
-    shuffled = [(row.doc_id, bytes(row.ids)) for row in read_token_records(spark, str(target), shuffle_seed=1).collect()]
+    shuffled = [(row.doc_id, row.ids) for row in read_token_records(spark, str(target), shuffle_seed=1).collect()]
     expected = [(doc_id, as_bytes(ids)) for doc_id, ids in reference_ids(BYTE_LEVEL, ODD_ROWS, 70_000)]
     assert shuffled != expected and sorted(shuffled) == expected
     written[0].write_bytes(written[0].read_bytes()[:-1])

@@ -7,10 +7,12 @@ with a penalty for switching then labels the words, so that a single odd word do
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +103,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chunk_bytes = 4 * CHUNK_BYTES // max(len(model.languages), 8)
-    return annotate(docs, lambda chunk: _identify(shared.value, switch_penalty, chunk), IDENTIFIED, chunk_bytes=chunk_bytes)
+    return annotate(docs, partial(_identify, shared, switch_penalty), IDENTIFIED, chunk_bytes=chunk_bytes)
 
 
-def _identify(model: LanguageModel, switch_penalty: float, chunk: pa.RecordBatch) -> Columns:
+def _identify(shared: Broadcast, switch_penalty: float, chunk: pa.RecordBatch) -> Columns:
+    model: LanguageModel = shared.value
     words, n_texts = ScriptWords(texts_of(chunk)), len(chunk)
     if not model.languages or not len(words.codes):
         return {"lang_pred": [UNDETERMINED] * n_texts, "score": np.zeros(n_texts), "lang_spans": [[]] * n_texts}

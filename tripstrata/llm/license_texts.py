@@ -90,5 +90,6 @@ LICENSE_TEMPLATES = {
     "lgpl-2.1": _gnu("Lesser", "2.1"),
     "lgpl-3.0": _gnu("Lesser", "3.0"),
     "mit-text": _MIT,
-    "mpl-2.0": f"{_optional('This Source Code Form is subject to the terms of the')} Mozilla Public License, {_VERSION} 2.0",
+    "mpl-2.0": f"""{_optional("This Source Code Form is subject to the terms of the")}
+        Mozilla Public License, {_VERSION} 2.0""",
 }

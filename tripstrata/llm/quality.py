@@ -69,7 +69,7 @@ class OrdinalModel:
 
 
 def train_ordinal(rows: TermSets, ratings: np.ndarray) -> OrdinalModel:
-    """Maximize the likelihood of the ratings. The gaps between thresholds are learned as logarithms, so stay positive."""
+    """Maximize the likelihood of the ratings. The gaps between thresholds stay positive, being learned as logs."""
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     if len(grades) < 2:
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), grades if len(grades) else np.zeros(1), np.zeros(0))

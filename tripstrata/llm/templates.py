@@ -116,9 +116,10 @@ class TemplateAutomaton:
                 alone.append(first)
             else:
                 pairs += [word for second in seconds for word in (first, second)]
-        hashes, of_alone, of_pairs = (found.hashes() for found in (words, *(Words(w, AT_PUNCTUATION) for w in (alone, pairs))))
+        of_alone, of_pairs = (Words(listed, AT_PUNCTUATION).hashes() for listed in (alone, pairs))
+        hashes, wanted = words.hashes(), of_pairs[0::2] * GOLDEN_RATIO + of_pairs[1::2]
         plausible = np.zeros(1 << 16, bool)
         plausible[np.append(of_alone, of_pairs[0::2]).astype(np.uint16)] = True
         starts = np.flatnonzero(plausible[hashes.astype(np.uint16)])
         openings = hashes[starts] * GOLDEN_RATIO + hashes.take(starts + 1, mode="clip")
-        return starts[np.isin(hashes[starts], of_alone) | np.isin(openings, of_pairs[0::2] * GOLDEN_RATIO + of_pairs[1::2])]
+        return starts[np.isin(hashes[starts], of_alone) | np.isin(openings, wanted)]
