@@ -24,14 +24,25 @@ def spark(tmp_path_factory):
     return create_session("tripstrata tests", settings)
 
 
+def _snapshot(name):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _snapshot("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql
 from tests.rows import Trip, dirty_trips, write_snapshot
+from tripstrata.errors import NotConverged
 from tripstrata.models import additive, clusters
 from tripstrata.models.anomalies import trip_anomaly_scores
 from tripstrata.models.forecast import backtest, zone_demand_forecast
 from tripstrata.models.level_shift import fit_level_shifts
 from tripstrata.models.tariff import fare_model
-from tripstrata.models.trip_outcomes import mode_choice_model, tip_model, trip_duration_model
+from tripstrata.models.trip_outcomes import fit_tipping, mode_choice_model, tip_model, trip_duration_model
 from tripstrata.sources.crosscheck_sql import SHARED_COLUMNS, WITH_TRIPS
 from tripstrata.sources.tables import small_table
 
@@ -56,28 +57,32 @@ class TestTariff:
 
 
 class TestAdditiveModel:
-    FACTORS = (additive.Factor("a", 3), additive.Factor("b", 5))
+    PENALTIES = 2 * np.array([0] + [1] * 7)
 
     @pytest.fixture
-    def data(self, spark):
+    def data(self, spark, monkeypatch):
+        monkeypatch.setattr(additive, "TOLERANCE", 1e-12)
         chance = np.random.default_rng(1)
         a, b = chance.integers(3, size=900), chance.integers(4, size=900)
         labels = (chance.random(900) < (1 + a + 2 * b) / 11).astype(float)
-        rows = spark.createDataFrame(pd.DataFrame({"a": a, "b": b, "y": labels})).repartition(3)
-        return rows, np.hstack([np.ones((900, 1)), np.eye(3)[a], np.eye(5)[b]]), labels
+        rows = spark.createDataFrame(pd.DataFrame({"n": range(900), "a": a, "b": b, "y": labels})).coalesce(3)
+        return rows, np.hstack([np.ones((900, 1)), np.eye(3)[a], np.eye(4)[b]]), labels
+
+    @staticmethod
+    def predictions(fit, rows):
+        return [row.prediction for row in sorted(fit(rows, ["a", "b"], F.col("y"), penalty=2)(rows).collect())]
 
     def test_a_linear_fit_equals_ridge_regression(self, data):
         rows, design, labels = data
-        model = additive.fit_linear(rows, self.FACTORS, F.col("y"), penalty=2)
-        effects = np.linalg.solve(design.T @ design + 2 * np.eye(9), design.T @ labels)
-        assert model.effects == pytest.approx(effects)
-        assert_rows(rows.select(model.score()), [(score,) for score in design @ effects])
+        effects, *_ = np.linalg.lstsq(design.T @ design + np.diag(self.PENALTIES), design.T @ labels)
+        assert self.predictions(additive.fit_linear, rows) == pytest.approx(design @ effects, abs=1e-6)
 
-    def test_a_logistic_fit_ends_where_the_gradient_is_zero(self, data, monkeypatch):
-        rows, design, labels = data
-        monkeypatch.setattr(additive, "MIN_IMPROVEMENT", 1e-12)
-        effects = additive.fit_logistic(rows, self.FACTORS, F.col("y"), penalty=2).effects
-        assert design.T @ (labels - 1 / (1 + np.exp(-design @ effects))) == pytest.approx(2 * effects, abs=1e-6)
+    def test_a_logistic_fit_ends_where_the_gradient_is_zero(self, data):
+        (rows, design, labels), effects = data, np.zeros(8)
+        for _ in range(5000):
+            fitted = 1 / (1 + np.exp(-design @ effects))
+            effects += (design.T @ (labels - fitted) - self.PENALTIES * effects) / 200
+        assert self.predictions(additive.fit_logistic, rows) == pytest.approx(fitted, abs=1e-6)
 
 
 def area_under_curve(labels, scores):
@@ -125,6 +130,18 @@ class TestTripOutcomes:
         assert_rows(scored.drop(scored.columns[-1]), select(data_dir, columns, f"{condition} AND day(day) > 21"))
         assert all(0 < row[-1] < upper_bound for row in scored.collect())
 
+    def test_every_zone_id_has_an_effect_of_its_own(self, spark):
+        trips = spark.range(400).selectExpr(
+            "timestamp '2019-05-01 08:00' AS pickup_datetime",
+            "IF(id % 2 = 0, 10, 369) AS pu_location_id",
+            "1 AS do_location_id",
+            "2D AS trip_distance",
+            "9D AS fare_amount",
+            "double(id % 2) AS tip_amount",
+        )
+        probability = dict(fit_tipping(trips)(trips).select("pu_location_id", "prediction").distinct().collect())
+        assert probability[10] < 0.3 and probability[369] > 0.7
+
     def test_held_out_labels_never_inform_the_model(self, spark, tmp_path):
         trips = [replace(trip, tip=float(n % 2)) for n, trip in enumerate(dirty_trips(400, seed=8)) if trip.pickup]
         flipped = [replace(trip, tip=1 - trip.tip) if trip.pickup_time.day > 21 else trip for trip in trips]
@@ -151,10 +168,8 @@ class TestClusters:
             assert row.distance == pytest.approx(distances[row.cluster], abs=1e-9)
             assert row.distance <= min(distances.values()) + 1e-9
 
-    @pytest.mark.parametrize("limit", [1000, 0], ids=["in tasks", "with MLlib"])
     @pytest.mark.parametrize("kinds, noise", [(4, 0.3), (2, 0.0)], ids=["four kinds", "two distinct profiles"])
-    def test_it_finds_the_best_of_all_groupings(self, spark, monkeypatch, limit, kinds, noise):
-        monkeypatch.setattr(clusters, "MAX_PROFILES_PER_TASK", limit)
+    def test_it_finds_the_best_of_all_groupings(self, spark, kinds, noise):
         points = np.eye(24)[np.arange(7) % kinds] + noise * np.random.default_rng(2).random((7, 24))
         rows = [(zone, 20, point.tolist()) for zone, point in enumerate(points)]
         profiles = small_table(spark, rows, "location_id int, trips bigint, profile array<double>")
@@ -167,6 +182,11 @@ class TestClusters:
         best = min(cost(np.array([0, *labels])) for labels in itertools.product(range(4), repeat=6))
         assert sum(row.distance**2 for row in members) == pytest.approx(best)
 
+    def test_unsettled_clusters_are_refused(self, spark, small_dir, monkeypatch):
+        monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+        with pytest.raises(NotConverged):
+            clusters.zone_profile_clusters(spark, small_dir)
+
     def test_zones_of_a_snapshot(self, spark, any_dir):
         counts = defaultdict(lambda: np.zeros(24))
         for zone, hour in select(any_dir, "pu_location_id, hour", "pu_location_id IS NOT NULL"):
@@ -214,6 +234,10 @@ class TestForecast:
         daily = select(medium_dir, "mode, pu_location_id, day, 1")
         assert self.error_against_recent_mean(zone_demand_forecast(spark, medium_dir).collect(), daily) <= 1
 
+    def test_with_many_trips_it_beats_the_recent_mean_by_a_twentieth(self, spark, large_dir):
+        daily = select(large_dir, "mode, pu_location_id, day, count(*)", "pu_location_id IS NOT NULL GROUP BY ALL")
+        assert self.error_against_recent_mean(zone_demand_forecast(spark, large_dir).collect(), daily) <= 0.95
+
     def test_every_known_series_gets_every_day(self, spark, any_dir):
         trips = select(any_dir, "mode, pu_location_id, day", "pu_location_id IS NOT NULL")
         actual = pd.Series(trips, dtype=object).value_counts().to_dict()

@@ -1,183 +1,88 @@
-"""Ridge regression on categorical factors, for a numeric or a yes/no label.
+"""Ridge regression on categorical factors, for a numeric or a yes/no label, fitted by MLlib on all rows.
 
-A prediction is an intercept plus one effect per factor. Fitting is Newton's method: every task sums the gradient and
-curvature of its own rows, Spark adds the sums up, and what is left to solve has one equation per level, however many
-rows there are. A numeric label takes one pass over the rows and a yes/no label usually two, with no shuffle or cache of
-the rows themselves. A fitted model is a plain column expression.
+A factor is a SQL expression for a whole number, and each value that it takes, null included, is a level with an effect
+of its own. A score is an intercept plus one effect per factor; a level that the fit never saw has none.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations_with_replacement
-from typing import NamedTuple
+from typing import Self
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.errors import NotConverged
-from tripstrata.session import runs_in_tasks
 
-MAX_NEWTON_STEPS = 50
-
-# The last step is the first that lowers the mean log loss by less than this. Near the optimum a Newton step squares
-# the error, so what remains after it is far smaller.
-MIN_IMPROVEMENT = 1e-3
-
-# No effect moves further than this in one step on a yes/no label, where a full step can overshoot.
-MAX_LOGIT_STEP = 3.0
-
-# The first guess assumes that at least this share of a yes/no label's variance stays unexplained.
-MIN_UNEXPLAINED = 0.25
+MAX_ITERATIONS = 1000
+TOLERANCE = 1e-5
+ALL_LEVELS = 2**31 - 1
 
 # Keeps a probability strictly between 0 and 1 in double precision.
-MAX_LOGIT = 30.0
-
-# In the tasks' sums, the column that holds the gradient rather than a part of the curvature.
-GRADIENT = -1
-
-
-@dataclass(frozen=True)
-class Factor:
-    """``level`` is a SQL expression that puts every row, whatever its values, on a level from 0 to ``levels - 1``."""
-
-    level: str
-    levels: int
-
-
-INTERCEPT = Factor("0", 1)
-
+MAX_LOGIT = 30
 
-@dataclass(frozen=True)
-class AdditiveModel:
-    """``effects`` holds those of all factors' levels end to end; the first factor is the intercept."""
-
-    factors: tuple[Factor, ...]
-    effects: np.ndarray
-
-    def score(self) -> Column:
-        """The sum of a row's effects."""
-        per_factor = np.split(self.effects, _offsets(self.factors)[1:-1])
-        lookups = [
-            f"array({', '.join(f'{effect!r}D' for effect in effects.tolist())})[int({factor.level})]"
-            for factor, effects in zip(self.factors, per_factor, strict=True)
-        ]
-        return F.expr(" + ".join(lookups))
+# Adds a ``prediction`` column to rows on which the factors can be evaluated.
+Predictor = Callable[[DataFrame], DataFrame]
 
-    def probability(self) -> Column:
-        return 1 / (1 + F.exp(-F.greatest(F.least(self.score(), F.lit(MAX_LOGIT)), F.lit(-MAX_LOGIT))))
 
-
-def fit_linear(rows: DataFrame, factors: Sequence[Factor], label: Column, penalty: float) -> AdditiveModel:
+def fit_linear(rows: DataFrame, factors: Sequence[str], label: Column, penalty: float) -> Predictor:
     """Least squares. The penalty pulls an effect to zero as that many more rows without it would."""
-    problem = _Problem(rows, factors, label)
-    sums = problem.least_squares_sums()
-    return AdditiveModel(problem.factors, _solve(sums.curvature, sums.gradient, penalty))
-
-
-def fit_logistic(rows: DataFrame, factors: Sequence[Factor], label: Column, penalty: float) -> AdditiveModel:
-    """Maximum likelihood, with a normal prior of variance ``1 / penalty`` on each effect."""
-    problem = _Problem(rows, factors, label)
-    effects = _discriminant(problem.least_squares_sums(), penalty)
-    for _ in range(MAX_NEWTON_STEPS):
-        sums = problem.sums(effects, logistic=True)
-        gradient = sums.gradient - penalty * effects
-        step = _solve(sums.curvature, gradient, penalty)
-        effects = effects + step / max(1.0, np.abs(step).max() / MAX_LOGIT_STEP)
-        if gradient @ step / 2 < MIN_IMPROVEMENT * max(sums.rows, 1):
-            return AdditiveModel(problem.factors, effects)
-    raise NotConverged(f"the log loss was still falling after {MAX_NEWTON_STEPS} passes")
+    problem = _Problem.of(rows, factors, label)
+    if not problem.spread:
+        return _always(problem.mean)
+    # MLlib weighs the penalty against the mean loss of a label that it has scaled to unit spread.
+    return problem.fit(LinearRegression(solver="l-bfgs", regParam=penalty * problem.spread / problem.n_rows))
 
 
-class _Sums(NamedTuple):
-    """The loss's derivatives by the effects, without the penalty, summed over some ``rows``."""
+def fit_logistic(rows: DataFrame, factors: Sequence[str], label: Column, penalty: float) -> Predictor:
+    """The probability of a yes, with a normal prior of variance ``1 / penalty`` on each effect."""
+    problem = _Problem.of(rows, factors, label)
+    if not problem.spread:
+        return _always((problem.mean * problem.n_rows + 1) / (problem.n_rows + 2))
+    log_odds = problem.fit(LogisticRegression(family="binomial", regParam=penalty / problem.n_rows))
+    probability = F.expr(f"1 / (1 + exp(-greatest(least(prediction, {MAX_LOGIT}), -{MAX_LOGIT})))")
+    return lambda new: log_odds(new).withColumn("prediction", probability)
 
-    gradient: np.ndarray
-    curvature: np.ndarray
-    rows: int
 
+def _always(value: float) -> Predictor:
+    return lambda rows: rows.withColumn("prediction", F.lit(value))
 
-def _solve(curvature: np.ndarray, gradient: np.ndarray, penalty: float) -> np.ndarray:
-    return np.linalg.solve(curvature + penalty * np.eye(len(gradient)), gradient)
 
-
-def _discriminant(sums: _Sums, penalty: float) -> np.ndarray:
-    """Fisher's linear discriminant: a least-squares fit of a yes/no label, rescaled to log odds.
-
-    It lies close to the logistic fit, which saves passes over the rows compared with starting from zero.
-    """
-    share = (sums.gradient[0] + 1) / (sums.rows + 2)
-    variance = share * (1 - share)
-    centred = sums.gradient - share * sums.curvature[0]
-    slopes = _solve(sums.curvature, centred, penalty / variance)
-    explained = min(slopes @ centred / max(sums.rows, 1) / variance, 1 - MIN_UNEXPLAINED)
-    slopes[0] -= explained * (0.5 - share)
-    effects = slopes / (variance * (1 - explained))
-    effects[0] += math.log(share / (1 - share))
-    return effects
-
-
-def _offsets(factors: Sequence[Factor]) -> np.ndarray:
-    return np.cumsum([0, *(factor.levels for factor in factors)])
+def _with_levels(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    levels = ", ".join(f"concat_ws('=', '{number}', string({factor}))" for number, factor in enumerate(factors))
+    return rows.withColumn("levels", F.expr(f"array({levels})"))
 
 
+@dataclass(frozen=True)
 class _Problem:
-    """Labelled rows. A row's levels travel as the digits of one number, since each column sent to Python has a cost."""
-
-    def __init__(self, rows: DataFrame, factors: Sequence[Factor], label: Column) -> None:
-        self.factors = (INTERCEPT, *factors)
-        self.offsets = _offsets(self.factors)
-        self.size = int(self.offsets[-1])
-        digits = "0L"
-        for factor in factors:
-            digits = f"({digits}) * {factor.levels} + int({factor.level})"
-        self.coded = rows.select(F.expr(digits).alias("levels"), label.cast("double").alias("label"))
-
-    def least_squares_sums(self) -> _Sums:
-        return self.sums(np.zeros(self.size), logistic=False)
-
-    def sums(self, effects: np.ndarray, logistic: bool) -> _Sums:
-        """One pass over the rows."""
-        task_sums = self.coded.mapInArrow(
-            partial(_sum_derivatives, offsets=self.offsets, effects=effects, logistic=logistic),
-            "row int, column int, value double, rows bigint",
-        )
-        totals = task_sums.groupBy("row", "column").sum("value", "rows").toArrow()
-        row, column, value, rows = (values.to_numpy() for values in totals.columns)
-        system = np.zeros((self.size, self.size + 1))
-        system[row, column] = value
-        upper = system[:, :GRADIENT]
-        return _Sums(system[:, GRADIENT], upper + np.triu(upper, 1).T, int(rows.max(initial=0)))
-
-
-@runs_in_tasks
-def _sum_derivatives(
-    batches: Iterator[pa.RecordBatch], offsets: np.ndarray, effects: np.ndarray, logistic: bool
-) -> Iterator[pa.RecordBatch]:
-    """One task's share of the curvature's upper triangle, with the gradient as a last column; zeros are left out."""
-    system, rows = np.zeros((len(effects), len(effects) + 1)), 0
-    cells = system.reshape(-1)
-    for batch in batches:
-        digits, label = (column.to_numpy() for column in batch.columns)
-        positions = np.array(np.unravel_index(digits, np.diff(offsets))) + offsets[:-1, None]
-        fitted, weight = effects[positions].sum(axis=0), np.ones(len(label))
-        if logistic:
-            fitted = 1 / (1 + np.exp(-fitted))
-            weight = fitted * (1 - fitted)
-        for first, second in combinations_with_replacement(positions, 2):
-            np.add.at(cells, first * system.shape[1] + second, weight)
-        for position in positions:
-            system[:, GRADIENT] += np.bincount(position, label - fitted, len(effects))
-        rows += len(label)
-    row, column = np.nonzero(system)
-    yield pa.record_batch(
-        {
-            "row": row.astype(np.int32),
-            "column": column.astype(np.int32),
-            "value": system[row, column],
-            "rows": np.full(len(row), rows),
-        }
-    )
+    """Rows of ``levels`` and a ``label``, with the label's mean and standard deviation."""
+
+    rows: DataFrame
+    factors: Sequence[str]
+    n_rows: int
+    mean: float
+    spread: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, factors: Sequence[str], label: Column) -> Self:
+        labelled = _with_levels(rows, factors).select("levels", label.cast("double").alias("label"))
+        n_rows, mean, spread = labelled.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
+        return cls(labelled, factors, n_rows, mean or 0.0, spread or 0.0)
+
+    def fit(self, regression: LinearRegression | LogisticRegression) -> Predictor:
+        """Fit the effects. The predictor adds up those of a row's levels."""
+        one_hot = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=ALL_LEVELS).fit(self.rows)
+        regression.setParams(standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        model = regression.fit(one_hot.transform(self.rows))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise NotConverged(f"the loss was still falling after {MAX_ITERATIONS} passes")
+        effects = F.expr(f"array({', '.join(f'{effect!r}D' for effect in model.coefficients.toArray().tolist())})")
+        levels = F.unwrap_udt("features")["indices"]
+        score = F.aggregate(levels, F.lit(model.intercept), lambda total, level: total + effects[level])
+
+        def predict(new: DataFrame) -> DataFrame:
+            return one_hot.transform(_with_levels(new, self.factors)).select(*new.columns, score.alias("prediction"))
+
+        return predict

@@ -1,24 +1,17 @@
 """Clusters of zones with a similar daily rhythm, by k-means on their hourly profiles."""
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.session import runs_in_tasks
+from tripstrata.errors import NotConverged
+from tripstrata.session import run_together
 from tripstrata.sources.raw_data import open_raw
-from tripstrata.sources.scratch import materialize_and_measure
+from tripstrata.sources.scratch import materialize
 
 HOURS = 24
-
-# k-means finds a local optimum, so the best of many starts is kept. Up to this many profiles (4 MB), each of several
-# tasks gets a copy and tries its own starts. Beyond it, MLlib spreads one start at a time over the cluster.
-MAX_PROFILES_PER_TASK = 20_000
-SEARCH_TASKS = 8
-STARTS_PER_TASK = 25
-DISTRIBUTED_STARTS = 5
+STARTS = 8
 MAX_ITERATIONS = 500
 
 
@@ -35,67 +28,13 @@ def hourly_profiles(counts: DataFrame, min_trips: int = 20) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each zone's ``cluster``, named after its smallest member, and its ``distance`` from that cluster's mean."""
-    profiles, measured = materialize_and_measure(profiles, zones=F.count("*"))
-    if measured["zones"] > MAX_PROFILES_PER_TASK:
-        return _cluster_with_mllib(profiles, clusters)
-
-    def search(zones: pd.DataFrame) -> pd.DataFrame:
-        return _best_of_starts(zones, clusters)
-
-    attempts = (
-        profiles.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SEARCH_TASKS))))
-        .repartitionById(SEARCH_TASKS, "seed")
-        .groupBy("seed")
-        .applyInPandas(search, "seed int, cost double, location_id int, trips bigint, cluster int, distance double")
-    )
-    attempts, best = materialize_and_measure(attempts, seed=F.min_by("seed", F.struct("cost", "seed")))
-    return attempts.where(F.col("seed") == best["seed"]).drop("seed", "cost")
-
-
-@runs_in_tasks
-def _best_of_starts(zones: pd.DataFrame, clusters: int) -> pd.DataFrame:
-    zones = zones.sort_values("location_id")
-    points = np.stack(zones.pop("profile").to_numpy())
-    random = np.random.default_rng(zones["seed"].iloc[0])
-    results = (_lloyd(points, _spread_out_centres(points, clusters, random)) for _ in range(STARTS_PER_TASK))
-    members, squared = min(results, key=lambda result: result[1].sum())
-    names = zones["location_id"].groupby(members).transform("min")
-    return zones.assign(cost=squared.sum(), cluster=names, distance=np.sqrt(squared))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _spread_out_centres(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding; it yields fewer centres if there are not enough distinct points."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (gaps := _squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    return centres
-
-
-def _lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cluster and squared distance at convergence. An emptied cluster restarts at the farthest point."""
-    for _ in range(MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        members, squared = distances.argmin(axis=1), distances.min(axis=1)
-        groups = [points[members == number] for number in range(len(centres))]
-        means = np.array([group.mean(axis=0) if len(group) else points[squared.argmax()] for group in groups])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return members, squared
-
-
-def _cluster_with_mllib(profiles: DataFrame, clusters: int) -> DataFrame:
-    clusters = min(clusters, profiles.select("profile").distinct().count())
-    if clusters == 1:
+    profiles = materialize(profiles)
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters <= 1:
         name = profiles.select(F.min("location_id")).scalar()
         return profiles.select("location_id", "trips", name.alias("cluster"), F.lit(0.0).alias("distance"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9) for seed in range(DISTRIBUTED_STARTS))
-    model = min((fit.fit(points) for fit in fits), key=lambda fitted: fitted.summary.trainingCost)
+    model = _best_of_starts(points, clusters)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
     squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -104,6 +43,16 @@ def _cluster_with_mllib(profiles: DataFrame, clusters: int) -> DataFrame:
     return members.join(names, "prediction").select("location_id", "trips", "cluster", "distance")
 
 
+def _best_of_starts(points: DataFrame, clusters: int) -> KMeansModel:
+    """k-means finds a local optimum, so the best of several starts that settle with no empty cluster is kept."""
+    starts = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9) for seed in range(STARTS)]
+    models = run_together(points.sparkSession, lambda start: start.fit(points), starts)
+    settled = [fit for fit in models if fit.summary.numIter < MAX_ITERATIONS and all(fit.summary.clusterSizes)]
+    if not settled:
+        raise NotConverged(f"no start settled into {clusters} clusters within {MAX_ITERATIONS} iterations")
+    return min(settled, key=lambda fit: fit.summary.trainingCost)
+
+
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster zones by their daily pickup rhythm, to tell commuter, office, nightlife and airport zones apart."""
     return cluster_profiles(hourly_profiles(open_raw(spark, data_dir).trip_counts("pu_location_id", "hour")))

@@ -1,11 +1,11 @@
 """Predicting a trip's duration, tip and mode. A model learns from days 1 to 21 of every month and scores the rest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import PICKUP_PARTS, duration_minutes
 from tripstrata.functions.measures import has_plausible_distance, has_plausible_duration, is_non_negative
-from tripstrata.models.additive import Factor, fit_linear, fit_logistic
+from tripstrata.models.additive import Predictor, fit_linear, fit_logistic
 from tripstrata.sources.feeds import RIDESHARE, ROUTE
 from tripstrata.sources.raw_data import open_raw
 
@@ -15,24 +15,18 @@ LAST_TRAINING_DAY = 21
 DISTANCE_EXPONENT = 0.75
 
 
-def _wrapped(number: str, slots: int) -> Factor:
-    """A whole number on a fixed ring of levels, so that no pass is needed to learn its values. Null is level 0."""
-    return Factor(f"coalesce(pmod({number}, {slots}) + 1, 0)", slots + 1)
-
-
-def _magnitude(column: str, smallest: float, steps: int, per_doubling: int) -> Factor:
-    """An amount in logarithmic steps, with the first and last open-ended. Unusable amounts are level 0."""
+def _magnitude(column: str, smallest: float, steps: int, per_doubling: int) -> str:
+    """An amount in logarithmic steps, with the first and last open-ended. Unusable amounts are step 0."""
     step = f"greatest(1, least({steps}, ceil({per_doubling} * log2({column} / {smallest}D))))"
-    return Factor(f"if({column} > 0 AND {column} < double('inf'), {step}, 0)", steps + 1)
+    return f"if({column} > 0 AND {column} < double('inf'), {step}, 0)"
 
 
-PICKUP_ZONE = _wrapped("pu_location_id", 359)
-DROPOFF_ZONE = _wrapped("do_location_id", 359)
-YEAR = _wrapped(PICKUP_PARTS["year"], 16)
-MONTH_OF_STUDY = _wrapped("{year} * 12 + {month}".format(**PICKUP_PARTS), 120)
-HOUR = Factor(PICKUP_PARTS["hour"], 24)
-HOUR_OF_WORKDAY_OR_WEEKEND = Factor("{hour} + if({weekday} > 5, 24, 0)".format(**PICKUP_PARTS), 48)
-MODE = Factor(f"if(mode = '{RIDESHARE.mode}', 1, 0)", 2)
+PICKUP_ZONE, DROPOFF_ZONE = ROUTE
+YEAR = PICKUP_PARTS["year"]
+MONTH_OF_STUDY = "{year} * 12 + {month}".format(**PICKUP_PARTS)
+HOUR = PICKUP_PARTS["hour"]
+HOUR_OF_WORKDAY_OR_WEEKEND = "{hour} + if({weekday} > 5, 24, 0)".format(**PICKUP_PARTS)
+MODE = f"if(mode = '{RIDESHARE.mode}', 1, 0)"
 DISTANCE = _magnitude("trip_distance", smallest=0.25, steps=18, per_doubling=2)
 FARE = _magnitude("fare_amount", smallest=4, steps=12, per_doubling=2)
 
@@ -43,37 +37,38 @@ def split_by_day(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(is_training), trips.where(~is_training)
 
 
-def fit_duration(training: DataFrame) -> Column:
-    """Predicted minutes. Fitting the logarithm makes the effects multiply and aims at the median, not the mean."""
+def fit_duration(training: DataFrame) -> Predictor:
+    """Predicts minutes. Fitting the logarithm makes the effects multiply and aims at the median, not the mean."""
     first_guess = DISTANCE_EXPONENT * F.log(F.col("trip_distance") + 0.1)
     factors = [MODE, MONTH_OF_STUDY, HOUR_OF_WORKDAY_OR_WEEKEND, PICKUP_ZONE, DROPOFF_ZONE, DISTANCE]
-    model = fit_linear(training, factors, F.log(duration_minutes()) - first_guess, penalty=3)
-    return F.exp(first_guess + model.score())
+    correct = fit_linear(training, factors, F.log(duration_minutes()) - first_guess, penalty=3)
+    return lambda trips: correct(trips).withColumn("prediction", F.exp(first_guess + F.col("prediction")))
 
 
-def fit_tipping(training: DataFrame) -> Column:
-    """The probability of a tip."""
+def fit_tipping(training: DataFrame) -> Predictor:
+    """Predicts the probability of a tip."""
     factors = [YEAR, HOUR, PICKUP_ZONE, DROPOFF_ZONE, DISTANCE, FARE]
-    return fit_logistic(training, factors, F.col("tip_amount") > 0, penalty=20).probability()
+    return fit_logistic(training, factors, F.col("tip_amount") > 0, penalty=20)
 
 
-def fit_mode_choice(training: DataFrame) -> Column:
-    """The probability that a trip is made by rideshare."""
+def fit_mode_choice(training: DataFrame) -> Predictor:
+    """Predicts the probability that a trip is made by rideshare."""
     factors = [MONTH_OF_STUDY, HOUR_OF_WORKDAY_OR_WEEKEND, PICKUP_ZONE, DROPOFF_ZONE, DISTANCE]
-    return fit_logistic(training, factors, F.col("mode") == RIDESHARE.mode, penalty=2).probability()
+    return fit_logistic(training, factors, F.col("mode") == RIDESHARE.mode, penalty=2)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how long a trip takes from its mode, start time, zones and distance, and score the held-out trips."""
     trips = open_raw(spark, data_dir).trips().where(has_plausible_distance() & has_plausible_duration())
     training, held_out = split_by_day(trips)
-    return held_out.select(
+    predict = fit_duration(training)
+    return predict(held_out).select(
         "mode",
         "pickup_datetime",
         *ROUTE,
         "trip_distance",
         duration_minutes().alias("actual_minutes"),
-        fit_duration(training).alias("predicted_minutes"),
+        F.col("prediction").alias("predicted_minutes"),
     )
 
 
@@ -81,18 +76,19 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether a rideshare trip gets a tip, and score the held-out trips."""
     trips = open_raw(spark, data_dir).trips_of(RIDESHARE).where(is_non_negative("tip_amount"))
     training, held_out = split_by_day(trips)
-    return held_out.select(
+    predict = fit_tipping(training)
+    return predict(held_out).select(
         "pickup_datetime",
         *ROUTE,
         "trip_distance",
         "fare_amount",
         (F.col("tip_amount") > 0).alias("tipped"),
-        fit_tipping(training).alias("tip_probability"),
+        F.col("prediction").alias("tip_probability"),
     )
 
 
 def mode_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where and when riders choose rideshare over yellow, and score the held-out trips."""
     training, held_out = split_by_day(open_raw(spark, data_dir).trips())
-    probability = fit_mode_choice(training).alias("rideshare_probability")
-    return held_out.select("pickup_datetime", *ROUTE, "trip_distance", "mode", probability)
+    predict, probability = fit_mode_choice(training), F.col("prediction").alias("rideshare_probability")
+    return predict(held_out).select("pickup_datetime", *ROUTE, "trip_distance", "mode", probability)
