@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -74,3 +75,14 @@ def plan_of(frame):
 def data_files(folder):
     """The Parquet files below a folder with their times of change, to show that they were or were not touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+@contextmanager
+def job_group(spark):
+    """Yields a function that lists the Spark jobs submitted inside the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: context.statusTracker().getJobIdsForGroup(group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

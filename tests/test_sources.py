@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, job_group, rows_of
 from tests.rows import Trip, write_monthly_files, write_trips
 from tripstrata.errors import LayoutConflict, MissingInput, SchemaConflict, TripDataError
 from tripstrata.sources import drift, monthly, storage
@@ -23,10 +24,18 @@ def write_columns(path, **columns):
 
 
 class TestDrift:
-    @pytest.fixture(params=["asking Spark per file", "comparing footers in tasks"], autouse=True)
-    def footer_reading(self, request, monkeypatch):
-        if request.param == "comparing footers in tasks":
-            monkeypatch.setattr(drift, "FEW_FILES", 0)
+    def test_hundreds_of_files_take_a_few_jobs(self, spark, tmp_path):
+        for number in range(300):
+            write_columns(tmp_path / f"{number:03}.parquet", riders=[number if number % 3 else float(number)])
+        with job_group(spark) as jobs:
+            assert [len(group.paths) for group in drift.schema_groups(spark, [str(tmp_path)])] == [100, 200]
+        assert len(jobs()) <= 4
+
+    def test_an_unreadable_footer_fails_the_job(self, spark, tmp_path):
+        write_columns(tmp_path / "a.parquet", riders=[1])
+        (tmp_path / "b.parquet").write_text("made up: no Parquet file")
+        with pytest.raises(PythonException, match="magic bytes"):
+            drift.schema_groups(spark, [str(tmp_path)])
 
     def test_columns_match_by_name_and_widen(self, spark, tmp_path):
         write_columns(tmp_path / "a.parquet", id=pa.array([1], pa.int32()), riders=[1.5], Fee=[None])

@@ -14,7 +14,7 @@ PROFILE_DATASET = " UNION ALL ".join(
 
 INGEST_SCHEMA_DRIFT = "SELECT * FROM yellow_older UNION ALL BY NAME SELECT * FROM yellow_newer"
 
-SCAN_PARQUET_GLOB = "SELECT * FROM rideshare_reissued UNION ALL BY NAME SELECT * FROM rideshare_trips"
+SCAN_PARQUET_GLOB = "SELECT * FROM rideshare_trips"
 
 SCAN_PARQUET_PATHS = " UNION ALL ".join(
     f"""

@@ -22,8 +22,8 @@ def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_parquet_glob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the folder's rideshare files through one pattern. In a snapshot that takes in the later editions too."""
-    return read_drifting(spark, [f"{data_dir}/{{{RIDESHARE.service},{RIDESHARE.mode}}}_*.parquet"])
+    """Load the first editions of all rideshare files through one pattern, whatever their schemas."""
+    return read_drifting(spark, open_raw(spark, data_dir).paths(RIDESHARE))
 
 
 def scan_parquet_paths(spark: SparkSession, data_dir: str) -> DataFrame:

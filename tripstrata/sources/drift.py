@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import MissingInput, SchemaConflict
@@ -22,8 +23,7 @@ from tripstrata.session import run_together, runs_in_tasks
 from tripstrata.sources import storage
 from tripstrata.sources.tables import small_table
 
-# Up to this many files, asking Spark for each schema is quicker than starting Python workers to compare footers.
-FEW_FILES = 16
+FOOTERS_PER_TASK = 64
 
 # Families of types that can be reconciled, each with the type that its members widen to; the first that fits applies.
 WIDENINGS = (
@@ -50,7 +50,7 @@ def schema_groups(spark: SparkSession, patterns: Sequence[str], missing_ok: bool
     paths = storage.list_data_files(spark, patterns)
     if not paths and not missing_ok:
         raise MissingInput(f"no Parquet file matches {', '.join(patterns)}")
-    alike = [[path] for path in paths] if len(paths) <= FEW_FILES else _files_with_equal_footers(spark, paths)
+    alike = _files_with_equal_footers(spark, paths)
     schemas = run_together(spark, lambda files: spark.read.parquet(storage.escape_pattern(files[0])).schema, alike)
     paths_by_schema = defaultdict(list)
     for schema, files in zip(schemas, alike, strict=True):
@@ -60,29 +60,25 @@ def schema_groups(spark: SparkSession, patterns: Sequence[str], missing_ok: bool
 
 
 def _files_with_equal_footers(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Read all footers in one distributed job; only a digest per file name comes back."""
-    files = small_table(spark, ((path,) for path in paths), "path string")
-    paths_by_digest = defaultdict(list)
-    for path, digest in files.mapInArrow(_digest_footers, "path string, digest string").collect():
-        paths_by_digest[digest].append(path)
-    return list(paths_by_digest.values())
+    """Compare all footers in one distributed job. One row per schema comes back, with the numbers of its files."""
+    if len(paths) < 2:
+        return [paths] if paths else []
+    files = small_table(spark, enumerate(paths), "number int, path string").coalesce(1 + len(paths) // FOOTERS_PER_TASK)
+    schemas = files.mapInArrow(_digest_footers, "number int, digest string").groupBy("digest")
+    return [[paths[number] for number in sorted(row[1])] for row in schemas.agg(F.collect_list("number")).collect()]
 
 
 @runs_in_tasks
 def _digest_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [_footer_digest(path) for path in batch.column("path").to_pylist()]
-        yield batch.append_column("digest", pa.array(digests, pa.string()))
+        digests = [_footer_digest(path) for path in batch["path"].to_pylist()]
+        yield pa.record_batch({"number": batch["number"], "digest": pa.array(digests, pa.string())})
 
 
 def _footer_digest(path: str) -> str:
-    """A hash of a file's schema. A file that Arrow cannot reach is its own group, and Spark reads its footer."""
-    try:
-        file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-        schema = pq.read_schema(location, filesystem=file_system)
-    except (pa.ArrowException, OSError):
-        return path
-    return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
+    """A hash of a file's schema. A file that cannot be reached or is no Parquet file fails the job."""
+    file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+    return hashlib.sha256(pq.read_schema(location, filesystem=file_system).remove_metadata().serialize()).hexdigest()
 
 
 def common_columns(groups: Sequence[SchemaGroup]) -> dict[str, str]:
