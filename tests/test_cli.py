@@ -45,7 +45,10 @@ def test_single_jobs_with_another_study_window(run, tmp_path):
     run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --only-year 2020")
     for size in ("--files 1", "--megabytes 1"):
         run(f"compact fhvhv --staging ~/staging {size}")
-        assert len(data_files(tmp_path / "staging/fhvhv")) == 1
+        assert len(data_files(tmp_path / "staging/fhvhv")) == 2
+    run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --only-year 2020")
+    assert sorted(pq.read_table(tmp_path / "staging/fhvhv")["pickup_year"].to_pylist()) == [2019, 2020]
+    run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --split fhvhv=32")
     assert "notsplitby" in run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging --only-year 2020", status=1)
 
     zones = "--zones ~/raw/taxi_zone_lookup.csv"
@@ -64,11 +67,39 @@ def test_loading_and_restating(run, tmp_path):
     assert "|2020|3|rideshare|1|3|updated|" in run("restate --monthly ~/reissued --target ~/monthly --revision 2")
 
 
+def test_a_refresh_keeps_reissued_files_and_the_layers_balance(run, tmp_path):
+    layers, newest = "--raw ~/raw --staging ~/staging --marts ~/marts", "|rideshare|4|0|4|4|4|4|4|0|true|"
+    write_monthly_files(tmp_path / "raw/revision=2", rideshare=[Trip("2020-03-02")] * 3)
+    run("load-new --monthly ~/raw --staging ~/staging")
+    run("load-reissued --monthly ~/raw/revision=2 --staging ~/staging --revision 2")
+    run(f"build-marts {' '.join(cli.MARTS)} --staging ~/staging --marts ~/marts --zones ~/raw/taxi_zone_lookup.csv")
+    assert newest in run(f"reconcile {layers}")
+    run(f"refresh {layers} --resume")
+    assert newest in run(f"reconcile {layers}")
+    assert "wouldundo" in run("build-silver fhvhv ~/raw/fhvhv_* --staging ~/staging", status=1)
+
+    write_monthly_files(tmp_path / "elsewhere", rideshare=[Trip("2020-03-02")] * 5)
+    run("load-reissued --monthly ~/elsewhere --staging ~/staging --revision 3")
+    run(f"refresh {layers}")
+    assert "|2020|rideshare|5|100.0|" in run("report mode_share --marts ~/marts")
+
+
+def test_reports_from_the_stored_layers_equal_those_from_raw_data(run):
+    run("refresh --raw ~/raw --staging ~/staging --marts ~/marts")
+    from_marts = "monthly_average recovery_vs_baseline share_vs_baseline borough_mix borough_mode_share peak_hours"
+    stored = dict.fromkeys([*from_marts.split(), "hourly_mode_ratio"], "--marts ~/marts")
+    stored["borough_flows"] = "--staging ~/staging --zones ~/raw/taxi_zone_lookup.csv"
+    for name, layers in stored.items():
+        assert sorted(run(f"report {name} {layers}").split()) == sorted(run(f"report {name} --raw ~/raw").split())
+    assert "needsthesilvertables" in run("report fares_by_period --marts ~/marts", status=1)
+    assert "needstherawrows" in run("report timestamp_audit --staging ~/staging", status=1)
+
+
 def test_looking_at_raw_files(run, tmp_path):
     assert "|tpep_pickup_datetime|timestamp_ntz|3|" in run("profile ~/raw/yellow_*")
     assert "|airport_fee|double|1|2025-03-01|2025-03-01|partial|" in run("schema-history yellow --monthly ~/raw")
     run("quarantine --raw ~/raw --target ~/checked")
-    reasons = pq.read_table(tmp_path / "checked/validated_trips/verdict=quarantined")["reason"].to_pylist()
+    reasons = pq.read_table(tmp_path / "checked/quarantined_trips")["reason"].to_pylist()
     assert sorted(reasons) == ["before_start", "unknown_zone"]
 
 

@@ -181,9 +181,19 @@ class TestCompaction:
         assert_rows(staging.read(RIDESHARE), trips)
         assert len(data_files(result.old_files_at)) == result.before.files > 7
 
+    def test_a_table_kept_file_by_file_can_be_loaded_further(self, staging, editions, tmp_path):
+        table, raw = SilverByFile(staging, RIDESHARE), tmp_path / "raw"
+        table.load_new_files(write_monthly_files(raw, rideshare=[Trip("2019-03-01"), Trip("2019-04-01")] * 4))
+        table.apply_editions(editions(Trip("2019-04-02")))
+        before = rows_of(table.read())
+        compaction.compact(staging, RIDESHARE, files=2)
+        assert rows_of(table.read()) == before
+        assert table.load_new_files(write_monthly_files(raw, rideshare=[Trip("2019-05-01")])) == [date(2019, 5, 1)]
+        assert rows_of(table.read())[:-1] == before
+
     def test_a_short_copy_leaves_the_table_as_it_is(self, staging, trips, monkeypatch):
         before = data_files(staging.path(RIDESHARE))
-        monkeypatch.setattr(compaction, "replace_table", lambda rows, path: replace_table(rows.limit(5), path))
+        monkeypatch.setattr(compaction, "replace_table", lambda rows, *to: replace_table(rows.limit(5), *to))
         with pytest.raises(CountMismatch):
             compaction.compact(staging, RIDESHARE)
         assert data_files(staging.path(RIDESHARE)) == before

@@ -14,6 +14,7 @@ from tripstrata.quality.schema_history import column_history
 from tripstrata.quality.value_drift import file_value_drift
 from tripstrata.sources.feeds import YELLOW
 from tripstrata.sources.raw_data import Snapshot
+from tripstrata.sources.tables import read_table
 
 DAY = "2020-05-05"
 
@@ -40,6 +41,8 @@ def test_a_row_gets_its_first_reason_and_a_rerun_replaces_both_tables(spark, tmp
 
     second = validated("second", [Trip(DAY)] * 2)
     assert (second.accepted.count(), second.quarantined.count(), second.rejections) == (2, 0, {})
+    for table, rows in {"accepted_trips": 2, "quarantined_trips": 0}.items():
+        assert read_table(spark, f"{tmp_path}/validated/{table}", "mode string").count() == rows
 
 
 def test_reversals_pair_one_to_one(spark, tmp_path):

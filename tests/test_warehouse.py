@@ -148,7 +148,36 @@ def test_a_refresh_stops_at_the_first_failure(spark, tmp_path, side_by_side):
     warehouse = warehouse_of(spark, tmp_path, YELLOW_INSIDE, [])
     with pytest.raises(MissingInput, match="fhvhv_tripdata"):
         warehouse.refresh(side_by_side=side_by_side)
-    assert data_files(tmp_path / "staging/yellow") and not data_files(tmp_path / "marts")
+    assert (side_by_side or data_files(tmp_path / "staging/yellow")) and not data_files(tmp_path / "marts")
+
+
+def test_a_failing_first_mart_leaves_the_others_unwritten(warehouse, tmp_path, monkeypatch):
+    write = marts.MartStore.write
+
+    def fail_in_the_yearly_mart(store, mart, *inputs):
+        if mart is marts.TRIPS_BY_YEAR:
+            raise InterruptedError
+        write(store, mart, *inputs)
+
+    monkeypatch.setattr(marts.MartStore, "write", fail_in_the_yearly_mart)
+    with pytest.raises(InterruptedError):
+        warehouse.refresh(side_by_side=True)
+    assert not data_files(tmp_path / "marts")
+
+
+def test_a_split_size_applies_to_its_own_feed_only(spark, tmp_path):
+    rows = spark.range(500_000, numPartitions=1)
+    for feed in FEEDS:
+        values = ["timestamp '2019-05-01'"] * 2 + ["rand(1)"] * 8
+        rows.selectExpr(*map("{} AS {}".format, values, feed.columns.values())).write.parquet(f"{tmp_path}/{feed.mode}")
+    usual, split = Staging(spark, str(tmp_path)), Staging(spark, str(tmp_path), split_megabytes={"fhvhv": 1})
+
+    def tasks(staging, feed):
+        return staging.replacement_trips(feed, [f"{tmp_path}/{feed.mode}"]).rdd.getNumPartitions()
+
+    assert tasks(split, RIDESHARE) > 2 * tasks(usual, RIDESHARE)
+    assert tasks(split, YELLOW) == tasks(usual, YELLOW)
+    assert split.build(RIDESHARE, [f"{tmp_path}/rideshare"]) == 500_000
 
 
 class TestResume:

@@ -13,13 +13,14 @@ from tripstrata import catalog
 from tripstrata.errors import MissingInput, TripDataError
 from tripstrata.explore.profile import profile
 from tripstrata.plans.available_months import load_available_months
-from tripstrata.plans.compaction import DEFAULT_FILES, compact, files_of_size
+from tripstrata.plans.compaction import compact, files_of_size
 from tripstrata.plans.enriched import publish_with_zones
 from tripstrata.plans.incremental import SilverByFile, load_arrived_files, load_history
 from tripstrata.plans.marts import ALL_MARTS, MartStore
 from tripstrata.plans.refresh import Warehouse
 from tripstrata.plans.restatement import VersionedPeriodMart
 from tripstrata.plans.silver import Staging
+from tripstrata.plans.stored_layers import StoredLayers
 from tripstrata.plans.yearly import SilverByYear
 from tripstrata.quality.quarantine import validate
 from tripstrata.quality.reconcile import verify_balance
@@ -57,7 +58,7 @@ def _show(rows: DataFrame, args: Namespace, *order: str) -> None:
 
 
 def _staging(spark: SparkSession, args: Namespace) -> Staging:
-    return Staging(spark, args.staging, args.window)
+    return Staging(spark, args.staging, args.window, dict(args.split))
 
 
 def _feeds(args: Namespace) -> list[Feed]:
@@ -65,7 +66,7 @@ def _feeds(args: Namespace) -> list[Feed]:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse.over(open_raw(spark, args.raw, args.window), args.staging, args.marts)
+    return Warehouse.over(open_raw(spark, args.raw, args.window), args.staging, args.marts, dict(args.split))
 
 
 def _editions(spark: SparkSession, args: Namespace) -> dict[Feed, DataFrame]:
@@ -133,7 +134,7 @@ def run_restate(spark: SparkSession, args: Namespace) -> None:
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a silver table as even files, of a given number or size."""
     staging, feed = _staging(spark, args), SERVICES[args.service]
-    compact(staging, feed, files_of_size(staging, feed, args.megabytes) if args.megabytes else args.files)
+    compact(staging, feed, args.files or files_of_size(staging, feed, args.megabytes))
 
 
 def run_publish_trips(spark: SparkSession, args: Namespace) -> None:
@@ -186,8 +187,10 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
-    """Run a named report on the raw data."""
-    result = catalog.REPORTS[args.name](spark, args.raw)
+    """Run a named report on the raw data, or on stored silver tables and marts."""
+    if bool(args.raw) == bool(args.staging or args.marts):
+        raise MissingInput("give either --raw, or --staging, --marts or both")
+    result = catalog.REPORTS[args.name](spark, args.raw or StoredLayers(spark, args.staging, args.marts, args.zones))
     if args.explain:
         result.explain("formatted")
     else:
@@ -208,6 +211,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _split_size(text: str) -> tuple[str, int]:
+    service, _, megabytes = text.partition("=")
+    if service not in SERVICES or not megabytes.isdigit():
+        raise ArgumentTypeError(f"expected SERVICE=MEGABYTES for {' or '.join(SERVICES)}, got {text}")
+    return service, int(megabytes)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripstrata", description="Layered trip-record analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -215,7 +225,7 @@ def build_parser() -> ArgumentParser:
     def add(run: Callable[[SparkSession, Namespace], None], *locations: str, windowed: bool = True) -> ArgumentParser:
         name = run.__name__.removeprefix("run_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, years=None, start=None)
+        command.set_defaults(run=run, years=None, start=None, split=[])
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         if windowed:
@@ -225,11 +235,14 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--rows", type=int, default=100, help="rows to print per table (default: %(default)s)")
         return command
 
+    split = {"type": _split_size, "action": "append", "help": "a service's read split size, SERVICE=MEGABYTES"}
     command = add(run_refresh, "raw", "staging", "marts")
+    command.add_argument("--split", **split)
     command.add_argument("--resume", action="store_true", help="keep the tables that are finished and up to date")
-    command.add_argument("--side-by-side", action="store_true", help="build the tables of a layer at the same time")
+    command.add_argument("--side-by-side", action="store_true", help="build both silver tables at the same time")
 
     command = add(run_build_silver, "staging")
+    command.add_argument("--split", **split)
     command.add_argument("service", choices=SERVICES)
     command.add_argument("files", nargs="+", help="paths or patterns of raw Parquet files")
     layout = command.add_mutually_exclusive_group()
@@ -249,8 +262,8 @@ def build_parser() -> ArgumentParser:
     command = add(run_compact, "staging", windowed=False)
     command.add_argument("service", choices=SERVICES)
     size = command.add_mutually_exclusive_group()
-    size.add_argument("--files", type=int, default=DEFAULT_FILES, help="files to write (default: %(default)s)")
-    size.add_argument("--megabytes", type=int, help="write as many files of about this size as it takes")
+    size.add_argument("--files", type=int, help="the number of files to write")
+    size.add_argument("--megabytes", type=int, default=256, help="the size to aim for (default: %(default)s)")
 
     add(run_publish_trips, "staging", "zones", "target", windowed=False)
     add(run_quarantine, "raw", "target")
@@ -264,7 +277,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="most files of each layout in one batch")
     command.add_argument("--interval", help="keep watching at this interval, such as '5 minutes', instead of ending")
 
-    command = add(run_report, "raw", windowed=False)
+    command = add(run_report, windowed=False)
+    for location in ("raw", "staging", "marts", "zones"):
+        command.add_argument(f"--{location}", help=LOCATIONS[location])
     command.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")
     output = command.add_mutually_exclusive_group()
     output.add_argument("--target", help="also store the result in this folder, as a table named after the report")

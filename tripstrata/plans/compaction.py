@@ -8,14 +8,16 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripstrata.errors import CountMismatch
+from tripstrata.errors import CountMismatch, LayoutConflict
 from tripstrata.operators.lookup import row_bytes, with_join_strategy
-from tripstrata.plans.silver import Staging
+from tripstrata.plans.silver import LOAD_RECORD, Staging
+from tripstrata.plans.yearly import YEAR
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.scratch import materialize_and_measure
-from tripstrata.sources.tables import read_table, replace_table
+from tripstrata.sources.tables import STREAM_LOG, read_table, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,10 +57,12 @@ def files_of_size(staging: Staging, feed: Feed, megabytes: int) -> int:
 
 
 def compact(staging: Staging, feed: Feed, files: int = DEFAULT_FILES) -> Compaction:
-    """Rewrite a feed's silver table as at most ``files`` files, with no folders, and unchanged rows.
+    """Rewrite a feed's silver table as at most ``files`` files with unchanged rows.
 
     The new files are written beside the table and take its place only once their rows are counted. The old ones are
-    set aside under ``_replaced`` for the owner to drop.
+    set aside under ``_replaced`` for the owner to drop. A table that is kept by year or file by file keeps its folders,
+    columns and record of loads, at the price of one more file per folder. A streamed table is refused, since its log
+    names its files.
     """
     spark, path = staging.spark, staging.path(feed)
     rewritten = f"{staging.folder}/_compacting/{feed.service}"
@@ -66,12 +70,15 @@ def compact(staging: Staging, feed: Feed, files: int = DEFAULT_FILES) -> Compact
         logger.info("an earlier compaction stopped between its two renames; finishing it")
         storage.rename(spark, rewritten, path)
 
-    trips = staging.read(feed)
+    schema, folders = _layout(staging, feed)
+    trips = read_table(spark, path, schema).select(StructType.fromDDL(schema).names)
     before = FileSizes.of(spark, path)
     rows, slices = _even_slices(trips, files)
-    replace_table(slices, rewritten)
-    if (written := read_table(spark, rewritten, feed.silver_schema).count()) != rows:
+    replace_table(slices, rewritten, folders)
+    if (written := read_table(spark, rewritten, schema).count()) != rows:
         raise CountMismatch(f"{path} holds {rows} rows but its compacted copy {written}; the table was left as it is")
+    for load in staging.loads(feed).records():
+        storage.Journal(spark, f"{rewritten}/{LOAD_RECORD}").append(load)
     storage.write_record(spark, f"{rewritten}/{VERIFIED_RECORD}", {"rows": rows})
 
     old_files_at = f"{staging.folder}/_replaced/{feed.service}-{uuid.uuid4().hex}"
@@ -82,6 +89,18 @@ def compact(staging: Staging, feed: Feed, files: int = DEFAULT_FILES) -> Compact
     return result
 
 
+def _layout(staging: Staging, feed: Feed) -> tuple[str, list[str]]:
+    """The columns that the job which keeps a table relies on, and those of them that name its folders."""
+    spark, path = staging.spark, staging.path(feed)
+    if storage.exists(spark, f"{path}/{STREAM_LOG}"):
+        raise LayoutConflict(f"{path} is kept by a stream, whose log would no longer match compacted files")
+    if staging.is_kept_by_file(feed):
+        return f"revision int, {feed.silver_schema}, file_month date", ["file_month"]
+    if storage.matches_any(spark, f"{storage.escape_pattern(path)}/{YEAR}=*"):
+        return f"{feed.silver_schema}, {YEAR} int", [YEAR]
+    return feed.silver_schema, []
+
+
 def _even_slices(stored: DataFrame, slices: int) -> tuple[int, DataFrame]:
     """The row count of a stored table, and its rows cut into partitions of equal length.
 

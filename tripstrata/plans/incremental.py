@@ -19,7 +19,6 @@ from tripstrata.sources.feeds import FEEDS, RIDESHARE, Feed
 from tripstrata.sources.monthly import find_monthly_files, from_files, read_monthly_files
 from tripstrata.sources.raw_data import FIRST_REVISION, as_first_editions, open_raw
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.storage import Journal
 from tripstrata.sources.tables import read_table, replace_partitions, small_table
 
 logger = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ class SilverByFile:
         self.window = staging.window
         self.feed = feed
         self.path = staging.path(feed)
-        self._journal = Journal(self.spark, f"{self.path}/_loads")
+        self._journal = staging.loads(feed)
 
     def read(self) -> DataFrame:
         """The stored trips, led by the ``file_month`` and ``revision`` that they came from."""
@@ -67,22 +66,28 @@ class SilverByFile:
         self._store(as_first_editions(rows), editions)
         return sorted(new)
 
-    def apply_editions(self, editions: DataFrame) -> list[date]:
+    def apply_editions(self, editions: DataFrame, reload: bool = False) -> list[date]:
         """Upsert whole files from conformed, unfiltered rows that carry ``file_month`` and ``revision``.
 
         A file is replaced only by a higher revision than the stored one, so editions may come twice or out of order.
-        One whose rows all lie outside the study window still replaces its forerunner. Returns the replaced months.
+        One whose rows all lie outside the study window still replaces its forerunner. With ``reload``, the stored
+        revision itself is loaded again too. Returns the replaced months.
         """
         loaded = self.loaded_files()
         offered = editions.groupBy("file_month", "revision").count().collect()
         newer = {
             month: {"revision": revision, "raw_rows": rows}
             for month, revision, rows in sorted(offered)
-            if month not in loaded or revision > loaded[month].revision
+            if month not in loaded or revision >= loaded[month].revision + (0 if reload else 1)
         }
         self._store(editions.where(_is_one_of(newer)), newer)
         return sorted(newer)
 
+    def among_loaded(self, editions: DataFrame) -> DataFrame:
+        """Of rows with ``file_month`` and ``revision``, all but those of a loaded file's other editions."""
+        loaded = {month: load._asdict() for month, load in self.loaded_files().items()}
+        return editions.where(_is_one_of(loaded) | ~from_files(loaded))
+
     def describe_files(self) -> DataFrame:
         """Per loaded file: the run that loaded it, its number of rows and how many of them the table holds."""
         record = small_table(

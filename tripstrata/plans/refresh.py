@@ -1,7 +1,6 @@
 """The full refresh, from raw files to two silver tables and five marts, and its restart after a stop."""
 
 import logging
-import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.stacking import union_all
+from tripstrata.plans.incremental import SilverByFile
 from tripstrata.plans.marts import ALL_MARTS, Mart, MartStore, counts_for
 from tripstrata.plans.silver import Staging
 from tripstrata.session import run_together
@@ -51,9 +51,10 @@ class Warehouse:
     marts: MartStore
 
     @classmethod
-    def over(cls, raw: RawData, staging: str, marts: str) -> Self:
+    def over(cls, raw: RawData, staging: str, marts: str, split_megabytes: Mapping[str, int] | None = None) -> Self:
         """A warehouse that keeps its silver tables and its marts in the given folders."""
-        return cls(raw, raw.zone_csv(staging), Staging(raw.spark, staging, raw.window), MartStore(raw.spark, marts))
+        silver = Staging(raw.spark, staging, raw.window, split_megabytes)
+        return cls(raw, raw.zone_csv(staging), silver, MartStore(raw.spark, marts))
 
     @classmethod
     def in_scratch(cls, raw: RawData, folder: ScratchFolder) -> Self:
@@ -68,8 +69,11 @@ class Warehouse:
 
         Each finished stage is recorded with a fingerprint of the files that it read and wrote. With ``resume``, a stage
         whose files still match its record is kept. A half-written table matches no record, and neither does one whose
-        input has changed or was just rebuilt. With ``side_by_side``, the tables of a layer are built at the same time;
-        after a failure those under way still finish, but the next layer is not begun.
+        input has changed or was just rebuilt. With ``side_by_side``, the two silver tables are built at the same time,
+        and the failure of one cancels the other. The marts share one count, so they are always written in order.
+
+        A silver table that is kept file by file stays so. Each file is reloaded in its newest raw edition, unless the
+        table holds a still newer one.
         """
         started = time.perf_counter()
         journal = storage.Journal(self.spark, f"{self.marts.folder}/_refresh")
@@ -78,28 +82,27 @@ class Warehouse:
         def run(stage: Stage) -> StageOutcome:
             return self._run(stage, journal, finished.get(stage.table_name))
 
-        def run_layer(stages: list[Stage]) -> list[StageOutcome]:
-            return run_together(self.spark, run, stages) if side_by_side else [run(stage) for stage in stages]
-
-        silver = run_layer([self._silver_stage(feed) for feed in FEEDS])
-        outcomes = silver + run_layer(self._mart_stages({done.table_name: done.fingerprint for done in silver}))
+        stages = [self._silver_stage(feed) for feed in FEEDS]
+        outcomes = run_together(self.spark, run, stages) if side_by_side else list(map(run, stages))
+        outcomes += map(run, self._mart_stages({done.table_name: done.fingerprint for done in outcomes}))
         logger.info("%-22s %8.1f s", "total", time.perf_counter() - started)
         return outcomes
 
     def _silver_stage(self, feed: Feed) -> Stage:
         paths = self.raw.paths(feed)
         build = partial(self.staging.build, feed, paths)
+        if self.staging.is_kept_by_file(feed):
+            paths = [*paths, self.raw.reissue_source()]
+            build = partial(SilverByFile(self.staging, feed).apply_editions, self.raw.editions(feed), reload=True)
         return Stage(feed.service, [storage.fingerprint(self.spark, paths)], self.staging.path(feed), build)
 
     def _mart_stages(self, silver_fingerprints: Mapping[str, str]) -> list[Stage]:
         """The first mart that has to be built counts the trips for all five."""
         lookup = storage.fingerprint(self.spark, [storage.escape_pattern(self.raw.zone_source())])
-        shared_counts, counting = cache(partial(counts_for, ALL_MARTS, self.staging)), threading.Lock()
+        shared_counts = cache(partial(counts_for, ALL_MARTS, self.staging))
 
         def build(mart: Mart) -> None:
-            with counting:
-                counts = shared_counts()
-            self.marts.write(mart, counts[mart], self.zone_csv)
+            self.marts.write(mart, shared_counts()[mart], self.zone_csv)
 
         def stage(mart: Mart) -> Stage:
             inputs = [silver_fingerprints[feed.service] for feed in mart.feeds] + ([lookup] if mart.needs_zones else [])

@@ -4,36 +4,68 @@ Only the pickup time is cleaned. Repeats, negative amounts and odd drop-offs sta
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.errors import LayoutConflict
 from tripstrata.operators.stacking import stack_modes
-from tripstrata.session import configure, run_together
+from tripstrata.session import configure, run_together, with_setting
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS, YELLOW, Feed
-from tripstrata.sources.raw_data import RawData, open_raw
+from tripstrata.sources.raw_data import FIRST_REVISION, RawData, open_raw
 from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.storage import Journal, exists
 from tripstrata.sources.tables import read_table, replace_and_measure
 from tripstrata.study import STUDY, StudyWindow
 
 logger = logging.getLogger(__name__)
 
+LOAD_RECORD = "_loads"
 
-class Staging:
-    """The folder of silver tables, one per service."""
 
-    def __init__(self, spark: SparkSession, folder: str, window: StudyWindow = STUDY) -> None:
+class Staging:
+    """The folder of silver tables, one per service.
+
+    ``split_megabytes`` gives a service's raw files another read split size than the session's. Smaller splits mean more
+    tasks and smaller silver files, which suits a feed whose few files are very large.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: StudyWindow = STUDY,
+        split_megabytes: Mapping[str, int] | None = None,
+    ) -> None:
         self.spark = configure(spark)
         self.folder = folder
         self.window = window
+        self.split_megabytes = split_megabytes or {}
 
     def path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.service}"
 
+    def loads(self, feed: Feed) -> Journal:
+        """The record of the editions in a table that is kept file by file."""
+        return Journal(self.spark, f"{self.path(feed)}/{LOAD_RECORD}")
+
+    def is_kept_by_file(self, feed: Feed) -> bool:
+        return exists(self.spark, self.loads(feed).folder)
+
+    def replacement_trips(self, feed: Feed, raw_patterns: Sequence[str]) -> DataFrame:
+        """The trips of raw files that are to replace the table's, which is refused if that would undo a reissue."""
+        editions = (edition for load in self.loads(feed).records() for edition in load.values())
+        if any(edition["revision"] > FIRST_REVISION for edition in editions):
+            raise LayoutConflict(f"{self.path(feed)} holds reissued files, which a full build would undo")
+        spark = self.spark
+        if megabytes := self.split_megabytes.get(feed.service):
+            spark = with_setting(spark, "spark.sql.files.maxPartitionBytes", f"{megabytes}m")
+        return feed.read_files(spark, raw_patterns).where(self.window.contains())
+
     def build(self, feed: Feed, raw_patterns: Sequence[str]) -> int:
         """Replace a feed's table from raw files and return its number of rows. The job has no shuffle."""
-        trips = feed.read_files(self.spark, raw_patterns).where(self.window.contains())
+        trips = self.replacement_trips(feed, raw_patterns)
         rows = replace_and_measure(trips, self.path(feed), rows=F.count("*"))["rows"]
         logger.info("wrote %d rows to %s", rows, self.path(feed))
         return rows

@@ -52,7 +52,7 @@ class SilverByYear:
         )
 
     def _from_raw(self, raw_patterns: Sequence[str]) -> DataFrame:
-        trips = self.feed.read_files(self.staging.spark, raw_patterns).where(self.staging.window.contains())
+        trips = self.staging.replacement_trips(self.feed, raw_patterns)
         return trips.withColumn(YEAR, F.expr(PICKUP_PARTS["year"]))
 
     def _stored(self) -> DataFrame:

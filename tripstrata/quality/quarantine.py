@@ -11,7 +11,7 @@ from tripstrata.functions.measures import fails, is_non_negative
 from tripstrata.operators.lookup import broadcast_if_small
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.tables import read_table, replace_table
+from tripstrata.sources.tables import replace_and_read
 from tripstrata.study import STUDY, StudyWindow
 
 logger = logging.getLogger(__name__)
@@ -45,26 +45,19 @@ def with_rejection_reason(reported: DataFrame, zones: DataFrame, window: StudyWi
 def validate(reported: DataFrame, zones: DataFrame, folder: str, window: StudyWindow = STUDY) -> Validation:
     """Replace the accepted table and the quarantine, and check that no row is lost.
 
-    They are ``verdict=accepted`` and ``verdict=quarantined`` in ``<folder>/validated_trips``. Both come from one write,
-    so the input is read once and the two can never stem from different runs.
+    They are ``accepted_trips`` and ``quarantined_trips`` in ``folder``, each readable alone, also when empty.
     """
-    path = f"{folder}/validated_trips"
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = with_rejection_reason(reported, zones, window).withColumn("verdict", verdict)
-    replace_table(judged, path, ["verdict"])
-    stored = read_table(reported.sparkSession, path, judged.schema)
+    judged = with_rejection_reason(reported, zones, window)
+    quarantined = replace_and_read(judged.where("reason IS NOT NULL"), f"{folder}/quarantined_trips")
+    accepted = replace_and_read(judged.where("reason IS NULL").drop("reason"), f"{folder}/accepted_trips")
 
-    tally = {(mode, reason): rows for mode, reason, rows in stored.groupBy("mode", "reason").count().collect()}
-    if (stored_rows := sum(tally.values())) != (input_rows := reported.count()):
-        raise CountMismatch(f"{path} holds {stored_rows} accepted and quarantined rows of {input_rows} reported")
-    rejections = {(mode, reason): rows for (mode, reason), rows in tally.items() if reason is not None}
+    tally = quarantined.groupBy("mode", "reason").count().collect()
+    rejections = {(mode, reason): rows for mode, reason, rows in tally}
+    if (stored_rows := accepted.count() + sum(rejections.values())) != (input_rows := reported.count()):
+        raise CountMismatch(f"{folder} holds {stored_rows} accepted and quarantined rows of {input_rows} reported")
     for (mode, reason), rows in sorted(rejections.items()):
         logger.info("quarantined %d %s rows: %s", rows, mode, reason)
-    return Validation(
-        accepted=stored.where("verdict = 'accepted'").drop("verdict", "reason"),
-        quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),
-        rejections=rejections,
-    )
+    return Validation(accepted, quarantined, rejections)
 
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:

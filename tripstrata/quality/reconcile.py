@@ -9,8 +9,10 @@ from tripstrata.errors import CountMismatch
 from tripstrata.functions.shares import total_where
 from tripstrata.operators.counting import count_trips
 from tripstrata.operators.stacking import stack_modes
+from tripstrata.plans.incremental import SilverByFile
 from tripstrata.plans.marts import MODE_SHIFT_YOY, TRIPS_BY_HOUR, TRIPS_BY_PERIOD, TRIPS_BY_ZONE
 from tripstrata.plans.refresh import Warehouse
+from tripstrata.sources.feeds import FEEDS, Feed
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import ScratchFolder, materialize
 from tripstrata.sources.zones import read_zone_csv
@@ -43,7 +45,14 @@ def layer_totals(warehouse: Warehouse) -> DataFrame:
 
 def _raw_figures(warehouse: Warehouse) -> DataFrame:
     figures = [F.count("*").alias("raw_rows"), F.count(warehouse.staging.window.exclusion()).alias("dropped_rows")]
-    return stack_modes({mode: rows.agg(*figures) for mode, rows in warehouse.raw.reported_by_mode().items()})
+    return stack_modes({feed.mode: _raw_rows(warehouse, feed).agg(*figures) for feed in FEEDS})
+
+
+def _raw_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's raw rows, each file in the edition that silver was loaded from."""
+    if warehouse.staging.is_kept_by_file(feed):
+        return SilverByFile(warehouse.staging, feed).among_loaded(warehouse.raw.editions(feed))
+    return warehouse.raw.reported(feed)
 
 
 def _silver_figures(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,9 @@
 """Session settings that the results depend on, and helpers for running work on a session."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -29,6 +30,7 @@ DEFAULT_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+CANCEL_EVERY_SECONDS = 0.05
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -45,9 +47,26 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that the tail of one does not leave the cluster idle."""
+    """Submit independent Spark jobs side by side, so that the tail of one does not leave the cluster idle.
+
+    The first failure cancels the other jobs, and is raised once they have stopped.
+    """
+    tag = f"together-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return job(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        except BaseException:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, CANCEL_EVERY_SECONDS).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
+            raise
         return [future.result() for future in futures]
 
 
@@ -67,6 +86,15 @@ def temporary_setting(spark: SparkSession, key: str, value: object) -> Iterator[
         spark.conf.set(key, previous)
 
 
+def with_setting(spark: SparkSession, key: str, value: object) -> SparkSession:
+    """A copy of the session with one setting changed, which jobs that run beside it do not see."""
+    copy = spark.newSession()
+    for name, current in {**spark.conf.getAll, key: str(value)}.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, current)
+    return copy
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

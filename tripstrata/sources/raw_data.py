@@ -3,6 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ class RawData(ABC):
     def reissued(self) -> DataFrame:
         """Every row of the later editions of rideshare files, conformed, with ``file_month`` and ``revision``."""
 
+    @abstractmethod
+    def reissue_source(self) -> str:
+        """The path or pattern of the later editions."""
+
     @abstractmethod
     def zone_source(self) -> str:
         """The path of the zone lookup as it was delivered."""
@@ -57,6 +62,12 @@ class RawData(ABC):
     def paths(self, feed: Feed) -> list[str]:
         return list(self.datasets(feed).values())
 
+    def editions(self, feed: Feed) -> DataFrame:
+        """Every row of every edition of a feed's files, conformed, with ``file_month`` and ``revision``."""
+        first = as_first_editions(self.reported(feed))
+        has_later = feed is RIDESHARE and storage.matches_any(self.spark, self.reissue_source())
+        return first.unionByName(self.reissued()) if has_later else first
+
     def reported_by_mode(self) -> dict[str, DataFrame]:
         return {feed.mode: self.reported(feed) for feed in FEEDS}
 
@@ -105,6 +116,9 @@ class MonthlyFiles(RawData):
                 editions.append(rows.withColumn("revision", F.lit(int(match[1]))))
         return union_all(editions)
 
+    def reissue_source(self) -> str:
+        return f"{storage.escape_pattern(self.folder)}/revision=*/*"
+
     def zone_source(self) -> str:
         return f"{self.folder}/{ZONE_FILE}"
 
@@ -139,6 +153,9 @@ class Snapshot(RawData):
         rows = self._read("rideshare_reissued", f"revision int, {RIDESHARE_LAYOUT}")
         return RIDESHARE.conform(rows.where(F.col("revision") > FIRST_REVISION), "file_month", "revision")
 
+    def reissue_source(self) -> str:
+        return self.path("rideshare_reissued")
+
     def zone_source(self) -> str:
         return self.path("taxi_zones")
 
@@ -154,8 +171,12 @@ class Snapshot(RawData):
         return self.spark.read.schema(layout).parquet(self.path(table))
 
 
-def open_raw(spark: SparkSession, folder: str, window: StudyWindow = STUDY) -> RawData:
-    """The raw data in a folder, whichever form it has."""
+def open_raw(spark: SparkSession, folder: str | RawData, window: StudyWindow = STUDY) -> RawData:
+    """The raw data in a folder, whichever form it has. Data that is already open stands in for a folder."""
+    if isinstance(folder, RawData):
+        view = copy(folder)
+        view.window = window
+        return view
     if monthly.holds_monthly_files(spark, folder):
         return MonthlyFiles(spark, folder, window)
     snapshot = Snapshot(spark, folder, window)
