@@ -18,8 +18,10 @@ from tripstrata.errors import LayoutConflict
 from tripstrata.explore.crosscheck_sql import TRIPS_WITH_MODE
 from tripstrata.operators import lookup
 from tripstrata.plans import crosscheck_sql
+from tripstrata.plans.compaction import compact
 from tripstrata.plans.marts import MODE_SHIFT_YOY, MartStore
 from tripstrata.plans.silver import Staging, stage_all
+from tripstrata.sources.feeds import RIDESHARE
 from tripstrata.sources.raw_data import Snapshot
 from tripstrata.streaming import marts, merge_sink, silver, spells
 from tripstrata.streaming.landing import Landing, wait_for
@@ -83,6 +85,37 @@ def test_silver_ingest(spark, landing, checkpoint, snapshot, tmp_path):
     assert_matches_sql(staging.trips(), snapshot.folder, TRIPS_WITH_MODE)
 
 
+def test_a_streamed_table_is_not_compacted_and_needs_its_log(spark, landing, checkpoint, tmp_path):
+    staging = Staging(spark, str(tmp_path / "staging"))
+    for day in (1, 2):
+        files = deliver(landing, rideshare=[Trip(f"2020-05-0{day}")])
+        wait_for(silver.start_silver_ingest(landing, staging, checkpoint))
+        with pytest.raises(LayoutConflict, match="kept by a stream"):
+            compact(staging, RIDESHARE)
+        assert staging.read(RIDESHARE).count() == day
+    staging.build(RIDESHARE, files)
+    with pytest.raises(LayoutConflict, match="lost the log"):
+        silver.start_silver_ingest(landing, staging, checkpoint)
+
+
+def test_a_late_trip_rewrites_only_the_months_that_it_reaches(landing, checkpoint, store):
+    table = spells.spell_table(store)
+    deliver(landing, rideshare=[Trip(f"2020-0{month}-01 00:10") for month in range(1, 7)])
+    wait_for([spells.start_busy_spells(landing, store, checkpoint)])
+    before = {month: data_files(f"{table.path}/period=2020-0{month}") for month in range(1, 7)}
+    deliver(landing, rideshare=[Trip("2020-02-29 23:40")])
+    wait_for([spells.start_busy_spells(landing, store, checkpoint)])
+    assert [month for month in before if data_files(f"{table.path}/period=2020-0{month}") != before[month]] == [2, 3]
+    assert rows_of(table.read().select("trips")) == [(1,)] * 5 + [(2,)]
+
+
+def test_the_distinct_trips_stream_reads_each_row_once(landing, checkpoint, store):
+    for days in ([1, 2, 2], [2, 3]):
+        deliver(landing, rideshare=[Trip(f"2020-05-0{day}") for day in days])
+        wait_for([query := silver.start_distinct_trips(landing, store.folder, checkpoint)])
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(days)
+
+
 def test_a_stream_does_not_hide_the_rows_of_a_batch_built_table(landing, checkpoint, snapshot, tmp_path):
     staging = stage_all(snapshot, str(tmp_path))
     with pytest.raises(LayoutConflict):

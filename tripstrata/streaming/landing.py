@@ -11,6 +11,7 @@ from tripstrata.operators.stacking import stack_modes, union_all
 from tripstrata.session import configure
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, TRIP_COLUMNS, Feed
+from tripstrata.sources.tables import STREAM_LOG
 from tripstrata.study import STUDY, StudyWindow
 
 PROGRESS = "progress"
@@ -48,6 +49,12 @@ class Landing:
         if storage.any_entry(self.spark, table) and not storage.exists(self.spark, f"{checkpoint}/{PROGRESS}"):
             raise LayoutConflict(f"{table} was not written from the checkpoint {checkpoint}; choose a new table")
 
+    def check_sink_log(self, table: str, checkpoint: str) -> None:
+        """A file sink that resumed without its log would begin a new one, and so hide the table's earlier rows."""
+        has_committed = any(map(str.isdigit, storage.list_names(self.spark, f"{checkpoint}/{PROGRESS}/commits")))
+        if has_committed and not storage.exists(self.spark, f"{table}/{STREAM_LOG}"):
+            raise LayoutConflict(f"{table} has lost the log that {checkpoint} continues; start both anew")
+
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query that keeps its progress in ``checkpoint`` and resumes from there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

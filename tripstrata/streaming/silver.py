@@ -1,5 +1,7 @@
 """Streams of trips: into the silver tables as they are, or into one table without re-sent copies."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,12 @@ from tripstrata.operators.lookup import with_join_strategy
 from tripstrata.plans.silver import Staging
 from tripstrata.sources import storage
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS
-from tripstrata.sources.tables import replace_table, small_table
+from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.tables import read_table, replace_and_measure, replace_table, small_table
 from tripstrata.streaming.landing import Landing
 
 IDENTITY = ["mode", *TRIP_COLUMNS]
-DISTINCT_SCHEMA = f"mode string, {RIDESHARE.silver_schema}, batch bigint, pickup_month date"
+DISTINCT_SCHEMA = f"mode string, {RIDESHARE.silver_schema}, pickup_day date, batch bigint, pickup_month date"
 BYTES_PER_FINGERPRINT = 16
 
 
@@ -21,6 +24,7 @@ def start_silver_ingest(landing: Landing, staging: Staging, checkpoint: str) ->
     """Append arriving trips to each mode's silver table. Spark's file sink makes that exactly once across restarts."""
     for feed in FEEDS:
         landing.check_target(staging.path(feed), f"{checkpoint}/{feed.service}")
+        landing.check_sink_log(staging.path(feed), f"{checkpoint}/{feed.service}")
     return [
         landing.start(
             landing.trips_of(feed).writeStream.format("parquet").option("path", staging.path(feed)),
@@ -35,38 +39,40 @@ def start_distinct_trips(landing: Landing, path: str, checkpoint: str) -> Stream
 
     ``dropDuplicates`` would keep every trip ever seen in the state store and send all copies of a trip to one task.
     Here copies are merged before the shuffle, and the table is the memory of earlier batches. Each batch has a folder
-    of its own, which a replay overwrites.
+    of its own, which a replay overwrites. Its files are split by month and sorted by pickup, so that a later batch
+    skips all but the days that it touches.
     """
     landing.check_target(path, checkpoint)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        month = f"trunc({PICKUP_PARTS['day']}, 'month') AS pickup_month"
-        candidates = batch.selectExpr(*IDENTITY, f"{batch_id}L AS batch", month)
-        if batch_id > 0:
-            earlier = _stored(batch.sparkSession, path).where(F.col("batch") < batch_id)
-            candidates = candidates.unionByName(_possible_originals(earlier, candidates))
-        first_seen = candidates.groupBy(*IDENTITY, "pickup_month").agg(F.min("batch").alias("batch"))
-        unseen = first_seen.where(F.col("batch") == batch_id).drop("batch")
-        replace_table(unseen, f"{path}/batch={batch_id}", ["pickup_month"])
+        spark, rows = batch.sparkSession, batch.selectExpr(*IDENTITY, f"{PICKUP_PARTS['day']} AS pickup_day").distinct()
+        with ScratchFolder(spark, "batch", parent=f"{checkpoint}/batches") as scratch:
+            measured = replace_and_measure(rows, scratch.path, rows=F.count("*"), days=F.collect_set("pickup_day"))
+            unseen = read_table(spark, scratch.path, rows.schema)
+            if batch_id > 0:
+                earlier = _on_days(_stored(spark, path).where(F.col("batch") < batch_id), measured["days"])
+                unseen = unseen.subtract(_possible_originals(earlier.select(unseen.columns), unseen, measured["rows"]))
+            month = F.trunc("pickup_day", "month")
+            by_day = unseen.repartitionByRange("pickup_datetime").withColumn("pickup_month", month)
+            in_order = by_day.sortWithinPartitions("pickup_month", "pickup_datetime")
+            replace_table(in_order, f"{path}/batch={batch_id}", ["pickup_month"])
 
     return landing.start(landing.trips().writeStream.foreachBatch(append_unseen), checkpoint)
 
 
-def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored trips that an arrived one may be a copy of, which are never many more than have arrived.
+def _on_days(stored: DataFrame, days: list[date]) -> DataFrame:
+    """Both tests reach the scan: that of the month skips folders, and that of the day skips the rest."""
+    for column, wanted in {"pickup_month": {day.replace(day=1) for day in days}, "pickup_day": days}.items():
+        dates = ", ".join(f"DATE '{day}'" for day in sorted(wanted))
+        stored = stored.where(f"{column} IN ({dates})" if dates else "false")
+    return stored
 
-    A month that has mostly just arrived is taken whole. A few late rows reach into many past months too: those are
-    scanned, but only the trips with the hash of a late row go on to the shuffle.
-    """
-    new_rows = dict(arrived.groupBy("pickup_month").count().collect())
-    old_rows = dict(stored.where(F.col("pickup_month").isin(*new_rows)).groupBy("pickup_month").count().collect())
-    past = {month for month in old_rows if old_rows[month] > new_rows[month]}
-    is_past, fingerprint = F.col("pickup_month").isin(past), F.xxhash64(*IDENTITY).alias("fingerprint")
-
-    late_bytes = BYTES_PER_FINGERPRINT * sum(new_rows[month] for month in past)
-    late = with_join_strategy(arrived.where(is_past).select(fingerprint).distinct(), late_bytes)
-    matching = stored.where(is_past).select("*", fingerprint).join(late, "fingerprint", "semi").drop("fingerprint")
-    return stored.where(F.col("pickup_month").isin(old_rows.keys() - past)).unionByName(matching)
+
+def _possible_originals(stored: DataFrame, arrived: DataFrame, arrived_rows: int) -> DataFrame:
+    """The stored trips with the hash of an arrived one, which are hardly more than have arrived."""
+    fingerprint = F.xxhash64(*IDENTITY).alias("fingerprint")
+    wanted = with_join_strategy(arrived.select(fingerprint), BYTES_PER_FINGERPRINT * arrived_rows)
+    return stored.select("*", fingerprint).join(wanted, "fingerprint", "semi").drop("fingerprint")
 
 
 def read_distinct_trips(spark: SparkSession, path: str) -> DataFrame:

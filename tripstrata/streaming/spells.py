@@ -27,7 +27,8 @@ def start_busy_spells(
     """Keep one row per spell, where a late trip may extend a stored spell or join two.
 
     A session window would have to hold every spell as state for good and shuffle a hot zone's trips to one task.
-    Instead each batch is reduced to bursts, which are merged with the stored spells that they can reach.
+    Instead each batch is reduced to bursts, which are merged with the stored spells that they can reach. Only the
+    months of the bursts and of those spells are rewritten.
     """
     table = spell_table(marts)
     landing.check_target(table.path, checkpoint)
@@ -35,7 +36,9 @@ def start_busy_spells(
     def extend(bursts: DataFrame, months: list[str]) -> Rewrite:
         # A burst is shorter than the gap, so it reaches back less than two gaps from the month in which it ends.
         earliest = f"{datetime.strptime(months[0], '%Y-%m') - 2 * gap:%Y-%m}"
-        reopened = sorted({*months, *(month for month in table.stored_periods() if month >= earliest)})
+        later = table.read([month for month in table.stored_periods() if month >= earliest and month not in months])
+        reached = _within_reach(later, bursts, gap).selectExpr(table.period_of).distinct().collect()
+        reopened = sorted({*months, *(month for (month,) in reached)})
         return Rewrite(reopened, merge_spells(table.read(reopened).unionByName(bursts), SERIES, gap))
 
     merge_bursts = table.sink(checkpoint, extend)
@@ -44,3 +47,11 @@ def start_busy_spells(
         writer.foreachBatch(lambda batch, batch_id: merge_bursts(pickup_bursts(batch, SERIES, gap), batch_id)),
         checkpoint,
     )
+
+
+def _within_reach(spells: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """The spells that come within ``gap`` of the stretch that their series' bursts cover in some month."""
+    reach = bursts.groupBy(*SERIES, F.trunc("last_pickup", "MM")).agg(
+        (F.min("first_pickup") - F.lit(gap)).alias("reach_from"), (F.max("last_pickup") + F.lit(gap)).alias("reach_to")
+    )
+    return spells.join(reach, list(SERIES)).where("last_pickup >= reach_from AND first_pickup <= reach_to")
