@@ -14,9 +14,10 @@ from tripstrata.errors import NotConverged
 from tripstrata.functions.clock import MICROS_PER_HOUR, PICKUP_PARTS, dimensions
 from tripstrata.operators import lookup, quantiles
 from tripstrata.operators.asof import with_latest_value
-from tripstrata.operators.counting import count_distinct_among, with_mode_shift
+from tripstrata.operators.counting import with_mode_shift
 from tripstrata.operators.intervals import daily_peak_overlap
 from tripstrata.operators.iteration import iterate
+from tripstrata.session import run_together
 from tripstrata.sources.tables import small_table
 
 START = datetime(2020, 2, 27)
@@ -110,10 +111,16 @@ def test_daily_peaks_match_counting_at_every_instant(spark, monkeypatch, slot_ho
     assert_rows(daily_peak_overlap(table, ["key"], "opens", "closes"), expected)
 
 
-def test_distinct_values_are_counted_across_several_masks(spark):
-    rows = spark.range(600).selectExpr("id % 4 AS key", "if(id % 4 = 3, NULL, id % (50 * (id % 4) + 7)) AS value")
-    counted = rows.groupBy("key").agg(count_distinct_among("value", range(130)))
-    assert_rows(counted, rows.groupBy("key").agg(F.count_distinct("value")).collect())
+def test_the_first_failure_cancels_the_jobs_beside_it(spark):
+    def job(fails):
+        if fails:
+            raise InterruptedError
+        finished.append(spark.range(10**11, numPartitions=1).selectExpr("max(xxhash64(id))").first())
+
+    finished = []
+    with pytest.raises(InterruptedError):
+        run_together(spark, job, [False, True])
+    assert not finished
 
 
 def test_a_share_that_ends_in_a_half_goes_up(spark):

@@ -52,7 +52,7 @@ def test_a_mart_reads_one_column_and_counts_before_anything_else(raw, staging, m
     assert steps[: 4 * len(mart.feeds)] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"] * len(mart.feeds)
 
 
-@pytest.mark.parametrize("name", ["duplicate_trip_audit", "net_fare_reversals", "reissue_changes", "route_fare_gap"])
+@pytest.mark.parametrize("name", ["duplicate_trip_audit", "net_fare_reversals", "reissue_changes"])
 def test_a_job_that_shuffles_single_trips_merges_their_copies_first(spark, small_dir, name):
     steps = steps_of(REPORTS[name](spark, small_dir))
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
@@ -69,3 +69,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, raw, monkeypatch, na
     zones = spark.range(100).selectExpr("int(id) AS location_id", f"repeat('x', {name_length}) AS Borough")
     located = lookup.with_pickup_borough(raw.trips(), lookup.broadcast_if_small(zones))
     assert [step for step in steps_of(located) if step.endswith("Join")] == [join]
+
+
+def test_the_fare_gap_shuffles_the_trips_once_before_it_sums_them(spark, small_dir):
+    steps = steps_of(REPORTS["route_fare_gap"](spark, small_dir))
+    assert steps[: steps.index("HashAggregate")].count("Exchange") == 1
+    assert steps[steps.index("HashAggregate") + 1] == "HashAggregate"

@@ -112,8 +112,10 @@ BASE_TURNOVER = f"""{WITH_TRIPS}, sent AS (
 ), careers AS (
     SELECT base, min(period) AS entered, max(period) AS gone FROM sent GROUP BY base
 )
-SELECT year, month, count(*) AS bases, count(*) FILTER (period = entered) AS first_seen,
-    count(*) FILTER (period = gone) AS last_seen, 1 / sum(share * share) AS effective_bases
+SELECT year, month, count(*) AS bases,
+    sum((period = entered)::INT) FILTER (period - INTERVAL 1 MONTH IN (FROM sent SELECT period))::BIGINT AS first_seen,
+    sum((period = gone)::INTEGER) FILTER (period + INTERVAL 1 MONTH IN (FROM sent SELECT period))::BIGINT AS last_seen,
+    1 / sum(share * share) AS effective_bases
 FROM sent JOIN careers USING (base) GROUP BY ALL
 """
 
@@ -335,12 +337,13 @@ FROM years this LEFT JOIN years base ON base.mode = this.mode AND base.year = 20
 
 CHARGES_BEYOND_FARE = f"""{WITH_TRIPS}, charges AS (
     SELECT year, mode, fare_amount, unnest(['tip', 'tolls', 'congestion']) AS charge,
-        unnest([tip_amount, tolls, congestion_surcharge]) AS stated
+        unnest([if(mode = 'rideshare' OR payment_type = 1, tip_amount, NULL), tolls, congestion_surcharge]) AS stated
     FROM study_trips WHERE fare_amount > 0 AND fare_amount <= 500
 )
-SELECT year, mode, charge, 100 * count(amount) / count(*) AS charged_pct, avg(amount) AS avg_amount,
+SELECT year, mode, charge, count(*) AS trips, 100 * count(amount) / count(*) AS charged_pct, avg(amount) AS avg_amount,
     100 * coalesce(sum(amount), 0) / sum(fare_amount) AS pct_of_fares
-FROM (SELECT *, CASE WHEN stated > 0 AND stated <= 500 THEN stated END AS amount FROM charges) GROUP BY ALL
+FROM (SELECT *, CASE WHEN stated > 0 AND stated <= 500 THEN stated END AS amount FROM charges)
+WHERE stated BETWEEN 0 AND 500 GROUP BY ALL
 """
 
 APPROX_HEAVY_ROUTES = f"""{WITH_TRIPS}

@@ -11,9 +11,13 @@ from tripstrata.sources.feeds import RIDESHARE, ROUTE, YELLOW
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.study import STUDY, StudyWindow
 
-# The charges that both modes report, and how each feed names those that its silver table leaves out.
-CHARGES = {"tip": "tip_amount", "tolls": "tolls", "congestion": "congestion_surcharge"}
-RAW_CHARGES = {YELLOW: ("tolls_amount AS tolls", "congestion_surcharge"), RIDESHARE: ("tolls", "congestion_surcharge")}
+# The charges that both modes report, and where each feed has them.
+# A yellow meter records a tip only if it is paid by card.
+CHARGES = {"tip": "recorded_tip", "tolls": "tolls", "congestion": "congestion_surcharge"}
+RAW_CHARGES = {
+    YELLOW: ("if(payment_type = 1, tip_amount, NULL) AS recorded_tip", "tolls_amount AS tolls", "congestion_surcharge"),
+    RIDESHARE: ("tips AS recorded_tip", "tolls", "congestion_surcharge"),
+}
 
 
 def index_fares(trips: DataFrame, window: StudyWindow = STUDY) -> DataFrame:
@@ -50,21 +54,23 @@ def index_fares(trips: DataFrame, window: StudyWindow = STUDY) -> DataFrame:
 def charges_by_year(trips: DataFrame) -> DataFrame:
     """Per year and ``charge``: how many trips bear it, what it then comes to, and its total as a share of the fares.
 
-    Only trips with a plausible fare count, and a charge that is missing or itself implausible is taken as none.
+    Each charge is taken over its own ``trips``: those with a plausible fare on which it is recorded and plausible.
     """
     summaries = []
     for charge, column in CHARGES.items():
-        amount = F.when((F.col(column) > 0) & (F.col(column) <= MAX_FARE), F.col(column))
+        is_recorded = F.col(column).between(0, MAX_FARE)
+        amount = F.when(is_recorded & (F.col(column) > 0), F.col(column))
         summaries.append(
             F.struct(
                 F.lit(charge).alias("charge"),
-                percent(F.count(amount), F.count("*")).alias("charged_pct"),
+                F.count_if(is_recorded).alias("trips"),
+                percent(F.count(amount), F.count_if(is_recorded)).alias("charged_pct"),
                 F.avg(amount).alias("avg_amount"),
-                percent(F.zeroifnull(F.sum(amount)), F.sum("fare_amount")).alias("pct_of_fares"),
+                percent(F.zeroifnull(F.sum(amount)), total_where(is_recorded, of="fare_amount")).alias("pct_of_fares"),
             )
         )
     years = trips.where(has_plausible_fare()).groupBy(dimensions("year")).agg(F.array(*summaries).alias("summaries"))
-    return years.select("year", F.inline("summaries"))
+    return years.select("year", F.inline("summaries")).where(F.col("trips") > 0)
 
 
 def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,13 @@ def bases_by_month(trips: DataFrame) -> DataFrame:
     """Per month: the ``bases`` that sent cars, how many did so for the first or last time, and their concentration.
 
     ``effective_bases`` is the number of equally large bases that would be as concentrated, the inverse of the
-    Herfindahl index. Trips without a base drop out.
+    Herfindahl index. Trips without a base drop out. ``first_seen`` is null if the calendar month before has no trips,
+    and ``last_seen`` if the one after has none: the edge of the data is no event.
     """
     bases = roll_up(count_by(trips, "year", "month", BASE), "year", "month", _tidied(BASE).alias("base")).dropna()
-    month, same_base, trips_sent = F.struct("year", "month"), Window.partitionBy("base"), F.col("trips")
+    month, same_base, trips_sent = F.expr("12 * year + month"), Window.partitionBy("base"), F.col("trips")
     career = {"is_first": month == F.min(month).over(same_base), "is_last": month == F.max(month).over(same_base)}
+    calendar = Window.orderBy("year", "month")
     return (
         bases.withColumns(career)
         .groupBy("year", "month")
@@ -79,6 +81,8 @@ def bases_by_month(trips: DataFrame) -> DataFrame:
             F.count_if("is_last").alias("last_seen"),
             (F.sum(trips_sent) ** 2 / F.sum(trips_sent**2)).alias("effective_bases"),
         )
+        .withColumn("first_seen", F.when(F.lag(month).over(calendar) == month - 1, F.col("first_seen")))
+        .withColumn("last_seen", F.when(F.lead(month).over(calendar) == month + 1, F.col("last_seen")))
     )
 
 

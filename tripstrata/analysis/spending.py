@@ -1,11 +1,12 @@
 """What riders pay, how they pay and how many of them share a cab."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import dimensions
+from tripstrata.functions.clock import dimensions, floor_micros, micros_of
 from tripstrata.functions.measures import has_plausible_distance, has_route, is_non_negative, is_positive
 from tripstrata.functions.shares import percent, share_within, total_where
 from tripstrata.operators.asof import with_latest_value
@@ -53,19 +54,31 @@ def party_sizes(trips: DataFrame) -> DataFrame:
 def compare_fares_on_route(trips: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per month, the mean fare of yellow trips beside that of the latest rideshare trip on the same route.
 
-    Trips that share a route and an instant are summed first: the yellow ones have the same match, and the rideshare
-    ones count as one trip at their mean fare.
+    Rideshare trips that share a route and an instant count as one at their mean fare. The trips are shuffled once, by
+    route and hour, where most find their match. Only a summary of each hour, and the yellow trips before its first
+    rideshare trip, go on to be matched across hours.
     """
-    is_yellow = F.col("mode") == YELLOW.mode
+    is_yellow, fare = F.col("mode") == YELLOW.mode, F.col("fare_amount")
+    slot_micros = math.gcd(micros_of(timedelta(hours=1)), micros_of(within))
+    in_slot = Window.partitionBy(*ROUTE, "hour_slot").orderBy("pickup_datetime")
+    tied_fare = F.avg(F.when(~is_yellow, fare)).over(in_slot.rangeBetween(Window.currentRow, Window.currentRow))
+    unmatched_at = F.when(F.col("rival_fare").isNull(), F.col("pickup_datetime"))
     timeline = (
         trips.where(has_route() & is_positive("fare_amount"))
-        .groupBy(*ROUTE, "pickup_datetime")
+        .withColumn("hour_slot", floor_micros(F.unix_micros("pickup_datetime"), slot_micros))
+        .withColumn("rival_fare", tied_fare)
+        .withColumn("rival_fare", F.last("rival_fare", ignorenulls=True).over(in_slot))
+        .groupBy(*ROUTE, "hour_slot", unmatched_at.alias("unmatched_at"))
         .agg(
             F.count_if(is_yellow).alias("trips"),
             total_where(is_yellow, of="fare_amount").alias("fares"),
-            F.avg(F.when(F.col("mode") == RIDESHARE.mode, F.col("fare_amount"))).alias("rival_fare"),
+            F.sum(F.when(is_yellow, F.col("rival_fare"))).alias("rival_fares"),
+            F.max(F.when(~is_yellow, F.col("pickup_datetime"))).alias("last_rival_at"),
+            F.max_by("rival_fare", "pickup_datetime").alias("rival_fare"),
         )
+        .withColumn("pickup_datetime", F.coalesce("unmatched_at", "last_rival_at"))
     )
+    rival_fares = F.coalesce("rival_fares", F.col("trips") * F.col("rival_fare"))
     is_matched = F.col("rival_fare").isNotNull()
     matched_trips = total_where(is_matched)
     return (
@@ -76,7 +89,7 @@ def compare_fares_on_route(trips: DataFrame, within: timedelta = timedelta(hours
             F.sum("trips").alias("yellow_trips"),
             matched_trips.alias("matched_trips"),
             F.try_divide(total_where(is_matched, of="fares"), matched_trips).alias("avg_yellow_fare"),
-            F.try_divide(F.sum(F.col("trips") * F.col("rival_fare")), matched_trips).alias("avg_rideshare_fare"),
+            F.try_divide(F.sum(rival_fares), matched_trips).alias("avg_rideshare_fare"),
         )
     )
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import dimensions, with_pickup_parts
 from tripstrata.functions.measures import is_finite
 from tripstrata.functions.shares import share_within
-from tripstrata.operators.counting import count_distinct_among
+from tripstrata.operators.lookup import broadcast_if_small, join_null_safe
 from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import ROUTE, TRIP_COLUMNS
 from tripstrata.sources.raw_data import open_raw
+from tripstrata.sources.scratch import materialize
 from tripstrata.study import STUDY, StudyWindow
 
 MEASURES = {"distance": "trip_distance", "fare": "fare_amount", "tip": "tip_amount"}
@@ -53,16 +54,19 @@ def describe_measures(reported: DataFrame) -> DataFrame:
 def find_duplicates(trips: DataFrame) -> DataFrame:
     """Groups of trips that agree in all shared columns, with the number of ``copies`` and of ``files``.
 
-    Copies are merged before the shuffle, and a group carries three numbers however many copies it has.
+    Copies are merged before the shuffle, and a group carries only its size and its first and last file. Those tell the
+    number of files, except for the few groups with over two copies in different files, whose trips are looked up again.
     """
-    numbered = trips.withColumn("file", F.unix_date("file_month"))
-    files = [file for (file,) in numbered.select("file").distinct().collect()]
-    groups = numbered.groupBy(*TRIP_COLUMNS).agg(
-        F.count("*").alias("copies"),
-        count_distinct_among("file", files).alias("files"),
-        F.min("file_month").alias("first_file"),
+    ends = F.min("file_month").alias("first_file"), F.max("file_month").alias("last_file")
+    groups = materialize(trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"), *ends).where("copies > 1"))
+    is_scattered = F.expr("copies > 2 AND first_file < last_file")
+    recounted = (
+        join_null_safe(trips, broadcast_if_small(groups.where(is_scattered)), TRIP_COLUMNS)
+        .groupBy(groups.columns)
+        .agg(F.count_distinct("file_month").cast("int").alias("files"))
     )
-    return groups.where(F.col("copies") > 1)
+    settled = groups.where(~is_scattered).withColumn("files", F.expr("if(first_file = last_file, 1, 2)"))
+    return settled.unionByName(recounted).select(*TRIP_COLUMNS, "copies", "files", "first_file")
 
 
 def find_unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
