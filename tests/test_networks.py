@@ -120,7 +120,7 @@ def test_a_matrix_that_does_not_balance_in_time_is_refused(spark, monkeypatch):
     monkeypatch.setattr("tripstrata.networks.balancing.MAX_SWEEPS", 1)
     routes = [("a", 1, 1, 900, 1), ("a", 2, 2, 900, 1), ("a", 1, 2, 0, 1)]
     with pytest.raises(NotConverged):
-        balance(small_table(spark, routes, "name string, source int, target int, before bigint, after bigint"), ["name"])
+        balance(small_table(spark, routes, "key string, source int, target int, before bigint, after bigint"), ["key"])
 
 
 def test_route_matrix_balance(spark, any_dir):
