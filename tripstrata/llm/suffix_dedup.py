@@ -35,6 +35,7 @@ from tripstrata.llm.arrays import (
     run_heads,
 )
 from tripstrata.llm.collection_bwt import repeated_windows
+from tripstrata.llm.skew import totals_to_join
 from tripstrata.llm.tasks import (
     Columns,
     annotate,
@@ -108,7 +109,7 @@ def _divide(work: Workspace, passages: DataFrame, window: int, anchor_bytes: int
     """The spans of the pieces that have a copy, and one place of each piece whose anchor needs its suffixes sorted."""
     schema = f"{LOCATED}, origin bigint, length int, anchor bigint, digest bigint, n_anchors int"
     pieces = work.store(map_chunks(passages, partial(_cut_pieces, window, anchor_bytes), schema))
-    recurring = pieces.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1")
+    recurring = totals_to_join(pieces, "anchor", n=F.sum("n_anchors")).where("n > 1")
     candidates = work.store(pieces.join(recurring, "anchor", "left_semi"))
     work.release(pieces)
 
@@ -116,7 +117,7 @@ def _divide(work: Workspace, passages: DataFrame, window: int, anchor_bytes: int
     one_place = [F.first(name).alias(name) for name in (*DOCUMENT, "origin", "start", "length")]
     different = work.store(candidates.groupBy("anchor", "digest").agg(F.count("*").alias("n_copies"), *one_place))
     copies = candidates.join(different.where("n_copies > 1"), ["anchor", "digest"], "left_semi")
-    anchors = different.groupBy("anchor").agg(F.count("*").alias("n_pieces"), F.min("n_copies").alias("fewest"))
+    anchors = totals_to_join(different, "anchor", n_pieces=F.count("*"), fewest=F.min("n_copies"))
     contested = different.join(anchors.where("fewest = 1"), "anchor")
     return copies.selectExpr(*DOCUMENT, "start", "start + length AS stop"), contested
 
