@@ -7,6 +7,7 @@ of the prefix that its suffix shares with the row above, and in the low byte the
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -146,20 +147,22 @@ def build(
 def repeated_windows(strings: Sequence[bytes], window: int, folder: pyarrow.fs.FileSystem) -> np.ndarray:
     """Whether the ``window`` bytes at each offset (column) of each string (row) also start elsewhere among them.
 
-    Every string must hold at least one window.
+    Every string must hold at least one window. Equal strings enter the transform once.
     """
-    lengths = np.array([len(string) for string in strings])
-    longest_first = np.argsort(-lengths, kind="stable")
-    transform, common, rows = build([strings[number] for number in longest_first], window, folder)
+    copies = Counter(strings)
+    different = sorted(copies, key=len, reverse=True)
+    lengths, has_copy = np.array([(len(string), copies[string] > 1) for string in different]).T
+    transform, common, rows = build(different, window, folder)
     shares_window = common >= window
     shares_window[:-1] |= shares_window[1:]
 
     # Sorting the transform leads from each suffix's row to that of the suffix one shorter.
     inner_rows = np.delete(np.arange(len(transform)), rows)
     shorter = inner_rows[np.argsort(transform[inner_rows], kind="stable")]
-    repeated = np.zeros((len(strings), lengths.max() - window + 1), bool)
+    repeated = np.zeros((len(different), lengths.max() - window + 1), bool)
     for offset in range(repeated.shape[1]):
         rows = rows[: np.count_nonzero(lengths >= offset + window)]
-        repeated[longest_first[: len(rows)], offset] = shares_window[rows]
-        rows = shorter[rows - len(strings)]
-    return repeated
+        repeated[: len(rows), offset] = shares_window[rows] | has_copy[: len(rows)]
+        rows = shorter[rows - len(different)]
+    places = {string: place for place, string in enumerate(different)}
+    return repeated[[places[string] for string in strings]]

@@ -6,13 +6,13 @@ text. The corpus is therefore divided so that equal windows always meet:
 1. Each window picks an *anchor*, a part of itself chosen by content alone. Consecutive windows with the same anchor
    form a short *piece*. A piece whose anchor occurs nowhere else holds no repeat.
 2. Identical pieces are collapsed into one, and are repeats throughout.
-3. The different pieces of an anchor join one collection, whose Burrows-Wheeler transform and common prefixes tell
-   exactly which windows recur (see ``collection_bwt``).
+3. The different pieces of an anchor are trimmed of outer windows that cannot match and join one collection, whose
+   Burrows-Wheeler transform and common prefixes tell exactly which windows recur (see ``collection_bwt``).
 4. An anchor with too many different pieces, as at the edge of a very common passage, is split by cutting its pieces
    again with a longer anchor. The longest anchor is the window itself, so nothing is ever left out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -32,6 +32,9 @@ from tripstrata.llm.arrays import (
     eight_byte_view,
     flatten_spans,
     merge_spans,
+    mix,
+    owners_of,
+    ranges,
     run_heads,
 )
 from tripstrata.llm.collection_bwt import repeated_windows
@@ -158,7 +161,7 @@ def _cut_pieces(window: int, anchor_bytes: int, chunk: pa.RecordBatch) -> Column
     afters = np.minimum(np.append(firsts[1:], len(data)), after_last)[within_text]
     firsts, row = firsts[within_text], row[within_text]
     anchor_starts = anchor_starts[np.searchsorted(changes, firsts, "right") - 1]
-    anchors = _hashes(data, anchor_starts, anchor_starts + anchor_bytes)
+    anchors = _hashes(data, anchor_starts, [*range(0, anchor_bytes - 8, 8), anchor_bytes - 8]).view(np.int64)
 
     # In a periodic text the same anchor returns every few bytes. Its runs are joined, up to a bounded length.
     heads = run_heads(anchors) | run_heads(row)
@@ -170,12 +173,20 @@ def _cut_pieces(window: int, anchor_bytes: int, chunk: pa.RecordBatch) -> Column
         "start": chunk["start"].to_numpy()[row] + starts - bounds[row],
         "length": stops - starts,
         "anchor": anchors[heads],
-        "digest": _hashes(data, starts, stops),
+        "digest": _digests(data, starts, stops),
         "n_anchors": np.diff(np.append(np.flatnonzero(heads), len(heads))),
     }
 
 
-def _hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _hashes(data: bytes, starts: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
+    """For each start, one hash of the eight bytes at all the given offsets from it."""
+    eights, hashes = eight_byte_view(data), np.zeros(len(starts), np.uint64)
+    for offset in offsets:
+        hashes = mix(hashes + eights[starts + offset])
+    return hashes
+
+
+def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     hashes = [xxh3_64_intdigest(data[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
     return np.array(hashes, np.uint64).view(np.int64)
 
@@ -194,7 +205,8 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """Pieces that come sorted by anchor, in collections of bounded size that never divide an anchor."""
     collection = []
     for _, pieces in groupby((piece for batch in batches for piece in batch.to_pylist()), itemgetter("anchor")):
-        collection += pieces
+        # A repeated document row brings each of its pieces again.
+        collection += {piece["text"]: piece for piece in pieces}.values()
         if len(collection) >= COLLECTION_PIECES:
             yield collection
             collection = []
@@ -202,8 +214,22 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield collection
 
 
+def _trimmed(pieces: list[dict], window: int) -> Iterator[dict]:
+    """Each piece from its first to its last window that begins and ends like some other window."""
+    sizes = np.array([len(piece["text"]) for piece in pieces])
+    number, offsets = owners_of(sizes - window + 1), ranges(0, sizes - window + 1)
+    ends = _hashes(b"".join(piece["text"] for piece in pieces), bounds_of(sizes)[number] + offsets, [0, window - 8])
+    _, same, counts = np.unique(ends, return_inverse=True, return_counts=True)
+    number, offsets = number[counts[same] > 1], offsets[counts[same] > 1]
+    heads = run_heads(number)
+    firsts, lasts = offsets[heads].tolist(), offsets[np.roll(heads, -1)].tolist()
+    for place, first, last in zip(number[heads].tolist(), firsts, lasts):
+        piece = pieces[place]
+        yield piece | {"start": piece["start"] + first, "text": piece["text"][first : last + window]}
+
+
 def _search_collections(window: int, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for pieces in _collections(batches):
+    for pieces in filter(None, (list(_trimmed(collection, window)) for collection in _collections(batches))):
         repeated = repeated_windows([piece["text"] for piece in pieces], window, open_folder(folder_uri))
         number, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
         located = {name: np.array([piece[name] for piece in pieces])[number[::2]] for name in (*DOCUMENT, "start")}
