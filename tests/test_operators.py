@@ -7,7 +7,6 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tripstrata.errors import NotConverged
