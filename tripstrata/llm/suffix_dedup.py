@@ -97,7 +97,8 @@ def remove_repeats(
                 break
         by_anchor = reduce(DataFrame.union, collected).repartition(shuffle_partitions(docs.sparkSession), "anchor")
         search = partial(_search_collections, window, uri_for_tasks(docs.sparkSession, column_files.path))
-        spans.append(map_batches(by_anchor.sortWithinPartitions("anchor"), search, f"{LOCATED}, stop bigint"))
+        recurring = map_batches(by_anchor.sortWithinPartitions("anchor"), search, f"{LOCATED}, stop bigint")
+        spans.append(work.store(recurring))
         per_document = reduce(DataFrame.unionByName, spans).groupBy(*DOCUMENT)
         found = Workspace("repeats").store(per_document.agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 

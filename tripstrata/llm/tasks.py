@@ -130,6 +130,7 @@ def annotate(
 
     # Without this mark, the optimizer would evaluate the function a second time for a filter on its result.
     computed = annotation.asNondeterministic()(F.struct(text_bytes(), *inputs))
+    # The result is held under a name that it replaces anyway, so no other column can clash with it.
     holder = struct.names[0]
     return docs.withColumn(holder, computed).withColumns({name: F.col(holder)[name] for name in struct.names})
 
