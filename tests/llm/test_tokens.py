@@ -52,6 +52,8 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
         assert encoded(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
     compare()
+    latin = "".join(f" {chr(point)}a{chr(point)}" for point in range(0x250))
+    assert encoded(encoder, [latin]) == [[*tokenizer.encode(latin, add_special_tokens=False).ids, 7]]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):

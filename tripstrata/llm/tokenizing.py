@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -18,7 +19,7 @@ from tripstrata.llm.arrays import as_binaries, bounds_of
 ID_BYTES = 4
 MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 48
-WORDS_PER_CALL = 1024
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Steps of a tokenizer that never look across the cuts that ``_cuts`` makes.
 LOCAL_NORMALIZERS = (
@@ -26,8 +27,9 @@ LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False}
 LOCAL_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    BYTE_SPELLING | {"use_regex": True},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -73,7 +75,7 @@ def _works_word_by_word(definition: dict) -> bool:
     return (
         all(step in LOCAL_NORMALIZERS for step in normalizers)
         and any(first | known == first for known in LOCAL_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step | BYTE_SPELLING == step for step in later)
         and not definition["model"].get("dropout")
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or _cuts(token["content"].encode()).any()
@@ -118,23 +120,35 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the steps before the tokenizer's model make of a space and of each plain letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spell(character: str) -> str:
+            normalized = normalizer.normalize_str(character) if normalizer else character
+            return "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
+
+        return {point: spell(chr(point)) for point in range(256)}
+
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(found) if ids is None]
         if len(self._remembered) + len(unknown) > MAX_REMEMBERED:
             self._remembered.clear()
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            strings = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[words[place]] = found[place]
+        for place in unknown:
+            found[place] = array("I", self._tokenize(words[place].decode(errors="replace"))).tobytes()
+            if len(words[place]) <= MAX_REMEMBERED_BYTES:
+                self._remembered[words[place]] = found[place]
         return found
+
+    def _tokenize(self, word: str) -> list[int]:
+        """A plain word is not split further, so it goes straight to the model, which saves most of the time."""
+        if self._word_by_word and PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
