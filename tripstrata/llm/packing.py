@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_classes: int =
     class_table = small_table(spark, zip(lengths.tolist(), classes.tolist()), "length bigint, size_class int")
     slot_table = small_table(spark, _slots(plan), SLOTS)
     placed = (
-        _rank_within_class(stored.drop("piece").join(F.broadcast(class_table), "length"))
+        _rank_within_class(stored.drop("piece").join(F.broadcast(class_table), "length"), len(sizes))
         .join(F.broadcast(slot_table), "size_class")
         .where("rank >= first_rank AND rank < stop_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
@@ -94,17 +94,17 @@ def _slots(plan: list[tuple[np.ndarray, int]]) -> list[tuple]:
     return slots
 
 
-def _rank_within_class(pieces: DataFrame) -> DataFrame:
+def _rank_within_class(pieces: DataFrame, n_classes: int) -> DataFrame:
     """Number each class's pieces from 0. A class is ranked in ``LANES`` parts, so that no task sorts all of it."""
     pieces = pieces.withColumn("lane", F.pmod("draw", F.lit(LANES)))
-    lanes = pieces.groupBy("size_class", "lane").count().toArrow().to_pandas().sort_values(["size_class", "lane"])
-    lanes["before"] = lanes.groupby("size_class")["count"].cumsum() - lanes.pop("count")
-    lane_table = pieces.sparkSession.createDataFrame(pa.Table.from_pandas(lanes, preserve_index=False))
+    size_class, lane, count = map(np.asarray, pieces.groupBy("size_class", "lane").count().toArrow().columns)
+    counts = np.zeros((n_classes, LANES), np.int64)
+    counts[size_class, lane] = count
+    before = enumerate((counts.cumsum(axis=1) - counts).tolist())
+    lane_table = small_table(pieces.sparkSession, before, "size_class int, before array<bigint>")
     in_lane = Window.partitionBy("size_class", "lane").orderBy("draw", "length", "piece_id")
-    numbered = pieces.withColumn("number", F.row_number().over(in_lane))
-    return numbered.join(F.broadcast(lane_table), ["size_class", "lane"]).withColumn(
-        "rank", F.expr("before + number - 1")
-    )
+    numbered = pieces.withColumn("number", F.row_number().over(in_lane)).join(F.broadcast(lane_table), "size_class")
+    return numbered.withColumn("rank", F.expr("before[int(lane)] + number - 1"))
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
