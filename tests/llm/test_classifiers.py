@@ -34,6 +34,17 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart():
     assert accuracy(rank=8) > 0.97 and accuracy(rank=0) < 0.7
 
 
+def test_much_harmless_text_does_not_hide_an_insult():
+    draw, rare_words = random.Random(2), prose(31, 3000).split()
+    labels = np.arange(2000) % 10 == 0
+    texts = texts_with(draw, [draw.sample(rare_words, 30) + ["nitwit"] * int(toxic) for toxic in labels])
+    padding = " ".join(rare_words)
+    harmless, insulting = train_machine(word_sets(texts), labels).probabilities(
+        [padding.encode(), f"{padding} nitwit".encode()]
+    )
+    assert harmless < 0.5 < insulting
+
+
 def test_ordered_thresholds_recover_uneven_grades():
     draw, virtues, scale = random.Random(1), ["clear", "sourced", "thorough", "balanced"], [1, 2, 3, 5, 8]
     word_lists = [draw.sample(virtues, draw.randint(0, 4)) for _ in range(800)]

@@ -19,7 +19,6 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 64 * 1024 * 1024
 MIN_DOCUMENTS_PER_TERM = 2
 MAX_TERMS = 1 << 17
-PRIOR_DOCUMENTS = 6
 SPARSITY = 0.5
 BATCH_ROWS = 256
 
@@ -79,14 +78,15 @@ def training_sample(
 ) -> tuple[TermSets, np.ndarray]:
     """The terms and labels of at most ``max_rows`` whole documents, whose texts have at most ``max_bytes`` together.
 
-    ``labels`` has ``doc_id`` and an integer ``label``. Rows with a null in either are left out, repeats count once,
-    and the choice depends only on a hash of each text.
+    ``labels`` has ``doc_id`` and an integer ``label``. Rows with a null in either are left out, copies of a text
+    with the same label count once, and the choice depends only on a hash of each text.
     """
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("draw"), "text")
     offered = (
         keyed.select("doc_id", "draw", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
         .join(labels.select("doc_id", F.col("label").cast("int")).dropna().distinct(), "doc_id")
-        .distinct()
+        .groupBy("draw", "n_bytes", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     chosen, room = [], max_bytes
     for row in offered.orderBy("draw", "doc_id", "label").take(max_rows):
@@ -143,8 +143,10 @@ def adaptive_sparsity(rows: TermSets, *splits: np.ndarray) -> np.ndarray:
     its texts, and a word that says nothing gets none.
     """
 
-    def rate(side: np.ndarray) -> np.ndarray:
-        return rows.sum_by_term(side * (len(rows) / max(side.sum(), 1))) + PRIOR_DOCUMENTS
+    def evidence(split: np.ndarray) -> np.ndarray:
+        """The log ratio of the term's shares of the two sides, less its standard error."""
+        inside, outside = (rows.sum_by_term(side.astype(np.float64)) + 0.5 for side in (split, ~split))
+        ratio = inside / outside * ((~split).sum() + 1) / (split.sum() + 1)
+        return np.maximum(np.abs(np.log(ratio)) - np.sqrt(1 / inside + 1 / outside), 0.01)
 
-    evidence = np.max([np.abs(np.log(rate(split) / rate(~split))) for split in splits], axis=0)
-    return SPARSITY * chance_gradients(rows) / (evidence + 0.01) ** 2
+    return SPARSITY * chance_gradients(rows) / np.max([evidence(split) for split in splits], axis=0) ** 2
