@@ -13,6 +13,7 @@ from tripstrata.errors import NotConverged
 from tripstrata.functions.clock import MICROS_PER_HOUR, PICKUP_PARTS, dimensions
 from tripstrata.operators import lookup, quantiles
 from tripstrata.operators.asof import with_latest_value
+from tripstrata.operators.copies import sum_heavy_keys
 from tripstrata.operators.counting import with_mode_shift
 from tripstrata.operators.intervals import daily_peak_overlap
 from tripstrata.operators.iteration import iterate
@@ -110,6 +111,11 @@ def test_daily_peaks_match_counting_at_every_instant(spark, monkeypatch, slot_ho
     assert_rows(daily_peak_overlap(table, ["key"], "opens", "closes"), expected)
 
 
+def test_only_heavy_keys_are_summed(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id div 3) AS key", "1L AS trips")
+    assert_rows(sum_heavy_keys(rows, ["key"]), [(-1, 300)] + [(key, 1) for key in range(300)] * 2)
+
+
 def test_the_first_failure_cancels_the_jobs_beside_it(spark):
     def job(fails):
         if fails:

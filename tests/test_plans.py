@@ -52,7 +52,7 @@ def test_a_mart_reads_one_column_and_counts_before_anything_else(raw, staging, m
     assert steps[: 4 * len(mart.feeds)] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"] * len(mart.feeds)
 
 
-@pytest.mark.parametrize("name", ["duplicate_trip_audit", "net_fare_reversals", "reissue_changes"])
+@pytest.mark.parametrize("name", ["duplicate_trip_audit", "net_fare_reversals", "reissue_changes", "route_fare_gap"])
 def test_a_job_that_shuffles_single_trips_merges_their_copies_first(spark, small_dir, name):
     steps = steps_of(REPORTS[name](spark, small_dir))
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
@@ -73,5 +73,6 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, raw, monkeypatch, na
 
 def test_the_fare_gap_shuffles_the_trips_once_before_it_sums_them(spark, small_dir):
     steps = steps_of(REPORTS["route_fare_gap"](spark, small_dir))
-    assert steps[: steps.index("HashAggregate")].count("Exchange") == 1
-    assert steps[steps.index("HashAggregate") + 1] == "HashAggregate"
+    first_window = steps.index("Window")
+    assert [steps[at - 1] for at in range(first_window) if steps[at] == "Exchange"] == ["HashAggregate", "Union"]
+    assert "Exchange" not in steps[first_window : steps.index("HashAggregate", first_window) + 2]

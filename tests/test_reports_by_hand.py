@@ -157,7 +157,7 @@ def test_a_move_from_cash_to_card_leaves_the_tip_rate_flat(spark, tmp_path):
 
 
 def test_tied_rivals_are_averaged_within_and_across_hours(spark, tmp_path):
-    rivals = [Trip("2019-05-01 08:30", fare=fare) for fare in (10.0, 30.0)] + [Trip("2019-05-01 07:00", fare=5.0)]
+    rivals = [Trip("2019-05-01 08:30", fare=fare) for fare in [10.0, 30.0] * 9] + [Trip("2019-05-01 07:00", fare=5.0)]
     times = ["01 08:29", "01 08:30", "01 08:45", "02 08:30", "02 08:30:01"]
     folder = write_snapshot(tmp_path, [Trip(f"2019-05-{time}") for time in times], rivals)
     assert_rows(REPORTS["route_fare_gap"](spark, folder), [(2019, 5, 5, 4, 10, (5 + 3 * 20) / 4)])

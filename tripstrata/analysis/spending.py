@@ -10,6 +10,7 @@ from tripstrata.functions.clock import dimensions, floor_micros, micros_of
 from tripstrata.functions.measures import has_plausible_distance, has_route, is_non_negative, is_positive
 from tripstrata.functions.shares import percent, share_within, total_where
 from tripstrata.operators.asof import with_latest_value
+from tripstrata.operators.copies import sum_heavy_keys
 from tripstrata.operators.counting import count_by
 from tripstrata.operators.stacking import per_mode
 from tripstrata.sources.feeds import RIDESHARE, ROUTE, YELLOW
@@ -56,21 +57,25 @@ def compare_fares_on_route(trips: DataFrame, within: timedelta = timedelta(hours
 
     Rideshare trips that share a route and an instant count as one at their mean fare. The trips are shuffled once, by
     route and hour, where most find their match. Only a summary of each hour, and the yellow trips before its first
-    rideshare trip, go on to be matched across hours.
+    rideshare trip, go on to be matched across hours. A very large group of copies is summed beforehand.
     """
-    is_yellow, fare = F.col("mode") == YELLOW.mode, F.col("fare_amount")
+    is_yellow, instant = F.col("is_yellow"), [*ROUTE, "pickup_datetime"]
+    rows = trips.where(has_route() & is_positive("fare_amount")).selectExpr(
+        *instant, f"mode = '{YELLOW.mode}' AS is_yellow", "1L AS trips", "fare_amount"
+    )
     slot_micros = math.gcd(micros_of(timedelta(hours=1)), micros_of(within))
     in_slot = Window.partitionBy(*ROUTE, "hour_slot").orderBy("pickup_datetime")
-    tied_fare = F.avg(F.when(~is_yellow, fare)).over(in_slot.rangeBetween(Window.currentRow, Window.currentRow))
+    tied = in_slot.rangeBetween(Window.currentRow, Window.currentRow)
+    tied_fare = F.try_divide(*(F.sum(F.when(~is_yellow, F.col(name))).over(tied) for name in ("fare_amount", "trips")))
     unmatched_at = F.when(F.col("rival_fare").isNull(), F.col("pickup_datetime"))
     timeline = (
-        trips.where(has_route() & is_positive("fare_amount"))
+        sum_heavy_keys(rows, [*instant, "is_yellow"])
         .withColumn("hour_slot", floor_micros(F.unix_micros("pickup_datetime"), slot_micros))
         .withColumn("rival_fare", tied_fare)
         .withColumn("rival_fare", F.last("rival_fare", ignorenulls=True).over(in_slot))
         .groupBy(*ROUTE, "hour_slot", unmatched_at.alias("unmatched_at"))
         .agg(
-            F.count_if(is_yellow).alias("trips"),
+            total_where(is_yellow).alias("trips"),
             total_where(is_yellow, of="fare_amount").alias("fares"),
             F.sum(F.when(is_yellow, F.col("rival_fare"))).alias("rival_fares"),
             F.max(F.when(~is_yellow, F.col("pickup_datetime"))).alias("last_rival_at"),
