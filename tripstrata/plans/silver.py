@@ -16,7 +16,7 @@ from tripstrata.sources.feeds import FEEDS, RIDESHARE, TRIP_COLUMNS, YELLOW, Fee
 from tripstrata.sources.raw_data import FIRST_REVISION, RawData, open_raw
 from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.storage import Journal, exists
-from tripstrata.sources.tables import read_table, replace_and_measure
+from tripstrata.sources.tables import read_table, replace_and_measure, replace_table
 from tripstrata.study import STUDY, StudyWindow
 
 logger = logging.getLogger(__name__)
@@ -83,17 +83,27 @@ class Staging:
 
 
 def stage_all(raw: RawData, folder: str, feeds: Sequence[Feed] = FEEDS) -> Staging:
-    """Build the silver tables of some feeds under ``<folder>/staging``."""
+    """Store the trips of some feeds as silver tables under ``<folder>/staging``, a new folder."""
     staging = Staging(raw.spark, f"{folder}/staging", raw.window)
-    run_together(raw.spark, lambda feed: staging.build(feed, raw.paths(feed)), feeds)
+
+    def store(feed: Feed) -> None:
+        replace_table(raw.trips_of(feed).select(*feed.columns), staging.path(feed))
+
+    run_together(raw.spark, store, feeds)
     return staging
 
 
+def _built_and_read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    staging = Staging(spark, f"{ScratchFolder(spark, 'silver').path}/staging")
+    staging.build(feed, open_raw(spark, data_dir).paths(feed))
+    return staging.read(feed)
+
+
 def build_silver_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yellow trips of both file generations under one schema, and read them back."""
-    return stage_all(open_raw(spark, data_dir), ScratchFolder(spark, "silver").path, [YELLOW]).read(YELLOW)
+    return _built_and_read(spark, data_dir, YELLOW)
 
 
 def build_silver_rideshare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rideshare trips under the yellow table's column names, and read them back."""
-    return stage_all(open_raw(spark, data_dir), ScratchFolder(spark, "silver").path, [RIDESHARE]).read(RIDESHARE)
+    return _built_and_read(spark, data_dir, RIDESHARE)
