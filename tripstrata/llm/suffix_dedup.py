@@ -197,9 +197,21 @@ def _with_bytes(pieces: DataFrame, passages: DataFrame) -> DataFrame:
     wanted = pieces.groupBy(*DOCUMENT, F.col("origin").alias("start")).agg(
         F.collect_list(F.struct("anchor", "n_pieces", "start", "length")).alias("wanted")
     )
-    with_text = """transform(wanted, piece -> struct(
-        piece.anchor, piece.n_pieces, piece.start, substring(text, piece.start - start + 1, piece.length) AS text))"""
-    return passages.join(wanted, [*DOCUMENT, "start"]).select(*DOCUMENT, F.inline(F.expr(with_text)))
+    schema = f"{LOCATED}, anchor bigint, n_pieces bigint, text binary"
+    return map_chunks(passages.join(wanted, [*DOCUMENT, "start"]), _slice_pieces, schema)
+
+
+def _slice_pieces(chunk: pa.RecordBatch) -> Columns:
+    row = owners_of(chunk["wanted"].value_lengths().to_numpy())
+    anchor, n_pieces, start, length = (field.to_numpy() for field in chunk["wanted"].flatten().flatten())
+    texts, offsets = texts_of(chunk), start - chunk["start"].to_numpy()[row]
+    return {
+        **{name: chunk[name].take(row) for name in DOCUMENT},
+        "start": start,
+        "anchor": anchor,
+        "n_pieces": n_pieces,
+        "text": [texts[number][first:stop] for number, first, stop in zip(row, offsets, offsets + length)],
+    }
 
 
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
