@@ -35,6 +35,7 @@ def test_fingerprints_follow_the_weighted_votes_without_python(spark, capsys, ro
     found = simhash.fingerprint(documents(spark, rows))
     assert Counter(map(tuple, found.collect())) == Counter((doc_id, by_voting(text)) for doc_id, text in rows)
     with_neighbours = simhash.with_neighbours(found)
+    found.explain()
     with_neighbours.explain()
     assert with_neighbours.count() == len(rows) and "Python" not in capsys.readouterr().out
 

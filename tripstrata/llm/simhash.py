@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.llm.skew import totals_to_join
 from tripstrata.llm.workspace import Workspace
 
 BITS = 64
@@ -18,7 +19,7 @@ TILE_SIZE = 128
 def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 3) -> DataFrame:
     """One row per row of ``docs``, with its ``keys`` and the 64-bit ``fingerprint`` of its text.
 
-    A term is a run of ``width`` lower-cased words, or all the words of a shorter text. It weighs 1, and 1 more each time
+    A term is a run of ``width`` lower-cased words, or all words of a shorter text. It weighs 1, and 1 more each time
     that its occurrences double, and votes with that weight for or against each bit as its own hash has it. A tied bit
     is 0, and so is the fingerprint of a null text or one without words. Keys may be null or repeated.
     """
@@ -27,7 +28,8 @@ def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), width: int =
     term = ", ".join(f"get(words, i + {shift})" for shift in range(width))
     terms = f"sort_array(transform(sequence(0, greatest(size(words) - {width}, 0)), i -> xxhash64({term})))"
     firsts = "filter(sequence(0, size(terms) - 1), i -> i = 0 OR terms[i] != terms[i - 1])"
-    counted = "transform(firsts, (i, n) -> struct(terms[i] AS hash, coalesce(get(firsts, n + 1), size(terms)) - i AS n))"
+    occurrences = "coalesce(get(firsts, run + 1), size(terms)) - i"
+    counted = f"transform(firsts, (i, run) -> struct(terms[i] AS hash, {occurrences} AS n))"
     weighted = (
         docs.select(*keys, F.xxhash64("text"), F.expr(words))
         .toDF(*carried, "words")
@@ -38,7 +40,8 @@ def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), width: int =
         .selectExpr(*carried, "place", "term.hash", "IF(term.n = 1, 1, length(bin(term.n))) AS weight")
     )
     in_favour = [F.expr(f"sum(weight & (hash << {BITS - 1 - bit} >> {BITS - 1})) AS for_{bit}") for bit in range(BITS)]
-    votes = weighted.groupBy(carried).agg(F.expr("count_if(place = 0) AS n_rows"), F.expr("sum(weight) AS total"), *in_favour)
+    totals = F.expr("count_if(place = 0) AS n_rows"), F.expr("sum(weight) AS total")
+    votes = weighted.groupBy(carried).agg(*totals, *in_favour)
     elected = " | ".join(f"IF(2 * for_{bit} > total, 1L << {bit}, 0L)" for bit in range(BITS))
     per_row = votes.selectExpr(*carried[:-1], f"{elected} AS fingerprint", "explode(sequence(1, n_rows)) AS copy")
     return per_row.drop("copy").toDF(*keys, "fingerprint")
@@ -64,14 +67,14 @@ def with_neighbours(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
     The pairs are counted where they are found and never become rows. A null fingerprint gets nulls.
     """
-    rows = fingerprints.drop("n_near", "first_near_id")
+    rows = Workspace("simhash").store(fingerprints.drop("n_near", "first_near_id"))
     classes = rows.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     others = _near_lists(classes.dropna(subset="fingerprint"), radius).selectExpr(
         "fingerprint", "aggregate(near.n, 0L, (total, n) -> total + n)", "array_min(near.first_id)"
     )
-    totals = (F.sum("n") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
-    joined = rows.join(classes.union(others).groupBy("fingerprint").agg(*totals), "fingerprint", "left")
-    return joined.select(rows["*"], "n_near", "first_near_id")
+    nearby = classes.union(others)
+    totals = totals_to_join(nearby, "fingerprint", n_near=F.sum("n") - 1, first_near_id=F.min("first_id"))
+    return rows.join(totals, "fingerprint", "left").select(rows["*"], "n_near", "first_near_id")
 
 
 def _tables(radius: int, key_blocks: int = 3) -> list[tuple[int, list[int]]]:
@@ -120,4 +123,5 @@ def _near_lists(classes: DataFrame, radius: int) -> DataFrame:
     near = f"""filter(entries, entry -> bit_count({difference}) BETWEEN 1 AND {radius}
         AND forall(array({skipped})[table_id], block -> ({difference} & block) != 0))"""
     paired = left.join(right, [*bucket, "left_tile", "right_tile"])
-    return paired.selectExpr("table_id", "entries", "explode(own) AS fingerprint").selectExpr("fingerprint", f"{near} AS near")
+    probes = paired.selectExpr("table_id", "entries", "explode(own) AS fingerprint")
+    return probes.selectExpr("fingerprint", f"{near} AS near")
