@@ -1,3 +1,4 @@
+import uuid
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from tests.compare import assert_rows, job_group, rows_of
@@ -23,7 +25,29 @@ def write_columns(path, **columns):
     pq.write_table(pa.table(columns), path)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under an address that only Hadoop can resolve."""
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./raw", tmp_path.as_uri())
+    return f"viewfs://{store}/raw"
+
+
 class TestDrift:
+    def test_a_store_that_only_hadoop_reaches_is_read_alike(self, spark, tmp_path, mounted, caplog):
+        for number in range(300):
+            write_columns(tmp_path / f"{number:03}.parquet", riders=[number if number % 3 else float(number)])
+        with job_group(spark) as jobs:
+            assert [len(group.paths) for group in drift.schema_groups(spark, [mounted])] == [100, 200]
+        assert len(jobs()) <= 4 and "through Hadoop" in caplog.text
+        assert_rows(drift.read_drifting(spark, [mounted]), [(float(number),) for number in range(300)])
+
+    def test_an_unreadable_footer_fails_on_such_a_store_too(self, spark, tmp_path, mounted):
+        write_columns(tmp_path / "a.parquet", riders=[1])
+        (tmp_path / "b.parquet").write_text("made up: no Parquet file")
+        with pytest.raises(Py4JJavaError, match="not a Parquet file"):
+            drift.schema_groups(spark, [mounted])
+
     def test_hundreds_of_files_take_a_few_jobs(self, spark, tmp_path):
         for number in range(300):
             write_columns(tmp_path / f"{number:03}.parquet", riders=[number if number % 3 else float(number)])

@@ -5,10 +5,12 @@ therefore grouped by the schema in their footers, and each group gets a scan of
 """
 
 import hashlib
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,7 +25,10 @@ from tripstrata.session import run_together, runs_in_tasks
 from tripstrata.sources import storage
 from tripstrata.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 FOOTERS_PER_TASK = 64
+HADOOP_FOOTER_THREADS = 32
 
 # Families of types that can be reconciled, each with the type that its members widen to; the first that fits applies.
 WIDENINGS = (
@@ -60,9 +65,15 @@ def schema_groups(spark: SparkSession, patterns: Sequence[str], missing_ok: bool
 
 
 def _files_with_equal_footers(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Compare all footers in one distributed job. One row per schema comes back, with the numbers of its files."""
+    """Compare all footers in one distributed job. One row per schema comes back, with the numbers of its files.
+
+    Python tasks cannot use Hadoop's connectors or credentials, so a store that needs them is asked by the session.
+    """
     if len(paths) < 2:
         return [paths] if paths else []
+    one_file_per_store = {urlsplit(path)[:2]: path for path in paths}
+    if not all(map(_arrow_reaches, one_file_per_store.values())):
+        return _compare_through_hadoop(spark, paths)
     files = small_table(spark, enumerate(paths), "number int, path string").coalesce(1 + len(paths) // FOOTERS_PER_TASK)
     schemas = files.mapInArrow(_digest_footers, "number int, digest string").groupBy("digest")
     return [[paths[number] for number in sorted(row[1])] for row in schemas.agg(F.collect_list("number")).collect()]
@@ -77,10 +88,41 @@ def _digest_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _footer_digest(path: str) -> str:
     """A hash of a file's schema. A file that cannot be reached or is no Parquet file fails the job."""
-    file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+    file_system, location = _locate_for_arrow(path)
     return hashlib.sha256(pq.read_schema(location, filesystem=file_system).remove_metadata().serialize()).hexdigest()
 
 
+def _locate_for_arrow(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def _arrow_reaches(path: str) -> bool:
+    try:
+        file_system, location = _locate_for_arrow(path)
+        file_system.open_input_file(location).close()
+    except (OSError, pa.ArrowException) as error:
+        logger.warning("PyArrow cannot open %s (%s); footers are read through Hadoop, not in tasks", path, error)
+        return False
+    return True
+
+
+def _compare_through_hadoop(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Read the schemas side by side with the session's Hadoop settings. A file that cannot be read fails the call."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def stored_schema(path: str) -> str:
+        footer = reader.readFooter(settings, storage.locate(spark, path)[1], schema_only)
+        return footer.getFileMetaData().getSchema().toString()
+
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(HADOOP_FOOTER_THREADS) as pool:
+        for path, schema in zip(paths, pool.map(stored_schema, paths), strict=True):
+            alike[schema].append(path)
+    return list(alike.values())
+
+
 def common_columns(groups: Sequence[SchemaGroup]) -> dict[str, str]:
     """Every column of any group with a type that holds all its values.
 
