@@ -95,6 +95,17 @@ def test_reports_from_the_stored_layers_equal_those_from_raw_data(run):
     assert "needstherawrows" in run("report timestamp_audit --staging ~/staging", status=1)
 
 
+def test_a_report_with_a_narrower_window_passes_over_the_marts_that_it_cannot_cut(run):
+    run("refresh --raw ~/raw --staging ~/staging --marts ~/marts")
+    layers = "--staging ~/staging --marts ~/marts --zones ~/raw/taxi_zone_lookup.csv"
+    for report in ("hourly_mode_ratio --years 2020", "borough_mix --years 2020", "mode_share --start 2019-03-02"):
+        expected = sorted(run(f"report {report} --raw ~/raw").split())
+        assert expected != sorted(run(f"report {report.split()[0]} --marts ~/marts").split())
+        assert expected == sorted(run(f"report {report} {layers}").split())
+        assert "needsthesilvertables" in run(f"report {report} --marts ~/marts", status=1)
+    assert "|2019|" not in run("report mode_share --start 2019-04-01 --marts ~/marts")
+
+
 def test_looking_at_raw_files(run, tmp_path):
     assert "|tpep_pickup_datetime|timestamp_ntz|3|" in run("profile ~/raw/yellow_*")
     assert "|airport_fee|double|1|2025-03-01|2025-03-01|partial|" in run("schema-history yellow --monthly ~/raw")

@@ -10,7 +10,6 @@ from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import materialize
 from tripstrata.study import STUDY, StudyWindow
 
-COLLAPSE_YEAR = 2020
 WEEKS_COMPARED = 4
 UNUSUAL_FACTOR = 2
 
@@ -75,14 +74,17 @@ def trough_and_rebound(daily: DataFrame, collapse_year: int, window: StudyWindow
 
 def daily_trips_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gap-free daily series per mode, with a seven-day average and a year-to-date total."""
-    return rolling_volume(open_raw(spark, data_dir).trip_counts("day"))
+    raw = open_raw(spark, data_dir)
+    return rolling_volume(raw.trip_counts("day"), raw.window)
 
 
 def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the days with no, very low or very high volume, to tell feed outages and one-off events from the trend."""
-    return rate_days(open_raw(spark, data_dir).trip_counts("day"))
+    raw = open_raw(spark, data_dir)
+    return rate_days(raw.trip_counts("day"), raw.window)
 
 
 def collapse_and_rebound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each borough's 2020 low point per mode, and the first day on which volume was back at half its baseline."""
-    return trough_and_rebound(open_raw(spark, data_dir).borough_counts("day"), COLLAPSE_YEAR)
+    raw = open_raw(spark, data_dir)
+    return trough_and_rebound(raw.borough_counts("day"), raw.window.collapse_year, raw.window)

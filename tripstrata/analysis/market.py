@@ -75,13 +75,15 @@ def mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many points of share each mode has gained or lost since the baseline year."""
-    return share_change_since_baseline(open_raw(spark, data_dir).trip_counts("year"))
+    raw = open_raw(spark, data_dir)
+    return share_change_since_baseline(raw.trip_counts("year"), raw.window)
 
 
 def share_shift_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split rideshare's gain in share into riders changing mode within zones and demand moving between zones."""
-    counts = open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id")
-    return decompose_share_change(counts, RIDESHARE.mode, STUDY.baseline_year, STUDY.latest_year)
+    raw = open_raw(spark, data_dir).endpoints()
+    counts = raw.trip_counts("year", "pu_location_id")
+    return decompose_share_change(counts, RIDESHARE.mode, raw.window.baseline_year, raw.window.latest_year)
 
 
 def distance_band_share(spark: SparkSession, data_dir: str) -> DataFrame:

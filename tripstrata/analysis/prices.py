@@ -75,7 +75,8 @@ def charges_by_year(trips: DataFrame) -> DataFrame:
 
 def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell higher prices from longer trips, by a route-for-route fare index against the baseline year."""
-    return per_mode(index_fares, open_raw(spark, data_dir).trips_by_mode(), after="year")
+    raw = open_raw(spark, data_dir)
+    return per_mode(lambda trips: index_fares(trips, raw.window), raw.trips_by_mode(), after="year")
 
 
 def charges_beyond_fare(spark: SparkSession, data_dir: str) -> DataFrame:

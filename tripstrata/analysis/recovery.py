@@ -60,15 +60,17 @@ def monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """State how far each mode's monthly volume fell and recovered against the baseline year."""
-    return yearly_recovery(open_raw(spark, data_dir).trip_counts("year", "month"))
+    raw = open_raw(spark, data_dir)
+    return yearly_recovery(raw.trip_counts("year", "month"), raw.window)
 
 
 def monthly_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the collapse and the recovery month by month, with each mode's monthly share."""
-    return recovery_by_month(open_raw(spark, data_dir).trip_counts("year", "month"))
+    raw = open_raw(spark, data_dir)
+    return recovery_by_month(raw.trip_counts("year", "month"), raw.window)
 
 
 def zone_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each zone's volume fell and came back per mode, and rank the zones by their latest volume."""
     raw = open_raw(spark, data_dir)
-    return recovery_by_zone(raw.trip_counts("year", "pu_location_id"), raw.zones())
+    return recovery_by_zone(raw.trip_counts("year", "pu_location_id"), raw.zones(), raw.window)

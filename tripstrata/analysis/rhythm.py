@@ -74,10 +74,12 @@ def hourly_mode_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare commuting and nightlife across the checkpoint years by the average trips in each hour of the week."""
-    return average_by_hour_of_week(open_raw(spark, data_dir).trip_counts("year", "weekday", "hour"))
+    raw = open_raw(spark, data_dir)
+    return average_by_hour_of_week(raw.trip_counts("year", "weekday", "hour"), raw.window)
 
 
 def hourly_shape_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each zone's daily rhythm changed since the baseline year, apart from its change in volume."""
-    counts = open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", "pu_location_id", "hour")
-    return compare_hourly_shapes(counts, STUDY.baseline_year, STUDY.latest_year)
+    raw = open_raw(spark, data_dir).endpoints()
+    counts = raw.trip_counts("year", "pu_location_id", "hour")
+    return compare_hourly_shapes(counts, raw.window.baseline_year, raw.window.latest_year)

@@ -190,7 +190,8 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
     """Run a named report on the raw data, or on stored silver tables and marts."""
     if bool(args.raw) == bool(args.staging or args.marts):
         raise MissingInput("give either --raw, or --staging, --marts or both")
-    result = catalog.REPORTS[args.name](spark, args.raw or StoredLayers(spark, args.staging, args.marts, args.zones))
+    source = args.raw or StoredLayers(spark, args.staging, args.marts, args.zones)
+    result = catalog.REPORTS[args.name](spark, open_raw(spark, source, args.window))
     if args.explain:
         result.explain("formatted")
     else:
@@ -277,7 +278,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="most files of each layout in one batch")
     command.add_argument("--interval", help="keep watching at this interval, such as '5 minutes', instead of ending")
 
-    command = add(run_report, windowed=False)
+    command = add(run_report)
     for location in ("raw", "staging", "marts", "zones"):
         command.add_argument(f"--{location}", help=LOCATIONS[location])
     command.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")

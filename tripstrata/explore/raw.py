@@ -9,7 +9,6 @@ from tripstrata.operators.stacking import union_all
 from tripstrata.sources.drift import read_drifting, schema_groups
 from tripstrata.sources.feeds import FEEDS, RIDESHARE, YELLOW
 from tripstrata.sources.raw_data import open_raw
-from tripstrata.study import STUDY, StudyWindow
 
 LONG_TRIP_MILES = 10
 PREVIEW_ROWS = 10
@@ -72,5 +71,6 @@ def raw_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_study_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw yellow rows in each whole study year, before the modes are aligned on a start date."""
-    rows = open_raw(spark, data_dir, StudyWindow(STUDY.years)).trips_of(YELLOW)
+    raw = open_raw(spark, data_dir)
+    rows = raw.within(raw.window.whole_years()).trips_of(YELLOW)
     return rows.groupBy(dimensions("year")).count()

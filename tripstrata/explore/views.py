@@ -14,7 +14,6 @@ from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import ScratchFolder
 from tripstrata.sources.tables import replace_and_read
 from tripstrata.sources.zones import read_zone_csv
-from tripstrata.study import STUDY, StudyWindow
 
 HEAD_ROWS = 100
 HEAD_ORDER = ("pickup_datetime", "mode", "pu_location_id")
@@ -45,17 +44,20 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_study_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows that were picked up in a study year, also before the start date."""
-    return union_by_name(spark, data_dir).where(StudyWindow(STUDY.years).contains())
+    raw = open_raw(spark, data_dir)
+    return raw.all_reported().where(raw.window.whole_years().contains())
 
 
 def filter_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows that were picked up on or after the start date, also in stray years."""
-    return union_by_name(spark, data_dir).where(STUDY.has_begun())
+    raw = open_raw(spark, data_dir)
+    return raw.all_reported().where(raw.window.has_begun())
 
 
 def study_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows that count as trips: those picked up in a study year, from the start date on."""
-    return union_by_name(spark, data_dir).where(STUDY.contains())
+    raw = open_raw(spark, data_dir)
+    return raw.all_reported().where(raw.window.contains())
 
 
 def trips_with_mode(spark: SparkSession, data_dir: str, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:

@@ -9,7 +9,6 @@ from tripstrata.functions.shares import total_where
 from tripstrata.operators.counting import roll_up
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import materialize
-from tripstrata.study import STUDY
 
 SERIES = ["mode", "pu_location_id"]
 
@@ -106,5 +105,6 @@ def backtest(daily: DataFrame, first: date, days: int) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the study's last December day by day for every zone and mode, beside what happened."""
-    daily = open_raw(spark, data_dir).trip_counts("pu_location_id", "day")
-    return backtest(daily, date(STUDY.latest_year, 12, 1), days=31)
+    raw = open_raw(spark, data_dir)
+    daily = raw.trip_counts("pu_location_id", "day")
+    return backtest(daily, date(raw.window.latest_year, 12, 1), days=31)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.sources.raw_data import open_raw
-from tripstrata.study import STUDY, StudyWindow
+from tripstrata.study import StudyWindow
 
 SERIES = ("mode", "pu_location_id")
 
@@ -69,6 +69,7 @@ def _explained(days: int) -> tuple[Column, Column]:
 
 def zone_collapse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a level shift to every zone's daily pickups of 2019 and 2020, to date and size the collapse."""
-    first, end = STUDY.spans()[0]
-    raw = open_raw(spark, data_dir, StudyWindow(tuple(range(first.year, end.year)), first))
-    return fit_level_shifts(raw.trip_counts("pu_location_id", "day"), first, end)
+    raw = open_raw(spark, data_dir)
+    first, end = raw.window.spans()[0]
+    unbroken = raw.within(StudyWindow(tuple(range(first.year, end.year)), first))
+    return fit_level_shifts(unbroken.trip_counts("pu_location_id", "day"), first, end)

@@ -11,7 +11,6 @@ from tripstrata.operators.iteration import fixed_point
 from tripstrata.sources.feeds import ROUTE
 from tripstrata.sources.raw_data import open_raw
 from tripstrata.sources.scratch import materialize, materialize_and_measure
-from tripstrata.study import STUDY
 
 MAX_SWEEPS = 5000
 SWEEPS_PER_CHECKPOINT = 4
@@ -55,8 +54,9 @@ def _full_matrix(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def route_matrix_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the baseline year's routes to the latest year's zone totals, to reveal routes that changed beyond that."""
-    first, last = STUDY.baseline_year, STUDY.latest_year
-    routes = as_links(open_raw(spark, data_dir, STUDY.endpoints()).trip_counts("year", *ROUTE))
+    raw = open_raw(spark, data_dir).endpoints()
+    first, last = raw.window.baseline_year, raw.window.latest_year
+    routes = as_links(raw.trip_counts("year", *ROUTE))
     links = routes.groupBy("mode", "source", "target").agg(
         total_where(F.col("year") == first).alias("before"), total_where(F.col("year") == last).alias("after")
     )

@@ -126,7 +126,7 @@ def load_history(staging: Staging, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rideshare silver from the first editions, upsert the reissued files and read the table back."""
     raw = open_raw(spark, data_dir)
-    table = SilverByFile(Staging(spark, ScratchFolder(spark, "silver").path), RIDESHARE)
+    table = SilverByFile(Staging(spark, ScratchFolder(spark, "silver").path, raw.window), RIDESHARE)
     table.apply_editions(as_first_editions(raw.reported(RIDESHARE)))
     table.apply_editions(raw.reissued())
     return table.read()

@@ -107,7 +107,7 @@ def _settle(counted: DataFrame, offered: DataFrame) -> DataFrame:
 def merge_period_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly mart from the first editions, merge the reissued files and show what was restated."""
     raw = open_raw(spark, data_dir)
-    mart = VersionedPeriodMart(spark, ScratchFolder(spark, "gold").path)
+    mart = VersionedPeriodMart(spark, ScratchFolder(spark, "gold").path, raw.window)
     before = mart.merge({mode: as_first_editions(rows) for mode, rows in raw.reported_by_mode().items()})
     after = mart.merge({RIDESHARE.mode: raw.reissued()})
     return mart.compare(before, after)

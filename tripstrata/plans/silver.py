@@ -94,8 +94,9 @@ def stage_all(raw: RawData, folder: str, feeds: Sequence[Feed] = FEEDS) -> Stagi
 
 
 def _built_and_read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    staging = Staging(spark, f"{ScratchFolder(spark, 'silver').path}/staging")
-    staging.build(feed, open_raw(spark, data_dir).paths(feed))
+    raw = open_raw(spark, data_dir)
+    staging = Staging(spark, f"{ScratchFolder(spark, 'silver').path}/staging", raw.window)
+    staging.build(feed, raw.paths(feed))
     return staging.read(feed)
 
 

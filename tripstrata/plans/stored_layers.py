@@ -3,7 +3,6 @@
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstrata.errors import MissingInput
 from tripstrata.operators.counting import roll_up
@@ -11,14 +10,18 @@ from tripstrata.plans.marts import TRIPS_BY_HOUR, TRIPS_BY_PERIOD, TRIPS_BY_ZONE
 from tripstrata.plans.silver import Staging
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.raw_data import RawData
+from tripstrata.sources.tables import is_complete
 from tripstrata.sources.zones import read_zone_csv
 from tripstrata.study import STUDY
 
+FIRST_OF_MONTH = "make_date(year, month, 1)"
+
 
 class StoredLayers(RawData):
     """Pass this to a report in place of its folder. Counts come from a mart where one has them, and trips from silver.
 
     Each location may be left out. A report that needs it, or needs what only raw rows hold, raises ``MissingInput``.
+    A mart is passed over where it cannot be cut down to the study window.
     """
 
     def __init__(
@@ -34,19 +37,25 @@ class StoredLayers(RawData):
         return silver.read(feed).where(self.window.contains())
 
     def trip_counts(self, *keys: str) -> DataFrame:
-        if self._marts and set(keys) <= set(TRIPS_BY_PERIOD.grain):
-            counts = self._counts_in(TRIPS_BY_PERIOD).where(F.col("year").isin(*self.window.years))
-        elif self._marts and keys == TRIPS_BY_HOUR.grain and self.window == STUDY:
+        if self._marts and set(keys) <= set(TRIPS_BY_PERIOD.grain) and self.window.first_day.day == 1:
+            counts = self._counts_in(TRIPS_BY_PERIOD).where(self.window.contains(FIRST_OF_MONTH))
+        elif self._marts and keys == TRIPS_BY_HOUR.grain and self._marts_lie_in_window():
             counts = self._counts_in(TRIPS_BY_HOUR)
         else:
             return super().trip_counts(*keys)
         return roll_up(counts, *keys, "mode").select(*keys, "trips", "mode")
 
     def borough_counts(self, *keys: str) -> DataFrame:
-        if self._marts and not keys and self.window == STUDY:
+        if self._marts and not keys and self._marts_lie_in_window():
             return self._counts_in(TRIPS_BY_ZONE)
         return super().borough_counts(*keys)
 
+    def _marts_lie_in_window(self) -> bool:
+        """Whether the marts without dates count only trips of the window. The monthly mart beside them tells."""
+        if not is_complete(self.spark, MartStore(self.spark, self._marts).path(TRIPS_BY_PERIOD)):
+            return self.window == STUDY
+        return self._counts_in(TRIPS_BY_PERIOD).where(~self.window.contains(FIRST_OF_MONTH)).isEmpty()
+
     def _counts_in(self, mart: Mart) -> DataFrame:
         return MartStore(self.spark, self._marts).read(mart).withColumnRenamed(mart.count_column, "trips")
 

@@ -62,7 +62,7 @@ class SilverByYear:
 def silver_partitioned_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both silver tables split by pickup year, and describe what each year's folder holds."""
     raw = open_raw(spark, data_dir)
-    staging = Staging(spark, ScratchFolder(spark, "silver").path)
+    staging = Staging(spark, ScratchFolder(spark, "silver").path, raw.window)
     tables = {feed.mode: SilverByYear(staging, feed) for feed in FEEDS}
     run_together(spark, lambda table: table.build(raw.paths(table.feed)), tables.values())
     years = stack_modes({mode: table.describe_years() for mode, table in tables.items()})

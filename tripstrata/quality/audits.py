@@ -86,7 +86,8 @@ def find_unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row by whether the study window keeps it, and if not, why."""
-    return per_mode(count_by_window_status, open_raw(spark, data_dir).reported_by_mode())
+    raw = open_raw(spark, data_dir)
+    return per_mode(lambda reported: count_by_window_status(reported, raw.window), raw.reported_by_mode())
 
 
 def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,4 +63,5 @@ def validate(reported: DataFrame, zones: DataFrame, folder: str, window: StudyWi
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into an accepted table and a quarantine, and read the quarantine back with its reasons."""
     raw = open_raw(spark, data_dir)
-    return validate(raw.all_reported(), raw.zones(), ScratchFolder(spark, "validation").path).quarantined
+    folder = ScratchFolder(spark, "validation").path
+    return validate(raw.all_reported(), raw.zones(), folder, raw.window).quarantined

@@ -4,6 +4,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ class RawData(ABC):
     def zone_csv(self, spare_folder: str) -> str:
         """The path of the lookup as a CSV file. If there is none, one is written into the spare folder."""
 
+    def within(self, window: StudyWindow) -> Self:
+        """The same data under another study window."""
+        view = copy(self)
+        view.window = window
+        return view
+
+    def endpoints(self) -> Self:
+        """The same data with only the window's baseline and latest years."""
+        return self.within(self.window.endpoints())
+
     def paths(self, feed: Feed) -> list[str]:
         return list(self.datasets(feed).values())
 
@@ -171,12 +182,14 @@ class Snapshot(RawData):
         return self.spark.read.schema(layout).parquet(self.path(table))
 
 
-def open_raw(spark: SparkSession, folder: str | RawData, window: StudyWindow = STUDY) -> RawData:
-    """The raw data in a folder, whichever form it has. Data that is already open stands in for a folder."""
+def open_raw(spark: SparkSession, folder: str | RawData, window: StudyWindow | None = None) -> RawData:
+    """The raw data in a folder, whichever form it has, by default under the standard study window.
+
+    Data that is already open stands in for a folder and keeps its window, which is how a report gets another one.
+    """
     if isinstance(folder, RawData):
-        view = copy(folder)
-        view.window = window
-        return view
+        return folder.within(window or folder.window)
+    window = window or STUDY
     if monthly.holds_monthly_files(spark, folder):
         return MonthlyFiles(spark, folder, window)
     snapshot = Snapshot(spark, folder, window)

@@ -24,6 +24,11 @@ class StudyWindow:
     def baseline_year(self) -> int:
         return self.years[0]
 
+    @property
+    def collapse_year(self) -> int:
+        """The checkpoint after the baseline year, or that year itself if there is no other."""
+        return self.years[:2][-1]
+
     @property
     def latest_year(self) -> int:
         return self.years[-1]
@@ -36,6 +41,10 @@ class StudyWindow:
         """The window cut down to its baseline and latest years, for jobs that compare just those two."""
         return StudyWindow(tuple(sorted({self.baseline_year, self.latest_year})), self.start)
 
+    def whole_years(self) -> "StudyWindow":
+        """The window without its start date."""
+        return StudyWindow(self.years)
+
     def spans(self) -> list[tuple[date, date]]:
         """The window as half-open ranges of days, with adjacent years merged."""
         spans = [(self.first_day, date(self.baseline_year + 1, 1, 1))]
@@ -72,7 +81,7 @@ class StudyWindow:
         """Why the window leaves a time out, or null if it does not."""
         return (
             F.when(F.col(column).isNull(), "null_timestamp")
-            .when(~StudyWindow(self.years).contains(column), "other_year")
+            .when(~self.whole_years().contains(column), "other_year")
             .when(~self.has_begun(column), "before_start")
         )
 
