@@ -1,5 +1,6 @@
 import os
 import time
+import uuid
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,14 @@ def spark(tmp_path_factory):
     return create_session("tripstrata tests", settings)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under an address that only Hadoop can resolve."""
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
 def _snapshot(name):
     if not (folder := os.environ.get("TEST_DATA_DIR")):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -1,4 +1,3 @@
-import uuid
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -25,14 +24,6 @@ def write_columns(path, **columns):
     pq.write_table(pa.table(columns), path)
 
 
-@pytest.fixture
-def mounted(spark, tmp_path):
-    """The test's folder under an address that only Hadoop can resolve."""
-    store = uuid.uuid4().hex
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./raw", tmp_path.as_uri())
-    return f"viewfs://{store}/raw"
-
-
 class TestDrift:
     def test_a_store_that_only_hadoop_reaches_is_read_alike(self, spark, tmp_path, mounted, caplog):
         for number in range(300):
