@@ -136,9 +136,9 @@ def annotate(
 
 
 def uri_for_tasks(spark: SparkSession, path: str) -> str:
-    """The full address of a path as the session understands it, for ``open_folder``."""
+    """The full address of an existing folder for ``open_folder``, with Hadoop's mount points resolved."""
     file_system, location = storage.locate(spark, path)
-    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    return re.sub(r"^s3[an]:", "s3:", file_system.resolvePath(location).toUri().toASCIIString())
 
 
 def open_folder(uri: str) -> pyarrow.fs.FileSystem:
