@@ -21,8 +21,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Fold all columns but the text into one, where no operator's output can replace them."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    return docs.select("doc_id", "text", F.struct(others).alias("others"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def test_without_language_labels_only_texts_without_letters_go(spark):
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
+def test_columns_with_odd_names_pass_through(spark, odd_corpus):
+    docs = documents(spark, [(1, "clean words")]).selectExpr("*", "1 AS `a.b`", "2 AS `c``d`", "3 AS `e f`")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, odd_corpus)
+    assert kept.columns == docs.columns and kept.collect() == docs.collect()
+
+
 def test_no_documents_make_no_pieces(spark, empty_corpus):
     pieces = corpus_pipeline.run(spark, empty_corpus)
     assert pieces.count() == 0 and {"doc_id", "ids", "sequence_id", "offset"} <= set(pieces.columns)
